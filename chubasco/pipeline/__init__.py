@@ -1,0 +1 @@
+"""The batch jobs that fill the lake: Bronze, Silver, Gold, and the refresh that runs them all."""

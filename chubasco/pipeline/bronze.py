@@ -1,0 +1,115 @@
+"""Bronze: the sources as they arrived. Relational tables are copied whole; documents become plain columns."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterable
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from chubasco.operators.columns import sanitize_columns
+from chubasco.plans.readings import unpack_readings
+from chubasco.runtime import concurrently, small_frame
+from chubasco.sources.documents import Collection, scan_export
+from chubasco.sources.jdbc import Database
+from chubasco.sources.lake import BRONZE, Lake
+from chubasco.sources.tables import DOCUMENT_SCHEMAS, Manifest
+
+log = logging.getLogger(__name__)
+
+OK, ERROR = "OK", "ERROR"
+
+
+class Landing(NamedTuple):
+    """What became of one source. `source_rows` is also null where a resumed run had already landed it."""
+
+    table_name: str
+    status: str
+    source_rows: int | None = None
+    landed_rows: int | None = None
+    column_count: int | None = None
+    error: str | None = None
+
+
+class SourceFailed(RuntimeError):
+    """A source did not land whole, so later layers must not be built on it."""
+
+
+def flatten_documents(documents: DataFrame) -> DataFrame:
+    """Documents without their `_id`, if they have one, and with column names that the lake accepts."""
+    return sanitize_columns(documents.drop("_id"))
+
+
+_SHAPES = {"ubicacion_sensores": flatten_documents, "sensor_eventos": unpack_readings}
+
+
+def _land(lake: Lake, name: str, read: Callable[[], DataFrame]) -> Landing:
+    table = lake.table(BRONZE, name)
+    source_rows = None
+    try:
+        if table.written_by() != lake.run_id:
+            rows = _SHAPES[name](read()) if name in _SHAPES else read()
+            seen = Observation()
+            table.overwrite(rows.observe(seen, F.count("*").alias("rows")), replace_schema=name in _SHAPES)
+            source_rows = seen.get["rows"]
+        landed = table.read()
+        return Landing(name, OK, source_rows, landed.count(), len(landed.columns))
+    except Exception as error:
+        log.warning("Source %s did not land: %s", name, error)
+        return Landing(name, ERROR, error=f"{type(error).__name__}: {error}".splitlines()[0])
+
+
+def ingest(lake: Lake, sources: Manifest) -> list[Landing]:
+    """Land every source, replacing its earlier rows, and read it back. A source that fails stops no other.
+
+    A relational table whose columns have changed is refused; a document collection may change its fields.
+    """
+    return concurrently(lake.spark, (partial(_land, lake, name, read) for name, read in sources.items()))
+
+
+def ingest_or_stop(lake: Lake, sources: Manifest) -> list[Landing]:
+    """`ingest`, and then raise if any source failed, so that nothing is built on stale or missing rows."""
+    landings = ingest(lake, sources)
+    failures = [f"{landing.table_name} ({landing.error})" for landing in landings if landing.status == ERROR]
+    if failures:
+        raise SourceFailed(f"Sources did not land: {'; '.join(failures)}")
+    return landings
+
+
+def landing_report(spark: SparkSession, landings: Iterable[Landing]) -> DataFrame:
+    """The landings as a table."""
+    schema = "table_name string, status string, source_rows bigint, landed_rows bigint, column_count int, error string"
+    return small_frame(spark, landings, schema)
+
+
+def extract_table(lake: Lake, database: Database, name: str, table: str) -> DataFrame:
+    """Land the relational source `name` from a database `table`, and check the count against the database's own."""
+    [landing] = ingest_or_stop(lake, {name: partial(database.read_source, name, table)})
+    expected = database.count(table)
+    if landing.landed_rows != expected:
+        raise SourceFailed(f"{table} has {expected} rows but {landing.landed_rows} landed; was it changing?")
+    return lake.read(BRONZE, name)
+
+
+def set_aside_broken_lines(lake: Lake, name: str, collection: Collection) -> DataFrame:
+    """Store the lines of an export that are not documents in `<name>_rechazos`, and return the documents."""
+    lake.build(BRONZE, f"{name}_rechazos", lambda: collection.broken_lines)
+    return collection.documents
+
+
+def land_collection(lake: Lake, name: str, collection: Collection) -> DataFrame:
+    """Land one exported collection, with its broken lines set aside, and return it as stored."""
+    ingest_or_stop(lake, {name: partial(set_aside_broken_lines, lake, name, collection)})
+    return lake.read(BRONZE, name)
+
+
+def export_manifest(lake: Lake, folder: str) -> Manifest:
+    """A manifest of both collections from JSON Lines files in `<folder>/<collection>`, setting broken lines aside."""
+
+    def read(name: str) -> DataFrame:
+        return set_aside_broken_lines(lake, name, scan_export(lake.spark, f"{folder}/{name}", name))
+
+    return {name: partial(read, name) for name in DOCUMENT_SCHEMAS}

@@ -1,0 +1,77 @@
+"""Gold: the star schema and the model's predictions. Built from stored Silver and Bronze."""
+
+from __future__ import annotations
+
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chubasco.model import evaluation, forest
+from chubasco.pipeline import silver
+from chubasco.plans import star
+from chubasco.plans.daily_sales import training_table
+from chubasco.runtime import concurrently
+from chubasco.sources.lake import BRONZE, GOLD, SILVER, Lake
+
+log = logging.getLogger(__name__)
+
+FACT, PREDICTIONS = "fact_ventas", "predicciones"
+STORES, DATES, PRODUCTS, CHANNELS = "dim_tiendas", "dim_fecha", "dim_producto", "dim_sector"
+STAR_TABLES = (FACT, STORES, DATES, PRODUCTS, CHANNELS)
+TABLES = (*STAR_TABLES, PREDICTIONS)
+FACT_SOURCES = (*silver.SOURCES, "regiones")
+SOURCES = (*FACT_SOURCES, "productos", "tipos_compra")
+
+# The layer that holds the model's own reports, beside the data.
+MODEL_REPORTS = "model"
+
+
+def build_stores(lake: Lake) -> DataFrame:
+    """Write the store dimension. It comes from Bronze, so stores without coordinates are in it."""
+    return lake.build(GOLD, STORES, lambda: star.dim_store(lake.read(BRONZE, "tiendas"), lake.read(BRONZE, "regiones")))
+
+
+def build_fact(lake: Lake, by_day: bool = False) -> DataFrame:
+    """Write the store dimension and the fact table. `by_day` costs a shuffle and allows day-wise loads later."""
+    stores = build_stores(lake)
+    partition_by = "fecha_dia" if by_day else None
+    return lake.build(GOLD, FACT, lambda: star.fact_sales(lake.read(SILVER, silver.SALES), stores), partition_by)
+
+
+def build_star(lake: Lake, by_day: bool = False) -> DataFrame:
+    """Write the fact table and its four dimensions, and return the fact table as stored."""
+    dimensions = {
+        DATES: lambda: star.dim_date(lake.read(SILVER, silver.SALES)),
+        PRODUCTS: lambda: star.dim_product(lake.read(BRONZE, "productos")),
+        CHANNELS: lambda: star.dim_channel(lake.read(BRONZE, "tipos_compra")),
+    }
+    writes = [partial(lake.build, GOLD, name, rows) for name, rows in dimensions.items()]
+    fact, *_ = concurrently(lake.spark, [partial(build_fact, lake, by_day), *writes])
+    return fact
+
+
+def store_day_totals(fact: DataFrame) -> DataFrame:
+    """Control totals of a fact table per store and day, by which two builds of it can be compared."""
+    return fact.groupBy("tienda_id", "fecha_dia").agg(
+        F.count("*").alias("sales"),
+        F.count("precip_promedio").alias("sales_with_rainfall"),
+        F.avg("precip_promedio").alias("mean_rainfall"),
+    )
+
+
+def train_and_predict(lake: Lake, training: DataFrame) -> DataFrame:
+    """Fit the forest, store its held-out errors and feature ranking, and return its predictions for all rows."""
+    model, scored = forest.fit_and_score(training)
+    reports = {"holdout_metrics": lambda: evaluation.holdout_metrics(scored), "feature_importance": model.importance}
+    metrics, _ = concurrently(lake.spark, [partial(lake.build, MODEL_REPORTS, *report) for report in reports.items()])
+    log.info("Forest on held-out rows: %s", metrics.first().asDict())
+    return forest.as_predictions(scored)
+
+
+def build_predictions(lake: Lake) -> DataFrame:
+    """Write actual and predicted sales, from a forest trained on the stored fact table."""
+    return lake.build(
+        GOLD, PREDICTIONS, lambda: train_and_predict(lake, training_table(star.as_counts(lake.read(GOLD, FACT))))
+    )

@@ -1,0 +1,168 @@
+"""The lake jobs as queries: each runs on a folder of sources into a lake of its own and returns what it stored."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chubasco.pipeline import bronze, gold, silver
+from chubasco.pipeline.refresh import audit, refresh, refresh_fact, refresh_silver
+from chubasco.plans import star
+from chubasco.plans.readings import unpack_readings
+from chubasco.plans.views import Views
+from chubasco.runtime import small_frame
+from chubasco.sources.catalog import publish
+from chubasco.sources.lake import BRONZE, GOLD, SILVER, SchemaMismatch, scratch_lake
+from chubasco.sources.tables import DOCUMENT_SCHEMAS, parquet_manifest, read_source
+
+
+def manifest_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land all nine sources in Bronze and report what arrived."""
+    return bronze.landing_report(spark, bronze.ingest(scratch_lake(spark), parquet_manifest(spark, source_dir)))
+
+
+def bronze_document_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land both sensor collections and return the unpacked readings as stored."""
+    lake = scratch_lake(spark)
+    bronze.ingest(lake, parquet_manifest(spark, source_dir, *DOCUMENT_SCHEMAS))
+    return lake.read(BRONZE, "sensor_eventos")
+
+
+def landed_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the invoice lines and load them from the lake."""
+    lake = scratch_lake(spark)
+    bronze.ingest_or_stop(lake, parquet_manifest(spark, source_dir, "ticket"))
+    return lake.read(BRONZE, "ticket")
+
+
+def relanded_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the sales over an earlier copy with the same columns. The rows are replaced, not appended."""
+    table = scratch_lake(spark).table(BRONZE, "ventas")
+    for _ in range(2):
+        table.overwrite(read_source(spark, source_dir, "ventas"))
+    return table.read()
+
+
+def migrated_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace a table of raw stores, schema and all, by the stores with parsed coordinates."""
+    views = Views.of(spark, source_dir)
+    table = scratch_lake(spark).table(SILVER, silver.STORES)
+    table.overwrite(views["tiendas"])
+    table.overwrite(views.stores(), replace_schema=True)
+    return table.read()
+
+
+def lake_guarded_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Move the readings table from its packed to its unpacked form, and describe it after each attempted write."""
+    documents = read_source(spark, source_dir, "sensor_eventos")
+    packed, unpacked = documents.select("campos"), unpack_readings(documents)
+    table = scratch_lake(spark).table(BRONZE, "sensor_eventos")
+    writes = [(packed, False), (packed, False), (unpacked, False), (unpacked, True)]
+    steps = []
+    for step, (rows, replace_schema) in enumerate(writes, start=1):
+        try:
+            table.overwrite(rows, replace_schema)
+            accepted = True
+        except SchemaMismatch:
+            accepted = False
+        stored = table.read()
+        steps.append((step, accepted, stored.count(), ",".join(sorted(stored.columns))))
+    return small_frame(spark, steps, "step int, accepted boolean, row_count bigint, column_names string")
+
+
+def clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the stores that have usable coordinates."""
+    return scratch_lake(spark).build(SILVER, silver.STORES, Views.of(spark, source_dir).stores)
+
+
+def clean_sensors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sensors that have usable coordinates."""
+    sensors = Views.of(spark, source_dir).sensors()
+    return scratch_lake(spark).build(SILVER, silver.SENSORS, lambda: bronze.flatten_documents(sensors))
+
+
+def silver_enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build Bronze and Silver: every sale line with its store's nearest sensors and that day's rainfall."""
+    return refresh_silver(scratch_lake(spark), parquet_manifest(spark, source_dir, *silver.SOURCES))
+
+
+def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the store dimension."""
+    return scratch_lake(spark).build(GOLD, gold.STORES, Views.of(spark, source_dir).dim_store)
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the date dimension: the days on which sales were seen."""
+    days = Views.of(spark, source_dir).line_counts("fecha_dia", how="left")
+    return scratch_lake(spark).build(GOLD, gold.DATES, lambda: star.dim_date(days))
+
+
+def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the product dimension."""
+    products = read_source(spark, source_dir, "productos")
+    return scratch_lake(spark).build(GOLD, gold.PRODUCTS, lambda: star.dim_product(products))
+
+
+def dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the channel dimension."""
+    channels = read_source(spark, source_dir, "tipos_compra")
+    return scratch_lake(spark).build(GOLD, gold.CHANNELS, lambda: star.dim_channel(channels))
+
+
+def gold_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build Bronze, Silver and the star schema, and return the fact table."""
+    lake = scratch_lake(spark)
+    refresh_silver(lake, parquet_manifest(spark, source_dir, *gold.SOURCES))
+    return gold.build_star(lake)
+
+
+def gold_sales_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the forest and store actual and predicted sales."""
+    lake = scratch_lake(spark)
+    training = Views.of(spark, source_dir).training_table()
+    return lake.build(GOLD, gold.PREDICTIONS, lambda: gold.train_and_predict(lake, training))
+
+
+def gold_catalog_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish the six Gold tables, and describe each through its SQL name."""
+    names = refresh(scratch_lake(spark), parquet_manifest(spark, source_dir, *gold.SOURCES))
+
+    def describe(name: str) -> DataFrame:
+        table = spark.table(name)
+        return table.select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(",".join(sorted(table.columns))).alias("column_names"),
+        )
+
+    return reduce(DataFrame.unionByName, map(describe, names))
+
+
+def published_sales_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the fact table and the stores, and count stores and sales per store size in plain SQL."""
+    lake = scratch_lake(spark)
+    refresh_fact(lake, parquet_manifest(spark, source_dir, *gold.FACT_SOURCES))
+    fact, stores = publish(lake, GOLD, [gold.FACT, gold.STORES])
+    return spark.sql(
+        f"""
+        SELECT tamano_id, count(*) AS stores, coalesce(sum(sales), 0) AS sales
+        FROM {stores} LEFT JOIN (SELECT tienda_id, count(*) AS sales FROM {fact} GROUP BY tienda_id) USING (tienda_id)
+        GROUP BY tamano_id
+        """
+    )
+
+
+def silver_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit a lake that is built as far as Silver. The Gold tables show as errors."""
+    lake = scratch_lake(spark)
+    refresh_silver(lake, parquet_manifest(spark, source_dir))
+    return audit(lake)
+
+
+def lake_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all three layers, publish Gold and audit every table."""
+    lake = scratch_lake(spark)
+    refresh(lake, parquet_manifest(spark, source_dir))
+    return audit(lake)

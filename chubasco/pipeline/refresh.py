@@ -1,0 +1,57 @@
+"""The whole batch run, from the sources to the published tables, and the audit that closes it."""
+
+from __future__ import annotations
+
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from chubasco.pipeline import bronze, gold, silver
+from chubasco.runtime import concurrently, small_frame
+from chubasco.sources.catalog import publish
+from chubasco.sources.lake import BRONZE, GOLD, SILVER, Lake
+from chubasco.sources.tables import SCHEMAS, Manifest
+
+log = logging.getLogger(__name__)
+
+LAYERS = {BRONZE: tuple(SCHEMAS), SILVER: silver.TABLES, GOLD: gold.TABLES}
+
+
+def refresh_silver(lake: Lake, sources: Manifest) -> DataFrame:
+    """Land the sources and, if all of them arrived, build Silver. Returns the enriched sales as stored."""
+    bronze.ingest_or_stop(lake, sources)
+    return silver.build_silver(lake)
+
+
+def refresh_fact(lake: Lake, sources: Manifest, by_day: bool = False) -> DataFrame:
+    """Build only what the fact table needs, and return it as stored."""
+    refresh_silver(lake, sources)
+    return gold.build_fact(lake, by_day)
+
+
+def refresh(lake: Lake, sources: Manifest, database: str | None = None, by_day: bool = False) -> list[str]:
+    """Rebuild Bronze, Silver and Gold, publish Gold in `database`, and return the published names.
+
+    Each layer reads the stored one before it. If the run stops, calling this again with the same `lake.run_id`
+    keeps the tables that were finished and rewrites the others.
+    """
+    refresh_silver(lake, sources)
+    gold.build_star(lake, by_day)
+    gold.build_predictions(lake)
+    return publish(lake, GOLD, gold.TABLES, database)
+
+
+def _check(lake: Lake, layer: str, name: str) -> tuple[str, str, str, int | None]:
+    try:
+        return layer, name, bronze.OK, lake.read(layer, name).count()
+    except Exception as error:
+        log.warning("Table %s/%s is unreadable: %s", layer, name, error)
+        return layer, name, bronze.ERROR, None
+
+
+def audit(lake: Lake) -> DataFrame:
+    """Read every table of the three layers back and count it. An unreadable table stops no other."""
+    checks = (partial(_check, lake, layer, name) for layer, names in LAYERS.items() for name in names)
+    schema = "layer string, table_name string, status string, row_count bigint"
+    return small_frame(lake.spark, concurrently(lake.spark, checks), schema)

@@ -1,0 +1,44 @@
+"""Silver: located stores and sensors, and every sale line with its weather. Built from stored Bronze."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from chubasco.plans import locations, readings, sales
+from chubasco.runtime import concurrently, materialize
+from chubasco.sources.lake import BRONZE, SILVER, Lake
+
+STORES, SENSORS, SALES = "tiendas_clean", "sensores_clean", "ventas_sensores_cruzado"
+TABLES = (STORES, SENSORS, SALES)
+SOURCES = ("ventas", "ticket", "tiendas", "ubicacion_sensores", "sensor_eventos")
+
+
+def build_stores(lake: Lake) -> DataFrame:
+    """Write the stores that have usable coordinates."""
+    return lake.build(SILVER, STORES, lambda: locations.located(lake.read(BRONZE, "tiendas")))
+
+
+def build_sensors(lake: Lake) -> DataFrame:
+    """Write the sensors that have usable coordinates."""
+    return lake.build(SILVER, SENSORS, lambda: locations.located(lake.read(BRONZE, "ubicacion_sensores")))
+
+
+def _enriched_sales(lake: Lake) -> DataFrame:
+    def lines() -> DataFrame:
+        return sales.sale_lines(lake.read(BRONZE, "ventas"), lake.read(BRONZE, "ticket"), "left")
+
+    def nearest() -> DataFrame:
+        stores, sensors = concurrently(lake.spark, [partial(build_stores, lake), partial(build_sensors, lake)])
+        return materialize(locations.nearest_sensors(stores, sensors))
+
+    def daily() -> DataFrame:
+        return materialize(readings.daily_rainfall(readings.clean_readings(lake.read(BRONZE, "sensor_eventos"))))
+
+    return sales.with_weather(*concurrently(lake.spark, [lines, nearest, daily]))
+
+
+def build_silver(lake: Lake) -> DataFrame:
+    """Write the three Silver tables and return the enriched sales as stored."""
+    return lake.build(SILVER, SALES, partial(_enriched_sales, lake))

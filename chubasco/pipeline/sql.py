@@ -1,0 +1,68 @@
+"""What the lake jobs report, stated in DuckDB SQL over the source tables. Tests compare against it."""
+
+from chubasco.plans import sql as plans
+from chubasco.sources.tables import RELATIONAL_SCHEMAS
+
+_TABLES = {
+    "bronze": {name: f"SELECT * FROM {name}" for name in RELATIONAL_SCHEMAS}
+    | {"ubicacion_sensores": plans.SENSOR_REGISTRY, "sensor_eventos": plans.UNPACKED_READINGS},
+    "silver": {
+        "tiendas_clean": plans.CLEAN_STORES,
+        "sensores_clean": plans.CLEAN_SENSORS,
+        "ventas_sensores_cruzado": plans.ENRICHED_SALES,
+    },
+    "gold": {
+        "fact_ventas": plans.FACT_SALES,
+        "dim_tiendas": plans.DIM_STORE,
+        "dim_fecha": plans.DIM_DATE,
+        "dim_producto": plans.DIM_PRODUCT,
+        "dim_sector": plans.DIM_CHANNEL,
+        "predicciones": f"""
+            SELECT tienda_id, fecha_dia, precip_promedio, precip_max, dia_semana, mes,
+                num_ventas AS ventas_reales, NULL AS ventas_predichas
+            FROM ({plans.TRAINING_TABLE})""",
+    },
+}
+
+
+def _count(rows: str) -> str:
+    return f"(SELECT count(*) FROM ({rows}))"
+
+
+def _names(rows: str) -> str:
+    return f"(SELECT string_agg(column_name, ',' ORDER BY column_name) FROM (DESCRIBE {rows}))"
+
+
+def _audit(*built: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, "
+        + (f"'OK' AS status, {_count(rows)} AS row_count" if layer in built else "'ERROR', NULL")
+        for layer, tables in _TABLES.items()
+        for name, rows in tables.items()
+    )
+
+
+LANDINGS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, 'OK' AS status, {_count(rows)} AS source_rows, {_count(rows)} AS landed_rows,
+        {_count(f"DESCRIBE {rows}")}::INT AS column_count, NULL::VARCHAR AS error"""
+    for name, rows in _TABLES["bronze"].items()
+)
+
+GUARDED_OVERWRITE_STEPS = f"""
+SELECT step::INT AS step, step != 3 AS accepted, {_count("FROM sensor_eventos")} AS row_count, 'campos' AS column_names
+FROM range(1, 4) steps(step)
+UNION ALL SELECT 4, true, {_count(plans.UNPACKED_READINGS)}, {_names(plans.UNPACKED_READINGS)}"""
+
+PUBLISHED_TABLES = " UNION ALL ".join(
+    f"SELECT 'gold_{name}' AS table_name, {_count(rows)} AS row_count, {_names(rows)} AS column_names"
+    for name, rows in _TABLES["gold"].items()
+)
+
+SALES_BY_SIZE = f"""
+SELECT t.tamano_id, count(DISTINCT t.id) AS stores, count(venta_id) AS sales
+FROM tiendas t LEFT JOIN ({plans.FACT_SALES}) f ON f.tienda_id = t.id GROUP BY ALL"""
+
+SILVER_AUDIT = _audit("bronze", "silver")
+
+FULL_AUDIT = _audit("bronze", "silver", "gold")

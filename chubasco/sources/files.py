@@ -1,0 +1,54 @@
+"""Markers: small JSON files on whatever file system Spark writes to."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store, reached with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or the entry `name` in it, exists."""
+        return self._files.exists(self._child(name))
+
+    def entries(self) -> list[str]:
+        """The names in the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._child(""))]
+
+    def read_marker(self, name: str) -> dict[str, Any]:
+        """The content of a marker; empty if there is none, or if a stop cut it off while it was written."""
+        if not self.exists(name):
+            return {}
+        stream = self._files.open(self._child(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError:
+            return {}
+        finally:
+            stream.close()
+
+    def write_marker(self, name: str, content: dict[str, Any]) -> None:
+        """Create or replace a marker."""
+        stream = self._files.create(self._child(name), True)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this run created removed when the application ends."""
+        self._files.deleteOnExit(self._child(""))
