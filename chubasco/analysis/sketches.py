@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.functions.statistics import total
+from chubasco.operators.joins import never_broadcast
 from chubasco.operators.totals import with_grand_total
 from chubasco.plans.sales import invoice_line_counts, with_sale_day
 from chubasco.runtime import materialize_observed
@@ -26,7 +27,7 @@ def invoice_summaries(sales: DataFrame, tickets: DataFrame, stores: DataFrame) -
     invoice_days = invoice_line_counts(with_sale_day(tickets).where("fecha_dia IS NOT NULL"), ["fecha_dia"])
     regional = sales.join(stores.where("region_id IS NOT NULL"), "tienda_id")
     return (
-        regional.join(invoice_days, "factura_id")
+        regional.join(never_broadcast(invoice_days), "factura_id")
         .groupBy("region_id", "fecha_dia")
         .agg(F.sum("lines").alias("sales"), F.hll_sketch_agg("factura_id", HLL_PRECISION).alias("invoice_sketch"))
     )

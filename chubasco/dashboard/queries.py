@@ -73,6 +73,47 @@ def dashboard_filtered_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard_adhoc_measures(spark, source_dir, WEEKEND_ONLINE_AT_LARGER_STORES)
 
 
+def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales of each store."""
+    return dashboard_adhoc_measures(spark, source_dir, Request(["sales"], ["tienda_id"]))
+
+
+def rainfall_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mean rainfall in which each month's sales were made."""
+    return dashboard_adhoc_measures(spark, source_dir, Request(["mean_rainfall"], ["month_start"]))
+
+
+def sensor_distance_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far from its store the rain of an average sale was measured, in each region."""
+    return dashboard_adhoc_measures(spark, source_dir, Request(["mean_sensor_km"], reports.REGION))
+
+
+def in_store_sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales at the counter on each weekday."""
+    return dashboard_adhoc_measures(spark, source_dir, Request(["in_store_sales"], ["dia_semana"]))
+
+
+def online_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online sales of each product."""
+    return dashboard_adhoc_measures(spark, source_dir, Request(["online_sales"], PRODUCT_ATTRIBUTES))
+
+
+def weekend_sales_by_size_and_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekend sales and rainfall per store size and channel."""
+    request = Request(["sales", "mean_rainfall"], ["tamano_id", CHANNEL_NAME], [Filter("dia_semana", "in", WEEKEND)])
+    return dashboard_adhoc_measures(spark, source_dir, request)
+
+
+def modelled_sales_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The actual sales that reach the model, per store size."""
+    return dashboard_adhoc_measures(spark, source_dir, Request(["modelled_sales"], ["tamano_id"]))
+
+
+def predicted_sales_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales that the forest predicts, per store size."""
+    return dashboard_adhoc_measures(spark, source_dir, Request(["predicted_sales"], ["tamano_id"]))
+
+
 def model_measures_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Modelled sales, predicted sales and their gap in percent, for each region."""
     return dashboard_adhoc_measures(spark, source_dir, Request(list(PREDICTION_MEASURES), reports.REGION))

@@ -23,6 +23,23 @@ SELECT {_MEASURES}, {_IN_STORE} AS in_store_sales, {_ONLINE} AS online_sales,
     (SELECT coalesce(sum(num_ventas), 0) FROM ({TRAINING_TABLE}))::BIGINT AS modelled_sales
 FROM fact"""
 
+SALES_BY_STORE = f"{_FACT} SELECT tienda_id, count(*) AS sales FROM fact GROUP BY ALL"
+
+RAINFALL_BY_MONTH = f"{_FACT} SELECT month_start, avg(precip_promedio) AS mean_rainfall FROM fact GROUP BY ALL"
+
+SENSOR_DISTANCE_BY_REGION = f"""{_FACT}
+SELECT region_id, region_nombre, avg(distancia_km) AS mean_sensor_km FROM fact GROUP BY ALL"""
+
+IN_STORE_SALES_BY_WEEKDAY = f"{_FACT} SELECT dia_semana, {_IN_STORE} AS in_store_sales FROM fact GROUP BY ALL"
+
+ONLINE_SALES_BY_PRODUCT = f"{_FACT} SELECT producto_id, producto_nombre, {_ONLINE} AS online_sales FROM fact GROUP BY ALL"
+
+WEEKEND_SALES_BY_SIZE_AND_CHANNEL = f"""{_FACT}
+SELECT tamano_id, channel AS tipo_compra_nombre, count(*) AS sales, avg(precip_promedio) AS mean_rainfall
+FROM fact WHERE dia_semana IN (1, 7) GROUP BY ALL"""
+
+MODELLED_SALES_BY_SIZE = f"SELECT tamano_id, sum(num_ventas)::BIGINT AS modelled_sales FROM ({TRAINING_TABLE}) GROUP BY ALL"
+
 CUBE = f"""{_FACT}
 SELECT grouping(region_id) = 0 AS by_region, grouping(month_start) = 0 AS by_month, grouping(channel) = 0 AS by_channel,
     region_id, month_start, channel, {_MEASURES},

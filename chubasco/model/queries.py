@@ -21,9 +21,14 @@ def labelled_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_training_table(spark, source_dir).select(forest.feature_array().alias("features"), forest.LABEL)
 
 
+def split_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training table with each row's side of the repeatable 80/20 split."""
+    return forest.with_split(model_training_table(spark, source_dir))
+
+
 def model_holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every training-table row with its features and its side of the repeatable 80/20 split."""
-    return forest.with_split(model_training_table(spark, source_dir)).select(
+    """Every training-table row with its feature vector and its side of the split."""
+    return split_training_table(spark, source_dir).select(
         "tienda_id", "fecha_dia", "tipo_compra_id", forest.feature_array().alias("features"), forest.LABEL, "split"
     )
 
@@ -51,11 +56,19 @@ def model_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.importance()
 
 
+def _store_mean_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = materialize(split_training_table(spark, source_dir))
+    return evaluation.predict_store_mean(rows.where("split = 'train'"), rows.where("split = 'test'"))
+
+
 def store_mean_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean absolute error and R squared, on the forest's test rows, of predicting each store's training mean."""
-    rows = materialize(forest.with_split(model_training_table(spark, source_dir)))
-    scored = evaluation.predict_store_mean(rows.where("split = 'train'"), rows.where("split = 'test'"))
-    return scored.agg(*evaluation.errors())
+    return _store_mean_predictions(spark, source_dir).agg(*evaluation.errors())
+
+
+def store_mean_errors_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same errors for each region, which shows where a store's mean explains little."""
+    return _store_mean_predictions(spark, source_dir).groupBy("region_id").agg(*evaluation.errors())
 
 
 def prediction_error_measures(spark: SparkSession, source_dir: str) -> DataFrame:

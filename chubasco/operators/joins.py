@@ -17,6 +17,11 @@ _SALTS_PER_PARTITION = 4
 ROWS_PER_SALT = 50_000
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Ask for a shuffle join of two tables that both grow. Compressed files can look small enough to broadcast."""
+    return rows.hint("merge")
+
+
 def _hot_key_salts(rows: DataFrame, key: str, rows_per_salt: int) -> list[tuple]:
     """The heaviest values of `key`, each with the number of pieces into which its rows should be split."""
     most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -37,6 +42,7 @@ def one_to_many_join(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     salts = _hot_key_salts(details, key, rows_per_salt)
+    headers = never_broadcast(headers)
     if not salts:
         return headers.join(details, key, how)
 

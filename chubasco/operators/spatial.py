@@ -36,8 +36,10 @@ class PlaceGrid:
         self.by = list(by)
         self.origin_key = [*by, *_PLACE]
         self._capacity = capacity
-        # So few targets cannot crowd a cell, and everything derived from them is small enough to broadcast.
+        # So few targets cannot crowd a cell. They are summarised without a shuffle, and broadcast.
         self._few = targets.select().offset(capacity).isEmpty()
+        if self._few:
+            targets = targets.coalesce(1)
 
         places = grid.with_position(targets.groupBy(*self.origin_key).agg(F.count("*").alias("weight")))
         self.places = places if self._few else materialize(places)

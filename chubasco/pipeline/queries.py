@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chubasco.pipeline import bronze, gold, silver
 from chubasco.pipeline.refresh import audit, refresh, refresh_fact, refresh_silver
 from chubasco.plans import star
+from chubasco.plans.daily_sales import training_table
 from chubasco.plans.readings import unpack_readings
 from chubasco.plans.views import Views
 from chubasco.runtime import small_frame
@@ -118,6 +119,12 @@ def gold_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.build_star(lake)
 
 
+def stored_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the lake as far as the fact table, and derive the model's input from that table as stored."""
+    fact = refresh_fact(scratch_lake(spark), parquet_manifest(spark, source_dir, *gold.FACT_SOURCES))
+    return training_table(star.as_counts(fact))
+
+
 def gold_sales_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the forest and store actual and predicted sales."""
     lake = scratch_lake(spark)
@@ -166,3 +173,10 @@ def lake_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     refresh(lake, parquet_manifest(spark, source_dir))
     return audit(lake)
+
+
+def refresh_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full refresh whose fact table is partitioned by day, ready for incremental loads."""
+    lake = scratch_lake(spark)
+    refresh(lake, parquet_manifest(spark, source_dir), by_day=True)
+    return audit(lake)

@@ -25,6 +25,11 @@ def build_sensors(lake: Lake) -> DataFrame:
     return lake.build(SILVER, SENSORS, lambda: locations.located(lake.read(BRONZE, "ubicacion_sensores")))
 
 
+def daily_rainfall(lake: Lake) -> DataFrame:
+    """Rainfall per sensor and day, from the Bronze readings."""
+    return readings.daily_rainfall(readings.clean_readings(lake.read(BRONZE, "sensor_eventos")))
+
+
 def _enriched_sales(lake: Lake) -> DataFrame:
     def lines() -> DataFrame:
         return sales.sale_lines(lake.read(BRONZE, "ventas"), lake.read(BRONZE, "ticket"), "left")
@@ -33,10 +38,7 @@ def _enriched_sales(lake: Lake) -> DataFrame:
         stores, sensors = concurrently(lake.spark, [partial(build_stores, lake), partial(build_sensors, lake)])
         return materialize(locations.nearest_sensors(stores, sensors))
 
-    def daily() -> DataFrame:
-        return materialize(readings.daily_rainfall(readings.clean_readings(lake.read(BRONZE, "sensor_eventos"))))
-
-    return sales.with_weather(*concurrently(lake.spark, [lines, nearest, daily]))
+    return sales.with_weather(*concurrently(lake.spark, [lines, nearest, lambda: materialize(daily_rainfall(lake))]))
 
 
 def build_silver(lake: Lake) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chubasco.functions.dates import calendar_parts
-from chubasco.functions.parsing import split_parts
+from chubasco.functions.parsing import parse_timestamp, split_parts
 from chubasco.functions.statistics import safe_ratio
 from chubasco.operators import grid, records
 from chubasco.operators.columns import sanitize_columns
@@ -57,6 +57,12 @@ def typed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return readings.type_readings(unpacked_readings(spark, source_dir))
 
 
+def reading_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each record's time as it was sent and as it is understood; null if it is not."""
+    texts = unpacked_readings(spark, source_dir).selectExpr("fecha AS fecha_text")
+    return texts.withColumn("fecha", parse_timestamp(F.col("fecha_text")))
+
+
 def clean_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed readings whose four values are all valid."""
     return readings.clean_readings(unpacked_readings(spark, source_dir))
@@ -67,6 +73,12 @@ def daily_rainfall(spark: SparkSession, source_dir: str) -> DataFrame:
     return Views.of(spark, source_dir).daily_rainfall()
 
 
+def daily_reading_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily rainfall with the number of readings behind each day."""
+    totals = readings.daily_totals(Views.of(spark, source_dir).readings())
+    return totals.select(*readings.SENSOR_DAY, "readings", *readings.RAINFALL_COLUMNS)
+
+
 def sensor_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sensor documents as plain rows, without their document ids."""
     return flatten_documents(read_source(spark, source_dir, "ubicacion_sensores"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.operators.joins import one_to_many_join
+from chubasco.operators.joins import never_broadcast, one_to_many_join
 from chubasco.plans.readings import RAINFALL_COLUMNS, SENSOR_DAY
 
 LINE_COLUMNS = ("venta_id", "tienda_id", "factura_id", "fecha_venta", "fecha_dia", "product_id", "tipo_compra_id")
@@ -39,7 +39,7 @@ def store_line_counts(sales: DataFrame, tickets: DataFrame, grain: Sequence[str]
 
     Lines are counted before the join, so even an invoice that holds a third of them reaches it as a few rows.
     """
-    joined = sales.join(invoice_line_counts(tickets, grain), "factura_id", how)
+    joined = never_broadcast(sales).join(invoice_line_counts(tickets, grain), "factura_id", how)
     return joined.groupBy("tienda_id", *grain).agg(F.expr("sum(coalesce(lines, 1)) AS lines"))
 
 

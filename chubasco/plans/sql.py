@@ -89,6 +89,8 @@ FROM ({INSPECTED_FIELDS})"""
 
 TYPED_READINGS = f"SELECT id, sensor_id, valor, fecha FROM ({TYPED_FIELDS}) WHERE named AND matched"
 
+READING_TIMES = f"SELECT fecha AS fecha_text, {timestamp('fecha')} AS fecha FROM ({UNPACKED_READINGS})"
+
 TRACED_READINGS = f"""
 SELECT doc_id, position, id, sensor_id, valor, fecha FROM ({TYPED_FIELDS})
 WHERE matched AND id IS NOT NULL AND sensor_id IS NOT NULL AND valor IS NOT NULL AND fecha IS NOT NULL"""
