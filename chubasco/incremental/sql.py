@@ -7,6 +7,15 @@ CURRENT_READINGS = f"""
 SELECT id, sensor_id, valor, fecha, doc_id FROM ({TRACED_READINGS})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY doc_id DESC, position DESC) = 1"""
 
+RAIN_EPISODES = f"""
+WITH wet AS (
+    SELECT *, fecha > lag(fecha) OVER (PARTITION BY sensor_id ORDER BY fecha) + INTERVAL 6 HOURS AS after_break
+    FROM ({CLEAN_READINGS}) WHERE valor > 0
+)
+SELECT sensor_id, min(fecha) AS started, max(fecha) AS ended, count(*) AS readings, max(valor) AS peak
+FROM (SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY sensor_id ORDER BY fecha) AS episode FROM wet)
+GROUP BY sensor_id, episode"""
+
 _STORED_ON = "DATE '1970-01-01' + (try_cast('0x' || left(doc_id, 8) AS BIGINT) // 86400)::INT"
 
 _DAYS = f"""

@@ -42,9 +42,8 @@ def one_to_many_join(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     salts = _hot_key_salts(details, key, rows_per_salt)
-    headers = never_broadcast(headers)
     if not salts:
-        return headers.join(details, key, how)
+        return never_broadcast(headers).join(details, key, how)
 
     key_type = details.schema[key].dataType.simpleString()
     hot = F.broadcast(small_frame(details.sparkSession, salts, f"{key} {key_type}, _salts int"))
@@ -58,7 +57,7 @@ def one_to_many_join(
     )
     copies = headers.join(hot, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
     # A hot key is known to have details, so a copy that met none is not an unmatched header.
-    joined = copies.join(salted, [key, "_salt"], how).where("_matched OR _salts IS NULL")
+    joined = never_broadcast(copies).join(salted, [key, "_salt"], how).where("_matched OR _salts IS NULL")
     return joined.drop("_salt", "_salts", "_matched")
 
 

@@ -60,15 +60,22 @@ class PlaceGrid:
         self._cells = F.broadcast(cells) if self._few else materialize(cells)
         self._members = F.broadcast(members) if self._few else members
 
-    def with_reach(self, origins: DataFrame, k: int) -> DataFrame:
-        """The origins' distinct places, each with a `reach` that is sure to take in its `k` nearest targets.
+    def nearest_candidates(self, origins: DataFrame, k: int) -> DataFrame:
+        """A `search` from the origins' distinct places that is sure to find the `k` nearest targets of each.
 
-        Any cell around the origin that holds `k` targets gives such a bound, as does the cell that holds all.
+        The far corner of any cell that holds `k` targets bounds the reach. The first bound comes from the cells
+        in which the origin itself lies, and every cell that the search opens can shorten it.
         """
         own_cells = grid.in_every_grid(grid.with_position(origins.select(*self.origin_key)))
         bounds = own_cells.drop("side").join(self._cells.where(f"weight >= {k} OR side = 1"), [*self.by, "cell"])
-        reach = F.expr(f"min({grid.TO_FAR_CORNER}) + {grid.SLACK} AS reach")
-        return grid.with_position(bounds.groupBy(*self.origin_key).agg(reach))
+        far_corner = f"{grid.TO_FAR_CORNER} + {grid.SLACK}"
+
+        def narrow(cells: DataFrame) -> DataFrame:
+            bound = F.min(F.expr(f"if(weight >= {k}, {far_corner}, NULL)")).over(Window.partitionBy(*self.origin_key))
+            return cells.withColumn("reach", F.least("reach", bound)).where(_IN_REACH)
+
+        reaches = bounds.groupBy(*self.origin_key).agg(F.expr(f"min({far_corner}) AS reach"))
+        return self.search(grid.with_position(reaches), narrow)
 
     def search(
         self,
@@ -130,16 +137,10 @@ def nearest_join(
     one more than the number of targets strictly closer. All ties stay, so there can be more than `k`.
     """
     places = PlaceGrid(targets, by, capacity)
-    of_origin = Window.partitionBy(*places.origin_key)
-
-    def narrow(cells: DataFrame) -> DataFrame:
-        bound = F.min(F.expr(f"if(weight >= {k}, {grid.TO_FAR_CORNER} + {grid.SLACK}, NULL)")).over(of_origin)
-        return cells.withColumn("reach", F.least("reach", bound)).where(_IN_REACH)
-
-    outwards = of_origin.orderBy("distance_km")
+    outwards = Window.partitionBy(*places.origin_key).orderBy("distance_km")
     closer = F.sum("weight").over(outwards) - F.sum("weight").over(outwards.rangeBetween(0, 0))
     pairs = (
-        places.search(places.with_reach(origins, k), narrow)
+        places.nearest_candidates(origins, k)
         # A filter directly on `rank` lets Spark drop all but the closest places before the shuffle.
         .withColumn("place_rank", F.rank().over(outwards))
         .where(f"place_rank <= {k}")

@@ -25,6 +25,9 @@ RAINFALL_COLUMNS = ("precip_promedio", "precip_max", "precip_min")
 _PARSERS = {"id": parse_integer, "sensor_id": parse_integer, "valor": parse_decimal, "fecha": parse_timestamp}
 _REASONS = {"id": "bad_id", "sensor_id": "bad_sensor", "valor": "bad_value", "fecha": "bad_time"}
 
+# Dividing by a power of two loses nothing, and keeps a sum of the largest doubles from overflowing.
+_REMAINDER_UNIT = 2**32
+
 
 def _fields(documents: DataFrame) -> DataFrame:
     return spread(document_fields(documents), "field_value")
@@ -85,7 +88,7 @@ def combine_totals(totals: DataFrame, *counters: str) -> DataFrame:
     combined = totals.groupBy(*SENSOR_DAY).agg(
         *sums, F.max("precip_max").alias("precip_max"), F.min("precip_min").alias("precip_min")
     )
-    mean = F.expr("millionths / (readings * 1e6) + remainder / readings")
+    mean = F.expr(f"millionths / (readings * 1e6) + remainder / readings * {_REMAINDER_UNIT}")
     return combined.withColumn("precip_promedio", clamp(mean, "precip_min", "precip_max"))
 
 
@@ -102,7 +105,7 @@ def daily_totals(readings: DataFrame, **counters: Column) -> DataFrame:
         "date(fecha) AS fecha_dia",
         "1L AS readings",
         f"if({is_exact}, rint(valor * 1e6), 0) AS millionths",
-        f"if({is_exact}, 0, valor) AS remainder",
+        f"if({is_exact}, 0, valor / {_REMAINDER_UNIT}) AS remainder",
         "valor AS precip_max",
         "valor AS precip_min",
         *counters,

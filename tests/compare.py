@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +25,10 @@ def rows_of(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def _flat(row: Sequence) -> list:
+    return [part for value in row for part in ([len(value), *value] if isinstance(value, list) else [value])]
+
+
 def _sort_key(row: Sequence) -> tuple:
     # Exact columns order the rows first, so that tiny differences in doubles cannot misalign them.
     exact = repr([value for value in row if not isinstance(value, float)])
@@ -43,7 +48,7 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 
 
 def _assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    actual, expected = (sorted(map(_flat, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
@@ -61,3 +66,8 @@ def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
     got, expected = actual.toArrow(), run_sql(source_dir, sql)
     assert _types(got) == _types(expected), f"got {_types(got)}, expected {_types(expected)}"
     _assert_same_rows(rows_of(got), rows_of(expected))
+
+
+def data_files(folder: str) -> set[Path]:
+    """The data files under a folder. Their names are unique to the write that made them."""
+    return set(Path(folder).rglob("part-*"))
