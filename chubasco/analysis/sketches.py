@@ -9,7 +9,7 @@ from chubasco.functions.statistics import total
 from chubasco.operators.joins import never_broadcast
 from chubasco.operators.totals import with_grand_total
 from chubasco.plans.sales import invoice_line_counts, with_sale_day
-from chubasco.runtime import materialize_observed
+from chubasco.runtime import materialize, materialize_observed
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 HLL_PRECISION = 14
@@ -25,9 +25,11 @@ HEAVY_ONE_IN = 1000
 def invoice_summaries(sales: DataFrame, tickets: DataFrame, stores: DataFrame) -> DataFrame:
     """Per region and day, the exact number of lines and a HyperLogLog sketch of their invoices."""
     invoice_days = invoice_line_counts(with_sale_day(tickets).where("fecha_dia IS NOT NULL"), ["fecha_dia"])
-    regional = sales.join(stores.where("region_id IS NOT NULL"), "tienda_id")
+    regions = materialize(stores.select("tienda_id", "region_id").dropna())
     return (
-        regional.join(never_broadcast(invoice_days), "factura_id")
+        never_broadcast(sales)
+        .join(invoice_days, "factura_id")
+        .join(regions, "tienda_id")
         .groupBy("region_id", "fecha_dia")
         .agg(F.sum("lines").alias("sales"), F.hll_sketch_agg("factura_id", HLL_PRECISION).alias("invoice_sketch"))
     )

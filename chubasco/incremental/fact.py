@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.plans.readings import RAINFALL_COLUMNS, SENSOR_DAY, daily_totals, is_late
+from chubasco.plans.readings import RAINFALL_COLUMNS, SENSOR_DAY, as_rainfall, combine_totals
 from chubasco.runtime import materialize_observed
 from chubasco.sources.lake import Table, clustered
 
@@ -17,10 +17,9 @@ def load_days(fact: Table, rows: DataFrame) -> None:
     fact.replace_partitions(clustered(rows, DAY), DAY)
 
 
-def rainfall_corrections(readings: DataFrame) -> DataFrame:
-    """The rainfall, over all traced readings, of each sensor and day that has a late one."""
-    totals = daily_totals(readings, late_readings=is_late().cast("bigint"))
-    return totals.where("late_readings > 0").select(*SENSOR_DAY, *RAINFALL_COLUMNS)
+def rainfall_corrections(totals: DataFrame) -> DataFrame:
+    """From `totals_by_lateness`, the rainfall over all readings of each sensor and day that has a late one."""
+    return as_rainfall(combine_totals(totals).where("late_readings > 0"))
 
 
 def backfill_rainfall(fact: Table, corrections: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _LOG = "_merges"
 _PENDING = f"{_LOG}/pending"
 
 
-def id_range_bucket(key: str, ids_per_range: int = 1_000_000, buckets: int = 256) -> Column:
+def id_range_bucket(key: str, ids_per_range: int = 100_000, buckets: int = 256) -> Column:
     """A partition for ids that are handed out roughly in order: a recent batch then touches only a few."""
     return F.expr(f"pmod({key} div {ids_per_range}, {buckets})")
 

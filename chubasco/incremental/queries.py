@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chubasco.incremental import fact, readings, sensor_map
 from chubasco.pipeline import gold
-from chubasco.plans.readings import daily_rainfall, is_late, traced_readings
+from chubasco.plans.readings import as_rainfall, totals_by_lateness, traced_readings
 from chubasco.plans.views import Views
 from chubasco.runtime import concurrently, materialize, materialize_observed
 from chubasco.sources.lake import GOLD, scratch_lake
@@ -32,9 +32,9 @@ def readings_upsert_latest(spark: SparkSession, source_dir: str, batches: int =
 def late_readings_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store daily rainfall from the readings that came on time, merge the late ones in, and show what they did."""
     table = readings.daily_rainfall_table(scratch_lake(spark))
-    traced = materialize(Views.of(spark, source_dir).readings().drop("id", "position"))
-    readings.merge_daily_rainfall(table, "on-time", traced.where(~is_late()))
-    readings.merge_daily_rainfall(table, "late", traced.where(is_late()))
+    totals = materialize(totals_by_lateness(Views.of(spark, source_dir).readings()))
+    readings.merge_daily_totals(table, "on-time", totals.where("late_readings = 0"))
+    readings.merge_daily_totals(table, "late", totals.where("late_readings > 0"))
     action = "CASE late_readings WHEN 0 THEN 'untouched' WHEN readings THEN 'inserted' ELSE 'updated' END AS action"
     return table.read().selectExpr("* EXCEPT (late_readings, millionths, remainder)", action)
 
@@ -43,12 +43,9 @@ def fact_rainfall_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the fact table from the readings that came on time, and correct the rows that late ones affect."""
     views = Views.of(spark, source_dir)
     table = scratch_lake(spark).table(GOLD, gold.FACT)
-
-    def load() -> None:
-        fact.load_days(table, views.fact_sales(lambda: daily_rainfall(views.readings().where(~is_late()))))
-
-    _, corrections = concurrently(spark, [load, lambda: materialize(fact.rainfall_corrections(views.readings()))])
-    return fact.backfill_rainfall(table, corrections)
+    totals = materialize(totals_by_lateness(views.readings()))
+    fact.load_days(table, views.fact_sales(lambda: as_rainfall(totals.where("late_readings = 0"))))
+    return fact.backfill_rainfall(table, materialize(fact.rainfall_corrections(totals)))
 
 
 def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chubasco.functions.dates import HOUR_SECONDS, epoch_seconds, seconds, week_start
 from chubasco.incremental.merge import DELETED, MergeTable, id_range_bucket
-from chubasco.plans.readings import combine_totals, daily_totals, is_late
+from chubasco.plans.readings import combine_totals, totals_by_lateness
 from chubasco.runtime import materialize
 from chubasco.sources.lake import SILVER, Lake
 
@@ -44,10 +44,14 @@ def daily_rainfall_table(lake: Lake) -> MergeTable:
     return MergeTable(lake.table(SILVER, "lluvia_diaria"), schema, week_start("fecha_dia"))
 
 
+def merge_daily_totals(table: MergeTable, batch: str, totals: DataFrame) -> None:
+    """Add rows of `totals_by_lateness` to the stored days."""
+    table.merge(batch, totals, lambda stored, changes: combine_totals(stored.unionByName(changes)))
+
+
 def merge_daily_rainfall(table: MergeTable, batch: str, readings: DataFrame) -> None:
     """Add readings to the days on which they were taken."""
-    totals = daily_totals(readings, late_readings=is_late().cast("bigint"))
-    table.merge(batch, totals, lambda stored, changes: combine_totals(stored.unionByName(changes), "late_readings"))
+    merge_daily_totals(table, batch, totals_by_lateness(readings))
 
 
 def episodes_table(lake: Lake) -> MergeTable:

@@ -67,8 +67,11 @@ def sensor_neighbour_agreement(spark: SparkSession, source_dir: str) -> DataFram
 def rainfall_fallback_sensor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's selling days with the nearest sensor that did report that day."""
     views = Views.of(spark, source_dir)
-    days, nearest, daily = materialize_all(spark, views.selling_days, views.nearest_sensors, views.daily_rainfall)
-    return rainfall.with_reporting_sensor(days, views.stores(), views.sensors(), nearest, daily)
+    stores, sensors = views.stores(), views.sensors()
+    days, masts, daily = materialize_all(
+        spark, views.selling_days, lambda: rainfall.nearby_masts(stores, sensors), views.daily_rainfall
+    )
+    return rainfall.with_reporting_sensor(days, stores, sensors, masts, daily)
 
 
 def store_zones(spark: SparkSession, source_dir: str) -> DataFrame:

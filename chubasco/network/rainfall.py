@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.functions.statistics import clamp, weighted_mean
-from chubasco.operators.spatial import radius_join
+from chubasco.operators.spatial import nearest_join, radius_join
 from chubasco.plans.locations import numbered_sensor_points, one_sensor_each, store_points
 from chubasco.plans.readings import SENSOR_DAY
 from chubasco.runtime import materialize
@@ -17,6 +17,9 @@ NEIGHBOURHOOD_KM = 5.0
 # A sensor closer than this weighs no more, or one on the store's own roof would weigh infinitely.
 CLOSEST_KM = 0.1
 
+# So many masts are rarely all silent on one day. The number affects speed only.
+USUAL_MASTS = 6
+
 _STORE_DAY = ["tienda_id", "fecha_dia"]
 
 
@@ -62,27 +65,38 @@ def agreement(neighbours: DataFrame, daily: DataFrame) -> DataFrame:
     return neighbours.join(shared, pair, "left").fillna({"shared_days": 0})
 
 
+def nearby_masts(stores: DataFrame, sensors: DataFrame, k: int = USUAL_MASTS) -> DataFrame:
+    """Each store's `k` nearest places with a sensor, as `mast_lat` and `mast_lon`, with distance and rank."""
+    masts = sensors.selectExpr("lat", "lon", "lat AS mast_lat", "lon AS mast_lon").distinct()
+    return nearest_join(store_points(stores), masts, k).drop("lat", "lon")
+
+
 def with_reporting_sensor(
-    selling_days: DataFrame, stores: DataFrame, sensors: DataFrame, nearest: DataFrame, daily: DataFrame
+    selling_days: DataFrame, stores: DataFrame, sensors: DataFrame, masts: DataFrame, daily: DataFrame
 ) -> DataFrame:
-    """Give each located store's selling day the nearest sensor that did report that day.
+    """Give each located store's selling day the nearest sensor that did report that day, however far.
 
-    Usually that is one of the store's `nearest` sensors, found by a lookup. Only the other days, marked
-    `is_fallback`, need a spatial search, each among the sensors of its own day.
+    It `is_fallback` unless it is among the store's nearest of all. Nearly always it stands on one of the store's
+    `nearby_masts`, which takes only a lookup. The days left over get a spatial search among that day's sensors.
     """
-    reports = daily.select(*SENSOR_DAY)
-    usual = nearest.join(reports, "sensor_id").groupBy(*_STORE_DAY).agg(
-        F.min("sensor_id").alias("sensor_id"), F.min("distancia_km").alias("distancia_km")
+    reporting = numbered_sensor_points(sensors).join(daily.select(*SENSOR_DAY), "sensor_id")
+    at_masts = reporting.groupBy("fecha_dia", F.col("lat").alias("mast_lat"), F.col("lon").alias("mast_lon"))
+    choice = "min(struct(distance_km AS distancia_km, sensor_id, distance_rank > 1 AS is_fallback)) AS choice"
+    usual = (
+        masts.join(at_masts.agg(F.min("sensor_id").alias("sensor_id")), ["mast_lat", "mast_lon"])
+        .groupBy(*_STORE_DAY)
+        .agg(F.expr(choice))
+        .select(*_STORE_DAY, "choice.*")
     )
     located_days = selling_days.select(*_STORE_DAY).join(store_points(stores), "tienda_id")
     days = materialize(located_days.join(usual, _STORE_DAY, "left"))
 
     gaps = days.where("sensor_id IS NULL").select(*_STORE_DAY, "lat", "lon")
-    reporting = numbered_sensor_points(sensors).join(reports, "sensor_id")
-    found = one_sensor_each(gaps, reporting, by=["fecha_dia"]).withColumn("is_fallback", F.lit(True))
-    covered = days.where("sensor_id IS NOT NULL").withColumn("is_fallback", F.lit(False))
+    candidates = materialize(reporting.join(gaps.select("fecha_dia").distinct(), "fecha_dia"))
+    found = one_sensor_each(gaps, candidates, by=["fecha_dia"]).withColumn("is_fallback", F.lit(True))
     return (
-        covered.unionByName(gaps.join(found, _STORE_DAY, "left"))
+        days.where("sensor_id IS NOT NULL")
+        .unionByName(gaps.join(found, _STORE_DAY, "left"))
         .join(daily, list(SENSOR_DAY), "left")
         .select(*_STORE_DAY, "sensor_id", "distancia_km", "precip_promedio", "is_fallback")
     )

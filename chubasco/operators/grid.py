@@ -67,15 +67,15 @@ def cell_of(side: int | str, position: Sequence[str] = AXES) -> Column:
     return F.expr(_cell_number(side, [_slab(side, coordinate) for coordinate in position]))
 
 
-def in_every_grid(points: DataFrame) -> DataFrame:
-    """One row per point and nested grid, with that grid's `side` and the point's `cell` in it."""
-    sides = ", ".join(f"{side}L" for side in SIDES)
-    return points.selectExpr("*", f"explode(array({sides})) AS side").withColumn("cell", cell_of("side"))
+def in_grids(points: DataFrame, sides: Sequence[int] = SIDES) -> DataFrame:
+    """One row per point and grid, with that grid's `side` and the point's `cell` in it."""
+    listed = ", ".join(f"{side}L" for side in sides)
+    return points.selectExpr("*", f"explode(array({listed})) AS side").withColumn("cell", cell_of("side"))
 
 
 def covering_side(reach: str) -> Column:
-    """The finest nested grid whose cells are at least twice as wide as `reach`."""
-    level = f"least(greatest(floor(-log({BRANCHING}, 2 * {reach} + {SLACK})), 0), {len(SIDES) - 1})"
+    """The finest nested grid whose cells are at least twice as wide as `reach` and can still be divided."""
+    level = f"least(greatest(floor(-log({BRANCHING}, 2 * {reach} + {SLACK})), 0), {len(SIDES) - 2})"
     return F.expr(f"bigint(pow({BRANCHING}, {level}))")
 
 

@@ -1,8 +1,9 @@
 """Exact nearest-neighbour and radius joins on the sphere, without comparing every pair of points.
 
 Both sides carry `lat` and `lon`. Rows at one place are searched as one, so a crowded mast or mall costs
-nothing extra. Each origin opens only the grid cells within its reach. A cell with too many places is replaced
-by those of its sub-cells that are still within reach, so no join key ever stands for a whole dense town.
+nothing extra. Each origin opens only the grid cells within its reach, and keeps those of their sub-cells that
+are still within reach. This repeats while a cell has too many places, so no join key ever stands for a whole
+dense town, and a remote origin meets only the near edge of one.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from chubasco.functions.geo import haversine_km
 from chubasco.operators import grid
 from chubasco.runtime import materialize, materialize_observed
 
-# A cell with more places than this is split before an origin is measured against its members.
+# A cell with more places than this is divided before an origin is measured against its members.
 CELL_CAPACITY = 1024
 
+# Dividing skips every other grid, which halves the number of passes.
+_SUB_CELL_SIDES = grid.SIDES[2::2]
+
 _PLACE = ("lat", "lon")
 _TARGET_PLACE = {"lat": "target_lat", "lon": "target_lon"}
 _IN_REACH = f"{grid.TO_NEAR_SIDE} <= reach"
@@ -41,24 +45,12 @@ class PlaceGrid:
         if self._few:
             targets = targets.coalesce(1)
 
-        places = grid.with_position(targets.groupBy(*self.origin_key).agg(F.count("*").alias("weight")))
-        self.places = places if self._few else materialize(places)
-        memberships = grid.in_every_grid(self.places)
-        cells = memberships.groupBy(*by, "side", "cell").agg(
-            F.expr("count(*) AS places"),
-            F.expr("sum(weight) AS weight"),
-            *(F.expr(f"min({axis}) AS {axis}_low") for axis in grid.AXES),
-            *(F.expr(f"max({axis}) AS {axis}_high") for axis in grid.AXES),
-        )
-        members = memberships.selectExpr(
-            *by,
-            "cell",
-            "weight",
-            *(f"{name} AS {alias}" for name, alias in _TARGET_PLACE.items()),
-            *(f"{axis} AS {axis}_{end}" for axis in grid.AXES for end in ("low", "high")),
-        )
+        self.places = grid.with_position(targets.groupBy(*self.origin_key).agg(F.count("*").alias("weight")))
+        summary = ["count(*) AS places", "sum(weight) AS weight"]
+        summary += [f"min({axis}) AS {axis}_low" for axis in grid.AXES]
+        summary += [f"max({axis}) AS {axis}_high" for axis in grid.AXES]
+        cells = grid.in_grids(self.places).groupBy(*by, "side", "cell").agg(*map(F.expr, summary))
         self._cells = F.broadcast(cells) if self._few else materialize(cells)
-        self._members = F.broadcast(members) if self._few else members
 
     def nearest_candidates(self, origins: DataFrame, k: int) -> DataFrame:
         """A `search` from the origins' distinct places that is sure to find the `k` nearest targets of each.
@@ -66,7 +58,7 @@ class PlaceGrid:
         The far corner of any cell that holds `k` targets bounds the reach. The first bound comes from the cells
         in which the origin itself lies, and every cell that the search opens can shorten it.
         """
-        own_cells = grid.in_every_grid(grid.with_position(origins.select(*self.origin_key)))
+        own_cells = grid.in_grids(grid.with_position(origins.select(*self.origin_key)))
         bounds = own_cells.drop("side").join(self._cells.where(f"weight >= {k} OR side = 1"), [*self.by, "cell"])
         far_corner = f"{grid.TO_FAR_CORNER} + {grid.SLACK}"
 
@@ -85,35 +77,44 @@ class PlaceGrid:
     ) -> DataFrame:
         """Pair each positioned origin with the places within its `reach`: their `weight`, box and `distance_km`.
 
-        `narrow` may shorten reaches and drop cells before crowded ones are split. A crowded cell that meets the
-        condition `keep_whole` is not split, and stands in for its places as one row with a null distance.
+        `narrow` may shorten reaches and drop cells before crowded ones are divided. A crowded cell that meets the
+        condition `keep_whole` is not divided, and stands in for its places as one row with a null distance.
         """
         around = origins.withColumn("side", grid.covering_side("reach"))
         around = around.select(*origins.columns, grid.cells_around("side", "reach").alias("cell"))
         if self._few:
-            return self._measure(around)
-        cells = self._split_crowded(around, narrow, keep_whole)
-        places = self._measure(cells.where("NOT whole"))
+            return self._measure(around, F.broadcast(self._members(grid.SIDES)))
+        cells = self._divide(around, narrow, keep_whole)
+        places = self._measure(cells.where("NOT whole"), self._members(_SUB_CELL_SIDES))
         return places.unionByName(cells.where("whole"), allowMissingColumns=True).select(*places.columns)
 
-    def _split_crowded(self, around: DataFrame, narrow: Callable[[DataFrame], DataFrame], keep_whole: str) -> DataFrame:
+    def _divide(self, opened: DataFrame, narrow: Callable[[DataFrame], DataFrame], keep_whole: str) -> DataFrame:
         crowded = f"places > {self._capacity} AND side < {grid.SIDES[-1]}"
-        children = self._cells.withColumn("parent", grid.cell_of(f"(side div {grid.BRANCHING})", grid.LOW_CORNER))
-        cells = around.join(self._cells, [*self.by, "cell"])
+        parents = (grid.cell_of(f"(side div {grid.BRANCHING**up})", grid.LOW_CORNER) for up in (1, 2))
+        sub_cells = self._cells.where(f"side IN {_SUB_CELL_SIDES}").withColumn("parent", F.explode(F.array(*parents)))
         settled = []
         while True:
+            cells = opened.withColumnRenamed("cell", "parent").join(sub_cells, [*self.by, "parent"]).drop("parent")
             cells = narrow(cells.where(_IN_REACH)).selectExpr("*", f"{crowded} AND NOT ({keep_whole}) AS divide")
             cells, seen = materialize_observed(cells, to_divide=F.count_if("divide"))
             settled.append(cells.where("NOT divide"))
             if not seen["to_divide"]:
                 return reduce(DataFrame.unionByName, settled).selectExpr("*", f"{crowded} AND ({keep_whole}) AS whole")
-            parents = cells.where("divide").select(*around.columns).withColumnRenamed("cell", "parent")
-            cells = parents.join(children, [*self.by, "parent"]).drop("parent")
+            opened = cells.where("divide").select(*opened.columns)
+
+    def _members(self, sides: Sequence[int]) -> DataFrame:
+        return grid.in_grids(self.places, sides).selectExpr(
+            *self.by,
+            "cell",
+            "weight",
+            *(f"{name} AS {alias}" for name, alias in _TARGET_PLACE.items()),
+            *(f"{axis} AS {axis}_{end}" for axis in grid.AXES for end in ("low", "high")),
+        )
 
-    def _measure(self, cells: DataFrame) -> DataFrame:
+    def _measure(self, cells: DataFrame, members: DataFrame) -> DataFrame:
         return (
             cells.select(*self.origin_key, *grid.AXES, "reach", "cell")
-            .join(self._members, [*self.by, "cell"])
+            .join(members, [*self.by, "cell"])
             .where(_IN_REACH)
             .withColumn("distance_km", haversine_km(*_PLACE, *_TARGET_PLACE.values()))
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.functions.dates import from_epoch_seconds
+from chubasco.functions.dates import DAY_SECONDS, from_epoch_seconds
 from chubasco.functions.parsing import parse_decimal, parse_integer, parse_timestamp
 from chubasco.functions.statistics import clamp
 from chubasco.operators.columns import with_columns_once
@@ -71,48 +71,63 @@ def traced_readings(documents: DataFrame) -> DataFrame:
     return accepted_fields(classify_fields(documents))
 
 
+def _stored_seconds(doc_id: str) -> Column:
+    return F.expr(f"if({doc_id} RLIKE '^[0-9a-fA-F]{{8}}', bigint(conv(left({doc_id}, 8), 16, 10)), NULL)")
+
+
 def stored_at(doc_id: str = "doc_id") -> Column:
     """When a document was stored: the first eight hexadecimal digits of its id, in seconds; else null."""
-    digits = F.regexp_substr(doc_id, F.lit(r"\A[0-9a-fA-F]{8}"))
-    return from_epoch_seconds(F.conv(digits, 16, 10).cast("bigint"))
+    return from_epoch_seconds(_stored_seconds(doc_id))
 
 
 def is_late() -> Column:
     """True for a traced reading that was stored on a later day than it was taken."""
-    return F.coalesce(F.to_date(stored_at()) > F.to_date("fecha"), F.lit(False))
+    next_midnight = F.expr(f"(unix_date(date(fecha)) + 1L) * {DAY_SECONDS}")
+    return F.coalesce(_stored_seconds("doc_id") >= next_midnight, F.lit(False))
 
 
-def combine_totals(totals: DataFrame, *counters: str) -> DataFrame:
-    """Add up partial `daily_totals` of the same sensor and day, and any further `counters` they carry."""
-    sums = (F.sum(name).alias(name) for name in ("readings", "millionths", "remainder", *counters))
-    combined = totals.groupBy(*SENSOR_DAY).agg(
-        *sums, F.max("precip_max").alias("precip_max"), F.min("precip_min").alias("precip_min")
-    )
+def combine_totals(totals: DataFrame, *apart_by: str) -> DataFrame:
+    """Add up partial `daily_totals` of the same sensor, day and `apart_by`, with any further counters they carry."""
+    keys = (*SENSOR_DAY, *apart_by)
+    sums = (F.sum(name).alias(name) for name in totals.columns if name not in (*keys, *RAINFALL_COLUMNS))
+    extremes = F.max("precip_max").alias("precip_max"), F.min("precip_min").alias("precip_min")
     mean = F.expr(f"millionths / (readings * 1e6) + remainder / readings * {_REMAINDER_UNIT}")
+    combined = totals.groupBy(*keys).agg(*sums, *extremes)
     return combined.withColumn("precip_promedio", clamp(mean, "precip_min", "precip_max"))
 
 
-def daily_totals(readings: DataFrame, **counters: Column) -> DataFrame:
-    """Daily rainfall per sensor, with the count and sums that let later readings be merged in.
+def daily_totals(readings: DataFrame, *apart_by: str) -> DataFrame:
+    """Rainfall per sensor, day and `apart_by`, with the count and sums that let later readings be merged in.
 
     A sum of doubles depends on the order of its terms, and the model groups and splits rows by this mean.
     Values of up to six decimals, which is all that sensors send, are therefore added as whole millionths,
     which is exact in any order. Anything else is added to the `remainder`.
     """
     is_exact = "abs(valor) < 1e9 AND rint(valor * 1e6) / 1e6 = valor"
-    singles = readings.withColumns(counters).selectExpr(
+    singles = readings.selectExpr(
         "sensor_id",
         "date(fecha) AS fecha_dia",
+        *apart_by,
         "1L AS readings",
         f"if({is_exact}, rint(valor * 1e6), 0) AS millionths",
         f"if({is_exact}, 0, valor / {_REMAINDER_UNIT}) AS remainder",
         "valor AS precip_max",
         "valor AS precip_min",
-        *counters,
     )
-    return combine_totals(singles, *counters)
+    return combine_totals(singles, *apart_by)
+
+
+def totals_by_lateness(traced: DataFrame) -> DataFrame:
+    """`daily_totals` of the on-time and of the late readings apart. `late_readings` is zero for the former."""
+    totals = daily_totals(traced.withColumn("late", is_late()), "late")
+    return totals.withColumn("late_readings", F.expr("if(late, readings, 0)")).drop("late")
+
+
+def as_rainfall(totals: DataFrame) -> DataFrame:
+    """Daily totals without their counts and sums."""
+    return totals.select(*SENSOR_DAY, *RAINFALL_COLUMNS)
 
 
 def daily_rainfall(readings: DataFrame) -> DataFrame:
     """Mean, greatest and least reading per sensor and day. Days without readings get no row."""
-    return daily_totals(readings).select(*SENSOR_DAY, *RAINFALL_COLUMNS)
+    return as_rainfall(daily_totals(readings))

@@ -84,15 +84,15 @@ class Views:
 
         Reports need no more, and the lookups then run once per group instead of once per line.
         """
-        counts, nearest = materialize_all(self.spark, partial(self._fact_rows, *grain), self.nearest_sensors)
-        return star.fact_sales(sales.with_nearest_sensors(counts, nearest), self.dim_store())
+        plans = partial(self._fact_rows, *grain), self.nearest_sensors, self.dim_store
+        counts, nearest, stores = materialize_all(self.spark, *plans)
+        return star.fact_sales(sales.with_nearest_sensors(counts, nearest), stores)
 
     def daily_fact_counts(self, *grain: str) -> DataFrame:
         """`fact_counts` by `fecha_dia` and `grain`, with rainfall."""
-        counts, nearest, daily = materialize_all(
-            self.spark, partial(self._fact_rows, "fecha_dia", *grain), self.nearest_sensors, self.daily_rainfall
-        )
-        return star.fact_sales(sales.with_weather(counts, nearest, daily), self.dim_store())
+        plans = partial(self._fact_rows, "fecha_dia", *grain), self.nearest_sensors, self.daily_rainfall, self.dim_store
+        counts, nearest, daily, stores = materialize_all(self.spark, *plans)
+        return star.fact_sales(sales.with_weather(counts, nearest, daily), stores)
 
     def _fact_rows(self, *grain: str) -> DataFrame:
         return self.line_counts(*grain, how="left").withColumnRenamed("lines", "fact_rows")

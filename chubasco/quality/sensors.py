@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chubasco.functions.dates import DAY_SECONDS, seconds_between
@@ -15,13 +15,13 @@ from chubasco.runtime import materialize
 SPIKE_FACTOR = 8
 
 
-def reporting_days(readings: DataFrame) -> DataFrame:
-    """The `first` and `last` time at which each sensor reported on each day.
+def reporting_days(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `first` and `last` time at which each sensor reported on each day, and any further `aggregates`.
 
     A silence of more than a day cannot lie within one day, so these rows show them all, however fast a sensor is.
     """
     days = readings.groupBy("sensor_id", F.to_date("fecha").alias("fecha_dia"))
-    return days.agg(F.min("fecha").alias("first"), F.max("fecha").alias("last")).drop("fecha_dia")
+    return days.agg(F.min("fecha").alias("first"), F.max("fecha").alias("last"), *aggregates).drop("fecha_dia")
 
 
 def pauses(days: DataFrame) -> DataFrame:

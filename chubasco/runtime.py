@@ -89,9 +89,9 @@ def materialize_all(spark: SparkSession, *plans: Callable[[], DataFrame]) -> lis
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give idle cores a share of a scan that has few file splits. A scan of any real size is left alone."""
+    """Give every core a share of a scan that would leave most of them idle. A scan of any real size is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or 4 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores, *keys)
 

@@ -1,7 +1,7 @@
 """Live alerts for stores whose sensor has fallen silent.
 
 The clock is the latest reading of any sensor, so a replay gives the alerts that a live run would have given.
-An alert is `raised` once a watched sensor is more than a day behind that clock, and `cleared` by its next newer
+An alert is `raised` once a watched sensor is more than a day behind that clock, and `cleared` by a newer
 reading. Alerts that were sent stay sent: readings older than a sensor's latest change nothing. A sensor that has
 never reported counts as silent since the first reading that the job saw.
 """
@@ -23,7 +23,7 @@ from chubasco.streaming.batches import append_batch, for_each_batch
 
 ALERTS_TABLE = "alertas_silencio"
 
-_WATCH_SCHEMA = "sensor_id bigint, last timestamp_ntz, alerted boolean"
+_WATCH_SCHEMA = "sensor_id bigint, known timestamp_ntz, alerted boolean"
 
 
 def _watch_table(lake: Lake, batch: int) -> Table:
@@ -31,20 +31,25 @@ def _watch_table(lake: Lake, batch: int) -> Table:
     return lake.table(SILVER, f"sensores_vigilados_{batch % 2}")
 
 
-def _judge_pauses(watch: DataFrame, heard: DataFrame, watched: DataFrame) -> DataFrame:
+def _judge_pauses(watch: DataFrame, days: DataFrame, watched: DataFrame) -> DataFrame:
     """Every pause since each sensor's last known reading, with whether it `is_silence` and was already `alerted`."""
 
     def overall(rows: DataFrame, aggregate: str) -> Column:
         return rows.selectExpr(aggregate).scalar()
 
-    # Storing times are used to start the watch, because a device that lost its clock reports from decades ago.
-    newcomers = watched.join(watch, "sensor_id", "left_anti").withColumn("last", overall(heard, "min(arrived)"))
-    known = watch.unionByName(newcomers.where("last IS NOT NULL"), allowMissingColumns=True)
-    newer = heard.join(known, "sensor_id", "left").where("last IS NULL OR fecha > last")
-    days = reporting_days(newer).unionByName(known.withColumn("first", F.col("last")), allowMissingColumns=True)
-    clock = F.greatest(overall(watch, "max(last)"), overall(heard, "max(fecha)"))
-    judged = pauses(days).withColumn("overdue_at", F.col("silent_from") + seconds(DAY_SECONDS)).fillna({"alerted": False})
-    return judged.withColumn("is_silence", F.col("alerted") | (F.coalesce("heard_again", clock) > F.col("overdue_at")))
+    # Storing times start the watch, because a device that lost its clock reports from decades ago.
+    newcomers = watched.join(watch, "sensor_id", "left_anti").withColumn("known", overall(days, "min(arrived)"))
+    watch = watch.unionByName(newcomers.where("known IS NOT NULL"), allowMissingColumns=True)
+    newer = (
+        days.join(watch, "sensor_id", "left")
+        .where("known IS NULL OR last > known")
+        .selectExpr("sensor_id", "if(first <= known, last, first) AS first", "last", "false AS alerted")
+    )
+    so_far = watch.selectExpr("sensor_id", "known AS first", "known AS last", "coalesce(alerted, false) AS alerted")
+    timeline = materialize(newer.unionByName(so_far))
+    judged = pauses(timeline).withColumn("overdue_at", F.col("silent_from") + seconds(DAY_SECONDS))
+    is_overdue = F.coalesce("heard_again", overall(timeline, "max(last)")) > F.col("overdue_at")
+    return judged.withColumn("is_silence", F.col("alerted") | is_overdue)
 
 
 def _events(judged: DataFrame, store_sensors: DataFrame) -> DataFrame:
@@ -61,13 +66,15 @@ def silence_alerts(documents: DataFrame, lake: Lake, store_sensors: DataFrame) -
     watched = store_sensors.select("sensor_id").dropna().distinct()
 
     def handle(batch: DataFrame, number: int) -> None:
+        heard = traced_readings(batch).withColumn("arrived", F.coalesce(stored_at(), "fecha"))
         # No reading counts as later than its storing, or one from the future would set off every alert.
-        heard = traced_readings(batch).select(
-            "sensor_id", F.least("fecha", stored_at()).alias("fecha"), F.coalesce(stored_at(), "fecha").alias("arrived")
-        )
+        heard = heard.withColumn("fecha", F.least("fecha", "arrived"))
+        days = materialize(reporting_days(heard, F.min("arrived").alias("arrived")))
         watch = _watch_table(lake, number - 1).read() if number else small_frame(lake.spark, [], _WATCH_SCHEMA)
-        judged = materialize(_judge_pauses(watch, materialize(heard), watched).where("is_silence OR heard_again IS NULL"))
-        ongoing = judged.where("heard_again IS NULL").selectExpr("sensor_id", "silent_from AS last", "is_silence AS alerted")
+        judged = _judge_pauses(watch, days, watched)
+        ongoing = judged.where("heard_again IS NULL").selectExpr(
+            "sensor_id", "silent_from AS known", "is_silence AS alerted"
+        )
         concurrently(
             lake.spark,
             [
