@@ -9,38 +9,37 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.runtime import materialize_observed, small_frame
+from chubasco.runtime import lookup, materialize_counted, small_frame
 
 LEAST_SUPPORT = Fraction(1, 1000)
 FEWEST_BASKETS = 10
 
+_SCHEMA = "products array<bigint>, set_size int, baskets bigint, support double"
+
 
 def frequent_product_sets(
     tickets: DataFrame, least_support: Fraction = LEAST_SUPPORT, fewest_baskets: int = FEWEST_BASKETS
 ) -> DataFrame:
     """Every set of two or more products found in enough baskets, with exact counts, by parallel FP-growth.
 
-    A basket is the distinct products of an invoice, so the menu bounds it however many lines the invoice has.
+    A basket is the distinct products of an invoice. A product with too few lines cannot be in any such set and
+    is left out first. That bounds a basket by the mean lines per invoice over `least_support`, however many
+    lines or unknown products its invoice has.
     """
     lines = tickets.where("factura_id IS NOT NULL AND product_id IS NOT NULL").select("factura_id", "product_id")
-    baskets, seen = materialize_observed(
-        lines.groupBy("factura_id").agg(F.collect_set("product_id").alias("items")).select("items"),
-        all=F.count("*"),
-        mixed=F.expr("count_if(size(items) > 1)"),
-    )
-    needed = max(fewest_baskets, math.ceil(least_support * seen["all"]), 1)
-    if seen["mixed"] < needed:
-        return small_frame(tickets.sparkSession, [], "products array<bigint>, set_size int, baskets bigint, support double")
-
-    # MLlib takes a share and rounds its product with the count up. Half a basket less is safe from float error.
-    miner = FPGrowth(minSupport=(needed - 0.5) / seen["mixed"])
-    return (
-        miner.fit(baskets.where("size(items) > 1"))
-        .freqItemsets.where("size(items) > 1")
-        .selectExpr(
-            "sort_array(items) AS products",
-            "size(items) AS set_size",
-            "freq AS baskets",
-            f"freq / {seen['all']} AS support",
-        )
+    all_baskets = lines.select("factura_id").distinct().count()
+    needed = max(fewest_baskets, math.ceil(least_support * all_baskets), 1)
+    common = lookup(lines.groupBy("product_id").count().where(F.col("count") >= needed))
+    baskets = lines.join(common, "product_id").groupBy("factura_id").agg(F.collect_set("product_id").alias("items"))
+    mixed, count = materialize_counted(baskets.where("size(items) > 1").select("items"))
+    if count < needed:
+        return small_frame(tickets.sparkSession, [], _SCHEMA)
+
+    # MLlib takes a share and the ceiling of its product with the count. Half a basket less is safe from float error.
+    found = FPGrowth(minSupport=(needed - 0.5) / count).fit(mixed).freqItemsets
+    return found.where("size(items) > 1").selectExpr(
+        "sort_array(items) AS products",
+        "size(items) AS set_size",
+        "freq AS baskets",
+        f"freq / {all_baskets} AS support",
     )

@@ -15,7 +15,7 @@ READING_LIFE_SECONDS = 6 * HOUR_SECONDS
 
 def reading_timeline(readings: DataFrame) -> Timeline:
     """Each sensor's current reading through time. Of simultaneous ones the highest id wins, then the highest value."""
-    observations = readings.selectExpr("sensor_id", "fecha AS reading_time", "id AS reading_id", "valor AS reading_value")
+    observations = readings.withColumnsRenamed({"fecha": "reading_time", "id": "reading_id", "valor": "reading_value"})
     return Timeline(observations, "sensor_id", "reading_time", ["reading_id", "reading_value"], READING_LIFE_SECONDS)
 
 

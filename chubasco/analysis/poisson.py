@@ -46,7 +46,11 @@ def _evaluate(observations_with_state: DataFrame) -> DataFrame:
     }
     sums = tilted.groupBy(*_STATE).agg(
         F.sum("days").alias("row_count"),
-        *(F.expr(f"{sql} FILTER (WHERE {test}) AS {kind}_{name}") for kind, test in _KINDS.items() for name, sql in terms.items()),
+        *(
+            F.expr(f"{sql} FILTER (WHERE {test}) AS {kind}_{name}")
+            for kind, test in _KINDS.items()
+            for name, sql in terms.items()
+        ),
     )
 
     def over_kinds(term: str) -> str:
@@ -64,7 +68,7 @@ def _evaluate(observations_with_state: DataFrame) -> DataFrame:
 
 
 def _advance(evaluated: DataFrame) -> DataFrame:
-    """The next state. The optimum lies between `above` and `below`; a step that leaves them is replaced by bisection."""
+    """The next state. The optimum lies between `above` and `below`; a step beyond them gives way to bisection."""
     bracketed = evaluated.withColumns(
         {
             "above": F.expr("if(unfinished AND score > 0, slope, above)"),
@@ -72,9 +76,14 @@ def _advance(evaluated: DataFrame) -> DataFrame:
             "trial": F.expr("slope + least(greatest(step, -reach / spread), reach / spread)"),
         }
     )
-    slope = "CASE WHEN NOT unfinished THEN slope WHEN trial <= above OR trial >= below THEN (above + below) / 2 ELSE trial END"
+    slope = """CASE
+        WHEN NOT unfinished THEN slope
+        WHEN trial <= above OR trial >= below THEN (above + below) / 2
+        ELSE trial
+    END"""
     pivots = {f"{kind}_pivot": F.expr(f"if(slope > 0, {kind}_wettest, {kind}_driest)") for kind in _KINDS}
-    return bracketed.withColumns({"slope": F.expr(slope), "reach": F.expr("2 * reach")}).withColumns(pivots).select(*_STATE)
+    moved = bracketed.withColumns({"slope": F.expr(slope), "reach": F.expr("2 * reach")})
+    return moved.withColumns(pivots).select(*_STATE)
 
 
 def rain_count_regression(training: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chubasco.analysis import baskets, fixed_effects, intraday, poisson, rain_response, segments, sketches, trends
 from chubasco.plans.views import Views
-from chubasco.runtime import concurrently, materialize
+from chubasco.runtime import concurrently, lookup
 from chubasco.sources.lake import GOLD, scratch_lake
 
 
@@ -42,7 +42,8 @@ def sales_by_rain_decile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rain_uplift_bootstrap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each region's wet-day sales uplift with a 95% interval."""
-    return rain_response.uplift_bootstrap(wet_dry_sales_test(spark, source_dir), Views.of(spark, source_dir).dim_store())
+    stores = Views.of(spark, source_dir).dim_store()
+    return rain_response.uplift_bootstrap(wet_dry_sales_test(spark, source_dir), stores)
 
 
 def rain_effect_adjusted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def rain_count_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 def _lines_with_reading(views: Views) -> DataFrame:
     parts = [
         views.sale_lines,
-        lambda: materialize(views.store_sensors()),
+        lambda: lookup(views.store_sensors()),
         lambda: intraday.reading_timeline(views.readings()),
     ]
     return intraday.with_latest_reading(*concurrently(views.spark, parts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chubasco.functions.statistics import pearson, varies
+from chubasco.functions.statistics import pearson, repeatable_sum, varies
 from chubasco.operators.joins import null_safe_join
 from chubasco.operators.ranking import value_ranks, values_at, with_running_total
 from chubasco.runtime import materialize, materialize_counted, tasks_for
@@ -96,10 +96,7 @@ def uplift_bootstrap(tests: DataFrame, stores: DataFrame, resamples: int = RESAM
         .selectExpr("region_id", "resample", f"pmod(xxhash64({BOOTSTRAP_SEED}, tienda_id, resample), total) AS before")
     )
     drawn = null_safe_join(draws, numbered.select("region_id", "before", "uplift"), ["region_id", "before"])
-    # Sums of whole numbers do not depend on the order in which tasks finish, so reruns agree to the last digit.
-    mean = F.expr(
-        "(sum(floor(uplift * 65536)) + sum(floor(uplift * 65536 % 1 * 4294967296)) / 4294967296d) / 65536 / count(*)"
-    )
+    mean = repeatable_sum("uplift") / F.count("*")
     intervals = (
         drawn.groupBy("region_id", "resample")
         .agg(mean.alias("mean"))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.functions.statistics import total
-from chubasco.operators.joins import never_broadcast
 from chubasco.operators.totals import with_grand_total
-from chubasco.plans.sales import invoice_line_counts, with_sale_day
-from chubasco.runtime import materialize, materialize_observed
+from chubasco.plans.sales import counted_sale_lines, with_sale_day
+from chubasco.runtime import lookup, materialize_observed
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 HLL_PRECISION = 14
@@ -24,12 +23,10 @@ HEAVY_ONE_IN = 1000
 
 def invoice_summaries(sales: DataFrame, tickets: DataFrame, stores: DataFrame) -> DataFrame:
     """Per region and day, the exact number of lines and a HyperLogLog sketch of their invoices."""
-    invoice_days = invoice_line_counts(with_sale_day(tickets).where("fecha_dia IS NOT NULL"), ["fecha_dia"])
-    regions = materialize(stores.select("tienda_id", "region_id").dropna())
+    dated = with_sale_day(tickets).where("fecha_dia IS NOT NULL")
     return (
-        never_broadcast(sales)
-        .join(invoice_days, "factura_id")
-        .join(regions, "tienda_id")
+        counted_sale_lines(sales, dated, ["fecha_dia"], "inner")
+        .join(lookup(stores.select("tienda_id", "region_id").dropna()), "tienda_id")
         .groupBy("region_id", "fecha_dia")
         .agg(F.sum("lines").alias("sales"), F.hll_sketch_agg("factura_id", HLL_PRECISION).alias("invoice_sketch"))
     )

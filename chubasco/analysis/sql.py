@@ -66,14 +66,16 @@ FROM ({WET_DRY_TEST}) JOIN ({DIM_STORE}) USING (tienda_id) WHERE wet_mean IS NOT
 _LINES_WITH_READING = f"""
 WITH lines AS MATERIALIZED (SELECT * FROM ({SOLD_LINES}) LEFT JOIN ({STORE_SENSORS}) USING (tienda_id)),
 winners AS MATERIALIZED (
-    SELECT * FROM ({CLEAN_READINGS}) QUALIFY row_number() OVER (PARTITION BY sensor_id, fecha ORDER BY id DESC, valor DESC) = 1
+    SELECT * FROM ({CLEAN_READINGS})
+    QUALIFY row_number() OVER (PARTITION BY sensor_id, fecha ORDER BY id DESC, valor DESC) = 1
 )
 SELECT lines.*, if(fecha >= fecha_venta - INTERVAL 6 HOURS, fecha, NULL) AS reading_time,
     if(reading_time IS NULL, NULL, valor) AS reading_value
 FROM lines ASOF LEFT JOIN winners ON winners.sensor_id = lines.sensor_id AND fecha_venta >= fecha"""
 
 SALES_LATEST_READING = f"""
-SELECT venta_id, tienda_id, fecha_venta, product_id, sensor_id, reading_time, reading_value FROM ({_LINES_WITH_READING})"""
+SELECT venta_id, tienda_id, fecha_venta, product_id, sensor_id, reading_time, reading_value
+FROM ({_LINES_WITH_READING})"""
 
 HOURLY_SALES_BY_WEATHER = f"""
 SELECT *, sales / sum(sales) OVER (PARTITION BY hour_of_day, weather) AS channel_share

@@ -19,7 +19,7 @@ from chubasco.dashboard.star import ATTRIBUTES, Star
 from chubasco.pipeline import bronze, silver
 from chubasco.pipeline.refresh import audit, refresh
 from chubasco.plans import locations
-from chubasco.runtime import materialize
+from chubasco.runtime import lookup
 from chubasco.session import get_session
 from chubasco.sources.jdbc import Database
 from chubasco.sources.lake import BRONZE, SILVER, Lake
@@ -115,8 +115,8 @@ def _stream_job(lake: Lake, args: argparse.Namespace) -> DataStreamWriter:
         return sales.store_hourly_sales(inbox("ventas"), inbox("ticket"), lake)
     located = lake.read(SILVER, silver.STORES), lake.read(SILVER, silver.SENSORS)
     if args.job == "silence_alerts":
-        return alerts.silence_alerts(inbox("sensor_eventos"), lake, materialize(locations.store_sensors(*located)))
-    nearest, daily = materialize(locations.nearest_sensors(*located)), materialize(silver.daily_rainfall(lake))
+        return alerts.silence_alerts(inbox("sensor_eventos"), lake, lookup(locations.store_sensors(*located)))
+    nearest, daily = lookup(locations.nearest_sensors(*located)), lookup(silver.daily_rainfall(lake))
     return sales.enriched_sales(inbox("ticket"), lake, lake.read(BRONZE, "ventas"), nearest, daily)
 
 

@@ -141,6 +141,7 @@ def evaluate(star: Star, request: Request) -> DataFrame:
         if star.predictions is None:
             raise ValueError(f"{predicted} need the predictions table, which this star does not have.")
         totals = star.predictions.join(stores, "tienda_id").groupBy(*store_by).agg(*aggregates(predicted))
-        answer = totals if answer is None else _side_by_side(answer, totals, store_by, "full" if only_stores else "left")
+        how = "full" if only_stores else "left"
+        answer = totals if answer is None else _side_by_side(answer, totals, store_by, how)
     zeros = {name: 0 for name in request.measures if name not in _NULL_WHEN_EMPTY}
     return (answer.fillna(zeros) if zeros else answer).select(*request.by, *request.measures)

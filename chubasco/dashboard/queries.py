@@ -58,7 +58,9 @@ def star_for(views: Views, request: Request) -> Star:
     return Star.around(views, fact, forest.as_predictions(scored))
 
 
-def dashboard_adhoc_measures(spark: SparkSession, source_dir: str, request: Request = QUARTERLY_MENU_REVIEW) -> DataFrame:
+def dashboard_adhoc_measures(
+    spark: SparkSession, source_dir: str, request: Request = QUARTERLY_MENU_REVIEW
+) -> DataFrame:
     """Answer any report request; by default, the measures per quarter, region, product and channel."""
     return evaluate(star_for(Views.of(spark, source_dir), request), request)
 

@@ -32,13 +32,15 @@ SELECT region_id, region_nombre, avg(distancia_km) AS mean_sensor_km FROM fact G
 
 IN_STORE_SALES_BY_WEEKDAY = f"{_FACT} SELECT dia_semana, {_IN_STORE} AS in_store_sales FROM fact GROUP BY ALL"
 
-ONLINE_SALES_BY_PRODUCT = f"{_FACT} SELECT producto_id, producto_nombre, {_ONLINE} AS online_sales FROM fact GROUP BY ALL"
+ONLINE_SALES_BY_PRODUCT = f"""{_FACT}
+SELECT producto_id, producto_nombre, {_ONLINE} AS online_sales FROM fact GROUP BY ALL"""
 
 WEEKEND_SALES_BY_SIZE_AND_CHANNEL = f"""{_FACT}
 SELECT tamano_id, channel AS tipo_compra_nombre, count(*) AS sales, avg(precip_promedio) AS mean_rainfall
 FROM fact WHERE dia_semana IN (1, 7) GROUP BY ALL"""
 
-MODELLED_SALES_BY_SIZE = f"SELECT tamano_id, sum(num_ventas)::BIGINT AS modelled_sales FROM ({TRAINING_TABLE}) GROUP BY ALL"
+MODELLED_SALES_BY_SIZE = f"""
+SELECT tamano_id, sum(num_ventas)::BIGINT AS modelled_sales FROM ({TRAINING_TABLE}) GROUP BY ALL"""
 
 CUBE = f"""{_FACT}
 SELECT grouping(region_id) = 0 AS by_region, grouping(month_start) = 0 AS by_month, grouping(channel) = 0 AS by_channel,
@@ -50,7 +52,8 @@ WINDOW any_channel AS (PARTITION BY grouping(region_id, month_start, channel), r
 FILTERED_SLICE = f"""{_FACT},
 per_store AS (
     SELECT tienda_id, {_ONLINE} AS online, {_IN_STORE} AS in_store,
-        sum(precip_promedio) FILTER (channel = 'En línea') AS rain, count(precip_promedio) FILTER (channel = 'En línea') AS rained
+        sum(precip_promedio) FILTER (channel = 'En línea') AS rain,
+        count(precip_promedio) FILTER (channel = 'En línea') AS rained
     FROM fact WHERE dia_semana IN (1, 7) GROUP BY ALL
 )
 SELECT region_id, tamano_id, coalesce(sum(online), 0)::BIGINT AS sales, sum(rain) / sum(rained) AS mean_rainfall,
@@ -97,8 +100,10 @@ TOP_PRODUCTS = f"SELECT * FROM ({PRODUCT_SHARES}) WHERE position <= 2"
 PRODUCT_RANKING = f"SELECT position, producto_id, producto_nombre, sales FROM ({PRODUCT_SHARES})"
 
 BEST_PRODUCT_PER_STORE = f"""{_FACT}
-SELECT tienda_id, producto_id, count(*) AS sales, rank() OVER (PARTITION BY tienda_id ORDER BY sales DESC)::INT AS sales_rank
-FROM fact WHERE tienda_id IS NOT NULL AND producto_id IS NOT NULL GROUP BY tienda_id, producto_id QUALIFY sales_rank = 1"""
+SELECT tienda_id, producto_id, count(*) AS sales,
+    rank() OVER (PARTITION BY tienda_id ORDER BY sales DESC)::INT AS sales_rank
+FROM fact WHERE tienda_id IS NOT NULL AND producto_id IS NOT NULL GROUP BY tienda_id, producto_id
+QUALIFY sales_rank = 1"""
 
 WEEKDAY_PATTERN = f"""{_FACT}
 SELECT region_id, region_nombre, dia_semana, count(*) AS sales, count(*) / sum(count(*)) OVER region AS share,
@@ -107,7 +112,8 @@ FROM fact WHERE fecha_dia IS NOT NULL GROUP BY region_id, region_nombre, dia_sem
 WINDOW region AS (PARTITION BY region_id)"""
 
 STORE_SCORECARD = f"""{_FACT}
-SELECT s.tienda_id, s.region_id, z.nombre AS size_name, count(venta_id) AS sales, count(DISTINCT factura_id) AS invoices,
+SELECT s.tienda_id, s.region_id, z.nombre AS size_name, count(venta_id) AS sales,
+    count(DISTINCT factura_id) AS invoices,
     if(s.empleados > 0, sales / s.empleados, NULL) AS sales_per_employee,
     avg(precip_promedio) AS mean_rainfall, avg(distancia_km) AS mean_sensor_km,
     rank() OVER (PARTITION BY s.region_id ORDER BY sales DESC)::INT AS region_rank

@@ -1,4 +1,4 @@
-"""Markers: small JSON files on whatever file system Spark writes to."""
+"""Folders, and small JSON markers in them, on whatever file system Spark writes to."""
 
 from __future__ import annotations
 
@@ -49,6 +49,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this run created."""
+        self._files.delete(self._child(""), True)
+
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this run created removed when the application ends."""
         self._files.deleteOnExit(self._child(""))

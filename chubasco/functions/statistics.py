@@ -22,9 +22,20 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def repeatable_sum(value: str) -> Column:
+    """A sum of non-negative doubles that is the same to the last digit in whatever order tasks finish.
+
+    The values are added as three whole numbers that hold 48 binary places. The sum must stay below 1e14.
+    """
+    base = 2**16
+    digits = (f"{value} * {base}", f"{value} * {base} % 1 * {base}", f"{value} * {base**2} % 1 * {base}")
+    return F.expr(" + ".join(f"sum(floor({digit})) / {base**place}d" for place, digit in enumerate(digits, start=1)))
+
+
 def weighted_mean(value: str, weight: str) -> Column:
-    """The mean of the non-null values, each counted `weight` times."""
-    return F.try_divide(F.sum(F.col(value) * F.col(weight)), F.sum(F.when(F.isnotnull(value), F.col(weight))))
+    """The mean of the non-null values, each counted `weight` times; null if there are none."""
+    mean = F.expr(f"try_divide(sum({value} * {weight}), sum(if({value} IS NULL, NULL, {weight})))")
+    return clamp(mean, F.min(value), F.max(value))
 
 
 def varies(value: Column | str) -> Column:

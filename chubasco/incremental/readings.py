@@ -71,7 +71,9 @@ def merge_episodes(table: MergeTable, batch: str, readings: DataFrame, gap: int
     Readings in one slot as long as the gap are surely in one episode. They are combined first, so that however
     fast a sensor is, only a few rows per day are ever sorted for it.
     """
-    wet = readings.where("valor > 0").selectExpr("sensor_id", "fecha AS started", "fecha AS ended", "1L AS readings", "valor AS peak")
+    wet = readings.where("valor > 0").selectExpr(
+        "sensor_id", "fecha AS started", "fecha AS ended", "1L AS readings", "valor AS peak"
+    )
     fresh = materialize(_unite(wet.withColumn("slot", F.floor(epoch_seconds(F.col("started")) / gap)), "slot"))
 
     earliest, latest = F.min("started") - seconds(gap), F.max("ended") + seconds(gap)

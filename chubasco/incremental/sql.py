@@ -19,16 +19,21 @@ GROUP BY sensor_id, episode"""
 _STORED_ON = "DATE '1970-01-01' + (try_cast('0x' || left(doc_id, 8) AS BIGINT) // 86400)::INT"
 
 _DAYS = f"""
-SELECT sensor_id, fecha::DATE AS fecha_dia, count(*) AS readings, avg(valor) AS precip_promedio, max(valor) AS precip_max,
+SELECT sensor_id, fecha::DATE AS fecha_dia, count(*) AS readings,
+    avg(valor) AS precip_promedio, max(valor) AS precip_max,
     min(valor) AS precip_min, avg(valor) FILTER (NOT late) AS on_time_mean,
     CASE WHEN bool_and(late) THEN 'inserted' WHEN bool_or(late) THEN 'updated' ELSE 'untouched' END AS action
-FROM (SELECT *, regexp_matches(doc_id, '^[0-9a-fA-F]{{8}}') AND {_STORED_ON} > fecha::DATE AS late FROM ({TRACED_READINGS}))
+FROM (
+    SELECT *, regexp_matches(doc_id, '^[0-9a-fA-F]{{8}}') AND {_STORED_ON} > fecha::DATE AS late
+    FROM ({TRACED_READINGS})
+)
 GROUP BY ALL"""
 
 MERGED_DAILY_RAINFALL = f"SELECT * EXCLUDE (on_time_mean) FROM ({_DAYS})"
 
 BACKFILLED_RAINFALL = f"""
-SELECT tienda_id, sensor_id, fecha_dia, count(*) AS fact_rows, on_time_mean AS old_rainfall, f.precip_promedio AS new_rainfall
+SELECT tienda_id, sensor_id, fecha_dia, count(*) AS fact_rows,
+    on_time_mean AS old_rainfall, f.precip_promedio AS new_rainfall
 FROM ({FACT_SALES}) f JOIN ({_DAYS}) USING (sensor_id, fecha_dia) WHERE action != 'untouched' GROUP BY ALL"""
 
 LOADED_DAYS = f"""

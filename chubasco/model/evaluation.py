@@ -37,7 +37,7 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
     """One row: the errors on the test rows, and `baseline_mae` of always predicting the training mean."""
     train = scored.where("split = 'train'")
     tested = scored.where("split = 'test'").withColumn("train_mean", train.agg(F.avg(LABEL)).scalar())
-    metrics = tested.agg(
+    metrics = tested.withColumn("prediction", F.expr("if(train_mean IS NULL, NULL, prediction)")).agg(
         F.count("*").alias("test_rows"),
         *errors(),
         mean_absolute_error(F.col(LABEL), F.col("train_mean")).alias("baseline_mae"),

@@ -11,10 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chubasco.plans.daily_sales import MODEL_KEY
-from chubasco.runtime import materialize, small_frame, spread
+from chubasco.runtime import materialize_observed, small_frame, spread
 
 # The model's inputs in vector order, all plain numbers, and its label.
-FEATURES = ("tienda_id", "region_id", "tamano_id", "tipo_compra_id", "precip_promedio", "precip_max", "dia_semana", "mes")
+FEATURES = (
+    "tienda_id",
+    "region_id",
+    "tamano_id",
+    "tipo_compra_id",
+    "precip_promedio",
+    "precip_max",
+    "dia_semana",
+    "mes",
+)
 LABEL = "num_ventas"
 
 TREES = 100
@@ -111,9 +120,13 @@ class Forest:
 
 
 def fit_on_split(training: DataFrame) -> tuple[Forest, DataFrame]:
-    """A forest that has not seen the test rows, and the stored training table with its `split`."""
-    rows = materialize(with_split(training))
-    return Forest.fit(rows.where("split = 'train'")), rows
+    """A forest that has not seen the test rows, and the stored training table with its `split`.
+
+    A table of a few rows may have no training side. It is then fitted whole, and has no held-out errors.
+    """
+    is_train = F.expr("split = 'train'")
+    rows, seen = materialize_observed(with_split(training), train_rows=F.count_if(is_train))
+    return Forest.fit(rows.where(is_train) if seen["train_rows"] else rows), rows
 
 
 def fit_and_score(training: DataFrame) -> tuple[Forest, DataFrame]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chubasco.model import evaluation, forecast, forest, serving
-from chubasco.plans.daily_sales import fill_quiet_days
 from chubasco.plans.views import Views
 from chubasco.runtime import materialize, scratch_path
 from chubasco.sources.lake import GOLD, scratch_lake
@@ -102,4 +101,4 @@ def model_score_new_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast each store's last week from the weeks before it."""
-    return forecast.forecast_last_week(fill_quiet_days(materialize(Views.of(spark, source_dir).selling_days())))
+    return forecast.forecast_last_week(Views.of(spark, source_dir).open_days())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.functions.statistics import gap_percent, total
+from chubasco.functions.statistics import gap_percent, repeatable_sum, total
 from chubasco.model.forest import LABEL, Forest
 from chubasco.operators.totals import with_grand_total
 
@@ -46,7 +46,7 @@ def rain_scenarios(model: Forest, training: DataFrame, percentages: Sequence[int
         .agg(
             F.count("*").alias("scored_rows"),
             F.sum(LABEL).alias("actual_total"),
-            F.sum("prediction").alias("predicted_total"),
+            repeatable_sum("prediction").alias("predicted_total"),
         )
     )
 

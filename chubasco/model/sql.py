@@ -7,7 +7,9 @@ WITH training AS MATERIALIZED (SELECT *, fecha_dia > max(fecha_dia) OVER () - 14
 scored AS (
     SELECT *, coalesce(store_mean, (SELECT avg(num_ventas) FROM training WHERE NOT recent)) AS prediction
     FROM training
-    LEFT JOIN (SELECT tienda_id, avg(num_ventas) AS store_mean FROM training WHERE NOT recent GROUP BY ALL) USING (tienda_id)
+    LEFT JOIN (
+        SELECT tienda_id, avg(num_ventas) AS store_mean FROM training WHERE NOT recent GROUP BY ALL
+    ) USING (tienda_id)
     WHERE recent
 )
 SELECT region_id, count(*) AS test_rows, avg(abs(num_ventas - prediction)) AS mae,

@@ -41,7 +41,8 @@ def ranked_sensors(stores: DataFrame, sensors: DataFrame, k: int = BACKUP_SENSOR
 def store_zones(stores: DataFrame, km: float = ZONE_LINK_KM) -> DataFrame:
     """Zones of stores connected by chains of short distances, each named after its lowest store id."""
     clustered = materialize(chain_clusters(store_points(stores), km))
-    zones = materialize(clustered.groupBy("cluster").agg(F.expr("min(tienda_id) AS zone_id"), F.expr("count(*) AS zone_stores")))
+    summary = F.min("tienda_id").alias("zone_id"), F.count("*").alias("zone_stores")
+    zones = materialize(clustered.groupBy("cluster").agg(*summary))
     return clustered.join(zones, "cluster").select("tienda_id", "zone_id", "zone_stores", "neighbours")
 
 

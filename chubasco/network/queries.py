@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from chubasco.functions.geo import haversine_km
 from chubasco.network import layout, rainfall
 from chubasco.plans import locations
 from chubasco.plans.views import Views
-from chubasco.runtime import materialize_all
+from chubasco.runtime import materialize_all, with_lookups
 
 
 def nearest_sensor(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +47,8 @@ def ranked_sensors_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
 def sensor_displacements(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each registration of a sensor lies from the place where that sensor was first registered."""
     sensors = Views.of(spark, source_dir).sensors().selectExpr("_id AS sensor_doc_id", "id AS sensor_id", "lat", "lon")
-    first = sensors.groupBy("sensor_id").agg(*(F.min_by(at, "sensor_doc_id").alias(f"first_{at}") for at in ("lat", "lon")))
+    first_place = (F.min_by(angle, "sensor_doc_id").alias(f"first_{angle}") for angle in ("lat", "lon"))
+    first = sensors.groupBy("sensor_id").agg(*first_place)
     moved_km = haversine_km("first_lat", "first_lon", "lat", "lon").alias("moved_km")
     return sensors.join(first, "sensor_id").select("sensor_doc_id", "sensor_id", moved_km)
 
@@ -53,14 +56,15 @@ def sensor_displacements(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_rainfall_interpolated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's daily rainfall from all sensors within 5 km, weighted by closeness."""
     views = Views.of(spark, source_dir)
-    parts = materialize_all(spark, lambda: rainfall.store_neighbours(views.stores(), views.sensors()), views.daily_rainfall)
+    neighbours = partial(rainfall.store_neighbours, views.stores(), views.sensors())
+    parts = with_lookups(spark, neighbours, views.daily_rainfall)
     return rainfall.interpolate(*parts)
 
 
 def sensor_neighbour_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each sensor agrees with the sensors within 5 km of it."""
     views = Views.of(spark, source_dir)
-    parts = materialize_all(spark, lambda: rainfall.sensor_neighbours(views.sensors()), views.daily_rainfall)
+    parts = with_lookups(spark, lambda: rainfall.sensor_neighbours(views.sensors()), views.daily_rainfall)
     return rainfall.agreement(*parts)
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.functions.statistics import clamp, weighted_mean
+from chubasco.functions.statistics import weighted_mean
 from chubasco.operators.spatial import nearest_join, radius_join
 from chubasco.plans.locations import numbered_sensor_points, one_sensor_each, store_points
 from chubasco.plans.readings import SENSOR_DAY
-from chubasco.runtime import materialize
+from chubasco.runtime import materialize, materialize_counted, tasks_for
 
 # Places this close are taken to share their weather.
 NEIGHBOURHOOD_KM = 5.0
@@ -20,11 +20,14 @@ CLOSEST_KM = 0.1
 # So many masts are rarely all silent on one day. The number affects speed only.
 USUAL_MASTS = 6
 
+_TYPICAL_DAYS = 100
 _STORE_DAY = ["tienda_id", "fecha_dia"]
 
 
 def _least_distances(pairs: DataFrame, *ids: str) -> DataFrame:
-    return pairs.groupBy(*ids).agg(F.min("distance_km").alias("distancia_km"))
+    """Stored, and spread evenly, because each pair will be joined to every day of its sensor."""
+    least, count = materialize_counted(pairs.groupBy(*ids).agg(F.min("distance_km").alias("distancia_km")))
+    return least.repartition(tasks_for(pairs.sparkSession, count * _TYPICAL_DAYS), ids[0])
 
 
 def store_neighbours(stores: DataFrame, sensors: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataFrame:
@@ -42,18 +45,19 @@ def sensor_neighbours(sensors: DataFrame, km: float = NEIGHBOURHOOD_KM) -> DataF
 def interpolate(neighbours: DataFrame, daily: DataFrame) -> DataFrame:
     """Each store's daily rainfall from the `store_neighbours` that reported, weighted by inverse squared distance."""
     weighted = neighbours.selectExpr("*", f"1 / pow(greatest(distancia_km, {CLOSEST_KM}d), 2) AS weight")
-    estimate = clamp(weighted_mean("precip_promedio", "weight"), F.min("precip_promedio"), F.max("precip_promedio"))
     return (
         weighted.join(daily, "sensor_id")
         .groupBy(*_STORE_DAY)
-        .agg(F.expr("int(count(*)) AS sensors"), estimate.alias("rainfall"))
+        .agg(F.expr("int(count(*)) AS sensors"), weighted_mean("precip_promedio", "weight").alias("rainfall"))
     )
 
 
 def agreement(neighbours: DataFrame, daily: DataFrame) -> DataFrame:
     """How closely each pair of `sensor_neighbours` agrees, over the days on which both reported."""
     first, second = (
-        daily.selectExpr(f"sensor_id AS sensor_{end}", "fecha_dia", f"precip_promedio AS mean_{end}", f"precip_max > 0 AS wet_{end}")
+        daily.selectExpr(
+            f"sensor_id AS sensor_{end}", "fecha_dia", f"precip_promedio AS mean_{end}", f"precip_max > 0 AS wet_{end}"
+        )
         for end in "ab"
     )
     pair = ["sensor_a", "sensor_b"]

@@ -30,7 +30,9 @@ SINGLE_NEAREST_SENSOR = single_nearest("sensor_id IS NOT NULL")
 SENSOR_DISPLACEMENTS = f"""
 SELECT s._id AS sensor_doc_id, id AS sensor_id, {distance("origin", "s")} AS moved_km
 FROM ({LOCATED_SENSORS}) s
-JOIN (SELECT * FROM ({LOCATED_SENSORS}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY _id) = 1) origin USING (id)"""
+JOIN (
+    SELECT * FROM ({LOCATED_SENSORS}) QUALIFY row_number() OVER (PARTITION BY id ORDER BY _id) = 1
+) origin USING (id)"""
 
 INTERPOLATED_RAINFALL = f"""
 SELECT tienda_id, fecha_dia, count(*)::INT AS sensors, sum(weight * precip_promedio) / sum(weight) AS rainfall
@@ -46,7 +48,8 @@ pairs AS (
     SELECT a.id AS sensor_a, b.id AS sensor_b, min({distance("a", "b")}) AS distancia_km
     FROM ({LOCATED_SENSORS}) a JOIN ({LOCATED_SENSORS}) b ON a.id < b.id GROUP BY ALL HAVING distancia_km <= 5
 )
-SELECT pairs.*, count(b.fecha_dia) AS shared_days, avg(abs(a.precip_promedio - b.precip_promedio)) AS mean_abs_difference,
+SELECT pairs.*, count(b.fecha_dia) AS shared_days,
+    avg(abs(a.precip_promedio - b.precip_promedio)) AS mean_abs_difference,
     avg(((a.precip_max > 0) = (b.precip_max > 0))::INT) AS wet_agreement
 FROM pairs LEFT JOIN daily a ON a.sensor_id = sensor_a
 LEFT JOIN daily b ON b.sensor_id = sensor_b AND b.fecha_dia = a.fecha_dia

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chubasco.functions.dates import epoch_seconds, seconds, seconds_between
-from chubasco.runtime import materialize
+from chubasco.operators.joins import scatter
+from chubasco.runtime import lookup, materialize
 
 _SPANS_PER_SLOT = 4
 
@@ -23,7 +24,8 @@ def _validity_spans(observations: DataFrame, key: str, time: str, values: Sequen
     days = F.explode(F.sequence(F.unix_date(F.to_date(time)), F.unix_date(F.to_date(expiry)))).alias("_day")
     day_start, day_end = (F.expr(f"cast(date_from_unix_date({day}) AS timestamp_ntz)") for day in ("_day", "_day + 1"))
     replaced = F.least(F.lead(time).over(Window.partitionBy(key, "_day").orderBy(time)), day_end)
-    span = {"_from": F.greatest(time, day_start), "_until": F.least(expiry, replaced - F.expr("INTERVAL 1 MICROSECOND"))}
+    until = F.least(expiry, replaced - F.expr("INTERVAL 1 MICROSECOND"))
+    span = {"_from": F.greatest(time, day_start), "_until": until}
     return winners.select(key, time, "_winner.*", days).withColumns(span).drop("_day")
 
 
@@ -45,7 +47,7 @@ class Timeline:
         self._key, self._added = key, [time, *values]
         spans = materialize(_validity_spans(observations, key, time, values, life))
         length = seconds_between(F.col("_from"), F.col("_until")) + 1
-        self._widths = materialize(spans.groupBy(key).agg(F.ceil(F.avg(length) * _SPANS_PER_SLOT).alias("_width")))
+        self._widths = lookup(spans.groupBy(key).agg(F.ceil(F.avg(length) * _SPANS_PER_SLOT).alias("_width")))
         self._slots = spans.join(self._widths, key).select(
             F.col(key).alias("_key"),
             F.explode(F.sequence(_slot("_from"), _slot("_until"))).alias("_slot"),
@@ -56,10 +58,8 @@ class Timeline:
 
     def join(self, events: DataFrame, event_time: str) -> DataFrame:
         """Every event exactly once, with the time and values of the observation in force, or nulls."""
-        in_force = [
-            F.col(self._key) == F.col("_key"),
-            _slot(event_time) == F.col("_slot"),
-            F.expr(f"{event_time} BETWEEN _from AND _until"),
-        ]
-        slotted = events.join(self._widths, self._key, "left")
-        return slotted.join(self._slots, in_force, "left").select(*events.columns, *self._added)
+        # Events without a time or a known key match nothing, and must not pile up on one null join key.
+        slot = F.coalesce(_slot(event_time), scatter(events))
+        slotted = events.join(self._widths, self._key, "left").withColumn("_event_slot", slot)
+        in_force = F.expr(f"{self._key} = _key AND _event_slot = _slot AND {event_time} BETWEEN _from AND _until")
+        return slotted.join(self._slots.hint("merge"), in_force, "left").select(*events.columns, *self._added)

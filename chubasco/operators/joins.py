@@ -1,70 +1,87 @@
-"""Equi-joins that Spark's defaults do not cover: hot keys on the optional side, and null as a key value."""
+"""Equi-joins that Spark's defaults do not cover: hot keys between two large tables, and null as a key value."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.runtime import small_frame
+from chubasco.runtime import concurrently, small_frame
 
-# The sample only decides how rows are spread over tasks. Results never depend on it.
+# Fewer rows than this are not worth a task of their own.
+ROWS_PER_PIECE = 20_000
+
+# The probe only decides how rows are spread over tasks. Results never depend on it.
 _PROBE_FRACTION = 0.002
 _HOT_KEYS = 1000
-_SALTS_PER_PARTITION = 4
-ROWS_PER_SALT = 50_000
+_PIECES_PER_PARTITION = 8
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Ask for a shuffle join of two tables that both grow. Compressed files can look small enough to broadcast."""
-    return rows.hint("merge")
+def scatter(rows: DataFrame) -> Column:
+    """A number that differs between rows, even identical ones, and unlike a random one is the same on a retry."""
+    return F.hash(*rows.columns, F.spark_partition_id())
 
 
-def _hot_key_salts(rows: DataFrame, key: str, rows_per_salt: int) -> list[tuple]:
-    """The heaviest values of `key`, each with the number of pieces into which its rows should be split."""
-    most = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_salt = rows_per_salt * _PROBE_FRACTION
-    probe = rows.select(key).dropna().sample(_PROBE_FRACTION, seed=0).groupBy(key).count()
-    heaviest = probe.where(F.col("count") > per_salt).orderBy(F.desc("count")).take(_HOT_KEYS)
-    return [(value, min(most, math.ceil(count / per_salt))) for value, count in heaviest]
+def _hot_keys(rows: DataFrame, key: str, rows_per_piece: int) -> dict[Any, int]:
+    """The values of `key`, null included, that would overload a task, each with the pieces to cut it into."""
+    probe = rows.select(key).sample(_PROBE_FRACTION, seed=0)
+    counts = probe.rollup(key).agg(F.expr("grouping_id() AS is_total"), F.expr("count(*) AS seen"))
+    heaviest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + _HOT_KEYS)
+    if not heaviest:
+        return {}
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = max(rows_per_piece * _PROBE_FRACTION, heaviest[0].seen / (partitions * _PIECES_PER_PARTITION))
+    return {row[key]: math.ceil(row.seen / piece) for row in heaviest[1:] if row.seen > piece}
 
 
-def one_to_many_join(
-    headers: DataFrame, details: DataFrame, key: str, how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str,
+    right_is_even: bool = False,
+    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
-    """An inner or left join on `key` that spreads the details of very large headers over many tasks.
+    """An inner or left join of two growing tables that spreads the hot keys of either side over many tasks.
 
-    Adaptive execution cannot split the right side of a left join, so one huge invoice would end up in one
-    task. Here the details of hot keys get a salt, and their headers one copy per salt.
+    Adaptive execution cannot split the right side of a left join, so one huge invoice would end up in one task.
+    Here a hot key's rows are cut into pieces, and the other side's rows of that key are copied to each piece.
+    `right_is_even` spares the search on a side that has been aggregated. Neither side is ever broadcast,
+    however small its compressed files look.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    salts = _hot_key_salts(details, key, rows_per_salt)
-    if not salts:
-        return never_broadcast(headers).join(details, key, how)
-
-    key_type = details.schema[key].dataType.simpleString()
-    hot = F.broadcast(small_frame(details.sparkSession, salts, f"{key} {key_type}, _salts int"))
-    # The partition number separates identical rows, and unlike a random number it is the same on a retry.
-    salt = F.pmod(F.hash(*details.columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
-    salted = (
-        details.dropna(subset=[key])
-        .join(hot, key, "left")
-        .withColumns({"_salt": salt, "_matched": F.lit(True)})
-        .drop("_salts")
-    )
-    copies = headers.join(hot, key, "left").withColumn("_salt", F.expr("explode(sequence(0, nvl(_salts, 1) - 1))"))
-    # A hot key is known to have details, so a copy that met none is not an unmatched header.
-    joined = never_broadcast(copies).join(salted, [key, "_salt"], how).where("_matched OR _salts IS NULL")
-    return joined.drop("_salt", "_salts", "_matched")
+    spark = left.sparkSession
+    right = right.where(F.isnotnull(key))
+    probe_left, probe_right = (partial(_hot_keys, side, key, rows_per_piece) for side in (left, right))
+    on_left, on_right = concurrently(spark, [probe_left, dict if right_is_even else probe_right])
+    if not on_left and not on_right:
+        return left.hint("merge").join(right, key, how)
+
+    pieces = [(value, on_left.get(value, 1), on_right.get(value, 1)) for value in on_left | on_right]
+    hot = F.broadcast(small_frame(spark, pieces, f"{key} {dict(left.dtypes)[key]}, _lefts int, _rights int"))
+
+    def in_pieces(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            null_safe_join(rows, hot, [key], "left")
+            .withColumn(own, F.pmod(scatter(rows), F.expr(f"coalesce({own}s, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))"))
+        )
+
+    partners = in_pieces(right, "_right", "_left").drop("_lefts", "_rights").withColumn("_matched", F.lit(True))
+    joined = in_pieces(left, "_left", "_right").hint("merge").join(partners, [key, "_left", "_right"], how)
+    # A key that is hot on the right has partners, so a copy that met none is not an unmatched row.
+    return joined.where("_matched OR coalesce(_rights, 1) = 1").drop("_left", "_right", "_lefts", "_rights", "_matched")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared column names with null equal to null, giving each key once."""
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equal = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), equal, how)
     if how in ("right", "full"):
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})

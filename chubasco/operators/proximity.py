@@ -82,7 +82,7 @@ def spaced_subset(points: DataFrame, key: str, km: float) -> DataFrame:
 
 
 def closest_of_spaced(points: DataFrame, spaced: DataFrame, key: str, km: float) -> DataFrame:
-    """Add to distinct points the `key` and `distance_km` of their closest `spaced_subset` row; ties to the lowest key."""
+    """Add to distinct points the `key` and `distance_km` of their closest chosen point; ties to the lowest key."""
     pairs = _join_sparse(grid.with_position(points), grid.with_position(spaced), km, "inner")
     closest = F.min(F.struct(_distance_to_other().alias("distance_km"), F.col(f"other_{key}").alias(key)))
     return pairs.groupBy(*points.columns).agg(closest.alias("closest")).select(*points.columns, "closest.*")

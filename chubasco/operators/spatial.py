@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chubasco.functions.geo import haversine_km
+from chubasco.functions.statistics import total
 from chubasco.operators import grid
-from chubasco.runtime import materialize, materialize_observed
+from chubasco.runtime import materialize, materialize_observed, tasks_for
 
 # A cell with more places than this is divided before an origin is measured against its members.
 CELL_CAPACITY = 1024
@@ -24,10 +25,15 @@ CELL_CAPACITY = 1024
 # Dividing skips every other grid, which halves the number of passes.
 _SUB_CELL_SIDES = grid.SIDES[2::2]
 
+# Up to this many pairs are measured where they are, without a shuffle to share them out.
+_FEW_PAIRS = 200_000
+
 _PLACE = ("lat", "lon")
 _TARGET_PLACE = {"lat": "target_lat", "lon": "target_lon"}
 _IN_REACH = f"{grid.TO_NEAR_SIDE} <= reach"
 
+type Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class PlaceGrid:
     """The distinct places of some target rows, and a summary of each nested grid cell that holds any.
@@ -72,7 +78,7 @@ class PlaceGrid:
     def search(
         self,
         origins: DataFrame,
-        narrow: Callable[[DataFrame], DataFrame] = lambda cells: cells,
+        narrow: Narrowing = lambda cells: cells,
         keep_whole: str = "false",
     ) -> DataFrame:
         """Pair each positioned origin with the places within its `reach`: their `weight`, box and `distance_km`.
@@ -84,22 +90,26 @@ class PlaceGrid:
         around = around.select(*origins.columns, grid.cells_around("side", "reach").alias("cell"))
         if self._few:
             return self._measure(around, F.broadcast(self._members(grid.SIDES)))
-        cells = self._divide(around, narrow, keep_whole)
+        cells, pairs = self._divide(around, narrow, keep_whole)
+        if pairs > _FEW_PAIRS:
+            cells = cells.repartition(tasks_for(cells.sparkSession, pairs), *self.origin_key)
         places = self._measure(cells.where("NOT whole"), self._members(_SUB_CELL_SIDES))
         return places.unionByName(cells.where("whole"), allowMissingColumns=True).select(*places.columns)
 
-    def _divide(self, opened: DataFrame, narrow: Callable[[DataFrame], DataFrame], keep_whole: str) -> DataFrame:
+    def _divide(self, opened: DataFrame, narrow: Narrowing, keep_whole: str) -> tuple[DataFrame, int]:
+        """The sub-cells in reach that need no more dividing, and how many pairs of origin and place they hold."""
         crowded = f"places > {self._capacity} AND side < {grid.SIDES[-1]}"
         parents = (grid.cell_of(f"(side div {grid.BRANCHING**up})", grid.LOW_CORNER) for up in (1, 2))
         sub_cells = self._cells.where(f"side IN {_SUB_CELL_SIDES}").withColumn("parent", F.explode(F.array(*parents)))
-        settled = []
+        settled, pairs = [], 0
         while True:
             cells = opened.withColumnRenamed("cell", "parent").join(sub_cells, [*self.by, "parent"]).drop("parent")
             cells = narrow(cells.where(_IN_REACH)).selectExpr("*", f"{crowded} AND NOT ({keep_whole}) AS divide")
-            cells, seen = materialize_observed(cells, to_divide=F.count_if("divide"))
-            settled.append(cells.where("NOT divide"))
-            if not seen["to_divide"]:
-                return reduce(DataFrame.unionByName, settled).selectExpr("*", f"{crowded} AND ({keep_whole}) AS whole")
+            cells, seen = materialize_observed(cells, open=F.count_if("divide"), pairs=total("places", ~cells.divide))
+            settled.append(cells.where("NOT divide").selectExpr("*", f"{crowded} AND ({keep_whole}) AS whole"))
+            pairs += seen["pairs"]
+            if not seen["open"]:
+                return reduce(DataFrame.unionByName, settled), pairs
             opened = cells.where("divide").select(*opened.columns)
 
     def _members(self, sides: Sequence[int]) -> DataFrame:

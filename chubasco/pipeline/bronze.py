@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chubasco.operators.columns import sanitize_columns
+from chubasco.operators.columns import flatten_documents
 from chubasco.plans.readings import unpack_readings
 from chubasco.runtime import concurrently, small_frame
 from chubasco.sources.documents import Collection, scan_export
@@ -38,11 +38,6 @@ class SourceFailed(RuntimeError):
     """A source did not land whole, so later layers must not be built on it."""
 
 
-def flatten_documents(documents: DataFrame) -> DataFrame:
-    """Documents without their `_id`, if they have one, and with column names that the lake accepts."""
-    return sanitize_columns(documents.drop("_id"))
-
-
 _SHAPES = {"ubicacion_sensores": flatten_documents, "sensor_eventos": unpack_readings}
 
 

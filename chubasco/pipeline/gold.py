@@ -12,7 +12,7 @@ from chubasco.model import evaluation, forest
 from chubasco.pipeline import silver
 from chubasco.plans import star
 from chubasco.plans.daily_sales import training_table
-from chubasco.runtime import concurrently
+from chubasco.runtime import concurrently, lookup
 from chubasco.sources.lake import BRONZE, GOLD, SILVER, Lake
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,11 @@ def build_stores(lake: Lake) -> DataFrame:
 def build_fact(lake: Lake, by_day: bool = False) -> DataFrame:
     """Write the store dimension and the fact table. `by_day` costs a shuffle and allows day-wise loads later."""
     stores = build_stores(lake)
-    partition_by = "fecha_dia" if by_day else None
-    return lake.build(GOLD, FACT, lambda: star.fact_sales(lake.read(SILVER, silver.SALES), stores), partition_by)
+
+    def rows() -> DataFrame:
+        return star.fact_sales(lake.read(SILVER, silver.SALES), lookup(stores.drop("ubicacion")))
+
+    return lake.build(GOLD, FACT, rows, "fecha_dia" if by_day else None)
 
 
 def build_star(lake: Lake, by_day: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chubasco.operators.columns import flatten_documents
 from chubasco.pipeline import bronze, gold, silver
 from chubasco.pipeline.refresh import audit, refresh, refresh_fact, refresh_silver
 from chubasco.plans import star
@@ -81,7 +82,7 @@ def clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_sensors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the sensors that have usable coordinates."""
     sensors = Views.of(spark, source_dir).sensors()
-    return scratch_lake(spark).build(SILVER, silver.SENSORS, lambda: bronze.flatten_documents(sensors))
+    return scratch_lake(spark).build(SILVER, silver.SENSORS, lambda: flatten_documents(sensors))
 
 
 def silver_enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:

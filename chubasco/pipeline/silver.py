@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chubasco.plans import locations, readings, sales
-from chubasco.runtime import concurrently, materialize
+from chubasco.runtime import concurrently, with_lookups
 from chubasco.sources.lake import BRONZE, SILVER, Lake
 
 STORES, SENSORS, SALES = "tiendas_clean", "sensores_clean", "ventas_sensores_cruzado"
@@ -36,9 +36,9 @@ def _enriched_sales(lake: Lake) -> DataFrame:
 
     def nearest() -> DataFrame:
         stores, sensors = concurrently(lake.spark, [partial(build_stores, lake), partial(build_sensors, lake)])
-        return materialize(locations.nearest_sensors(stores, sensors))
+        return locations.nearest_sensors(stores, sensors)
 
-    return sales.with_weather(*concurrently(lake.spark, [lines, nearest, lambda: materialize(daily_rainfall(lake))]))
+    return sales.with_weather(*with_lookups(lake.spark, lines, nearest, partial(daily_rainfall, lake)))
 
 
 def build_silver(lake: Lake) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chubasco.functions.dates import calendar_parts
 from chubasco.plans.sales import with_rainfall
 
 MODEL_KEY = ("tienda_id", "fecha_dia", "region_id", "tamano_id", "tipo_compra_id", "precip_promedio", "precip_max")
@@ -18,13 +19,16 @@ def sales_per_model_key(fact_counts: DataFrame) -> DataFrame:
 def training_table(fact_counts: DataFrame) -> DataFrame:
     """The complete groups of `sales_per_model_key`, with weekday and month."""
     complete = fact_counts.where(" AND ".join(f"{name} IS NOT NULL" for name in MODEL_KEY))
-    return sales_per_model_key(complete).selectExpr("*", "dayofweek(fecha_dia) AS dia_semana", "month(fecha_dia) AS mes")
+    calendar = calendar_parts("fecha_dia")
+    return sales_per_model_key(complete).withColumns({name: calendar[name] for name in ("dia_semana", "mes")})
 
 
 def fill_quiet_days(selling_days: DataFrame) -> DataFrame:
     """`sales` of each store on every day the chain sold, from the store's first selling day to its last."""
     calendar = selling_days.selectExpr("fecha_dia", "year(fecha_dia) AS anio").distinct()
-    spans = selling_days.groupBy("tienda_id").agg(F.min("fecha_dia").alias("opened"), F.max("fecha_dia").alias("closed"))
+    spans = selling_days.groupBy("tienda_id").agg(
+        F.min("fecha_dia").alias("opened"), F.max("fecha_dia").alias("closed")
+    )
     # Joining year by year keeps a store with one sale dated decades ago from listing every day since.
     open_days = (
         spans.selectExpr("*", "explode(sequence(year(opened), year(closed))) AS anio")
@@ -36,7 +40,6 @@ def fill_quiet_days(selling_days: DataFrame) -> DataFrame:
     )
 
 
-def store_day_panel(selling_days: DataFrame, store_sensors: DataFrame, daily: DataFrame) -> DataFrame:
-    """One row per store and day, days without sales included, with the rainfall at the store's own sensor."""
-    days = fill_quiet_days(selling_days).join(store_sensors, "tienda_id", "left")
-    return with_rainfall(days, daily).drop("precip_min")
+def store_day_panel(open_days: DataFrame, store_sensors: DataFrame, daily: DataFrame) -> DataFrame:
+    """The rows of `fill_quiet_days` with the store's own sensor and its rainfall. Ties multiply nothing here."""
+    return with_rainfall(open_days.join(store_sensors, "tienda_id", "left"), daily).drop("precip_min")

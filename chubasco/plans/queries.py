@@ -12,11 +12,10 @@ from chubasco.functions.dates import calendar_parts
 from chubasco.functions.parsing import parse_timestamp, split_parts
 from chubasco.functions.statistics import safe_ratio
 from chubasco.operators import grid, records
-from chubasco.operators.columns import sanitize_columns
-from chubasco.pipeline.bronze import flatten_documents
+from chubasco.operators.columns import flatten_documents, sanitize_columns
 from chubasco.plans import daily_sales, locations, readings, sales, star
 from chubasco.plans.views import Views
-from chubasco.runtime import materialize, materialize_all
+from chubasco.runtime import lookup, with_lookups
 from chubasco.sources.tables import read_source
 
 
@@ -114,7 +113,8 @@ def dated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lines_in_fact_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The invoice lines under the names and at the time grain of the fact table."""
-    return dated_lines(spark, source_dir).selectExpr("factura_id", "fecha_dia", "product_id AS producto_id", "tipo_compra_id")
+    lines = dated_lines(spark, source_dir)
+    return lines.selectExpr("factura_id", "fecha_dia", "product_id AS producto_id", "tipo_compra_id")
 
 
 def complete_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,13 +148,13 @@ def sales_with_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_with_sensors(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per sale and nearest sensor of its store."""
     views = Views.of(spark, source_dir)
-    return sales.with_nearest_sensors(views["ventas"], materialize(views.nearest_sensors()))
+    return sales.with_nearest_sensors(views["ventas"], lookup(views.nearest_sensors()))
 
 
 def sales_with_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale with the region, size and staff of its store."""
     views = Views.of(spark, source_dir)
-    return star.with_store_attributes(views["ventas"], materialize(views.dim_store()))
+    return star.with_store_attributes(views["ventas"], lookup(views.dim_store()))
 
 
 def sales_per_employee(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def sales_per_employee(spark: SparkSession, source_dir: str) -> DataFrame:
 def selling_day_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each store's selling days with its nearest sensors and their rainfall on exactly that day."""
     views = Views.of(spark, source_dir)
-    return sales.with_weather(*materialize_all(spark, views.selling_days, views.nearest_sensors, views.daily_rainfall))
+    return sales.with_weather(*with_lookups(spark, views.selling_days, views.nearest_sensors, views.daily_rainfall))
 
 
 def enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:

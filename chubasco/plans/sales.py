@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.operators.joins import never_broadcast, one_to_many_join
+from chubasco.operators.joins import salted_join
 from chubasco.plans.readings import RAINFALL_COLUMNS, SENSOR_DAY
 
 LINE_COLUMNS = ("venta_id", "tienda_id", "factura_id", "fecha_venta", "fecha_dia", "product_id", "tipo_compra_id")
@@ -24,23 +24,24 @@ def with_sale_day(lines: DataFrame) -> DataFrame:
 
 def sale_lines(sales: DataFrame, tickets: DataFrame, how: str) -> DataFrame:
     """One row per sale and line of its invoice. With `how="left"`, a sale without lines stays as one row."""
-    joined = one_to_many_join(sales.withColumnRenamed("id", "venta_id"), tickets, "factura_id", how)
+    joined = salted_join(sales.withColumnRenamed("id", "venta_id"), tickets, "factura_id", how)
     return with_sale_day(joined).select(*LINE_COLUMNS)
 
 
-def invoice_line_counts(tickets: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """The `lines` of each invoice per combination of the `grain` columns."""
-    lines = tickets.where("factura_id IS NOT NULL")
-    return lines.groupBy("factura_id", *grain).agg(F.count("*").alias("lines"))
+def counted_sale_lines(sales: DataFrame, tickets: DataFrame, grain: Sequence[str], how: str) -> DataFrame:
+    """`sale_lines` with the lines of a sale that agree in the tickets' `grain` columns counted in `lines`.
 
+    They are counted before the join, so even an invoice that holds a third of them reaches it as a few rows.
+    """
+    counts = tickets.groupBy("factura_id", *grain).agg(F.count("*").alias("lines"))
+    joined = salted_join(sales.select("factura_id", "tienda_id"), counts, "factura_id", how, right_is_even=True)
+    return joined.fillna({"lines": 1})
 
-def store_line_counts(sales: DataFrame, tickets: DataFrame, grain: Sequence[str], how: str) -> DataFrame:
-    """The number of `sale_lines` rows, as `lines`, per store and combination of the tickets' `grain` columns.
 
-    Lines are counted before the join, so even an invoice that holds a third of them reaches it as a few rows.
-    """
-    joined = never_broadcast(sales).join(invoice_line_counts(tickets, grain), "factura_id", how)
-    return joined.groupBy("tienda_id", *grain).agg(F.expr("sum(coalesce(lines, 1)) AS lines"))
+def store_line_counts(sales: DataFrame, tickets: DataFrame, grain: Sequence[str], how: str) -> DataFrame:
+    """The number of `sale_lines` rows, as `lines`, per store and combination of the `grain` columns."""
+    counted = counted_sale_lines(sales, tickets, grain, how)
+    return counted.groupBy("tienda_id", *grain).agg(F.sum("lines").alias("lines"))
 
 
 def with_nearest_sensors(rows: DataFrame, nearest: DataFrame) -> DataFrame:

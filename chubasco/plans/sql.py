@@ -83,7 +83,8 @@ UNPACKED_READINGS = f"SELECT id, sensor_id, valor, fecha FROM ({INSPECTED_FIELDS
 
 TYPED_FIELDS = f"""
 SELECT * REPLACE (
-    {integer("id")} AS id, {integer("sensor_id")} AS sensor_id, {decimal("valor")} AS valor, {timestamp("fecha")} AS fecha
+    {integer("id")} AS id, {integer("sensor_id")} AS sensor_id,
+    {decimal("valor")} AS valor, {timestamp("fecha")} AS fecha
 )
 FROM ({INSPECTED_FIELDS})"""
 
@@ -135,7 +136,8 @@ NEAREST_SENSOR = f"SELECT * EXCLUDE (sensor_doc_id, distance_rank) FROM ({STORE_
 STORE_SENSORS = f"SELECT tienda_id, min(sensor_id) AS sensor_id FROM ({NEAREST_SENSOR}) GROUP BY ALL"
 
 STORES_WITH_REGIONS = """
-SELECT t.*, r.id AS known_region_id, r.nombre AS region_nombre FROM tiendas t LEFT JOIN regiones r ON t.region_id = r.id"""
+SELECT t.*, r.id AS known_region_id, r.nombre AS region_nombre
+FROM tiendas t LEFT JOIN regiones r ON t.region_id = r.id"""
 
 DIM_STORE = f"""
 SELECT id AS tienda_id, known_region_id AS region_id, region_nombre, tamano_id, empleados, ubicacion

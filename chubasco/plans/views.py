@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chubasco.plans import daily_sales, locations, readings, sales, star
-from chubasco.runtime import concurrently, materialize, materialize_all
+from chubasco.runtime import materialize, with_lookups
 from chubasco.sources.tables import Manifest, parquet_manifest
 
+type Plan = Callable[[], DataFrame]
+
 
 class Views:
     """Wires the plans together for one set of sources. `views["ticket"]` is a source table itself."""
@@ -68,40 +70,44 @@ class Views:
         listed = self["tiendas"].selectExpr("id AS tienda_id")
         return self.line_counts("fecha_dia").where("fecha_dia IS NOT NULL").join(listed, "tienda_id")
 
-    def enriched_sales(self, rainfall: Callable[[], DataFrame] | None = None) -> DataFrame:
-        """One row per sale, invoice line and nearest sensor, with the day's `rainfall`, by default of all readings."""
-        lookups = partial(materialize_all, self.spark, self.nearest_sensors, rainfall or self.daily_rainfall)
-        lines, (nearest, daily) = concurrently(self.spark, [partial(self.sale_lines, "left"), lookups])
-        return sales.with_weather(lines, nearest, daily)
+    def enriched_sales(self) -> DataFrame:
+        """One row per sale, invoice line and nearest sensor, with that day's rainfall."""
+        lines = partial(self.sale_lines, "left")
+        return sales.with_weather(*with_lookups(self.spark, lines, self.nearest_sensors, self.daily_rainfall))
 
-    def fact_sales(self, rainfall: Callable[[], DataFrame] | None = None) -> DataFrame:
-        """The fact table, row by row."""
-        parts = [partial(self.enriched_sales, rainfall), lambda: materialize(self.dim_store())]
-        return star.fact_sales(*concurrently(self.spark, parts))
+    def fact_sales(self, rainfall: Plan | None = None) -> DataFrame:
+        """The fact table, row by row. `rainfall` takes the place of the daily rainfall of all readings."""
+        return self._as_fact(partial(self.sale_lines, "left"), rainfall or self.daily_rainfall)
 
     def fact_counts(self, *grain: str) -> DataFrame:
         """The fact table without rainfall, with rows of equal store, sensor and `grain` counted in `fact_rows`.
 
         Reports need no more, and the lookups then run once per group instead of once per line.
         """
-        plans = partial(self._fact_rows, *grain), self.nearest_sensors, self.dim_store
-        counts, nearest, stores = materialize_all(self.spark, *plans)
-        return star.fact_sales(sales.with_nearest_sensors(counts, nearest), stores)
+        counts = partial(self._fact_rows, *grain)
+        rows, nearest, stores = with_lookups(self.spark, counts, self.nearest_sensors, self.dim_store)
+        return star.fact_sales(sales.with_nearest_sensors(rows, nearest), stores)
 
     def daily_fact_counts(self, *grain: str) -> DataFrame:
         """`fact_counts` by `fecha_dia` and `grain`, with rainfall."""
-        plans = partial(self._fact_rows, "fecha_dia", *grain), self.nearest_sensors, self.daily_rainfall, self.dim_store
-        counts, nearest, daily, stores = materialize_all(self.spark, *plans)
-        return star.fact_sales(sales.with_weather(counts, nearest, daily), stores)
+        return self._as_fact(partial(self._fact_rows, "fecha_dia", *grain), self.daily_rainfall)
 
     def _fact_rows(self, *grain: str) -> DataFrame:
-        return self.line_counts(*grain, how="left").withColumnRenamed("lines", "fact_rows")
+        return materialize(self.line_counts(*grain, how="left").withColumnRenamed("lines", "fact_rows"))
+
+    def _as_fact(self, lines: Plan, rainfall: Plan) -> DataFrame:
+        rows, nearest, daily, stores = with_lookups(self.spark, lines, self.nearest_sensors, rainfall, self.dim_store)
+        return star.fact_sales(sales.with_weather(rows, nearest, daily), stores)
 
     def training_table(self) -> DataFrame:
         """The model's input."""
         return daily_sales.training_table(self.daily_fact_counts("tipo_compra_id"))
 
+    def open_days(self) -> DataFrame:
+        """The `sales` of each listed store on every day between its first and last, days without sales included."""
+        return daily_sales.fill_quiet_days(materialize(self.selling_days()))
+
     def panel(self) -> DataFrame:
-        """Sales and rainfall per store and day, days without sales included."""
-        parts = materialize_all(self.spark, self.selling_days, self.store_sensors, self.daily_rainfall)
+        """The `open_days` with the rainfall at each store's own sensor."""
+        parts = with_lookups(self.spark, lambda: materialize(self.open_days()), self.store_sensors, self.daily_rainfall)
         return daily_sales.store_day_panel(*parts)

@@ -40,7 +40,8 @@ def location_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores and sensors whose location is unusable, or usable but suspect."""
     views = Views.of(spark, source_dir)
     ids = {"tiendas": "id", "ubicacion_sensores": "_id"}
-    return reduce(DataFrame.unionByName, (sources.location_problems(views[name], name, key) for name, key in ids.items()))
+    findings = (sources.location_problems(views[name], name, key) for name, key in ids.items())
+    return reduce(DataFrame.unionByName, findings)
 
 
 def source_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from chubasco.functions.dates import DAY_SECONDS, seconds_between
 from chubasco.operators.ranking import values_at
 from chubasco.operators.totals import share_within
 from chubasco.plans.readings import READING_COLUMNS
-from chubasco.runtime import materialize
+from chubasco.runtime import lookup, materialize
 
 # A reading is a spike above this multiple of the upper quartile of its sensor's wet readings.
 SPIKE_FACTOR = 8
@@ -47,7 +47,7 @@ def outliers(readings: DataFrame, spike_factor: float = SPIKE_FACTOR) -> DataFra
     """The readings that are negative, or far above the exact upper quartile of their sensor's wet readings."""
     nonzero = materialize(readings.where("valor != 0").select(*READING_COLUMNS))
     place = {"upper_quartile": F.expr("(3 * total + 3) div 4")}
-    quartiles = materialize(values_at(nonzero.where("valor > 0"), ["sensor_id"], "valor", place))
+    quartiles = lookup(values_at(nonzero.where("valor > 0"), ["sensor_id"], "valor", place))
     reason = f"CASE WHEN valor < 0 THEN 'negative' WHEN valor > {spike_factor} * upper_quartile THEN 'spike' END"
     judged = nonzero.join(quartiles, "sensor_id", "left").selectExpr(*READING_COLUMNS, *place, f"{reason} AS reason")
     return judged.where("reason IS NOT NULL")

@@ -29,12 +29,15 @@ def field_catalog(documents: DataFrame) -> DataFrame:
     """Every field name of a collection, the column it would become, its use, and whether that column `collides`."""
     # Repeats within a document are removed in place, which spares a shuffle by document.
     held = documents.selectExpr(
-        "array_distinct(campos.nombre) AS names", "filter(campos, field -> field.valor IS NOT NULL).nombre AS filled"
-    ).selectExpr("explode(names) AS field_name", "filled")
+        "array_distinct(filter(campos, field -> field.valor IS NOT NULL).nombre) AS filled",
+        "array_except(campos.nombre, filled) AS unfilled",
+    )
+    held = held.selectExpr("stack(2, true, filled, false, unfilled) AS (is_filled, names)")
     fields = (
-        held.where("field_name != '_id'")
+        held.selectExpr("is_filled", "explode(names) AS field_name")
+        .where("field_name != '_id'")
         .groupBy("field_name")
-        .agg(F.expr("count(*) AS documents"), F.expr("count_if(array_contains(filled, field_name)) AS filled_documents"))
+        .agg(F.count("*").alias("documents"), F.count_if("is_filled").alias("filled_documents"))
         .select("field_name", safe_name_of("field_name").alias("column_name"), "documents", "filled_documents")
     )
     return fields.selectExpr("*", "count(*) OVER (PARTITION BY column_name) > 1 AS collides")
@@ -66,7 +69,8 @@ def _key_counts(tables: Mapping[str, DataFrame], columns: list[str]) -> DataFram
     for side, qualified in enumerate(columns):
         table, column = qualified.split(".")
         sides.append(tables[table].selectExpr(f"{column} AS key", f"{side} AS side"))
-    return sides[0].union(sides[1]).groupBy("key").agg(*(F.expr(f"count_if(side = {side}) AS rows_{side}") for side in (0, 1)))
+    counts = (F.expr(f"count_if(side = {side}) AS rows_{side}") for side in range(len(sides)))
+    return reduce(DataFrame.union, sides).groupBy("key").agg(*counts)
 
 
 def integrity_report(tables: Mapping[str, DataFrame], links: Mapping[str, str] = LINKS) -> DataFrame:

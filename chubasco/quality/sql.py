@@ -12,7 +12,8 @@ _UNSAFE = r"[;,=(){}\n\t]"
 _OUTER_SPACE = r"^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$"
 
 FIELD_CATALOG = f"""
-SELECT field_name, regexp_replace(regexp_replace(field_name, '{_UNSAFE}', '_', 'g'), '{_OUTER_SPACE}', '', 'g') AS column_name,
+SELECT field_name,
+    regexp_replace(regexp_replace(field_name, '{_UNSAFE}', '_', 'g'), '{_OUTER_SPACE}', '', 'g') AS column_name,
     count(DISTINCT doc_id) AS documents, count(DISTINCT doc_id) FILTER (field_value IS NOT NULL) AS filled_documents,
     count(*) OVER (PARTITION BY column_name) > 1 AS collides
 FROM ({FIELDS}) WHERE field_name != '_id' GROUP BY field_name"""

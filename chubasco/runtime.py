@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,14 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chubasco.sources.files import Folder
-
-T = TypeVar("T")
+from chubasco.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A lookup is broadcast only while its measured size stays within both bounds.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 128 * 2**20
+
 _ROWS_PER_TASK = 5_000_000
 
+_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
@@ -34,8 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="chubasco-")
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chubasco-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -44,19 +50,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/chubasco/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that `materialize` makes inside the block when it ends. For jobs that never exit."""
+    made: list[Folder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the optimizer the true
-    size of the rows, so they are broadcast only if they are small, and it gives them their own exchange in a
-    later join, without which adaptive execution cannot split the other side's hot keys.
-    The scratch table is removed when the application ends.
+    size of the rows, and gives them their own exchange in a later join, without which adaptive execution cannot
+    split the other side's hot keys. The table lasts until the application or the enclosing `scratch_scope` ends.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, scratch_path(spark, "rows"))
+    rows.write.mode("errorifexists").parquet(folder.path)
+    if (made := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -72,14 +93,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen["rows"]
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def lookup(rows: DataFrame) -> DataFrame:
+    """Store flat rows for use as the right side of joins, marked for broadcast if they turn out small.
+
+    Larger ones are joined by shuffle, where adaptive execution splits the hot keys of the left side.
+    """
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    stored, size = materialize_observed(rows, rows=F.expr("count(*)"), bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"))
+    return F.broadcast(stored) if size["rows"] <= BROADCAST_ROWS and size["bytes"] <= BROADCAST_BYTES else stored
+
+
+def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     Small tables then use the cores that a large one leaves idle. All jobs end before a failure is raised.
     """
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        running = [pool.submit(job) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in jobs]
     return [job.result() for job in running]
 
 
@@ -88,6 +120,11 @@ def materialize_all(spark: SparkSession, *plans: Callable[[], DataFrame]) -> lis
     return concurrently(spark, (lambda plan=plan: materialize(plan()) for plan in plans))
 
 
+def with_lookups[T](spark: SparkSession, job: Callable[[], T], *plans: Callable[[], DataFrame]) -> list[T | DataFrame]:
+    """The result of `job`, followed by each plan as a `lookup`, all computed side by side."""
+    return concurrently(spark, [job, *(lambda plan=plan: lookup(plan()) for plan in plans)])
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that would leave most of them idle. A scan of any real size is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

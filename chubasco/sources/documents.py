@@ -43,7 +43,8 @@ def scan_packed_documents(spark: SparkSession, path: str) -> Collection:
 
     An `_id` exported as `{"$oid": ...}` is unwrapped.
     """
-    fields = F.map_entries(F.from_json("line", "map<string, string>")).cast("array<struct<nombre: string, valor: string>>")
+    entries = F.map_entries(F.from_json("line", "map<string, string>"))
+    fields = entries.cast("array<struct<nombre: string, valor: string>>")
     parsed = with_columns_once(_lines(spark, path), {"fields": fields})
     documents = (
         parsed.where("fields IS NOT NULL")

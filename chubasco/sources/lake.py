@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chubasco.files import Folder
 from chubasco.runtime import scratch_path
-from chubasco.sources.files import Folder
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 

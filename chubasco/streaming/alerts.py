@@ -63,7 +63,7 @@ def _events(judged: DataFrame, store_sensors: DataFrame) -> DataFrame:
 
 def silence_alerts(documents: DataFrame, lake: Lake, store_sensors: DataFrame) -> DataStreamWriter:
     """Append a `raised` or `cleared` event per store, sensor and silence. `store_sensors` should be a stored table."""
-    watched = store_sensors.select("sensor_id").dropna().distinct()
+    watched = materialize(store_sensors.select("sensor_id").dropna().distinct())
 
     def handle(batch: DataFrame, number: int) -> None:
         heard = traced_readings(batch).withColumn("arrived", F.coalesce(stored_at(), "fecha"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from chubasco.runtime import scratch_scope
 from chubasco.sources.lake import Lake, Table
 from chubasco.sources.tables import SCHEMAS
 
@@ -15,14 +16,21 @@ BATCH = "batch"
 
 
 def read_inbox(spark: SparkSession, inbox: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files arriving under `<inbox>/<name>` as a stream. A backlog is cut into batches of the given size."""
+    """The Parquet files arriving under `<inbox>/<name>` as a stream. A backlog is cut to `bytes_per_batch`."""
     limits = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
     return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, **limits).parquet(f"{inbox}/{name}")
 
 
-def for_each_batch(stream: DataFrame, lake: Lake, job: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, lake: Lake, job: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A job that only needs a trigger and `start()`. Its progress is kept in the lake, beside the tables it fills."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{lake.root}/checkpoints/{job}")
+
+    def tidily(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
+    return stream.writeStream.foreachBatch(tidily).option("checkpointLocation", f"{lake.root}/checkpoints/{job}")
 
 
 def append_batch(table: Table, rows: DataFrame, batch: int) -> None:

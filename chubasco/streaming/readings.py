@@ -25,11 +25,14 @@ from chubasco.streaming.batches import append_batch, for_each_batch
 
 def clean_readings(documents: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append valid readings to one table and rejected fields, with their reason, to another."""
-    tables = {readings.CLEAN_TABLE: readings.accepted_fields, readings.QUARANTINE_TABLE: readings.rejected_fields}
+    tables = [
+        (lake.table(SILVER, readings.CLEAN_TABLE), readings.accepted_fields),
+        (lake.table(SILVER, readings.QUARANTINE_TABLE), readings.rejected_fields),
+    ]
 
     def handle(batch: DataFrame, number: int) -> None:
         fields = readings.classify_fields(batch)
-        appends = (partial(append_batch, lake.table(SILVER, name), pick(fields), number) for name, pick in tables.items())
+        appends = (partial(append_batch, table, pick(fields), number) for table, pick in tables)
         concurrently(lake.spark, appends)
 
     return for_each_batch(documents, lake, "clean_readings", handle)

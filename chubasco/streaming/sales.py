@@ -26,7 +26,7 @@ def enriched_sales(
 ) -> DataStreamWriter:
     """Append each arriving invoice line with its sale, its store's nearest sensors and their rainfall.
 
-    The three lookups are read again for every batch, so they should be stored tables.
+    The three other tables are read again for every batch, so they should be stored ones.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -43,7 +43,7 @@ def hourly_sales_table(lake: Lake) -> MergeTable:
 
 
 def _per_store_hour(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("tienda_id", "hour_start").agg(F.sum("sales").alias("sales"), F.sum("invoices").alias("invoices"))
+    return rows.groupBy("tienda_id", "hour_start").agg(*(F.sum(name).alias(name) for name in ("sales", "invoices")))
 
 
 def _hourly_increase(arrivals: DataFrame, number: int) -> DataFrame:
@@ -84,8 +84,9 @@ def store_hourly_sales(sales: DataFrame, tickets: DataFrame, lake: Lake) -> Data
     def handle(batch: DataFrame, number: int) -> None:
         counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("arrived"))
         invoice_range = F.expr(f"pmod(factura_id div {_INVOICES_PER_RANGE}, {_RANGES})")
-        append_batch(arrivals, counted.withColumn("invoice_range", invoice_range).sortWithinPartitions("invoice_range"), number)
+        ranged = counted.withColumn("invoice_range", invoice_range).sortWithinPartitions("invoice_range")
+        append_batch(arrivals, ranged, number)
         increase = _hourly_increase(arrivals.read(), number)
-        hourly.merge(f"store_hourly_sales-{number}", increase, lambda stored, more: _per_store_hour(stored.unionByName(more)))
+        hourly.merge(f"hourly-{number}", increase, lambda stored, more: _per_store_hour(stored.unionByName(more)))
 
     return for_each_batch(at_stores.unionByName(in_hours, allowMissingColumns=True), lake, "store_hourly_sales", handle)

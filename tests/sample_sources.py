@@ -90,7 +90,8 @@ ODD_FIELDS = [
     [("fecha;valor;Sensor_id;id;bateria", "2024-02-21 10:00:00;1e0;+02;007;88")],
     [("id;Sensor_id;valor;valor;fecha", "9002;3;7.77;0.1234567891;2024-02-22 10:00:00")],
     [("id;Sensor_id;valor", "9003;1;1"), ("id;sensor_id;valor;fecha", "9004;1;1;2024-02-22 10:00:00")],
-    [("\N{BYTE ORDER MARK}" + HEADER, "9005;1;1;2024-02-22 10:00:00"), ("id,Sensor_id,valor,fecha", "9006,1,1,2024-02-22 10:00:00")],
+    [("\N{BYTE ORDER MARK}" + HEADER, "9005;1;1;2024-02-22 10:00:00")],
+    [("id,Sensor_id,valor,fecha", "9006,1,1,2024-02-22 10:00:00")],
     [("valor", "3"), ("nota", None), ("nota", ""), (" nota ", "x"), ("f(x)={a}\t", "y"), ("_id", "z"), ("", "")],
     *(
         [(HEADER, record)]
@@ -152,7 +153,8 @@ def _sales(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
         time = START + timedelta(days=chance.choice([day for day in range(DAYS) if day != 15]))
         time += timedelta(minutes=30 * chance.randrange(48))
         channel = chance.choice([1, 1, 1, 2, 2, 2, 3, 4, 9, None])
-        lines += [(invoice, time, chance.choice([1, 1, 2, 2, 3, 4, 5, 6, 7, 88, None]), channel) for _ in range(invoice % 5)]
+        products = [chance.choice([1, 1, 2, 2, 3, 4, 5, 6, 7, 88, None]) for _ in range(invoice % 5)]
+        lines += [(invoice, time, product, channel) for product in products]
     sales += [(BIG, 1, None), (BIG + 1, 2, 4), (BIG + 2, 2, 4), (-5, 5, BIG), (-6, 11, -1)]
     lines += [
         (None, START, 1, 1),
@@ -177,7 +179,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "tiendas": STORES,
         "ubicacion_sensores": [(document_id(START, serial), *sensor) for serial, sensor in enumerate(SENSORS)],
         "sensor_eventos": _documents(chance),
-        "productos": [(1, "Arepa"), (2, "Arepa"), (3, None), (4, "Jugo"), (5, "jugo "), (6, "Té"), (7, "Pan"), (8, "Sopa")],
+        "productos": list(enumerate(["Arepa", "Arepa", None, "Jugo", "jugo ", "Té", "Pan", "Sopa"], start=1)),
         "tipos_compra": [(1, "Presencial"), (2, "En línea"), (3, "En línea"), (4, "presencial")],
         "regiones": [(1, "Valle"), (2, "Valle"), (3, None), (4, "Costa"), (5, "Isla")],
         "tamanos": [(1, "Quiosco"), (2, "Salón"), (3, None)],

@@ -50,8 +50,8 @@ def test_the_adjusted_rain_effect_is_the_least_squares_optimum(spark, source_dir
 @pytest.mark.parametrize(
     "days_of, is_wet",
     [
-        pytest.param(lambda store: range(2 * store, 2 * store + 4), lambda store, day: (store + day) % 3 == 0, id="staggered"),
-        pytest.param(lambda store: range(store % 2 * 9, store % 2 * 9 + 4), lambda store, day: day * store % 3, id="apart"),
+        pytest.param(lambda store: range(2 * store, 2 * store + 4), lambda store, day: (store + day) % 3, id="chain"),
+        pytest.param(lambda store: range(store % 2, 8, 2), lambda store, day: day * store % 3, id="apart"),
         pytest.param(lambda store: range(store, 8), lambda store, day: day % 2, id="wet-by-day"),
         pytest.param(lambda store: range(store, 8), lambda store, day: store % 2, id="wet-by-store"),
         pytest.param(lambda store: [store], lambda store, day: store % 2, id="one-day-each"),
@@ -59,7 +59,11 @@ def test_the_adjusted_rain_effect_is_the_least_squares_optimum(spark, source_dir
 )
 def test_the_adjusted_rain_effect_on_awkward_panels(spark, days_of, is_wet):
     chance = random.Random(1)
-    rows = [(store, _day(day), chance.randrange(40), float(is_wet(store, day))) for store in range(6) for day in days_of(store)]
+    rows = [
+        (store, _day(day), chance.randrange(40), float(is_wet(store, day)))
+        for store in range(6)
+        for day in days_of(store)
+    ]
     panel = small_frame(spark, rows, PANEL)
     assert_rows(fixed_effects.adjusted_rain_effect(panel), [_least_squares(panel.toPandas())])
 
@@ -68,7 +72,8 @@ def _assert_poisson_optimum(training: pd.DataFrame, fits: list) -> None:
     assert sorted(fit.tipo_compra_id for fit in fits) == sorted(set(training.tipo_compra_id))
     for channel, count, *factors in fits:
         rows = training[training.tipo_compra_id == channel]
-        design = np.column_stack([np.ones(len(rows)), np.log1p(rows.precip_promedio.clip(0)), rows.dia_semana.isin([1, 7])])
+        rain = np.log1p(rows.precip_promedio.clip(0))
+        design = np.column_stack([np.ones(len(rows)), rain, rows.dia_semana.isin([1, 7])])
         assert count == len(rows)
         if np.linalg.matrix_rank(design) < 3:
             assert factors == [None] * 3
@@ -109,7 +114,8 @@ def test_bootstrap_bounds_lie_near_the_true_percentiles(spark, source_dir):
 def test_the_bootstrap_repeats_exactly_and_leaves_a_lone_store_alone(spark):
     tests = spark.range(41).selectExpr("id AS tienda_id", "sqrt(id + 2) AS wet_mean", "3d AS dry_mean")
     stores = spark.range(41).selectExpr("id AS tienda_id", "if(id = 0, NULL, 1) AS region_id")
-    first, second = (set(rain_response.uplift_bootstrap(each, stores).collect()) for each in (tests, tests.repartition(3)))
+    first = set(rain_response.uplift_bootstrap(tests, stores).collect())
+    second = set(rain_response.uplift_bootstrap(tests.repartition(3), stores).collect())
     assert first == second
     [lone] = (row for row in first if row.region_id is None)
     assert lone.low == lone.mean_uplift == lone.high
@@ -130,7 +136,8 @@ def test_segments_are_settled_clusters_of_the_weekday_shares(spark, source_dir):
     rows = queries.store_demand_segments(spark, source_dir).toPandas()
     days = run_sql(source_dir, f"SELECT *, dayofweek(fecha_dia) AS weekday FROM ({SELLING_DAYS})").to_pandas()
     lines = days.pivot_table("lines", "tienda_id", "weekday", "sum", fill_value=0)
-    assert np.stack(rows.sort_values("tienda_id").profile) == pytest.approx(lines.div(lines.sum(axis=1), axis=0).to_numpy())
+    shares = lines.div(lines.sum(axis=1), axis=0).to_numpy()
+    assert np.stack(rows.sort_values("tienda_id").profile) == pytest.approx(shares)
     _assert_settled_segments(rows)
 
 
@@ -154,9 +161,13 @@ def test_product_sets_equal_brute_force(spark, support, needed):
     chance = random.Random(5)
     bought = [chance.choices(range(-2, 8), range(10, 0, -1), k=chance.choice([1, 2, 4, 9, 40])) for _ in range(300)]
     counts = Counter(
-        products for basket in bought for size in range(2, 11) for products in itertools.combinations(sorted(set(basket)), size)
+        products
+        for basket in bought
+        for size in range(2, 11)
+        for products in itertools.combinations(sorted(set(basket)), size)
     )
-    lines = [(invoice, product) for invoice, basket in enumerate(bought) for product in basket] + [(None, 1), (999, None)]
+    lines = [(invoice, product) for invoice, basket in enumerate(bought) for product in basket]
+    lines += [(None, 1), (999, None), *((0, 1000 + unknown) for unknown in range(500))]
     found = baskets.frequent_product_sets(small_frame(spark, lines, "factura_id bigint, product_id bigint"), support)
     assert_rows(found, [(list(products), len(products), n, n / 300) for products, n in counts.items() if n >= needed])
 

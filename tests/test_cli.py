@@ -20,7 +20,7 @@ def test_refresh_then_report_and_stream_on_the_same_lake(spark, lake, odd_dir, t
     assert main(["refresh", "--lake", lake.root, "--sources", odd_dir]) == 0
 
     output = str(tmp_path / "report")
-    request = ["sales", "mean_rainfall", "--by", "tamano_id", "tipo_compra_nombre", "--where", "dia_semana", "in", "[1,7]"]
+    request = "sales mean_rainfall --by tamano_id tipo_compra_nombre --where dia_semana in [1,7]".split()
     assert main(["report", *request, "--lake", lake.root, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), odd_dir, WEEKEND_SALES_BY_SIZE_AND_CHANNEL)
 

@@ -56,7 +56,7 @@ def _export(folder, lines: list[str]) -> str:
 def test_columns_are_the_fields_of_any_document(spark, tmp_path):
     collection = scan_documents(spark, _export(tmp_path, SENSOR_LINES + BROKEN_LINES))
     assert collection.documents.columns == ["_id", "id", "name", "ubicacion"]
-    assert_rows(collection.documents, [("a", 2**53 + 1, ' "Sur" ', None), (None, 2, None, ""), (None, None, None, None)])
+    assert_rows(collection.documents, [("a", 2**53 + 1, ' "Sur" ', None), (None, 2, None, ""), (None,) * 4])
     assert_rows(collection.broken_lines, [(line,) for line in BROKEN_LINES])
 
 

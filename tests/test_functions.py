@@ -30,12 +30,13 @@ def test_integers_are_signed_ascii_digits_that_fit(spark):
 
 def test_decimals_are_finite_plain_numbers(spark):
     valid = {"1.5": 1.5, ".5": 0.5, "5.": 5.0, " -1E+2\n": -100.0, "1e-999": 0.0}
-    invalid = [None, "", ".", "1,5", "NaN", "Infinity", "inf", "1e999", "1d", "1f", "0x1p3", "1 mm", "e5", "1" * 5000 + "x"]
+    invalid = [None, "", ".", "1,5", "NaN", "Infinity", "inf", "1e999", "1d", "1f", "0x1p3", "1 mm", "e5"]
+    invalid.append("1" * 5000 + "x")
     _check_parser(spark, parsing.parse_decimal, valid | dict.fromkeys(invalid))
 
 
 def test_times_are_exact_real_and_not_shifted(spark):
-    valid = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
+    valid = {str(time): time for time in (datetime(2024, 2, 29, 23, 59, 59), datetime(2024, 3, 10, 2, 30))}
     invalid = [
         None,
         "2023-02-29 00:00:00",
@@ -72,7 +73,8 @@ def test_distance_is_symmetric_and_bounded(spark, points):
 
 
 def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
-    times = small_frame(spark, [(datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 2, 30))], "a timestamp_ntz, b timestamp_ntz")
+    around_the_gap = datetime(2024, 3, 10, 1), datetime(2024, 3, 10, 2, 30)
+    times = small_frame(spark, [around_the_gap], "a timestamp_ntz, b timestamp_ntz")
     computed = times.select(
         dates.seconds_between(times.a, times.b).alias("between"),
         dates.hour_start("b").alias("hour"),

@@ -131,7 +131,8 @@ def test_a_backfill_corrects_only_its_sensor_days(spark, lake):
     unaffected = [(1, 1, FIRST, 1.0, 1.0, 1.0), (2, 2, SECOND, 2.0, 2.0, 2.0), (3, None, SECOND, None, None, None)]
     fact.load_days(table, small_frame(spark, unaffected + [(1, 1, SECOND, None, None, None)] * 2, FACT))
     first_day = data_files(f"{table.path}/fecha_dia={FIRST}")
-    corrections = small_frame(spark, [(0, 1, SECOND, 5.0, 6.0, 4.0), (0, 9, FIRST, 0.0, 0.0, 0.0)], FACT).drop("tienda_id")
+    corrected = [(0, 1, SECOND, 5.0, 6.0, 4.0), (0, 9, FIRST, 0.0, 0.0, 0.0)]
+    corrections = small_frame(spark, corrected, FACT).drop("tienda_id")
     for old_rainfall in (None, 5.0):
         assert_rows(fact.backfill_rainfall(table, corrections), [(1, 1, SECOND, 2, old_rainfall, 5.0)])
         assert_rows(table.read(), unaffected + [(1, 1, SECOND, 5.0, 6.0, 4.0)] * 2)

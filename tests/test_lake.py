@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from chubasco import runtime
 from chubasco.pipeline import bronze, gold, silver
 from chubasco.pipeline.refresh import audit, refresh_fact, refresh_silver
 from chubasco.plans import star
@@ -95,15 +93,3 @@ def test_publishing_replaces_an_older_table_with_other_columns(spark, lake):
     for _ in range(2):
         assert publish(lake, GOLD, ["example"]) == ["gold_example"]
         assert_rows(spark.sql("SELECT id FROM gold_example"), [(0,), (1,)])
-
-
-def test_scratch_tables_go_to_the_shared_folder(spark):
-    files = runtime.materialize(spark.range(3)).inputFiles()
-    assert files and all(runtime.shared_folder(spark).removeprefix("file:") in file for file in files)
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_must_name_its_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
-        runtime.shared_folder(session)

@@ -24,7 +24,8 @@ def star(spark) -> Star:
         (2, SUNDAY, 1, 1, None, 5),
         (99, None, None, None, None, 2),
     ]
-    columns = "tienda_id int, fecha_dia date, producto_id int, tipo_compra_id int, precip_promedio double, fact_rows bigint"
+    keys = "tienda_id int, fecha_dia date, producto_id int, tipo_compra_id int"
+    columns = f"{keys}, precip_promedio double, fact_rows bigint"
     return Star(
         small_frame(spark, fact, columns),
         small_frame(spark, [(1, 7, 12), (2, None, 3), (3, 8, 20)], "tienda_id int, region_id int, empleados int"),
@@ -73,7 +74,13 @@ def test_a_null_passes_no_filter(star):
 
 @pytest.mark.parametrize(
     "arguments",
-    [([],), (["revenue"],), (["sales"], ["colour"]), (["sales"], [], [Filter("mes", "like", 1)]), (["sales"], ["mes"], [], True)],
+    [
+        ([],),
+        (["revenue"],),
+        (["sales"], ["colour"]),
+        (["sales"], [], [Filter("mes", "like", 1)]),
+        (["sales"], ["mes"], [], True),
+    ],
 )
 def test_impossible_requests_are_refused(arguments):
     with pytest.raises(ValueError):

@@ -81,7 +81,9 @@ def test_a_saved_forest_predicts_alike_under_unchanged_rain(planted, fitted, tmp
 
 def test_totals_add_up_from_stores_to_regions_to_all(spark):
     predictions = small_frame(
-        spark, [(1, 10, 20.0), (1, 20, 10.0), (2, 10, 5.0), (3, 10, 20.0)], "tienda_id int, ventas_reales bigint, ventas_predichas double"
+        spark,
+        [(1, 10, 20.0), (1, 20, 10.0), (2, 10, 5.0), (3, 10, 20.0)],
+        "tienda_id int, ventas_reales bigint, ventas_predichas double",
     )
     stores = small_frame(spark, [(1, 7), (2, 7), (3, 8), (4, 9)], "tienda_id int, region_id int")
     expected = [
@@ -107,7 +109,8 @@ def test_the_split_is_a_fifth_of_the_table_of_each_store_and_of_each_day(spark,
     expected = f"""
         SELECT tienda_id, fecha_dia, tipo_compra_id, num_ventas, [{", ".join(forest.FEATURES)}]::DOUBLE[] AS features
         FROM ({TRAINING_TABLE})"""
-    assert_matches_sql(split.select("tienda_id", "fecha_dia", "tipo_compra_id", "num_ventas", "features"), medium_dir, expected)
+    fixed = split.select("tienda_id", "fecha_dia", "tipo_compra_id", "num_ventas", "features")
+    assert_matches_sql(fixed, medium_dir, expected)
     rows = split.withColumn("everything", F.lit(0)).toPandas()
     for key in ("everything", "tienda_id", "fecha_dia"):
         for _, group in rows.groupby(key):
@@ -145,7 +148,8 @@ def test_the_dashboard_and_the_error_report_show_the_same_model(spark, odd_dir):
     jobs = (dashboard.model_measures_by_region, dashboard.predicted_sales_by_size, queries.prediction_error_measures)
     by_region, by_size, report = concurrently(spark, (lambda job=job: materialize(job(spark, odd_dir)) for job in jobs))
     assert_rows(by_region.drop("region_nombre"), report.where("scope = 'region'").drop("scope", "tienda_id").collect())
-    assert_rows(by_size.agg(F.sum("predicted_sales")), report.where("scope = 'all'").select("predicted_total").collect())
+    overall = report.where("scope = 'all'").select("predicted_total")
+    assert_rows(by_size.agg(F.sum("predicted_sales")), overall.collect())
 
 
 def test_the_forecast_beats_the_mean_on_the_given_sales(spark, medium_dir):
@@ -162,7 +166,9 @@ def test_forecasts_ignore_the_horizon_and_survive_any_history(spark):
     ancient = [(5, date(1, 1, 1), 2), (5, days[-1], 1)]
     panel = small_frame(spark, weekly + short + ancient, "tienda_id int, fecha_dia date, sales bigint")
     spoiled = panel.withColumn("sales", F.expr(f"if(fecha_dia >= '{days[35]}', 777, sales)"))
-    first, second = (forecast.forecast_last_week(each).select("tienda_id", "fecha_dia", "forecast") for each in (panel, spoiled))
+    first, second = (
+        forecast.forecast_last_week(each).select("tienda_id", "fecha_dia", "forecast") for each in (panel, spoiled)
+    )
     rows = first.collect()
     assert_rows(second, rows)
     assert {row.tienda_id for row in rows} == {1, 2, 3, 5}

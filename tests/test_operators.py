@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from chubasco.operators.asof import Timeline
-from chubasco.operators.joins import null_safe_join, one_to_many_join
+from chubasco.operators.joins import null_safe_join, salted_join
 from chubasco.operators.ranking import top_per_group, values_at, with_rank_descending
 from chubasco.operators.totals import with_grand_total
 from chubasco.runtime import small_frame
@@ -26,24 +25,37 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def _headers_and_details(spark):
-    headers = small_frame(spark, enumerate([0, 0, None, -1, *range(1, 3000)]), "header bigint, key bigint")
-    # The hot key's details are all identical, so no column of theirs could serve as a salt.
-    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 100 > 0 THEN id % 4001 END AS key"
-    return headers, spark.range(30_000, numPartitions=32).selectExpr(key, "if(key = 0, 0, id) AS detail")
+# Keys that are hot on the left only, on the right only and on both sides, and one that is hot and has no partner.
+HOT_LEFT, HOT_RIGHT, HOT_BOTH, HOT_ALONE = -1, -2, -3, -4
+
+
+def _skewed_sides(spark):
+    def side(name: str, hot: dict, others: int):
+        # A hot key's rows are all identical, so no column of theirs could serve as a salt.
+        rows = [(key, 0) for key, copies in hot.items() for _ in range(copies)] + [(n % others, n) for n in range(3000)]
+        random.Random(1).shuffle(rows)
+        return small_frame(spark, rows, f"key bigint, {name} bigint").repartition(32)
+
+    return (
+        side("a", {HOT_LEFT: 5000, HOT_RIGHT: 2, HOT_BOTH: 1500, HOT_ALONE: 5000, None: 5000}, 3000),
+        side("b", {HOT_LEFT: 2, HOT_RIGHT: 5000, HOT_BOTH: 1500, None: 5000}, 700),
+    )
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
-    headers, details = _headers_and_details(spark)
-    salted = one_to_many_join(headers, details, "key", how, rows_per_salt=600)
-    assert Counter(salted.collect()) == Counter(headers.join(details, "key", how).collect())
+    left, right = _skewed_sides(spark)
+    salted, plain = salted_join(left, right, "key", how, rows_per_piece=100), left.join(right, "key", how)
+    assert salted.columns == plain.columns
+    assert_rows(salted.groupBy(*salted.columns).count(), plain.groupBy(*plain.columns).count().collect())
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, uncoalesced):
-    joined = one_to_many_join(*_headers_and_details(spark), "key", rows_per_salt=600)
-    hot = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
-    assert max(hot.values()) < hot.total() / 2
+def test_hot_keys_are_spread_over_tasks(spark, uncoalesced):
+    joined = salted_join(*_skewed_sides(spark), "key", "left", rows_per_piece=100)
+    loads = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count().collect()
+    for key in (HOT_LEFT, HOT_RIGHT, HOT_BOTH, HOT_ALONE, None):
+        rows = [load["count"] for load in loads if load.key == key]
+        assert max(rows) < sum(rows) / 2
 
 
 def test_null_keys_meet_in_a_null_safe_join(spark):
@@ -85,7 +97,8 @@ def test_quantiles_are_exact_across_ranges(spark, uncoalesced, scores):
     groups = {group: sorted(value for its, value in scores if its == group) for group, _ in scores}
     places = {"least": F.lit(1), "upper": F.ceil(F.col("total") * 0.75)}
     found = values_at(small_frame(spark, scores, "team int, value int"), ["team"], "value", places)
-    assert_rows(found, [(group, values[0], values[math.ceil(0.75 * len(values)) - 1]) for group, values in groups.items()])
+    expected = [(group, values[0], values[math.ceil(0.75 * len(values)) - 1]) for group, values in groups.items()]
+    assert_rows(found, expected)
 
 
 def test_ties_share_a_rank_across_ranges(spark, uncoalesced, scores):

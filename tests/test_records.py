@@ -55,7 +55,7 @@ def test_a_field_is_rejected_for_the_first_reason_that_applies(spark):
         "bad_time": ("id;Sensor_id;valor", "1;1;1"),
     }
     rejected = readings.rejected_fields(readings.classify_fields(_documents(spark, list(fields.values()), [], None)))
-    assert_rows(rejected.select("position", "reason"), [*enumerate(fields, start=1), (0, "no_fields"), (0, "no_fields")])
+    assert_rows(rejected.select("position", "reason"), [*enumerate(fields, start=1), *[(0, "no_fields")] * 2])
 
 
 def test_midnight_starts_a_new_day(spark):
@@ -67,7 +67,7 @@ def test_midnight_starts_a_new_day(spark):
 def test_equal_means_are_equal_to_the_last_bit_in_any_order(spark):
     chance = random.Random(1)
     values = [round(chance.uniform(0, 30), 2) for _ in range(200)]
-    rows = [(sensor, value, datetime(2024, 1, 1)) for sensor in range(20) for value in chance.sample(values, len(values))]
+    rows = [(sensor, value, datetime(2024, 1, 1)) for sensor in range(20) for value in chance.sample(values, 200)]
     assert readings.daily_rainfall(small_frame(spark, rows, READINGS)).select("precip_promedio").distinct().count() == 1
 
 

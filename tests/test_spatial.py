@@ -34,7 +34,8 @@ def _points(seed: int) -> np.ndarray:
 
 
 def _frame(spark, points: np.ndarray, key: str):
-    return small_frame(spark, [(at, *point) for at, point in enumerate(points.tolist())], f"{key} bigint, lat double, lon double")
+    rows = [(at, *point) for at, point in enumerate(points.tolist())]
+    return small_frame(spark, rows, f"{key} bigint, lat double, lon double")
 
 
 def _distances(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -75,7 +76,8 @@ def test_nearest_join_stays_within_its_key(spark, capacity):
 
 
 def test_fewer_targets_than_asked_for_are_all_found_even_at_the_antipode(spark):
-    found = nearest_join(_frame(spark, np.array([[0.0, 0]]), "origin"), _frame(spark, np.array([[0.0, 180], [0, 1]]), "target"), 3)
+    origins, targets = np.array([[0.0, 0]]), np.array([[0.0, 180], [0, 1]])
+    found = nearest_join(_frame(spark, origins, "origin"), _frame(spark, targets, "target"), 3)
     assert_rows(found.select("target", "distance_rank"), [(1, 1), (0, 2)])
 
 
@@ -121,7 +123,9 @@ def _assert_spaced_cover(points: np.ndarray, chosen: list[int], radius: float) -
 def test_a_spaced_subset_covers_all_and_is_the_same_in_any_layout(spark):
     points = _points(9)
     rows = _frame(spark, points, "point")
-    chosen, again = (sorted(row.point for row in spaced_subset(each, "point", 2.0).collect()) for each in (rows, rows.repartition(3)))
+    chosen, again = (
+        sorted(row.point for row in spaced_subset(each, "point", 2.0).collect()) for each in (rows, rows.repartition(3))
+    )
     _assert_spaced_cover(points, chosen, 2.0)
     assert chosen == again
 
@@ -135,7 +139,8 @@ def test_planned_sites_serve_exactly_the_uncovered_stores(spark, request, folder
     sites = sorted({ids.index(row.site_id) for row in plan.collect()})
     _assert_spaced_cover(points, sites, 2.0)
     km = _distances(points, points[sites])
-    assert_rows(plan, zip(ids, uncovered.current_km, [ids[sites[at]] for at in km.argmin(axis=1)], km.min(axis=1).tolist()))
+    closest = [ids[sites[at]] for at in km.argmin(axis=1)]
+    assert_rows(plan, zip(ids, uncovered.current_km, closest, km.min(axis=1).tolist()))
 
 
 def test_without_any_sensor_every_store_needs_a_site(spark, tmp_path):

@@ -88,7 +88,10 @@ def test_enriched_lines_end_as_in_batch(spark, lake, inbox, odd_dir):
 
 
 def test_hourly_sales_end_as_in_batch(lake, inbox, odd_dir):
-    inbox.play(lambda: sales.store_hourly_sales(inbox.stream("ventas"), inbox.stream("ticket"), lake), "ventas", "ticket")
+    def job():
+        return sales.store_hourly_sales(inbox.stream("ventas"), inbox.stream("ticket"), lake)
+
+    inbox.play(job, "ventas", "ticket")
     assert_matches_sql(sales.hourly_sales_table(lake).read(), odd_dir, STORE_HOURLY_SALES)
 
 
@@ -107,7 +110,8 @@ def test_lines_wait_for_their_sale_and_an_invoice_counts_once(lake, inbox):
 
 
 def test_alerts_are_raised_once_and_cleared_by_the_next_reading(spark, lake, inbox):
-    store_sensors = small_frame(spark, [(10, 1), (20, 2), (21, 2), (30, 3), (40, None)], "tienda_id bigint, sensor_id bigint")
+    links = [(10, 1), (20, 2), (21, 2), (30, 3), (40, None)]
+    store_sensors = small_frame(spark, links, "tienda_id bigint, sensor_id bigint")
 
     def job():
         return alerts.silence_alerts(inbox.stream("sensor_eventos"), lake, store_sensors)
