@@ -60,12 +60,12 @@ def rain_sensitivity(panel: DataFrame) -> DataFrame:
 
 def sales_by_rain_decile(panel: DataFrame) -> DataFrame:
     """Mean and median sales on dry days, band 0, and in each exact tenth of the wet days, bands 1 to 10."""
-    days = panel.where("precip_max IS NOT NULL").select("precip_max", "sales")
-    bands = value_ranks(days.where("precip_max > 0"), [], "precip_max").selectExpr(
+    # Most days are dry, so they are counted before they meet the bands on their common value of zero.
+    days = panel.where("precip_max IS NOT NULL").groupBy("precip_max", "sales")
+    counted = materialize(days.agg(F.count("*").alias("days")))
+    bands = value_ranks(counted.where("precip_max > 0"), [], "precip_max", weight="days").selectExpr(
         "precip_max", "int(1 + 10 * before div total) AS band"
     )
-    # Most days are dry, so they are counted before they meet the bands on their common value of zero.
-    counted = days.groupBy("precip_max", "sales").agg(F.count("*").alias("days"))
     banded = materialize(counted.join(bands, "precip_max", "left").fillna({"band": 0}))
     middle = {"lower": F.expr("(total + 1) div 2"), "upper": F.expr("total div 2 + 1")}
     medians = values_at(banded, ["band"], "sales", middle, weight="days")

@@ -14,10 +14,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from chubasco.dashboard import reports
 from chubasco.dashboard.measures import COMPARISONS, MEASURES, Filter, Request, evaluate
 from chubasco.dashboard.star import ATTRIBUTES, Star
-from chubasco.pipeline import bronze, silver
-from chubasco.pipeline.refresh import audit, refresh
+from chubasco.layers import bronze, silver
+from chubasco.layers.refresh import audit, refresh
 from chubasco.plans import locations
 from chubasco.runtime import lookup
 from chubasco.session import get_session
@@ -29,7 +30,21 @@ from chubasco.streaming.batches import catch_up, read_inbox
 
 log = logging.getLogger(__name__)
 
-_QUERY_PACKAGES = ("plans", "pipeline", "dashboard", "model", "analysis", "network", "quality", "incremental")
+_QUERY_PACKAGES = ("plans", "layers", "dashboard", "model", "analysis", "network", "quality", "incremental")
+_STANDING_REPORTS = {
+    report.__name__: report
+    for report in (
+        reports.rain_sales_by_region,
+        reports.rain_sales_correlation,
+        reports.channel_mix_by_region,
+        reports.channel_shift_by_rain,
+        reports.weekday_pattern,
+        reports.sales_by_axis,
+        reports.top_products,
+        reports.top_products_by_weather,
+        reports.cube,
+    )
+}
 _READING_STREAMS = {
     "clean_readings": readings.clean_readings,
     "current_readings": readings.current_readings,
@@ -96,11 +111,15 @@ def _value(text: str) -> Any:
         return text
 
 
-def _report(spark: SparkSession, args: argparse.Namespace) -> int:
+def _measure(spark: SparkSession, args: argparse.Namespace) -> int:
     filters = [Filter(attribute, comparison, _value(text)) for attribute, comparison, text in args.where]
     return _deliver(evaluate(Star.stored_in(_lake(spark, args)), Request(args.measures, args.by, filters)), args)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _deliver(_STANDING_REPORTS[args.name](Star.stored_in(_lake(spark, args))), args)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return _deliver(named_queries()[args.name](spark, args.sources), args)
 
@@ -155,7 +174,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("audit", _audit, "count every table of a lake; fails if one is unreadable", on_lake)
 
-    option = command("report", _report, "evaluate dashboard measures on the Gold tables", on_lake, with_rows)
+    option = command("report", _report, "run a standing report on the Gold tables", on_lake, with_rows)
+    option("name", choices=list(_STANDING_REPORTS))
+
+    option = command("measure", _measure, "evaluate dashboard measures on the Gold tables", on_lake, with_rows)
     option("measures", nargs="+", choices=list(MEASURES))
     option("--by", nargs="+", default=[], choices=ATTRIBUTES)
     option(

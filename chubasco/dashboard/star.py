@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.functions.dates import calendar_parts
-from chubasco.pipeline import gold
+from chubasco.layers import gold
 from chubasco.plans import star
 from chubasco.plans.views import Views
 from chubasco.sources.lake import GOLD, Lake

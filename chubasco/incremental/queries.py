@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chubasco.incremental import fact, readings, sensor_map
-from chubasco.pipeline import gold
+from chubasco.layers import gold
 from chubasco.plans.readings import as_rainfall, totals_by_lateness, traced_readings
 from chubasco.plans.views import Views
 from chubasco.runtime import concurrently, materialize, materialize_observed

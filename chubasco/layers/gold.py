@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chubasco.layers import silver
 from chubasco.model import evaluation, forest
-from chubasco.pipeline import silver
 from chubasco.plans import star
 from chubasco.plans.daily_sales import training_table
 from chubasco.runtime import concurrently, lookup

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chubasco.layers import bronze, gold, silver
+from chubasco.layers.refresh import audit, refresh, refresh_fact, refresh_silver
 from chubasco.operators.columns import flatten_documents
-from chubasco.pipeline import bronze, gold, silver
-from chubasco.pipeline.refresh import audit, refresh, refresh_fact, refresh_silver
 from chubasco.plans import star
 from chubasco.plans.daily_sales import training_table
 from chubasco.plans.readings import unpack_readings

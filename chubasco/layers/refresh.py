@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chubasco.pipeline import bronze, gold, silver
+from chubasco.layers import bronze, gold, silver
 from chubasco.runtime import concurrently, small_frame
 from chubasco.sources.catalog import publish
 from chubasco.sources.lake import BRONZE, GOLD, SILVER, Lake

@@ -31,12 +31,14 @@ SEED = 42
 TEST_PERCENT = 20
 
 # Held-out error barely falls beyond this depth, while the cost of a fit doubles every two levels.
-# Fine bins matter more: they let a tree tell a very large store from its neighbours in id.
 DEPTH = 7
-BINS = 256
+
+# Fine bins let a tree tell a very large store from its neighbours in id. A small table cannot fill them.
+_FEWEST_BINS, _MOST_BINS = 64, 256
+_ROWS_PER_BIN = 100
 
 # Every partition builds and ships its own split statistics, so partitions should be few and well filled.
-_FEWEST_ROWS_PER_PARTITION = 8_000
+_FEWEST_ROWS_PER_PARTITION = 1_000
 _MOST_ROWS_PER_PARTITION = 1_000_000
 _STATISTICS_MB_PER_TASK = 64
 
@@ -80,7 +82,7 @@ class Forest:
             labelCol=LABEL,
             numTrees=TREES,
             maxDepth=depth,
-            maxBins=BINS,
+            maxBins=min(max(rows // _ROWS_PER_BIN, _FEWEST_BINS), _MOST_BINS),
             featureSubsetStrategy="all",
             maxMemoryInMB=_STATISTICS_MB_PER_TASK,
             seed=SEED,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chubasco.functions.dates import calendar_parts
 from chubasco.plans.sales import with_rainfall
+from chubasco.runtime import materialize_observed, small_frame
 
 MODEL_KEY = ("tienda_id", "fecha_dia", "region_id", "tamano_id", "tipo_compra_id", "precip_promedio", "precip_max")
 
@@ -25,7 +26,10 @@ def training_table(fact_counts: DataFrame) -> DataFrame:
 
 def fill_quiet_days(selling_days: DataFrame) -> DataFrame:
     """`sales` of each store on every day the chain sold, from the store's first selling day to its last."""
-    calendar = selling_days.selectExpr("fecha_dia", "year(fecha_dia) AS anio").distinct()
+    selling_days, seen = materialize_observed(selling_days, days=F.collect_set(F.unix_date("fecha_dia")))
+    calendar = F.broadcast(small_frame(selling_days.sparkSession, zip(seen["days"]), "day int")).selectExpr(
+        "date_from_unix_date(day) AS fecha_dia", "year(fecha_dia) AS anio"
+    )
     spans = selling_days.groupBy("tienda_id").agg(
         F.min("fecha_dia").alias("opened"), F.max("fecha_dia").alias("closed")
     )

@@ -105,9 +105,9 @@ class Views:
 
     def open_days(self) -> DataFrame:
         """The `sales` of each listed store on every day between its first and last, days without sales included."""
-        return daily_sales.fill_quiet_days(materialize(self.selling_days()))
+        return daily_sales.fill_quiet_days(self.selling_days())
 
     def panel(self) -> DataFrame:
         """The `open_days` with the rainfall at each store's own sensor."""
-        parts = with_lookups(self.spark, lambda: materialize(self.open_days()), self.store_sensors, self.daily_rainfall)
+        parts = with_lookups(self.spark, self.open_days, self.store_sensors, self.daily_rainfall)
         return daily_sales.store_day_panel(*parts)

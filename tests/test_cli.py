@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from chubasco.cli import main, named_queries
-from chubasco.dashboard.sql import WEEKEND_SALES_BY_SIZE_AND_CHANNEL
+from chubasco.dashboard.sql import CUBE, WEEKEND_SALES_BY_SIZE_AND_CHANNEL
 from chubasco.quality.sql import LOCATION_PROBLEMS
 from chubasco.sources.lake import SILVER
 from chubasco.streaming import sales
@@ -19,11 +19,15 @@ def test_refresh_then_report_and_stream_on_the_same_lake(spark, lake, odd_dir, t
     assert main(["audit", "--lake", lake.root]) == 1
     assert main(["refresh", "--lake", lake.root, "--sources", odd_dir]) == 0
 
-    output = str(tmp_path / "report")
+    output = str(tmp_path / "measures")
     request = "sales mean_rainfall --by tamano_id tipo_compra_nombre --where dia_semana in [1,7]".split()
-    assert main(["report", *request, "--lake", lake.root, "--output", output]) == 0
+    assert main(["measure", *request, "--lake", lake.root, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), odd_dir, WEEKEND_SALES_BY_SIZE_AND_CHANNEL)
 
+    output = str(tmp_path / "cube")
+    assert main(["report", "cube", "--lake", lake.root, "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), odd_dir, CUBE)
+
     write_rows(tmp_path / "inbox" / "ticket" / "lines.parquet", "ticket", odd_tables()["ticket"])
     assert main(["stream", "enriched_sales", "--lake", lake.root, "--inbox", str(tmp_path / "inbox")]) == 0
     assert_matches_sql(appended_rows(lake.table(SILVER, sales.ENRICHED_TABLE)), odd_dir, ENRICHED_LINES)

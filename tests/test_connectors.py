@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from chubasco.pipeline import bronze
+from chubasco.layers import bronze
 from chubasco.runtime import small_frame
 from chubasco.sources.documents import scan_documents, scan_packed_documents
 from chubasco.sources.jdbc import Database

@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chubasco.pipeline import bronze, gold, silver
-from chubasco.pipeline.refresh import audit, refresh_fact, refresh_silver
+from chubasco.layers import bronze, gold, silver
+from chubasco.layers.refresh import audit, refresh_fact, refresh_silver
 from chubasco.plans import star
 from chubasco.plans.sql import FACT_SALES
 from chubasco.sources.catalog import publish

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chubasco.dashboard import queries as dashboard
+from chubasco.layers import gold
 from chubasco.model import evaluation, forecast, forest, queries, serving
 from chubasco.model.sql import FORECAST_HORIZON
-from chubasco.pipeline import gold
 from chubasco.plans.sql import TRAINING_TABLE
 from chubasco.runtime import concurrently, materialize, small_frame
 from tests.compare import assert_matches_sql, assert_rows, run_sql

@@ -12,12 +12,12 @@ from chubasco.dashboard import queries as dashboard
 from chubasco.dashboard import sql as dashboard_sql
 from chubasco.incremental import queries as incremental
 from chubasco.incremental import sql as incremental_sql
+from chubasco.layers import queries as layers
+from chubasco.layers import sql as layers_sql
 from chubasco.model import queries as model
 from chubasco.model import sql as model_sql
 from chubasco.network import queries as network
 from chubasco.network import sql as network_sql
-from chubasco.pipeline import queries as pipeline
-from chubasco.pipeline import sql as pipeline_sql
 from chubasco.plans import queries as plans
 from chubasco.plans import sql as plans_sql
 from chubasco.quality import queries as quality
@@ -55,22 +55,22 @@ STATEMENTS = {
     plans.sales_per_employee: plans_sql.SALES_PER_EMPLOYEE,
     plans.enriched_sales: plans_sql.ENRICHED_SALES,
     plans.fact_sales: plans_sql.FACT_SALES,
-    pipeline.bronze_document_ingest: plans_sql.UNPACKED_READINGS,
-    pipeline.silver_enriched_sales: plans_sql.ENRICHED_SALES,
-    pipeline.gold_star_schema: plans_sql.FACT_SALES,
-    pipeline.lake_guarded_overwrite: pipeline_sql.GUARDED_OVERWRITE_STEPS,
-    pipeline.clean_stores: plans_sql.CLEAN_STORES,
-    pipeline.clean_sensors: plans_sql.CLEAN_SENSORS,
-    pipeline.dim_store: plans_sql.DIM_STORE,
-    pipeline.dim_date: plans_sql.DIM_DATE,
-    pipeline.manifest_ingest: pipeline_sql.LANDINGS,
-    pipeline.landed_invoice_lines: plans_sql.INVOICE_LINES,
-    pipeline.relanded_sales: plans_sql.SALES,
-    pipeline.migrated_stores: plans_sql.CLEAN_STORES,
-    pipeline.silver_audit: pipeline_sql.SILVER_AUDIT,
-    pipeline.dim_product: plans_sql.DIM_PRODUCT,
-    pipeline.dim_channel: plans_sql.DIM_CHANNEL,
-    pipeline.stored_training_table: plans_sql.TRAINING_TABLE,
+    layers.bronze_document_ingest: plans_sql.UNPACKED_READINGS,
+    layers.silver_enriched_sales: plans_sql.ENRICHED_SALES,
+    layers.gold_star_schema: plans_sql.FACT_SALES,
+    layers.lake_guarded_overwrite: layers_sql.GUARDED_OVERWRITE_STEPS,
+    layers.clean_stores: plans_sql.CLEAN_STORES,
+    layers.clean_sensors: plans_sql.CLEAN_SENSORS,
+    layers.dim_store: plans_sql.DIM_STORE,
+    layers.dim_date: plans_sql.DIM_DATE,
+    layers.manifest_ingest: layers_sql.LANDINGS,
+    layers.landed_invoice_lines: plans_sql.INVOICE_LINES,
+    layers.relanded_sales: plans_sql.SALES,
+    layers.migrated_stores: plans_sql.CLEAN_STORES,
+    layers.silver_audit: layers_sql.SILVER_AUDIT,
+    layers.dim_product: plans_sql.DIM_PRODUCT,
+    layers.dim_channel: plans_sql.DIM_CHANNEL,
+    layers.stored_training_table: plans_sql.TRAINING_TABLE,
     dashboard.rain_sales_by_region: dashboard_sql.RAIN_SALES_BY_REGION,
     dashboard.dashboard_kpis: dashboard_sql.HEADLINE_MEASURES,
     dashboard.dashboard_cube: dashboard_sql.CUBE,
@@ -131,10 +131,10 @@ STATEMENTS = {
 
 # These write to fixed catalog names, so two of them cannot run at once.
 PUBLISHING_STATEMENTS = {
-    pipeline.gold_catalog_publish: pipeline_sql.PUBLISHED_TABLES,
-    pipeline.lake_full_refresh: pipeline_sql.FULL_AUDIT,
-    pipeline.published_sales_by_size: pipeline_sql.SALES_BY_SIZE,
-    pipeline.refresh_by_day: pipeline_sql.FULL_AUDIT,
+    layers.gold_catalog_publish: layers_sql.PUBLISHED_TABLES,
+    layers.lake_full_refresh: layers_sql.FULL_AUDIT,
+    layers.published_sales_by_size: layers_sql.SALES_BY_SIZE,
+    layers.refresh_by_day: layers_sql.FULL_AUDIT,
 }
 
 
@@ -154,4 +154,4 @@ def test_publishing_query_matches_sql(spark, odd_dir, query):
 
 
 def test_refresh_of_empty_sources_gives_empty_tables(spark, empty_dir):
-    _check(spark, pipeline.refresh_by_day, pipeline_sql.FULL_AUDIT, empty_dir)
+    _check(spark, layers.refresh_by_day, layers_sql.FULL_AUDIT, empty_dir)
