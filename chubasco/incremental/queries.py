@@ -45,7 +45,7 @@ def fact_rainfall_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     table = scratch_lake(spark).table(GOLD, gold.FACT)
     totals = materialize(totals_by_lateness(views.readings()))
     fact.load_days(table, views.fact_sales(lambda: as_rainfall(totals.where("late_readings = 0"))))
-    return fact.backfill_rainfall(table, materialize(fact.rainfall_corrections(totals)))
+    return fact.backfill_rainfall(table, fact.rainfall_corrections(totals))
 
 
 def fact_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Equi-joins that Spark's defaults do not cover: hot keys between two large tables, and null as a key value."""
+"""Equi-joins that Spark's defaults do not cover: hot keys, a small batch against a long history, null as a key."""
 
 from __future__ import annotations
 
@@ -20,6 +20,9 @@ _PROBE_FRACTION = 0.002
 _HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 8
 
+_KEYS_PER_RANGE = 1_000_000
+_MOST_RANGES = 251
+
 
 def scatter(rows: DataFrame) -> Column:
     """A number that differs between rows, even identical ones, and unlike a random one is the same on a retry."""
@@ -78,6 +81,22 @@ def salted_join(
     return joined.where("_matched OR coalesce(_rights, 1) = 1").drop("_left", "_right", "_lefts", "_rights", "_matched")
 
 
+def near_keys_of(batch: DataFrame, key: str) -> Column:
+    """A filter that passes every integer `key` of `batch`, and few others if keys are handed out roughly in order.
+
+    It is a short list of ranges, which reach the statistics of Parquet files. A small batch can then be joined to a
+    long history without reading or shuffling most of it.
+    """
+    buckets = batch.where(F.isnotnull(key)).groupBy(F.expr(f"pmod({key} div {_KEYS_PER_RANGE}, {_MOST_RANGES})"))
+    ranges: list[list[int]] = []
+    for low, high in sorted(row[1:] for row in buckets.agg(F.min(key), F.max(key)).collect()):
+        if ranges and low <= ranges[-1][1] + _KEYS_PER_RANGE:
+            ranges[-1][1] = max(ranges[-1][1], high)
+        else:
+            ranges.append([low, high])
+    return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges) or "false")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared column names with null equal to null, giving each key once."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -1,7 +1,9 @@
-"""Document collections, read from JSON Lines exports."""
+"""Document collections, read from JSON Lines exports or through a Spark connector."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chubasco.operators.columns import with_columns_once
-from chubasco.sources.tables import DOCUMENT_SCHEMAS
+from chubasco.sources.tables import DOCUMENT_SCHEMAS, Manifest
 
 _BROKEN = "_broken_line"
+_PACKED_COLLECTION = "sensor_eventos"
 
 
 class Collection(NamedTuple):
@@ -59,6 +62,28 @@ def scan_packed_documents(spark: SparkSession, path: str) -> Collection:
 
 def scan_export(spark: SparkSession, path: str, name: str) -> Collection:
     """Read an export of one of the two sensor collections into that source's declared schema."""
-    if name == "sensor_eventos":
+    if name == _PACKED_COLLECTION:
         return scan_packed_documents(spark, path)
     return scan_documents(spark, path, DOCUMENT_SCHEMAS[name])
+
+
+def pack_fields(documents: DataFrame) -> DataFrame:
+    """Documents with one column per field as `_id` and `campos`. A null counts as an absent field."""
+    names = [name for name in documents.columns if name != "_id"]
+    values = (F.col(f"`{name.replace('`', '``')}`").cast("string") for name in names)
+    fields = (F.struct(F.lit(name).alias("nombre"), value.alias("valor")) for name, value in zip(names, values))
+    present = F.filter(F.array(*fields), lambda field: field.valor.isNotNull())
+    return documents.select(F.col("_id").cast("string"), present.alias("campos"))
+
+
+def connector_manifest(spark: SparkSession, connector: str, options: Mapping[str, Mapping[str, str]]) -> Manifest:
+    """A manifest of collections read by the Spark data source `connector`, each with its own reader options.
+
+    The connector decides which fields exist. One that samples must be told to look at enough documents.
+    """
+
+    def read(name: str) -> DataFrame:
+        documents = spark.read.load(format=connector, **options[name])
+        return pack_fields(documents) if name == _PACKED_COLLECTION else documents
+
+    return {name: partial(read, name) for name in options}

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chubasco.functions.dates import hour_start, week_start
 from chubasco.incremental.merge import MergeTable
+from chubasco.operators.joins import near_keys_of
 from chubasco.plans.sales import sale_lines, with_weather
 from chubasco.runtime import materialize
 from chubasco.sources.lake import GOLD, SILVER, Lake
@@ -16,10 +17,6 @@ from chubasco.streaming.batches import BATCH, append_batch, for_each_batch
 ENRICHED_TABLE = "ventas_sensores_continuo"
 ARRIVALS_TABLE = "facturas_recibidas"
 
-# Invoice numbers are handed out roughly in order, so a batch touches few ranges of this size.
-_INVOICES_PER_RANGE = 1_000_000
-_RANGES = 4096
-
 
 def enriched_sales(
     tickets: DataFrame, lake: Lake, sales: DataFrame, nearest: DataFrame, daily: DataFrame
@@ -30,8 +27,8 @@ def enriched_sales(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        rows = with_weather(sale_lines(sales, batch, "inner"), nearest, daily)
-        append_batch(lake.table(SILVER, ENRICHED_TABLE), rows, number)
+        lines = sale_lines(sales.where(near_keys_of(batch, "factura_id")), batch, "inner")
+        append_batch(lake.table(SILVER, ENRICHED_TABLE), with_weather(lines, nearest, daily), number)
 
     return for_each_batch(tickets, lake, "enriched_sales", handle)
 
@@ -53,9 +50,7 @@ def _hourly_increase(arrivals: DataFrame, number: int) -> DataFrame:
     in the hour). The increase is that product now less the product before, and the invoice is new if that was zero.
     """
     batch = arrivals.where(F.col(BATCH) == number)
-    # The filter on ranges reaches the files' statistics, so old batches of other invoices are not read.
-    ranges = batch.agg(F.collect_set("invoice_range")).first()[0]
-    history = arrivals.where((F.col(BATCH) <= number) & F.col("invoice_range").isin(ranges))
+    history = arrivals.where((F.col(BATCH) <= number) & near_keys_of(batch, "factura_id"))
     counts = materialize(
         history.join(batch.select("factura_id"), "factura_id", "left_semi")
         .groupBy("factura_id", "tienda_id", "hour_start")
@@ -83,9 +78,7 @@ def store_hourly_sales(sales: DataFrame, tickets: DataFrame, lake: Lake) -> Data
 
     def handle(batch: DataFrame, number: int) -> None:
         counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("arrived"))
-        invoice_range = F.expr(f"pmod(factura_id div {_INVOICES_PER_RANGE}, {_RANGES})")
-        ranged = counted.withColumn("invoice_range", invoice_range).sortWithinPartitions("invoice_range")
-        append_batch(arrivals, ranged, number)
+        append_batch(arrivals, counted.sortWithinPartitions("factura_id"), number)
         increase = _hourly_increase(arrivals.read(), number)
         hourly.merge(f"hourly-{number}", increase, lambda stored, more: _per_store_hour(stored.unionByName(more)))
 

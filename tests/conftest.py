@@ -15,13 +15,16 @@ from tests.sample_sources import odd_tables, write_sources
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
+    # The inputs are too small for the JVM's optimising compiler to earn back its own time.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = get_session(
         "chubasco tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={home / 'derby.log'}",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # Any join that degenerates into all pairs fails the test that runs it.

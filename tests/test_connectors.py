@@ -9,7 +9,7 @@ import pytest
 
 from chubasco.layers import bronze
 from chubasco.runtime import small_frame
-from chubasco.sources.documents import scan_documents, scan_packed_documents
+from chubasco.sources.documents import connector_manifest, scan_documents, scan_packed_documents
 from chubasco.sources.jdbc import Database
 from chubasco.sources.lake import BRONZE
 from chubasco.sources.tables import SCHEMAS
@@ -75,3 +75,9 @@ def test_exports_land_with_their_broken_lines_beside_them(spark, lake, tmp_path)
     assert [(landing.landed_rows, landing.column_count) for landing in landings] == [(3, 4), (1, 4)]
     assert_rows(lake.read(BRONZE, "sensor_eventos"), [("1", None, "2", None)])
     assert_rows(lake.read(BRONZE, "ubicacion_sensores_rechazos"), [(line,) for line in BROKEN_LINES])
+
+
+def test_a_connector_that_gives_a_column_per_field_can_feed_bronze(spark, lake, tmp_path):
+    path = _export(tmp_path / "events", ['{"_id": "a", "id;valor": "1;2", "v1.0": 7}', '{"_id": "b", "fecha": "x"}'])
+    bronze.ingest_or_stop(lake, connector_manifest(spark, "json", {"sensor_eventos": {"path": path}}))
+    assert_rows(lake.read(BRONZE, "sensor_eventos"), [("1", None, "2", None), (None, None, None, "x")])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chubasco.operators.asof import Timeline
-from chubasco.operators.joins import null_safe_join, salted_join
+from chubasco.operators.joins import near_keys_of, null_safe_join, salted_join
 from chubasco.operators.ranking import top_per_group, values_at, with_rank_descending
 from chubasco.operators.totals import with_grand_total
 from chubasco.runtime import small_frame
@@ -58,6 +58,13 @@ def test_hot_keys_are_spread_over_tasks(spark, uncoalesced):
         assert max(rows) < sum(rows) / 2
 
 
+@pytest.mark.parametrize("keys", [[], [None], [-(2**63), 5, 900_000, 7_000_000_000, 2**63 - 1, None]])
+def test_the_range_filter_keeps_a_batchs_keys_and_drops_distant_ones(spark, keys):
+    history = small_frame(spark, zip([*keys, 3_000_000_000, -4_000_000]), "key bigint")
+    near = near_keys_of(small_frame(spark, zip(keys), "key bigint"), "key")
+    assert_rows(history.where(near), [(key,) for key in keys if key is not None])
+
+
 def test_null_keys_meet_in_a_null_safe_join(spark):
     left = small_frame(spark, [(None, 1), (1, 2)], "key int, a int")
     right = small_frame(spark, [(None, 3), (2, 4)], "key int, b int")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,7 +22,6 @@ from chubasco.plans import queries as plans
 from chubasco.plans import sql as plans_sql
 from chubasco.quality import queries as quality
 from chubasco.quality import sql as quality_sql
-from chubasco.runtime import concurrently
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -142,10 +141,23 @@ def _check(spark, query, sql: str, source_dir: str) -> None:
     assert_matches_sql(query(spark, source_dir), source_dir, sql)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    """The comparisons of the selected tests, started ahead of them: one small query leaves most cores idle."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_sql]
+    folders = small_dir, odd_dir, empty_dir
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        query: [pool.submit(_check, spark, query, STATEMENTS[query], folder) for folder in folders]
+        for query in (item.callspec.params["query"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, small_dir, odd_dir, empty_dir, query):
-    checks = (partial(_check, spark, query, STATEMENTS[query], folder) for folder in (small_dir, odd_dir, empty_dir))
-    concurrently(spark, checks)
+def test_query_matches_sql(comparisons, query):
+    for comparison in comparisons[query]:
+        comparison.result()
 
 
 @pytest.mark.parametrize("query", PUBLISHING_STATEMENTS, ids=lambda query: query.__name__)
