@@ -1,7 +1,7 @@
 """A week-ahead forecast per store: a smoothed level times a weekday factor.
 
 This is seasonal exponential smoothing in closed form. Both parts are weighted sums, so all stores are fitted
-by one aggregation and no store's history is ever gathered.
+by one aggregation, without a loop over days.
 """
 
 from __future__ import annotations
@@ -21,30 +21,39 @@ HALF_LIFE_DAYS = 21
 # A store's own weekday factor is pulled towards the chain's, as if the chain's had been seen for this many weeks.
 PRIOR_WEEKS = 4
 
+# A catering order says nothing about next week, so a day counts for at most this many of the store's busy days.
+SPIKE_FACTOR = 2
+_BUSY_DAY_QUANTILE = 0.9
+
 
 def _weekday_sums(history: DataFrame) -> DataFrame:
-    age = F.datediff(history.agg(F.max("fecha_dia")).scalar(), "fecha_dia")
-    sums = (
-        history.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
-        .groupBy("tienda_id", F.dayofweek("fecha_dia").alias("weekday"))
-        .agg(
-            F.expr("count(*) AS days"),
-            F.expr("sum(sales) AS sold"),
-            F.expr("sum(weight) AS recent_days"),
-            F.expr("sum(weight * sales) AS recent_sold"),
-        )
-    )
     of_store = Window.partitionBy("tienda_id")
-    history_days = F.sum("days").over(of_store)
-    return sums.withColumns({"history_days": history_days, "history_mean": F.sum("sold").over(of_store) / history_days})
+    age = F.datediff(F.max("fecha_dia").over(of_store), "fecha_dia")
+    busy_day = F.percentile(F.nullifzero("sales"), _BUSY_DAY_QUANTILE).over(of_store)
+    weighted = history.withColumns(
+        {
+            "weight": F.pow(0.5, age / HALF_LIFE_DAYS),
+            "usual": F.least("sales", SPIKE_FACTOR * busy_day),
+            "history_days": F.count("*").over(of_store),
+            "history_mean": F.avg("sales").over(of_store),
+        }
+    ).withColumn("usual_mean", F.avg("usual").over(of_store))
+    keys = "tienda_id", "history_days", "history_mean", "usual_mean", F.dayofweek("fecha_dia").alias("weekday")
+    return weighted.groupBy(*keys).agg(
+        F.expr("count(*) AS days"),
+        F.expr("sum(usual) AS sold"),
+        F.expr("sum(weight) AS recent_days"),
+        F.expr("sum(weight * usual) AS recent_sold"),
+    )
 
 
 def forecast_sales(history: DataFrame, horizon: DataFrame) -> DataFrame:
     """Add `history_days`, `history_mean` and `forecast` to the store-days in `horizon` whose store has history."""
     sums = materialize(_weekday_sums(history))
-    expected = F.sum(F.col("days") * F.col("history_mean"))
-    chain = sums.groupBy("weekday").agg(safe_ratio(F.sum("sold"), expected, 1.0).alias("chain_factor"))
-    own = safe_ratio("sold", "history_mean", 0.0)
+    expected = F.sum(F.col("days") * F.col("usual_mean"))
+    # One row per weekday.
+    chain = F.broadcast(sums.groupBy("weekday").agg(safe_ratio(F.sum("sold"), expected, 1.0).alias("chain_factor")))
+    own = safe_ratio("sold", "usual_mean", 0.0)
     factors = sums.join(chain, "weekday").withColumn(
         "factor", (own + PRIOR_WEEKS * F.col("chain_factor")) / (F.col("days") + PRIOR_WEEKS)
     )

@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from chubasco.runtime import is_single_machine
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,4 +25,8 @@ DEFAULT_SETTINGS = {
 
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master and resources come from `spark-submit` or from `settings`."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if is_single_machine(spark) and not context.getConf().contains(_PARTITIONS):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

@@ -69,6 +69,14 @@ def test_neither_test_labels_nor_row_order_reach_the_fit(planted, fitted):
     assert_rows(scored.select(*columns), fitted[1].select(*columns).collect())
 
 
+def test_a_table_without_a_training_side_is_predicted_but_not_judged(planted):
+    only_test_rows = forest.with_split(planted.where("tienda_id = 0")).where("split = 'test'").drop("split")
+    _, scored = forest.fit_and_score(only_test_rows)
+    rows = only_test_rows.count()
+    assert scored.where("prediction BETWEEN 10 AND 11").count() == rows > 0
+    assert_rows(evaluation.holdout_metrics(scored), [(rows, 0, rows, None, None, None)])
+
+
 def test_a_saved_forest_predicts_alike_under_unchanged_rain(planted, fitted, tmp_path):
     model, scored = fitted
     scenarios = materialize(serving.rain_scenarios(serving.saved_and_loaded(model, str(tmp_path / "forest")), planted))
@@ -162,6 +170,7 @@ def test_the_forecast_beats_the_mean_on_the_given_sales(spark, medium_dir):
 def test_forecasts_ignore_the_horizon_and_survive_any_history(spark):
     days = [date(2024, 1, 1) + timedelta(days=day) for day in range(42)]
     weekly = [(1, day, 40 if day.weekday() == 5 else 10) for day in days]
+    weekly += [(6, day, 1500 if day == days[33] else 5) for day in days]
     short = [(2, day, 3) for day in days[34:]] + [(3, day, 0) for day in days] + [(4, day, 5) for day in days[36:]]
     ancient = [(5, date(1, 1, 1), 2), (5, days[-1], 1)]
     panel = small_frame(spark, weekly + short + ancient, "tienda_id int, fecha_dia date, sales bigint")
@@ -171,7 +180,7 @@ def test_forecasts_ignore_the_horizon_and_survive_any_history(spark):
     )
     rows = first.collect()
     assert_rows(second, rows)
-    assert {row.tienda_id for row in rows} == {1, 2, 3, 5}
+    assert {row.tienda_id for row in rows} == {1, 2, 3, 5, 6}
     assert all(0 <= row.forecast < 50 for row in rows)
     assert max(rows, key=lambda row: row.forecast)[:2] == (1, days[40])
 
