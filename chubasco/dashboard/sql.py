@@ -130,8 +130,9 @@ FROM fact WHERE precip_max IS NOT NULL AND channel IN ('Presencial', 'En línea'
 
 TOP_PRODUCTS_BY_WEATHER = f"""{_FACT},
 sold AS (
-    SELECT region_id, if(precip_max > 0, 'wet', 'dry') AS weather, producto_id, producto_nombre, count(*) AS sales
-    FROM fact WHERE producto_id IS NOT NULL AND precip_max IS NOT NULL GROUP BY ALL
+    SELECT region_id, if(precip_max > 0, 'wet', 'dry') AS weather, producto_id, producto_nombre,
+        count(*) FILTER (producto_id IS NOT NULL AND precip_max IS NOT NULL) AS sales
+    FROM fact GROUP BY ALL HAVING sales > 0
 )
 SELECT *, rank() OVER (PARTITION BY region_id, weather ORDER BY sales DESC)::INT AS sales_rank,
     sales / sum(sales) OVER (PARTITION BY region_id, weather) AS share,

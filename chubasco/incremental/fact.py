@@ -1,4 +1,8 @@
-"""Updating a fact table that is partitioned by day. Both jobs can safely be run again after a stop."""
+"""Updating a fact table that is partitioned by day.
+
+Both jobs can be repeated, and a stop before Spark's final swap of files leaves the table untouched. The fact table
+is too large to be written aside first, so after a stop within that swap its days must be loaded again.
+"""
 
 from __future__ import annotations
 
