@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from chubasco.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # A lookup is broadcast only while its measured size stays within both bounds.
 BROADCAST_ROWS = 1_000_000
@@ -85,6 +86,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `build`, and free the disk that its steps took on the way.
+
+    Their scratch tables go at the end. Their shuffle files go step by step, not when the JVM next collects garbage.
+    """
+    outside, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope():
+            return outside.run(materialize, build())
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize_observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the aggregates in `metrics` during the same pass."""
     observation = Observation()
