@@ -63,7 +63,12 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
 
 def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
     """`actual` has the columns, types and rows of the SQL."""
-    got, expected = actual.toArrow(), run_sql(source_dir, sql)
+    assert_matches_table(actual, run_sql(source_dir, sql))
+
+
+def assert_matches_table(actual: DataFrame, expected: pa.Table) -> None:
+    """`actual` has the columns, types and rows of the table."""
+    got = actual.toArrow()
     assert _types(got) == _types(expected), f"got {_types(got)}, expected {_types(expected)}"
     _assert_same_rows(rows_of(got), rows_of(expected))
 
