@@ -44,7 +44,8 @@ def gram_counts(text: str | None) -> Vector | None:
 
 def _unit_vector(counted: Vector, idf: np.ndarray) -> Vector:
     features, counts = counted
-    weights = (1 + np.log(counts.astype(np.float32))) * idf[features]
+    # Unlike a logarithm, the root damps frequent n-grams alike in short and in long texts.
+    weights = np.sqrt(counts.astype(np.float32)) * idf[features]
     return features, weights / np.linalg.norm(weights)
 
 
