@@ -118,7 +118,8 @@ def _spans(docs: DataFrame, templates: Sequence[Template], drift: int) -> DataFr
         F.expr(f"size(array_distinct({covered})) AS covered"),
         F.expr("every(exact) AS exact"),
     )
-    return spans.withColumn("score", F.expr("covered / greatest(size, end - start)")).where("score >= least_score")
+    score = F.expr("least(covered, end - start) / greatest(size, end - start)")
+    return spans.withColumn("score", score).where("score >= least_score")
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, drift: int = 4) -> DataFrame:
