@@ -71,8 +71,8 @@ _FAMILY_WORDS = 5
 _LEAST_RATIO = 8
 _LEAST_EVIDENCE = 8
 
-_RIDGE = 0.002
-_SWEEPS = 60
+_RIDGE = 0.0005
+_SWEEPS = 100
 
 
 class _Folding(dict):
@@ -185,7 +185,9 @@ def _candidate_terms(examples: DataFrame, most: int) -> list[str]:
         return []
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS)
     terms = words.select(F.explode(F.array("word", *stems)).alias("term"), "bad", "good").dropna()
-    terms = terms.groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    terms = terms.groupBy("term").agg(*map(F.expr, ("count_if(bad > 0) forms", "sum(bad) bad", "sum(good) good")))
+    # The beginning of a single word says no more than the word, and would catch harmless ones that begin alike.
+    terms = terms.where("forms > 1 OR NOT endswith(term, '*')")
 
     bad, good, share = F.col("bad"), F.col("good"), total["bad"] / (total["bad"] + total["good"])
     own_share = bad / (bad + good)
