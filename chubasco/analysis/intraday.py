@@ -21,7 +21,7 @@ def reading_timeline(readings: DataFrame) -> Timeline:
 
 def with_latest_reading(lines: DataFrame, store_sensors: DataFrame, timeline: Timeline) -> DataFrame:
     """Add to each sale line its store's `sensor_id` and that sensor's `reading_time` and `reading_value` then."""
-    return timeline.join(lines.join(store_sensors, "tienda_id", "left"), "fecha_venta").drop("reading_id")
+    return timeline.join(lines, "fecha_venta", store_sensors).drop("reading_id")
 
 
 def hourly_sales_by_weather(lines_with_reading: DataFrame) -> DataFrame:

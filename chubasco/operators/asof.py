@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chubasco.functions.dates import epoch_seconds, seconds, seconds_between
-from chubasco.operators.joins import scatter
 from chubasco.runtime import lookup, materialize
 
 _SPANS_PER_SLOT = 4
@@ -56,10 +55,16 @@ class Timeline:
             *self._added,
         )
 
-    def join(self, events: DataFrame, event_time: str) -> DataFrame:
-        """Every event exactly once, with the time and values of the observation in force, or nulls."""
+    def join(self, events: DataFrame, event_time: str, links: DataFrame | None = None) -> DataFrame:
+        """Every event exactly once, with the time and values of the observation in force, or nulls.
+
+        Events that lack the key get it from `links`, which has one row for each value of the columns it shares
+        with them. That costs them no further join.
+        """
+        widths = self._widths if links is None else lookup(links.join(self._widths, self._key, "left"))
+        slotted = events.join(widths, [name for name in widths.columns if name in events.columns], "left")
         # Events without a time or a known key match nothing, and must not pile up on one null join key.
-        slot = F.coalesce(_slot(event_time), scatter(events))
-        slotted = events.join(self._widths, self._key, "left").withColumn("_event_slot", slot)
+        slot = F.coalesce(_slot(event_time), F.hash(*events.columns, F.spark_partition_id()))
         in_force = F.expr(f"{self._key} = _key AND _event_slot = _slot AND {event_time} BETWEEN _from AND _until")
-        return slotted.join(self._slots.hint("merge"), in_force, "left").select(*events.columns, *self._added)
+        joined = slotted.withColumn("_event_slot", slot).join(self._slots.hint("merge"), in_force, "left")
+        return joined.select(*dict.fromkeys([*events.columns, self._key, *self._added]))

@@ -17,27 +17,31 @@ ROWS_PER_PIECE = 20_000
 
 # The probe only decides how rows are spread over tasks. Results never depend on it.
 _PROBE_FRACTION = 0.002
-_HOT_KEYS = 1000
 _PIECES_PER_PARTITION = 8
 
 _KEYS_PER_RANGE = 1_000_000
-_MOST_RANGES = 251
+_MOST_RANGES = 250
 
 
-def scatter(rows: DataFrame) -> Column:
-    """A number that differs between rows, even identical ones, and unlike a random one is the same on a retry."""
-    return F.hash(*rows.columns, F.spark_partition_id())
+def _dealt(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number `name` that differs between rows, even identical ones.
+
+    Rows are put in order before they are counted, so a retried task gives the same numbers.
+    """
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+    return ordered.withColumn(name, F.hash(F.monotonically_increasing_id()))
 
 
-def _hot_keys(rows: DataFrame, key: str, rows_per_piece: int) -> dict[Any, int]:
+def hot_keys(rows: DataFrame, key: str, rows_per_piece: int = ROWS_PER_PIECE) -> dict[Any, int]:
     """The values of `key`, null included, that would overload a task, each with the pieces to cut it into."""
+    all_pieces = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
     probe = rows.select(key).sample(_PROBE_FRACTION, seed=0)
     counts = probe.rollup(key).agg(F.expr("grouping_id() AS is_total"), F.expr("count(*) AS seen"))
-    heaviest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + _HOT_KEYS)
+    # Fewer keys than there are pieces can be larger than a piece, so this misses none of them.
+    heaviest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + all_pieces)
     if not heaviest:
         return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece = max(rows_per_piece * _PROBE_FRACTION, heaviest[0].seen / (partitions * _PIECES_PER_PARTITION))
+    piece = max(rows_per_piece * _PROBE_FRACTION, heaviest[0].seen / all_pieces)
     return {row[key]: math.ceil(row.seen / piece) for row in heaviest[1:] if row.seen > piece}
 
 
@@ -60,7 +64,7 @@ def salted_join(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     spark = left.sparkSession
     right = right.where(F.isnotnull(key))
-    probe_left, probe_right = (partial(_hot_keys, side, key, rows_per_piece) for side in (left, right))
+    probe_left, probe_right = (partial(hot_keys, side, key, rows_per_piece) for side in (left, right))
     on_left, on_right = concurrently(spark, [probe_left, dict if right_is_even else probe_right])
     if not on_left and not on_right:
         return left.hint("merge").join(right, key, how)
@@ -68,15 +72,17 @@ def salted_join(
     pieces = [(value, on_left.get(value, 1), on_right.get(value, 1)) for value in on_left | on_right]
     hot = F.broadcast(small_frame(spark, pieces, f"{key} {dict(left.dtypes)[key]}, _lefts int, _rights int"))
 
-    def in_pieces(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def in_pieces(rows: DataFrame, own: str, other: str, is_skewed: bool) -> DataFrame:
+        rows = _dealt(rows, own) if is_skewed else rows.withColumn(own, F.lit(0))
         return (
             null_safe_join(rows, hot, [key], "left")
-            .withColumn(own, F.pmod(scatter(rows), F.expr(f"coalesce({own}s, 1)")))
+            .withColumn(own, F.expr(f"pmod({own}, coalesce({own}s, 1))"))
             .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))"))
         )
 
-    partners = in_pieces(right, "_right", "_left").drop("_lefts", "_rights").withColumn("_matched", F.lit(True))
-    joined = in_pieces(left, "_left", "_right").hint("merge").join(partners, [key, "_left", "_right"], how)
+    left, right = in_pieces(left, "_left", "_right", bool(on_left)), in_pieces(right, "_right", "_left", bool(on_right))
+    partners = right.drop("_lefts", "_rights").withColumn("_matched", F.lit(True))
+    joined = left.hint("merge").join(partners, [key, "_left", "_right"], how)
     # A key that is hot on the right has partners, so a copy that met none is not an unmatched row.
     return joined.where("_matched OR coalesce(_rights, 1) = 1").drop("_left", "_right", "_lefts", "_rights", "_matched")
 
@@ -87,14 +93,12 @@ def near_keys_of(batch: DataFrame, key: str) -> Column:
     It is a short list of ranges, which reach the statistics of Parquet files. A small batch can then be joined to a
     long history without reading or shuffling most of it.
     """
-    buckets = batch.where(F.isnotnull(key)).groupBy(F.expr(f"pmod({key} div {_KEYS_PER_RANGE}, {_MOST_RANGES})"))
-    ranges: list[list[int]] = []
-    for low, high in sorted(row[1:] for row in buckets.agg(F.min(key), F.max(key)).collect()):
-        if ranges and low <= ranges[-1][1] + _KEYS_PER_RANGE:
-            ranges[-1][1] = max(ranges[-1][1], high)
-        else:
-            ranges.append([low, high])
-    return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges) or "false")
+    keys, width = batch.where(F.isnotnull(key)), _KEYS_PER_RANGE
+    while True:
+        ranges = keys.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).take(_MOST_RANGES + 1)
+        if len(ranges) <= _MOST_RANGES:
+            return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in ranges) or "false")
+        width *= 16
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -46,17 +46,12 @@ class PlaceGrid:
         self.by = list(by)
         self.origin_key = [*by, *_PLACE]
         self._capacity = capacity
-        # So few targets cannot crowd a cell. They are summarised without a shuffle, and broadcast.
-        self._few = targets.select().offset(capacity).isEmpty()
-        if self._few:
-            targets = targets.coalesce(1)
-
         self.places = grid.with_position(targets.groupBy(*self.origin_key).agg(F.count("*").alias("weight")))
         summary = ["count(*) AS places", "sum(weight) AS weight"]
         summary += [f"min({axis}) AS {axis}_low" for axis in grid.AXES]
         summary += [f"max({axis}) AS {axis}_high" for axis in grid.AXES]
         cells = grid.in_grids(self.places).groupBy(*by, "side", "cell").agg(*map(F.expr, summary))
-        self._cells = F.broadcast(cells) if self._few else materialize(cells)
+        self._cells = materialize(cells)
 
     def nearest_candidates(self, origins: DataFrame, k: int) -> DataFrame:
         """A `search` from the origins' distinct places that is sure to find the `k` nearest targets of each.
@@ -88,8 +83,6 @@ class PlaceGrid:
         """
         around = origins.withColumn("side", grid.covering_side("reach"))
         around = around.select(*origins.columns, grid.cells_around("side", "reach").alias("cell"))
-        if self._few:
-            return self._measure(around, F.broadcast(self._members(grid.SIDES)))
         cells, pairs = self._divide(around, narrow, keep_whole)
         if pairs > _FEW_PAIRS:
             cells = cells.repartition(tasks_for(cells.sparkSession, pairs), *self.origin_key)

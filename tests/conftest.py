@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from chubasco import runtime
 from chubasco.session import get_session
 from chubasco.sources.lake import Lake
 from tests.sample_sources import odd_tables, write_sources
@@ -60,3 +62,27 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) ->
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes a setting of the session until the test ends."""
+    before: dict[str, str | None] = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_cluster(configure, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Gives small tables the plans of large ones: nothing is broadcast and no partitions are combined."""
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

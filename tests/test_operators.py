@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chubasco.operators.asof import Timeline
-from chubasco.operators.joins import near_keys_of, null_safe_join, salted_join
+from chubasco.operators.joins import hot_keys, near_keys_of, null_safe_join, salted_join
 from chubasco.operators.ranking import top_per_group, values_at, with_rank_descending
 from chubasco.operators.totals import with_grand_total
 from chubasco.runtime import small_frame
@@ -58,7 +58,22 @@ def test_hot_keys_are_spread_over_tasks(spark, uncoalesced):
         assert max(rows) < sum(rows) / 2
 
 
-@pytest.mark.parametrize("keys", [[], [None], [-(2**63), 5, 900_000, 7_000_000_000, 2**63 - 1, None]])
+def test_identical_rows_of_one_partition_are_spread(spark, uncoalesced):
+    same = spark.range(100_000, numPartitions=1).selectExpr("id div 1000000 AS key")
+    joined = salted_join(spark.range(1).toDF("key"), same, "key", "left", rows_per_piece=100)
+    loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 100_000 and max(loads) < 30_000
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1000)
+    assert len(hot_keys(spark.range(24_000_000).selectExpr("id % 1200 AS key"), "key", rows_per_piece=100)) == 1200
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None], [7, 5_020_000_007], range(10**10, 10**11, 10**8), [-(2**63), 5, 900_000, 7 * 10**9, 2**63 - 1, None]],
+)
 def test_the_range_filter_keeps_a_batchs_keys_and_drops_distant_ones(spark, keys):
     history = small_frame(spark, zip([*keys, 3_000_000_000, -4_000_000]), "key bigint")
     near = near_keys_of(small_frame(spark, zip(keys), "key bigint"), "key")
