@@ -46,7 +46,7 @@ def _starting_centres(profiles: DataFrame, count: int) -> list[Centre]:
     return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def demand_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def demand_segments(profiles: DataFrame, segments: int = SEGMENTS, most_steps: int = 200) -> DataFrame:
     """Cluster the profiles by k-means. Segments are numbered from 1 in order of their lowest store id.
 
     MLlib does the bulk of the work, but may leave a cluster empty or stop early. Further Lloyd steps here
@@ -56,7 +56,7 @@ def demand_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     wanted = len(profiles.select("profile").distinct().take(segments))
     centres = _starting_centres(profiles, wanted)
     mean = F.expr(f"array({', '.join(f'avg(profile[{day - 1}])' for day in WEEKDAYS)}) AS mean")
-    while True:
+    for _ in range(most_steps):
         assigned = _assign(profiles, centres)
         clusters = sorted(assigned.groupBy("cluster").agg(F.min("tienda_id").alias("lowest"), mean).collect())
         means = [cluster.mean for cluster in clusters]
@@ -66,6 +66,8 @@ def demand_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
             break
         else:
             centres = means
+    else:
+        raise ArithmeticError(f"The segments did not settle in {most_steps} steps.")
 
     lowest_ids = sorted(cluster.lowest for cluster in clusters)
     numbers = F.lit([lowest_ids.index(cluster.lowest) + 1 for cluster in clusters]).cast("array<int>")

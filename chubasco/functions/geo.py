@@ -1,4 +1,4 @@
-"""Great-circle distance."""
+"""Great-circle distance and bearing."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
+def _are_finite(*angles: str) -> Column:
+    return F.expr(" AND ".join(f"abs({angle}) < double('Infinity')" for angle in angles))
+
+
 def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
-    """Distance between two points, given as names of columns in degrees. Null if any of them is null.
+    """Distance between two points, given as names of columns in degrees. Null unless all are finite.
 
     Angles out of range enter the formula as they are. Floating-point error can push the haversine just
     outside 0 to 1, where it has no square root, so it is clamped.
@@ -19,5 +23,12 @@ def haversine_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
     clamped = F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0))
-    known = F.expr(" AND ".join(f"{angle} IS NOT NULL" for angle in (lat1, lon1, lat2, lon2)))
-    return F.when(known, F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM))
+    return F.when(_are_finite(lat1, lon1, lat2, lon2), F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM))
+
+
+def bearing_degrees(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """The direction in which the second point lies from the first: north 0, east 90, west -90. Null as above."""
+    apart = f"radians({lon2} - {lon1})"
+    east = f"sin({apart}) * cos(radians({lat2}))"
+    north = f"cos(radians({lat1})) * sin(radians({lat2})) - sin(radians({lat1})) * cos(radians({lat2})) * cos({apart})"
+    return F.when(_are_finite(lat1, lon1, lat2, lon2), F.expr(f"degrees(atan2({east}, {north}))"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chubasco.functions.geo import bearing_degrees
 from chubasco.operators.columns import parse_coordinates
 from chubasco.operators.spatial import nearest_join
 
@@ -36,6 +37,14 @@ def nearest_sensors(stores: DataFrame, sensors: DataFrame) -> DataFrame:
     return pairs.drop("distance_rank").withColumnsRenamed(names)
 
 
+def sensor_bearings(stores: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each store's nearest sensors with their distance and their `bearing` from it."""
+    masts = sensors.selectExpr("id AS sensor_id", "lat", "lon", "lat AS sensor_lat", "lon AS sensor_lon")
+    pairs = nearest_join(store_points(stores), masts).withColumnRenamed("distance_km", "distancia_km")
+    bearing = bearing_degrees("lat", "lon", "sensor_lat", "sensor_lon")
+    return pairs.select("tienda_id", "sensor_id", "distancia_km", bearing.alias("bearing"))
+
+
 def one_sensor_each(points: DataFrame, sensor_points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The nearest `sensor_id` of each store point and its `distancia_km`; ties go to the lowest id.
 

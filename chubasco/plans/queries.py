@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from chubasco.functions.dates import calendar_parts
 from chubasco.functions.parsing import parse_timestamp, split_parts
 from chubasco.functions.statistics import safe_ratio
-from chubasco.operators import grid, records
-from chubasco.operators.columns import flatten_documents, sanitize_columns
+from chubasco.operators import records
+from chubasco.operators.columns import flatten_documents, safe_name_of
 from chubasco.plans import daily_sales, locations, readings, sales, star
 from chubasco.plans.views import Views
 from chubasco.runtime import lookup, with_lookups
@@ -23,11 +23,9 @@ def _fields(spark: SparkSession, source_dir: str) -> DataFrame:
     return records.document_fields(read_source(spark, source_dir, "sensor_eventos")).where("position > 0")
 
 
-def packed_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The records under the usual header, still packed, in one column that bears the header's safe name."""
-    header = records.SEPARATOR.join(readings.LAYOUT)
-    usual = _fields(spark, source_dir).where(F.col("field_name") == header)
-    return sanitize_columns(usual.select(F.col("field_value").alias(header)))
+def safely_named_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field of the reading documents, with the name under which the lake would accept it as a column."""
+    return _fields(spark, source_dir).withColumn("column_name", safe_name_of("field_name"))
 
 
 def split_fields(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,9 +93,10 @@ def store_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
     return locations.store_points(Views.of(spark, source_dir).stores())
 
 
-def store_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each located store's position in the cube in which spatial joins search."""
-    return grid.with_position(store_coordinates(spark, source_dir))
+def sensor_bearings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far from each store its nearest sensors stand, and in which direction."""
+    views = Views.of(spark, source_dir)
+    return locations.sensor_bearings(views.stores(), views.sensors())
 
 
 def stores_with_regions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,11 +157,11 @@ def sales_with_stores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_per_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each store's sales per member of staff; zero where it has no sales or no known staff."""
+    """Each store's fact rows per member of staff; zero where it has no sales or no known staff."""
     views = Views.of(spark, source_dir)
-    counts = views["ventas"].groupBy(F.col("tienda_id").alias("id")).count()
+    counts = views.fact_counts().groupBy(F.col("tienda_id").alias("id")).agg(F.sum("fact_rows").alias("sales"))
     return views["tiendas"].join(counts, "id", "left").select(
-        F.col("id").alias("tienda_id"), safe_ratio("count", "empleados", 0.0).alias("sales_per_employee")
+        F.col("id").alias("tienda_id"), safe_ratio("sales", "empleados", 0.0).alias("sales_per_employee")
     )
 
 

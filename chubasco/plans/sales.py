@@ -5,26 +5,44 @@ A line is one unit sold and has no id, so equal lines are common and all count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.operators.joins import salted_join
 from chubasco.plans.readings import RAINFALL_COLUMNS, SENSOR_DAY
+from chubasco.runtime import Plan, concurrently, lookup, materialize, materialize_observed
 
 LINE_COLUMNS = ("venta_id", "tienda_id", "factura_id", "fecha_venta", "fecha_dia", "product_id", "tipo_compra_id")
 SENSOR_COLUMNS = ("sensor_id", "sensor_nombre", "distancia_km")
 
+# Stands for every day on which no store has rainfall, and for no day at all.
+_OTHER_DAYS = -(2**31)
+
 
 def with_sale_day(lines: DataFrame) -> DataFrame:
     """Add `fecha_dia`, the calendar day of `fecha_venta`."""
     return lines.withColumn("fecha_dia", F.to_date("fecha_venta"))
 
 
+def days_of(rows: DataFrame) -> set[int]:
+    """The days that occur as `fecha_dia`, counted from the start of 1970."""
+    return set(rows.agg(F.collect_set(F.unix_date("fecha_dia"))).first()[0])
+
+
+def on_days(days: Collection[int]) -> Column:
+    """A filter on `fecha_dia`, written out so that Spark skips the partitions and row groups of other days."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return F.expr(f"fecha_dia IN ({dates})" if days else "false")
+
+
 def sale_lines(sales: DataFrame, tickets: DataFrame, how: str) -> DataFrame:
     """One row per sale and line of its invoice. With `how="left"`, a sale without lines stays as one row."""
-    joined = salted_join(sales.withColumnRenamed("id", "venta_id"), tickets, "factura_id", how)
+    headers = sales.selectExpr("id AS venta_id", "tienda_id", "factura_id")
+    lines = tickets.select("factura_id", "fecha_venta", "product_id", "tipo_compra_id")
+    joined = salted_join(headers, lines, "factura_id", how)
     return with_sale_day(joined).select(*LINE_COLUMNS)
 
 
@@ -44,10 +62,14 @@ def store_line_counts(sales: DataFrame, tickets: DataFrame, grain: Sequence[str]
     return counted.groupBy("tienda_id", *grain).agg(F.sum("lines").alias("lines"))
 
 
+def sensor_links(nearest: DataFrame) -> DataFrame:
+    """What a sale carries of its store's nearest sensors."""
+    return nearest.select("tienda_id", *SENSOR_COLUMNS)
+
+
 def with_nearest_sensors(rows: DataFrame, nearest: DataFrame) -> DataFrame:
     """One copy of each row per nearest sensor of its store; a store without any keeps its row, with nulls."""
-    sensors = nearest.select("tienda_id", *SENSOR_COLUMNS)
-    return rows.join(sensors, "tienda_id", "left").select(*rows.columns, *SENSOR_COLUMNS)
+    return rows.join(sensor_links(nearest), "tienda_id", "left").select(*rows.columns, *SENSOR_COLUMNS)
 
 
 def with_rainfall(rows: DataFrame, daily: DataFrame) -> DataFrame:
@@ -58,3 +80,29 @@ def with_rainfall(rows: DataFrame, daily: DataFrame) -> DataFrame:
 def with_weather(rows: DataFrame, nearest: DataFrame, daily: DataFrame) -> DataFrame:
     """Add the nearest sensors of `tienda_id` and their rainfall on `fecha_dia`."""
     return with_rainfall(with_nearest_sensors(rows, nearest), daily)
+
+
+def with_store_days(lines: DataFrame, stores: DataFrame, daily: DataFrame, days: Collection[int]) -> DataFrame:
+    """Add to each line the columns of its store's rows in `stores`, and the rainfall at their `sensor_id` on its day.
+
+    Stores and rainfall meet at the grain of store and day first. The lines then take one join while they are still
+    narrow, on a key that also spreads a busy store. `days` must hold every day that has both lines and rainfall.
+    """
+    listed = ", ".join(map(str, [*sorted(days), _OTHER_DAYS]))
+    rainfall = daily.selectExpr("sensor_id", "unix_date(fecha_dia) AS day", *RAINFALL_COLUMNS)
+    store_days = stores.selectExpr("*", f"explode(array({listed})) AS day").join(rainfall, ["sensor_id", "day"], "left")
+    day = F.expr(f"if(unix_date(fecha_dia) IN ({listed}), unix_date(fecha_dia), {_OTHER_DAYS})")
+    joined = lines.withColumn("day", day).join(lookup(store_days), ["tienda_id", "day"], "left")
+    return joined.select(*dict.fromkeys([*lines.columns, *SENSOR_COLUMNS, *RAINFALL_COLUMNS, *stores.columns]))
+
+
+def enriched_lines(sales: DataFrame, tickets: DataFrame, stores: Plan, rainfall: Plan) -> DataFrame:
+    """One row per sale, invoice line and row of its store in `stores`, with that day's rainfall at the row's sensor."""
+
+    def stored_rainfall() -> tuple[DataFrame, dict]:
+        return materialize_observed(rainfall(), days=F.collect_set(F.unix_date("fecha_dia")))
+
+    parts = [partial(sale_lines, sales, tickets, "left"), partial(days_of, with_sale_day(tickets))]
+    parts += [lambda: materialize(stores()), stored_rainfall]
+    lines, sold_on, store_rows, (daily, seen) = concurrently(sales.sparkSession, parts)
+    return with_store_days(lines, store_rows, daily, sold_on & set(seen["days"]))

@@ -58,8 +58,13 @@ SELECT doc_id, position::INT AS position, field.nombre AS field_name, field.valo
     string_split(field.nombre, ';') AS names, string_split(field.valor, ';') AS "values"
 FROM (SELECT _id AS doc_id, generate_subscripts(campos, 1) AS position, unnest(campos) AS field FROM sensor_eventos)"""
 
-PACKED_READINGS = f"""
-SELECT field_value AS id_Sensor_id_valor_fecha FROM ({FIELDS}) WHERE field_name = 'id;Sensor_id;valor;fecha'"""
+_UNSAFE = r"[;,=(){}\n\t]"
+_OUTER_SPACE = r"^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$"
+
+SAFELY_NAMED_FIELDS = f"""
+SELECT doc_id, position, field_name, field_value,
+    regexp_replace(regexp_replace(field_name, '{_UNSAFE}', '_', 'g'), '{_OUTER_SPACE}', '', 'g') AS column_name
+FROM ({FIELDS})"""
 
 SPLIT_FIELDS = f"""SELECT doc_id, position, names, "values" FROM ({FIELDS})"""
 
@@ -119,11 +124,6 @@ CLEAN_SENSORS = f"SELECT * EXCLUDE (_id) FROM ({LOCATED_SENSORS})"
 
 STORE_COORDINATES = f"SELECT id AS tienda_id, lat, lon FROM ({CLEAN_STORES})"
 
-STORE_POSITIONS = f"""
-SELECT *, 0.4581 + 0.4 * cos(radians(lat)) * cos(radians(lon)) AS x,
-    0.4581 + 0.4 * cos(radians(lat)) * sin(radians(lon)) AS y, 0.4581 + 0.4 * sin(radians(lat)) AS z
-FROM ({STORE_COORDINATES})"""
-
 # Brute force, on purpose: the grid search is tested against it.
 STORE_SENSOR_PAIRS = f"""
 SELECT t.id AS tienda_id, t.ubicacion AS tienda_ubicacion, t.lat AS tienda_lat, t.lon AS tienda_lon,
@@ -133,6 +133,13 @@ FROM ({CLEAN_STORES}) t, ({LOCATED_SENSORS}) s"""
 
 NEAREST_SENSOR = f"SELECT * EXCLUDE (sensor_doc_id, distance_rank) FROM ({STORE_SENSOR_PAIRS}) WHERE distance_rank = 1"
 
+SENSOR_BEARINGS = f"""
+SELECT tienda_id, sensor_id, distancia_km, degrees(atan2(
+    sin(radians(lon - tienda_lon)) * cos(radians(lat)) + 0,
+    cos(radians(tienda_lat)) * sin(radians(lat))
+        - sin(radians(tienda_lat)) * cos(radians(lat)) * cos(radians(lon - tienda_lon)) + 0)) AS bearing
+FROM ({STORE_SENSOR_PAIRS}) JOIN ({LOCATED_SENSORS}) ON sensor_doc_id = _id WHERE distance_rank = 1"""
+
 STORE_SENSORS = f"SELECT tienda_id, min(sensor_id) AS sensor_id FROM ({NEAREST_SENSOR}) GROUP BY ALL"
 
 STORES_WITH_REGIONS = """
@@ -177,10 +184,6 @@ SELECT v.*, sensor_id, sensor_nombre, distancia_km FROM ventas v LEFT JOIN ({NEA
 SALES_WITH_STORES = f"""
 SELECT v.*, region_id, region_nombre, tamano_id, empleados FROM ventas v LEFT JOIN ({DIM_STORE}) USING (tienda_id)"""
 
-SALES_PER_EMPLOYEE = """
-SELECT t.id AS tienda_id, if(empleados != 0, count(v.id) / empleados, 0) AS sales_per_employee
-FROM tiendas t LEFT JOIN ventas v ON v.tienda_id = t.id GROUP BY t.id, empleados"""
-
 
 def with_weather(rows: str) -> str:
     """SQL for `rows` with the nearest sensors of their store and the rainfall of their day."""
@@ -204,6 +207,10 @@ SELECT venta_id, tienda_id, factura_id, fecha_dia, product_id AS producto_id, ti
     distancia_km, precip_promedio, precip_max, precip_min, region_id, region_nombre, tamano_id, empleados
 FROM ({ENRICHED_SALES}) LEFT JOIN ({DIM_STORE}) USING (tienda_id)"""
 
+SALES_PER_EMPLOYEE = f"""
+SELECT t.id AS tienda_id, if(t.empleados != 0, count(venta_id) / t.empleados, 0) AS sales_per_employee
+FROM tiendas t LEFT JOIN ({FACT_SALES}) f ON f.tienda_id = t.id GROUP BY t.id, t.empleados"""
+
 SALES_PER_MODEL_KEY = f"""
 SELECT tienda_id, fecha_dia, region_id, tamano_id, tipo_compra_id, precip_promedio, precip_max, count(*) AS num_ventas
 FROM ({FACT_SALES}) GROUP BY ALL"""
@@ -220,3 +227,15 @@ FROM spans JOIN (SELECT DISTINCT fecha_dia FROM sold) ON fecha_dia BETWEEN opene
 LEFT JOIN sold USING (tienda_id, fecha_dia)
 LEFT JOIN ({STORE_SENSORS}) USING (tienda_id)
 LEFT JOIN ({DAILY_RAINFALL}) USING (sensor_id, fecha_dia)"""
+
+JUDGED_SALES = """
+SELECT v.id AS venta_id, tienda_id, v.factura_id, count(t.factura_id) AS lines, count(DISTINCT product_id) AS products,
+    min(fecha_venta) AS first_sold, max(fecha_venta) AS last_sold, CASE
+        WHEN v.factura_id IS NULL THEN 'no_invoice'
+        WHEN NOT EXISTS (FROM tiendas s WHERE s.id = v.tienda_id) THEN 'unknown_store'
+        WHEN lines = 0 THEN 'no_lines'
+        WHEN EXISTS (
+            FROM ventas e JOIN tiendas s ON s.id = e.tienda_id WHERE e.factura_id = v.factura_id AND e.id < v.id)
+            THEN 'repeated'
+        ELSE 'clean' END AS status
+FROM ventas v LEFT JOIN ticket t ON t.factura_id = v.factura_id GROUP BY v.id, v.tienda_id, v.factura_id"""

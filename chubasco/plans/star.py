@@ -47,9 +47,14 @@ def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return rows.join(stores, "tienda_id", "left").select(*rows.columns, *STORE_ATTRIBUTES)
 
 
+def at_fact_grain(lines: DataFrame) -> DataFrame:
+    """Sale lines by day rather than time, under the names of the fact table."""
+    return lines.drop("fecha_venta").withColumnRenamed("product_id", "producto_id")
+
+
 def fact_sales(enriched: DataFrame, stores: DataFrame) -> DataFrame:
-    """One fact row per enriched sale line, by day rather than time, with the attributes of its store."""
-    return with_store_attributes(enriched.drop("fecha_venta").withColumnRenamed("product_id", "producto_id"), stores)
+    """One fact row per enriched sale line, with the attributes of its store."""
+    return with_store_attributes(at_fact_grain(enriched), stores)
 
 
 def as_counts(fact: DataFrame) -> DataFrame:

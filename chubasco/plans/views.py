@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chubasco.functions.dates import hour_start
 from chubasco.plans import daily_sales, locations, readings, sales, star
-from chubasco.runtime import materialize, with_lookups
-from chubasco.sources.tables import Manifest, parquet_manifest
-
-type Plan = Callable[[], DataFrame]
+from chubasco.runtime import Plan, materialize, with_lookups
+from chubasco.sources.tables import SCHEMAS, Manifest, read_source
 
 
 class Views:
@@ -24,7 +22,7 @@ class Views:
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str) -> Views:
         """The views over a folder of Parquet sources."""
-        return cls(spark, parquet_manifest(spark, source_dir))
+        return cls(spark, {name: partial(read_source, spark, source_dir, name) for name in SCHEMAS})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._sources[name]()
@@ -65,6 +63,11 @@ class Views:
         """The `lines` per store and `grain`, which may hold `fecha_dia`, `product_id` and `tipo_compra_id`."""
         return sales.store_line_counts(self["ventas"], sales.with_sale_day(self["ticket"]), grain, how)
 
+    def hourly_line_counts(self) -> DataFrame:
+        """The `lines` per store and `hour_start`."""
+        tickets = self["ticket"].withColumn("hour_start", hour_start("fecha_venta"))
+        return sales.store_line_counts(self["ventas"], tickets, ["hour_start"], "inner")
+
     def selling_days(self) -> DataFrame:
         """The `lines` of each listed store on each day on which it sold."""
         listed = self["tiendas"].selectExpr("id AS tienda_id")
@@ -72,12 +75,18 @@ class Views:
 
     def enriched_sales(self) -> DataFrame:
         """One row per sale, invoice line and nearest sensor, with that day's rainfall."""
-        lines = partial(self.sale_lines, "left")
-        return sales.with_weather(*with_lookups(self.spark, lines, self.nearest_sensors, self.daily_rainfall))
+        return self._lines_with(lambda: sales.sensor_links(self.nearest_sensors()), self.daily_rainfall)
 
     def fact_sales(self, rainfall: Plan | None = None) -> DataFrame:
         """The fact table, row by row. `rainfall` takes the place of the daily rainfall of all readings."""
-        return self._as_fact(partial(self.sale_lines, "left"), rainfall or self.daily_rainfall)
+
+        def stores() -> DataFrame:
+            return sales.with_nearest_sensors(self.dim_store().drop("ubicacion"), self.nearest_sensors())
+
+        return star.at_fact_grain(self._lines_with(stores, rainfall or self.daily_rainfall))
+
+    def _lines_with(self, stores: Plan, rainfall: Plan) -> DataFrame:
+        return sales.enriched_lines(self["ventas"], self["ticket"], stores, rainfall)
 
     def fact_counts(self, *grain: str) -> DataFrame:
         """The fact table without rainfall, with rows of equal store, sensor and `grain` counted in `fact_rows`.
@@ -90,15 +99,14 @@ class Views:
 
     def daily_fact_counts(self, *grain: str) -> DataFrame:
         """`fact_counts` by `fecha_dia` and `grain`, with rainfall."""
-        return self._as_fact(partial(self._fact_rows, "fecha_dia", *grain), self.daily_rainfall)
+        counts = partial(self._fact_rows, "fecha_dia", *grain)
+        lookups = self.nearest_sensors, self.daily_rainfall, self.dim_store
+        rows, nearest, daily, stores = with_lookups(self.spark, counts, *lookups)
+        return star.fact_sales(sales.with_weather(rows, nearest, daily), stores)
 
     def _fact_rows(self, *grain: str) -> DataFrame:
         return materialize(self.line_counts(*grain, how="left").withColumnRenamed("lines", "fact_rows"))
 
-    def _as_fact(self, lines: Plan, rainfall: Plan) -> DataFrame:
-        rows, nearest, daily, stores = with_lookups(self.spark, lines, self.nearest_sensors, rainfall, self.dim_store)
-        return star.fact_sales(sales.with_weather(rows, nearest, daily), stores)
-
     def training_table(self) -> DataFrame:
         """The model's input."""
         return daily_sales.training_table(self.daily_fact_counts("tipo_compra_id"))

@@ -1,6 +1,6 @@
 """The data-quality checks stated in DuckDB SQL over the source tables. Tests compare against it."""
 
-from chubasco.plans.sql import CLEAN_READINGS, FACT_SALES, FIELDS, TYPED_FIELDS, with_coordinates
+from chubasco.plans.sql import CLEAN_READINGS, FACT_SALES, SAFELY_NAMED_FIELDS, TYPED_FIELDS, with_coordinates
 from chubasco.quality.sources import LINKS
 from chubasco.sources.tables import SCHEMAS
 
@@ -8,15 +8,11 @@ SOURCE_ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SCHEMAS
 )
 
-_UNSAFE = r"[;,=(){}\n\t]"
-_OUTER_SPACE = r"^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$"
-
 FIELD_CATALOG = f"""
-SELECT field_name,
-    regexp_replace(regexp_replace(field_name, '{_UNSAFE}', '_', 'g'), '{_OUTER_SPACE}', '', 'g') AS column_name,
+SELECT field_name, column_name,
     count(DISTINCT doc_id) AS documents, count(DISTINCT doc_id) FILTER (field_value IS NOT NULL) AS filled_documents,
     count(*) OVER (PARTITION BY column_name) > 1 AS collides
-FROM ({FIELDS}) WHERE field_name != '_id' GROUP BY field_name"""
+FROM ({SAFELY_NAMED_FIELDS}) WHERE field_name != '_id' GROUP BY field_name, column_name"""
 
 QUARANTINED_FIELDS = f"""
 SELECT doc_id, position, field_name, field_value, CASE

@@ -29,6 +29,8 @@ BROADCAST_BYTES = 128 * 2**20
 
 _ROWS_PER_TASK = 5_000_000
 
+type Plan = Callable[[], DataFrame]
+
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -86,7 +88,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def distil(spark: SparkSession, build: Plan) -> DataFrame:
     """`materialize` the result of `build`, and free the disk that its steps took on the way.
 
     Their scratch tables go at the end. Their shuffle files go step by step, not when the JVM next collects garbage.
@@ -136,12 +138,12 @@ def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     return [job.result() for job in running]
 
 
-def materialize_all(spark: SparkSession, *plans: Callable[[], DataFrame]) -> list[DataFrame]:
+def materialize_all(spark: SparkSession, *plans: Plan) -> list[DataFrame]:
     """Build and `materialize` independent plans side by side."""
     return concurrently(spark, (lambda plan=plan: materialize(plan()) for plan in plans))
 
 
-def with_lookups[T](spark: SparkSession, job: Callable[[], T], *plans: Callable[[], DataFrame]) -> list[T | DataFrame]:
+def with_lookups[T](spark: SparkSession, job: Callable[[], T], *plans: Plan) -> list[T | DataFrame]:
     """The result of `job`, followed by each plan as a `lookup`, all computed side by side."""
     return concurrently(spark, [job, *(lambda plan=plan: lookup(plan()) for plan in plans)])
 

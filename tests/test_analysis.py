@@ -207,3 +207,20 @@ WITHOUT_SALES = {
 @pytest.mark.parametrize("query", WITHOUT_SALES, ids=lambda query: query.__name__)
 def test_analyses_of_no_sales(spark, empty_dir, query):
     assert_rows(query(spark, empty_dir), WITHOUT_SALES[query])
+
+
+def test_frequent_pairs_of_the_given_invoices_match_sql(spark, small_dir):
+    pairs = """
+        WITH items AS (SELECT DISTINCT factura_id, product_id FROM ticket WHERE factura_id + product_id IS NOT NULL)
+        SELECT [a.product_id, b.product_id] AS products, count(*) AS baskets
+        FROM items a JOIN items b ON a.factura_id = b.factura_id AND a.product_id < b.product_id GROUP BY ALL
+        HAVING baskets >= greatest(10, (SELECT count(DISTINCT factura_id) / 1000 FROM items))"""
+    found = queries.frequent_product_sets(spark, small_dir).where("set_size = 2").select("products", "baskets")
+    assert not found.isEmpty()
+    assert_rows(found, rows_of(run_sql(small_dir, pairs)))
+
+
+def test_segments_that_do_not_settle_are_an_error(spark):
+    profiles = spark.range(9).selectExpr("id AS tienda_id", "array_repeat(double(id), 7) AS profile")
+    with pytest.raises(ArithmeticError):
+        segments.demand_segments(profiles, most_steps=0)

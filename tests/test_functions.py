@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chubasco.functions import dates, parsing, statistics
-from chubasco.functions.geo import haversine_km
+from chubasco.functions.geo import bearing_degrees, haversine_km
 from chubasco.runtime import small_frame
 from tests.compare import assert_rows
 
@@ -108,3 +108,15 @@ def test_statistics_of_a_constant_column_are_null_or_zero(spark):
         statistics.gap_percent(F.sum("nothing"), F.sum("id")),
     )
     assert_rows(measures, [(None, None, 0.0)])
+
+
+@pytest.mark.parametrize("angle", [None, float("nan"), float("-inf")])
+def test_an_angle_that_is_no_number_gives_no_distance_or_bearing(spark, angle):
+    points = small_frame(spark, [(0.0, 0.0, angle, 1.0)], "a double, b double, c double, d double")
+    assert tuple(points.select(haversine_km(*"abcd"), bearing_degrees(*"abcd")).first()) == (None, None)
+
+
+def test_bearings_follow_the_compass_across_longitude_180(spark):
+    targets = [(1.0, 179.5), (0.0, -179.5), (-1.0, 179.5), (0.0, 178.0)]
+    points = small_frame(spark, [(0.0, 179.5, *target) for target in targets], "a double, b double, c double, d double")
+    assert [row[0] for row in points.select(bearing_degrees(*"abcd")).collect()] == pytest.approx([0, 90, 180, -90])

@@ -47,3 +47,13 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, [lambda: 1 / 0, lambda: counts.append(spark.range(5).count())])
     assert counts == [5]
+
+
+def test_distilling_keeps_the_result_and_removes_the_steps(spark):
+    steps = []
+
+    def build():
+        steps.append(runtime.materialize(spark.range(4)))
+        return steps[0].where("id > 1")
+
+    assert runtime.distil(spark, build).count() == 2 and not _folder_of(steps[0]).exists()
