@@ -1,15 +1,15 @@
 """Updating a fact table that is partitioned by day.
 
-Both jobs can be repeated, and a stop before Spark's final swap of files leaves the table untouched. The fact table
-is too large to be written aside first, so after a stop within that swap its days must be loaded again.
+Both jobs can be repeated, and change all of their days or, if they stop, none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.plans.readings import RAINFALL_COLUMNS, SENSOR_DAY, as_rainfall, combine_totals
+from chubasco.plans.sales import days_of, on_days
 from chubasco.runtime import lookup, materialize
 from chubasco.sources.lake import Table, clustered
 
@@ -26,18 +26,13 @@ def rainfall_corrections(totals: DataFrame) -> DataFrame:
     return as_rainfall(combine_totals(totals).where("late_readings > 0"))
 
 
-def _on_days_of(rows: DataFrame) -> Column:
-    """A filter on the days in `rows`, written out so that Spark does not open the other partitions."""
-    return F.unix_date(DAY).isin(rows.agg(F.collect_set(F.unix_date(DAY))).first()[0])
-
-
 def backfill_rainfall(fact: Table, corrections: DataFrame) -> DataFrame:
     """Put corrected daily rainfall on the stored fact rows, rewriting only the days on which a row is affected.
 
     Returns the affected `fact_rows` per store, sensor and day, with their mean rainfall before and as stored after.
     """
     corrections = lookup(corrections.withColumnsRenamed({name: f"new_{name}" for name in RAINFALL_COLUMNS}))
-    on_corrected_days = _on_days_of(corrections)
+    on_corrected_days = on_days(days_of(corrections))
 
     def affected(rainfall: str) -> DataFrame:
         rows = fact.read().where(on_corrected_days).join(corrections, list(SENSOR_DAY), "left_semi")
@@ -45,9 +40,8 @@ def backfill_rainfall(fact: Table, corrections: DataFrame) -> DataFrame:
         return groups.agg(F.count("*").alias("fact_rows"), F.max("precip_promedio").alias(rainfall))
 
     before = materialize(affected("old_rainfall"))
-    stored = fact.read().where(_on_days_of(before))
+    stored = fact.read().where(on_days(days_of(before)))
     corrected = {name: F.coalesce(f"new_{name}", name) for name in RAINFALL_COLUMNS}
     rewritten = stored.join(corrections, list(SENSOR_DAY), "left").withColumns(corrected).select(*stored.columns)
-    # The rows come from files of one day each, so they need no further shuffle to be written back.
-    fact.replace_partitions(rewritten, DAY)
+    load_days(fact, rewritten)
     return before.join(affected("new_rainfall").drop("fact_rows"), ["tienda_id", *SENSOR_DAY])

@@ -5,73 +5,66 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.runtime import materialize_observed, small_frame
-from chubasco.sources.lake import Table, clustered
+from chubasco.sources.lake import Table, clustered, partition_text
 
 PARTITION = "part"
 DELETED = "deleted"
 
-# Spark's readers skip this folder, as they do every name that starts with an underscore.
-_LOG = "_merges"
-_PENDING = f"{_LOG}/pending"
+_MERGED = "_merged"
 
 
-def id_range_bucket(key: str, ids_per_range: int = 100_000, buckets: int = 256) -> Column:
-    """A partition for ids that are handed out roughly in order: a recent batch then touches only a few."""
-    return F.expr(f"pmod({key} div {ids_per_range}, {buckets})")
+def id_range(key: str, least_bits: int = 20, leading_bits: int = 12) -> Column:
+    """A partition for ids that are handed out roughly in order: a recent batch then touches only a few.
+
+    It is the first id of a range of about a million. Ranges never wrap, so old ones stop growing. Far from zero they
+    widen, to at most 1/2048 of their first id, or stray ids could open a partition each.
+    """
+    bits = f"greatest({least_bits}, length(bin(if({key} < 0, ~{key}, {key}))) - {leading_bits})"
+    return F.expr(f"shiftleft(shiftright({key}, {bits}), {bits})")
 
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A table of which a merge rewrites only the partitions that its changes fall in.
+    """A table of which a merge reads and rewrites only the partitions that its changes fall in, all or none.
 
-    The new content of those partitions is first written aside. If the job stops before that is done, the table
-    is untouched. If it stops later, the next use finishes the swap from what was written aside. Every batch has
-    a name, and one that has been merged is ignored when it is delivered again.
+    Every batch has a name, and one that has been merged is ignored when it is delivered again.
     """
 
     table: Table
     schema: str
     partition: Column
 
-    def read(self, partitions: Callable[[Column], Column] | None = None) -> DataFrame:
+    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         """The current rows, none before the first merge. `partitions` picks partitions by their value as text."""
-        self._finish_pending()
         if not self.table.is_complete():
             return small_frame(self.table.spark, [], self.schema)
-        rows = self.table.read()
-        return (rows.where(partitions(F.col(PARTITION))) if partitions else rows).drop(PARTITION)
+        return self.table.read(partitions).drop(PARTITION)
 
     def has_merged(self, batch: str) -> bool:
         """Whether the table already holds the batch of this name."""
-        self._finish_pending()
-        return self.table.written_by() == batch or self.table.folder.exists(f"{_LOG}/done/{batch}")
+        return self.table.written_by() == batch or self.table.folder.exists(f"{_MERGED}/{batch}")
+
+    def locate(self, changes: DataFrame) -> tuple[DataFrame, set[str]]:
+        """`changes` as a scratch table, and the partitions that they fall in."""
+        changes, seen = materialize_observed(changes, parts=F.collect_set(partition_text(self.partition)))
+        return changes, set(seen["parts"])
 
     def merge(self, batch: str, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions of `changes` by `combine(stored rows of those partitions, changes)`."""
         if self.has_merged(batch):
             return
-        part = self.partition.cast("string")
-
-        def merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return combine(stored, changes).select(*stored.columns, part.alias(PARTITION))
-
-        if not self.table.is_complete():
-            first = clustered(merged(self.read(), changes), PARTITION)
-            replace(self.table, run_id=batch).overwrite(first, partition_by=PARTITION)
-            return
-
-        changes, seen = materialize_observed(changes, parts=F.collect_set(part))
-        touched, filled = list(seen["parts"]), Observation()
-        if touched:
-            rows = merged(self.read(lambda stored: stored.isin(touched)), changes)
-            self._aside.overwrite(rows.observe(filled, F.collect_set(PARTITION).alias("parts")))
-            emptied = sorted(set(touched) - set(filled.get["parts"]))
-            self.table.folder.write_marker(_PENDING, {"batch": batch, "emptied": emptied})
-            self._finish_pending()
+        touched: set[str] = set()
+        if previous := self.table.written_by():
+            # The table's receipt names the latest batch only, and is about to be replaced.
+            self.table.folder.write_marker(f"{_MERGED}/{previous}", {})
+            changes, touched = self.locate(changes)
+        stored = self.read(touched.__contains__)
+        rows = combine(stored, changes).select(*stored.columns, partition_text(self.partition).alias(PARTITION))
+        replace(self.table, run_id=batch).replace_partitions(clustered(rows, PARTITION), PARTITION, clear=touched)
 
     def upsert(self, batch: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by `key`. A change whose `deleted` column is true only removes its key."""
@@ -81,18 +74,3 @@ class MergeTable:
             return kept.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
 
         self.merge(batch, changes, combine)
-
-    @property
-    def _aside(self) -> Table:
-        return replace(self.table, path=f"{self.table.path}/{_LOG}/rows")
-
-    def _finish_pending(self) -> None:
-        folder = self.table.folder
-        pending = folder.read_marker(_PENDING)
-        if not pending or folder.exists(done := f"{_LOG}/done/{pending['batch']}"):
-            return
-        self.table.replace_partitions(clustered(self._aside.read(), PARTITION), PARTITION)
-        for value in pending["emptied"]:
-            nothing = small_frame(self.table.spark, [], self.schema)
-            nothing.write.save(f"{self.table.path}/{PARTITION}={value}", self.table.format, mode="overwrite")
-        folder.write_marker(done, {})

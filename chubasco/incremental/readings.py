@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chubasco.functions.dates import HOUR_SECONDS, epoch_seconds, seconds, week_start
-from chubasco.incremental.merge import DELETED, MergeTable, id_range_bucket
+from chubasco.incremental.merge import DELETED, MergeTable, id_range
 from chubasco.plans.readings import combine_totals, totals_by_lateness
 from chubasco.runtime import materialize
 from chubasco.sources.lake import SILVER, Lake
@@ -21,7 +21,7 @@ EPISODE_GAP_SECONDS = 6 * HOUR_SECONDS
 def current_readings_table(lake: Lake) -> MergeTable:
     """One row per reading id: its current version, and where that came from."""
     schema = "id bigint, sensor_id bigint, valor double, fecha timestamp_ntz, doc_id string, position int"
-    return MergeTable(lake.table(SILVER, "lecturas_vigentes"), schema, id_range_bucket("id"))
+    return MergeTable(lake.table(SILVER, "lecturas_vigentes"), schema, id_range("id"))
 
 
 def merge_versions(table: MergeTable, batch: str, readings: DataFrame) -> None:
@@ -77,9 +77,9 @@ def merge_episodes(table: MergeTable, batch: str, readings: DataFrame, gap: int
     fresh = materialize(_unite(wet.withColumn("slot", F.floor(epoch_seconds(F.col("started")) / gap)), "slot"))
 
     earliest, latest = F.min("started") - seconds(gap), F.max("ended") + seconds(gap)
-    first_week = fresh.agg(week_start(earliest).cast("string")).scalar()
+    first_week = fresh.agg(week_start(earliest).cast("string")).first()[0]
     periods = fresh.groupBy("sensor_id").agg(earliest.alias("earliest"), latest.alias("latest"))
-    stored = table.read(lambda week: week >= first_week).join(periods, "sensor_id")
+    stored = table.read(lambda week: first_week is not None and week >= first_week).join(periods, "sensor_id")
     stored = stored.where("ended >= earliest AND started <= latest").select(*fresh.columns)
 
     in_order = Window.partitionBy("sensor_id").orderBy("started", "is_new")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chubasco.incremental.merge import DELETED, MergeTable, id_range_bucket
+from chubasco.incremental.merge import DELETED, MergeTable, id_range
 from chubasco.plans.locations import numbered_sensor_points, one_sensor_each, store_points
 from chubasco.runtime import materialize
 from chubasco.sources.lake import SILVER, Lake
@@ -19,7 +19,7 @@ _KEY = ["tienda_id"]
 def sensor_map_table(lake: Lake) -> MergeTable:
     """One row per located store."""
     schema = "tienda_id bigint, sensor_id bigint, distancia_km double"
-    return MergeTable(lake.table(SILVER, "tienda_sensor"), schema, id_range_bucket("tienda_id"))
+    return MergeTable(lake.table(SILVER, "tienda_sensor"), schema, id_range("tienda_id"))
 
 
 def active_sensors(readings: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:

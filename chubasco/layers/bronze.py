@@ -15,8 +15,8 @@ from chubasco.plans.readings import unpack_readings
 from chubasco.runtime import concurrently, small_frame
 from chubasco.sources.documents import Collection, scan_export
 from chubasco.sources.jdbc import Database
-from chubasco.sources.lake import BRONZE, Lake
-from chubasco.sources.tables import DOCUMENT_SCHEMAS, Manifest
+from chubasco.sources.lake import BRONZE, Lake, SchemaMismatch
+from chubasco.sources.tables import DOCUMENT_SCHEMAS, Manifest, needed_columns
 
 log = logging.getLogger(__name__)
 
@@ -41,14 +41,26 @@ class SourceFailed(RuntimeError):
 _SHAPES = {"ubicacion_sensores": flatten_documents, "sensor_eventos": unpack_readings}
 
 
-def _land(lake: Lake, name: str, read: Callable[[], DataFrame]) -> Landing:
+def _require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    if absent := sorted(set(names) - {"_id", *rows.columns}):
+        raise SchemaMismatch(f"The source lacks {', '.join(absent)}.")
+
+
+def _shaped(name: str, source: DataFrame) -> DataFrame:
+    return _SHAPES[name](source) if name in _SHAPES else source
+
+
+def _land(lake: Lake, name: str, read: Callable[[], DataFrame], replace_schema: bool) -> Landing:
     table = lake.table(BRONZE, name)
     source_rows = None
     try:
         if table.written_by() != lake.run_id:
-            rows = _SHAPES[name](read()) if name in _SHAPES else read()
-            seen = Observation()
-            table.overwrite(rows.observe(seen, F.count("*").alias("rows")), replace_schema=name in _SHAPES)
+            source = read()
+            _require_columns(source, needed_columns(name))
+            rows, seen = _shaped(name, source), Observation()
+            if table.is_complete():
+                _require_columns(rows, table.read().columns)
+            table.overwrite(rows.observe(seen, F.count("*").alias("rows")), replace_schema or name in _SHAPES)
             source_rows = seen.get["rows"]
         landed = table.read()
         return Landing(name, OK, source_rows, landed.count(), len(landed.columns))
@@ -57,17 +69,19 @@ def _land(lake: Lake, name: str, read: Callable[[], DataFrame]) -> Landing:
         return Landing(name, ERROR, error=f"{type(error).__name__}: {error}".splitlines()[0])
 
 
-def ingest(lake: Lake, sources: Manifest) -> list[Landing]:
-    """Land every source, replacing its earlier rows, and read it back. A source that fails stops no other.
+def ingest(lake: Lake, sources: Manifest, replace_schema: bool = False) -> list[Landing]:
+    """Land every source with all its columns, replacing its earlier rows, and read it back.
 
-    A relational table whose columns have changed is refused; a document collection may change its fields.
+    A source that fails keeps its last good table and stops no other. One that lacks a column which the jobs need or
+    which is stored is refused. So is any other change to a relational table's columns, unless `replace_schema` is set.
     """
-    return concurrently(lake.spark, (partial(_land, lake, name, read) for name, read in sources.items()))
+    landings = (partial(_land, lake, name, read, replace_schema) for name, read in sources.items())
+    return concurrently(lake.spark, landings)
 
 
-def ingest_or_stop(lake: Lake, sources: Manifest) -> list[Landing]:
+def ingest_or_stop(lake: Lake, sources: Manifest, replace_schema: bool = False) -> list[Landing]:
     """`ingest`, and then raise if any source failed, so that nothing is built on stale or missing rows."""
-    landings = ingest(lake, sources)
+    landings = ingest(lake, sources, replace_schema)
     failures = [f"{landing.table_name} ({landing.error})" for landing in landings if landing.status == ERROR]
     if failures:
         raise SourceFailed(f"Sources did not land: {'; '.join(failures)}")
@@ -80,6 +94,33 @@ def landing_report(spark: SparkSession, landings: Iterable[Landing]) -> DataFram
     return small_frame(spark, landings, schema)
 
 
+def _column_profile(rows: DataFrame, column: str) -> tuple[int | None, int | None]:
+    if column not in rows.columns:
+        return None, None
+    return tuple(rows.agg(F.count(f"`{column}`"), F.count_distinct(f"`{column}`")).first())
+
+
+def _drift(lake: Lake, name: str, read: Callable[[], DataFrame]) -> list[tuple]:
+    source = read()
+    before, offered = lake.read(BRONZE, name).columns, _shaped(name, source).columns
+    status = _land(lake, name, lambda: source, replace_schema=True).status
+    changes = dict.fromkeys(before, "missing") | {column: "kept" if column in before else "added" for column in offered}
+    stored = lake.read(BRONZE, name)
+    profiles = concurrently(lake.spark, (partial(_column_profile, stored, column) for column in changes))
+    return [(name, *change, status, *profile) for change, profile in zip(changes.items(), profiles)]
+
+
+def ingest_changed(lake: Lake, sources: Manifest) -> DataFrame:
+    """Land sources over their earlier tables, new columns included, and report on every column that either has.
+
+    A column's `change` is `kept`, `added` or `missing`. Its counts are those of the table as it is stored afterwards.
+    """
+    reports = concurrently(lake.spark, (partial(_drift, lake, name, read) for name, read in sources.items()))
+    columns = "table_name string, column_name string, change string, status string"
+    rows = [row for report in reports for row in report]
+    return small_frame(lake.spark, rows, f"{columns}, filled_rows bigint, distinct_values bigint")
+
+
 def extract_table(lake: Lake, database: Database, name: str, table: str) -> DataFrame:
     """Land the relational source `name` from a database `table`, and check the count against the database's own."""
     [landing] = ingest_or_stop(lake, {name: partial(database.read_source, name, table)})

@@ -5,13 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chubasco.plans import locations, readings, sales
-from chubasco.runtime import concurrently, with_lookups
+from chubasco.plans import clean_sales, locations, readings, sales
+from chubasco.runtime import concurrently, materialize, scratch_scope
 from chubasco.sources.lake import BRONZE, SILVER, Lake
 
 STORES, SENSORS, SALES = "tiendas_clean", "sensores_clean", "ventas_sensores_cruzado"
 TABLES = (STORES, SENSORS, SALES)
+CLEAN_SALES, QUARANTINED_SALES = "ventas_clean", "ventas_cuarentena"
 SOURCES = ("ventas", "ticket", "tiendas", "ubicacion_sensores", "sensor_eventos")
 
 
@@ -31,16 +33,23 @@ def daily_rainfall(lake: Lake) -> DataFrame:
 
 
 def _enriched_sales(lake: Lake) -> DataFrame:
-    def lines() -> DataFrame:
-        return sales.sale_lines(lake.read(BRONZE, "ventas"), lake.read(BRONZE, "ticket"), "left")
-
     def nearest() -> DataFrame:
         stores, sensors = concurrently(lake.spark, [partial(build_stores, lake), partial(build_sensors, lake)])
-        return locations.nearest_sensors(stores, sensors)
+        return sales.sensor_links(locations.nearest_sensors(stores, sensors))
 
-    return sales.with_weather(*with_lookups(lake.spark, lines, nearest, partial(daily_rainfall, lake)))
+    headers, tickets = lake.read(BRONZE, "ventas"), lake.read(BRONZE, "ticket")
+    return sales.enriched_lines(headers, tickets, nearest, partial(daily_rainfall, lake))
 
 
 def build_silver(lake: Lake) -> DataFrame:
     """Write the three Silver tables and return the enriched sales as stored."""
     return lake.build(SILVER, SALES, partial(_enriched_sales, lake))
+
+
+def build_clean_sales(lake: Lake) -> list[DataFrame]:
+    """Write one clean sale per invoice to one table and the other sales to another, and return both as stored."""
+    with scratch_scope():
+        sources = (lake.read(BRONZE, name) for name in ("ventas", "ticket", "tiendas"))
+        judged, is_clean = materialize(clean_sales.judge_sales(*sources)), F.col("status") == clean_sales.CLEAN
+        tables = {CLEAN_SALES: partial(judged.where, is_clean), QUARANTINED_SALES: partial(judged.where, ~is_clean)}
+        return concurrently(lake.spark, (partial(lake.build, SILVER, *table) for table in tables.items()))

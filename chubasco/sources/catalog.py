@@ -2,25 +2,49 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from chubasco.runtime import concurrently
-from chubasco.sources.lake import Lake
+from chubasco.sources.lake import Lake, Table
 
 PUBLISHED = "published"
 
 
-def publish(lake: Lake, layer: str, names: Iterable[str], database: str | None = None) -> list[str]:
-    """Copy lake tables to catalog tables named `<layer>_<name>`, replacing rows and schema; return those names.
+def _differs_only_in_location(name: str, copy: Table) -> bool:
+    spark = copy.spark
+    if not spark.catalog.tableExists(name):
+        return False
+    entry = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    same_kind = (entry["type"], entry.get("provider")) == ("EXTERNAL", copy.format)
+    return same_kind and spark.table(name).dtypes == copy.read().dtypes
+
 
-    Being copies, they stay readable while the next refresh rebuilds the layer.
-    """
+def publish_rows(lake: Lake, name: str, rows: DataFrame) -> None:
+    """Make `rows` the catalog table `name`. It keeps its old rows and schema until the new ones are all written."""
+    spark, copy = lake.spark, lake.table(PUBLISHED, name)
+    copy.overwrite(rows, replace_schema=True)
+    if _differs_only_in_location(name, copy):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {{folder}}", folder=copy.location())
+    else:
+        # The catalog cannot change a table's columns in one step, so the new entry is made ready under another name.
+        ready = f"{name}_{uuid.uuid4().hex}"
+        spark.catalog.createTable(ready, copy.location(), copy.format, copy.read().schema)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"ALTER TABLE {ready} RENAME TO {name}")
+    spark.catalog.refreshTable(name)
+
+
+def publish(lake: Lake, layer: str, names: Iterable[str], database: str | None = None) -> list[str]:
+    """Copy lake tables to catalog tables named `<layer>_<name>`, replacing rows and schema; return those names."""
 
     def copy(name: str) -> str:
         published = f"{database}.{layer}_{name}" if database else f"{layer}_{name}"
-        path = f"{lake.root}/{PUBLISHED}/{published}"
-        lake.read(layer, name).write.saveAsTable(published, format=lake.format, mode="overwrite", path=path)
+        publish_rows(lake, published, lake.read(layer, name))
         return published
 
     return concurrently(lake.spark, (partial(copy, name) for name in names))

@@ -31,11 +31,12 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 def scan_documents(spark: SparkSession, path: str, schema: str | None = None) -> Collection:
     """Read documents into one column per field, null where a document lacks the field.
 
-    Without a `schema`, an extra pass over the files finds every field that any document has.
+    The fields in `schema` come first, in the types given. An extra pass finds every other field that any document has.
     """
     options = {"columnNameOfCorruptRecord": _BROKEN}
-    fields = StructType.fromDDL(schema) if schema else spark.read.options(**options).json(path).drop(_BROKEN).schema
-    document = F.from_json("line", StructType([*fields]).add(_BROKEN, "string"), options)
+    declared = StructType.fromDDL(schema) if schema else StructType()
+    others = spark.read.options(**options).json(path).drop(_BROKEN, *declared.names).schema
+    document = F.from_json("line", StructType([*declared, *others]).add(_BROKEN, "string"), options)
     parsed = with_columns_once(_lines(spark, path), {"document": document})
     is_whole = F.expr(f"document IS NOT NULL AND document.{_BROKEN} IS NULL")
     return Collection(parsed.where(is_whole).select("document.*").drop(_BROKEN), parsed.where(~is_whole).select("line"))
@@ -61,7 +62,7 @@ def scan_packed_documents(spark: SparkSession, path: str) -> Collection:
 
 
 def scan_export(spark: SparkSession, path: str, name: str) -> Collection:
-    """Read an export of one of the two sensor collections into that source's declared schema."""
+    """Read an export of one of the two sensor collections, with all its fields."""
     if name == _PACKED_COLLECTION:
         return scan_packed_documents(spark, path)
     return scan_documents(spark, path, DOCUMENT_SCHEMAS[name])

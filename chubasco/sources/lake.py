@@ -1,21 +1,32 @@
-"""The lake: one folder per table, under `<root>/<layer>/<table>`."""
+"""The lake: one folder per table, under `<root>/<layer>/<table>`.
+
+No write touches the files that readers are using. A table has two sides that take turns, and so has each of its
+partitions. New rows go to the idle one, and a small receipt then names it as current. Whenever a job stops, the next
+reader finds all old or all new rows.
+"""
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chubasco.files import Folder
-from chubasco.runtime import scratch_path
+from chubasco.runtime import scratch_path, scratch_scope
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
-# Written after the rows: the run that wrote them, their schema and their partition column.
-_RECEIPT = "_COMPLETE"
+# Receipts take turns as well, so one that a stop has cut off leaves the one before it in force.
+_RECEIPTS = ("_COMPLETE_0", "_COMPLETE_1")
+_SIDES = ("a", "b")
+_TURN = "_turn"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaMismatch(ValueError):
@@ -23,12 +34,29 @@ class SchemaMismatch(ValueError):
 
 
 class IncompleteTable(FileNotFoundError):
-    """A table was never written, or its last overwrite did not finish."""
+    """No write to a table has finished yet."""
+
+
+@dataclass(frozen=True)
+class _Receipt:
+    """What the last finished write left. `turns` maps each partition, by its value as text, to its current turn."""
+
+    serial: int
+    run: str
+    side: str
+    schema: dict[str, Any]
+    partition_by: str | None
+    turns: dict[str, int]
+
+
+def partition_text(value: Column) -> Column:
+    """A partition's value as it stands in the name of its folder."""
+    return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of data files that any Spark reader can load. One job writes to it at a time."""
+    """Data files that are replaced all at once or not at all. One job writes to them at a time."""
 
     spark: SparkSession
     path: str
@@ -41,63 +69,91 @@ class Table:
         return Folder(self.spark, self.path)
 
     def written_by(self) -> str | None:
-        """The run that last overwrote the table and finished; None if the table is absent or partly written."""
-        return self.folder.read_marker(_RECEIPT).get("run")
+        """The run whose write finished last; None if none has."""
+        receipt = self._last_receipt()
+        return receipt and receipt.run
 
     def is_complete(self) -> bool:
-        """Whether the last overwrite finished."""
+        """Whether any write has finished."""
         return self.written_by() is not None
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the columns and types they were written with, even if there are none."""
-        schema = self._schema()
-        reader = self.spark.read.format(self.format)
-        # A Delta table keeps its own schema and refuses to be given one.
-        rows = (reader if self.format == "delta" else reader.schema(schema)).load(self.path)
-        return rows if rows.columns == schema.names else rows.select(*(f"`{name}`" for name in schema.names))
+    def location(self) -> str:
+        """The folder of the current side. Unless the table is partitioned, any Spark reader can load it."""
+        return f"{self.path}/{self._receipt().side}"
+
+    def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
+        """The stored rows, with the columns and types they were written with, even if there are none.
+
+        `partitions` picks partitions by their value as text. The files of the others are not even listed.
+        """
+        receipt = self._receipt()
+        schema, side = StructType.fromJson(receipt.schema), f"{self.path}/{receipt.side}"
+        reader = self.spark.read.format(self.format).schema(schema)
+        if receipt.partition_by is None:
+            return reader.load(side)
+        picked = filter(partitions, receipt.turns)
+        folders = [f"{side}/{receipt.partition_by}={value}/{_TURN}={receipt.turns[value]}" for value in picked]
+        rows = reader.option("basePath", side).load(folders)
+        return rows.select(*(f"`{name}`" for name in schema.names))
 
     def overwrite(self, rows: DataFrame, replace_schema: bool = False, partition_by: str | None = None) -> None:
-        """Replace all rows. Other column names or types are refused, untouched, unless `replace_schema` is set."""
-        folder = self.folder
-        entries = folder.entries()
-        foreign = [name for name in entries if not name.startswith(("_", ".", "part-")) and "=" not in name]
+        """Replace all rows. Other column names or types are refused unless `replace_schema` is set."""
+        foreign = [name for name in self.folder.entries() if name not in _SIDES and not name.startswith(("_", "."))]
         if foreign:
             raise FileExistsError(f"{self.path} holds files that are not part of a table, such as {foreign[0]}.")
-        if _RECEIPT in entries:
-            if not replace_schema and self.is_complete():
-                self._require_same_columns(rows)
-            folder.write_marker(_RECEIPT, {})
-        self._save(rows, partition_by, overwriteSchema=True, partitionOverwriteMode="static")
-        receipt = {"run": self.run_id, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
-        folder.write_marker(_RECEIPT, receipt)
-
-    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
-        """Replace exactly the partitions in which `rows` fall, creating the table if need be.
-
-        Spark stages the new files and swaps them in only when all are written, so `rows` may read this table.
+        last = self._last_receipt()
+        if last and not replace_schema:
+            self._require_same_columns(last, rows)
+        serial, side = (last.serial + 1, _SIDES[last.side == _SIDES[0]]) if last else (0, _SIDES[0])
+        receipt = _Receipt(serial, self.run_id, side, rows.schema.jsonValue(), partition_by, {})
+        self._sign(replace(receipt, turns=self._save(rows, receipt, "static")))
+
+    def replace_partitions(self, rows: DataFrame, partition_by: str, clear: Collection[str] = ()) -> None:
+        """Replace the partitions in which `rows` fall and empty those named in `clear`, creating the table if need be.
+
+        `rows` may read this table.
         """
-        receipt = self.folder.read_marker(_RECEIPT)
-        if not receipt:
+        if not (last := self._last_receipt()):
             self.overwrite(rows, partition_by=partition_by)
             return
-        if receipt["partition_by"] != partition_by:
+        if last.partition_by != partition_by:
             raise SchemaMismatch(f"{self.path} is not partitioned by {partition_by}.")
-        self._require_same_columns(rows)
-        self._save(rows, partition_by, partitionOverwriteMode="dynamic")
+        self._require_same_columns(last, rows)
+        kept = {value: turn for value, turn in last.turns.items() if value not in clear}
+        turns = kept | self._save(rows, last, "dynamic")
+        self._sign(replace(last, serial=last.serial + 1, run=self.run_id, turns=turns))
+
+    def _last_receipt(self) -> _Receipt | None:
+        receipts = (_Receipt(**content) for content in map(self.folder.read_marker, _RECEIPTS) if content)
+        return max(receipts, key=lambda receipt: receipt.serial, default=None)
 
-    def _schema(self) -> StructType:
-        receipt = self.folder.read_marker(_RECEIPT)
-        if not receipt:
+    def _receipt(self) -> _Receipt:
+        if not (receipt := self._last_receipt()):
             raise IncompleteTable(f"{self.path} is absent or only partly written.")
-        return StructType.fromJson(receipt["schema"])
+        return receipt
+
+    def _sign(self, receipt: _Receipt) -> None:
+        self.folder.write_marker(_RECEIPTS[receipt.serial % 2], asdict(receipt))
 
-    def _require_same_columns(self, rows: DataFrame) -> None:
-        stored = {column.name: column.dataType.simpleString() for column in self._schema()}
+    def _require_same_columns(self, receipt: _Receipt, rows: DataFrame) -> None:
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(receipt.schema)}
         if stored != dict(rows.dtypes):
             raise SchemaMismatch(f"{self.path} holds {stored}, not {dict(rows.dtypes)}.")
 
-    def _save(self, rows: DataFrame, partition_by: str | None, **options: str | bool) -> None:
-        rows.write.save(self.path, format=self.format, mode="overwrite", partitionBy=partition_by, **options)
+    def _save(self, rows: DataFrame, receipt: _Receipt, scope: str) -> dict[str, int]:
+        """Write to the receipt's side, each partition at its idle turn. Returns the turns of those written."""
+        side, options = f"{self.path}/{receipt.side}", {"mode": "overwrite", "partitionOverwriteMode": scope}
+        if receipt.partition_by is None:
+            rows.write.save(side, self.format, **options)
+            return {}
+        value, seen = partition_text(F.col(receipt.partition_by)), Observation()
+        idle_turn = value.isin([name for name, turn in receipt.turns.items() if turn == 0]).cast("int")
+        rows = rows.withColumn(_TURN, idle_turn).observe(seen, F.collect_set(value).alias("values"))
+        rows.write.save(side, self.format, partitionBy=[receipt.partition_by, _TURN], **options)
+        written = seen.get["values"]
+        if not all(re.fullmatch(r"[\w.+-]+", name) for name in written):
+            raise ValueError(f"The values of {receipt.partition_by} must be dates, numbers or plain words.")
+        return {name: int(receipt.turns.get(name) == 0) for name in written}
 
 
 def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
@@ -130,8 +186,9 @@ class Lake:
         """Replace a table's rows and schema, unless this run has already done so, and return it as stored."""
         table = self.table(layer, name)
         if table.written_by() != self.run_id:
-            arranged = clustered(rows(), partition_by) if partition_by else rows()
-            table.overwrite(arranged, replace_schema=True, partition_by=partition_by)
+            with scratch_scope():
+                arranged = clustered(rows(), partition_by) if partition_by else rows()
+                table.overwrite(arranged, replace_schema=True, partition_by=partition_by)
         return table.read()
 
 

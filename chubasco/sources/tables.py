@@ -1,4 +1,4 @@
-"""The nine source tables, their schemas, and the manifest that says how to read each."""
+"""The nine source tables, the columns that the jobs need of them, and the manifest that says how to read each."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RELATIONAL_SCHEMAS = {
     "ventas": "id bigint, tienda_id bigint, factura_id bigint",
@@ -26,12 +27,21 @@ SCHEMAS = RELATIONAL_SCHEMAS | DOCUMENT_SCHEMAS
 Manifest = Mapping[str, Callable[[], DataFrame]]
 
 
+def needed_columns(name: str) -> list[str]:
+    """The columns without which a source is of no use. It may have any others."""
+    return StructType.fromDDL(SCHEMAS[name]).names if name in SCHEMAS else []
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read `<folder>/<name>.parquet`, with its declared schema if it has one."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    """Read the columns that the jobs need from `<folder>/<name>.parquet`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def read_whole(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read `<folder>/<name>.parquet` with every column that any of its files has."""
+    return spark.read.parquet(f"{folder}/{name}.parquet", mergeSchema=True)
 
 
 def parquet_manifest(spark: SparkSession, folder: str, *names: str) -> Manifest:
-    """A manifest of the named Parquet tables in one folder, or of all nine sources."""
-    return {name: partial(read_source, spark, folder, name) for name in names or SCHEMAS}
+    """A manifest of the named Parquet tables in one folder, or of all nine sources, each whole."""
+    return {name: partial(read_whole, spark, folder, name) for name in names or SCHEMAS}

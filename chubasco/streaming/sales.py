@@ -7,28 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chubasco.functions.dates import hour_start, week_start
-from chubasco.incremental.merge import MergeTable
+from chubasco.incremental.merge import MergeTable, id_range
 from chubasco.operators.joins import near_keys_of
-from chubasco.plans.sales import sale_lines, with_weather
+from chubasco.plans.sales import days_of, on_days, sale_lines, with_sale_day, with_weather
 from chubasco.runtime import materialize
 from chubasco.sources.lake import GOLD, SILVER, Lake
-from chubasco.streaming.batches import BATCH, append_batch, for_each_batch
+from chubasco.streaming.batches import append_batch, for_each_batch
 
 ENRICHED_TABLE = "ventas_sensores_continuo"
 ARRIVALS_TABLE = "facturas_recibidas"
 
+_ARRIVAL_KEY = ("factura_id", "tienda_id", "hour_start")
+
 
 def enriched_sales(
     tickets: DataFrame, lake: Lake, sales: DataFrame, nearest: DataFrame, daily: DataFrame
 ) -> DataStreamWriter:
     """Append each arriving invoice line with its sale, its store's nearest sensors and their rainfall.
 
-    The three other tables are read again for every batch, so they should be stored ones.
+    Each batch reads the sales near its invoices and the rainfall of its days, so those tables should be stored ones.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         lines = sale_lines(sales.where(near_keys_of(batch, "factura_id")), batch, "inner")
-        append_batch(lake.table(SILVER, ENRICHED_TABLE), with_weather(lines, nearest, daily), number)
+        rainfall = daily.where(on_days(days_of(with_sale_day(batch))))
+        append_batch(lake.table(SILVER, ENRICHED_TABLE), with_weather(lines, nearest, rainfall), number)
 
     return for_each_batch(tickets, lake, "enriched_sales", handle)
 
@@ -43,18 +46,27 @@ def _per_store_hour(rows: DataFrame) -> DataFrame:
     return rows.groupBy("tienda_id", "hour_start").agg(*(F.sum(name).alias(name) for name in ("sales", "invoices")))
 
 
-def _hourly_increase(arrivals: DataFrame, number: int) -> DataFrame:
-    """What batch `number` adds to the hourly counts.
+def arrivals_table(lake: Lake) -> MergeTable:
+    """How many sales of each invoice have arrived at each store, and how many of its lines in each hour."""
+    schema = "factura_id bigint, tienda_id bigint, hour_start timestamp_ntz, arrived bigint"
+    return MergeTable(lake.table(SILVER, ARRIVALS_TABLE), schema, id_range("factura_id"))
+
+
+def _all_arrivals(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return stored.unionByName(batch).groupBy(*_ARRIVAL_KEY).agg(F.sum("arrived").alias("arrived"))
+
+
+def _hourly_increase(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a batch of arrivals adds to the hourly counts.
 
     For an invoice, store and hour the lines number (sales of the invoice at the store) times (lines of the invoice
     in the hour). The increase is that product now less the product before, and the invoice is new if that was zero.
     """
-    batch = arrivals.where(F.col(BATCH) == number)
-    history = arrivals.where((F.col(BATCH) <= number) & near_keys_of(batch, "factura_id"))
+    history = stored.join(batch.select("factura_id"), "factura_id", "left_semi").selectExpr("*", "arrived AS earlier")
     counts = materialize(
-        history.join(batch.select("factura_id"), "factura_id", "left_semi")
-        .groupBy("factura_id", "tienda_id", "hour_start")
-        .agg(F.expr("sum(arrived) AS now"), F.expr(f"sum(if({BATCH} < {number}, arrived, 0)) AS before"))
+        history.unionByName(batch.selectExpr("*", "0L AS earlier"))
+        .groupBy(*_ARRIVAL_KEY)
+        .agg(F.expr("sum(arrived) AS now"), F.expr("sum(earlier) AS before"))
     )
     stores = counts.where("tienda_id IS NOT NULL").drop("hour_start").alias("stores")
     hours = counts.where("hour_start IS NOT NULL").drop("tienda_id").alias("hours")
@@ -70,16 +82,21 @@ def _hourly_increase(arrivals: DataFrame, number: int) -> DataFrame:
 def store_hourly_sales(sales: DataFrame, tickets: DataFrame, lake: Lake) -> DataStreamWriter:
     """Count each store's lines and invoices per hour while sales and lines arrive apart, either one first.
 
-    Both streams are counted per invoice before they are kept, so a huge invoice costs one row per hour and batch.
+    Both streams are counted per invoice before they are kept, so a huge invoice costs one row per hour. A batch
+    reads and rewrites only the ranges of invoice numbers that it falls in.
     """
     at_stores = sales.select("factura_id", "tienda_id").dropna()
     in_hours = tickets.select("factura_id", hour_start("fecha_venta").alias("hour_start")).dropna()
-    arrivals, hourly = lake.table(SILVER, ARRIVALS_TABLE), hourly_sales_table(lake)
+    arrivals, hourly = arrivals_table(lake), hourly_sales_table(lake)
 
     def handle(batch: DataFrame, number: int) -> None:
-        counted = batch.groupBy(*batch.columns).agg(F.count("*").alias("arrived"))
-        append_batch(arrivals, counted.sortWithinPartitions("factura_id"), number)
-        increase = _hourly_increase(arrivals.read(), number)
-        hourly.merge(f"hourly-{number}", increase, lambda stored, more: _per_store_hour(stored.unionByName(more)))
+        name = f"hourly-{number}"
+        # The arrivals are merged last, so a batch that is delivered again finds them as it did the first time.
+        if arrivals.has_merged(name):
+            return
+        counted, touched = arrivals.locate(batch.groupBy(*_ARRIVAL_KEY).agg(F.count("*").alias("arrived")))
+        increase = _hourly_increase(arrivals.read(touched.__contains__), counted)
+        hourly.merge(name, increase, lambda stored, more: _per_store_hour(stored.unionByName(more)))
+        arrivals.merge(name, counted, _all_arrivals)
 
     return for_each_batch(at_stores.unionByName(in_hours, allowMissingColumns=True), lake, "store_hourly_sales", handle)

@@ -81,3 +81,16 @@ def test_a_connector_that_gives_a_column_per_field_can_feed_bronze(spark, lake,
     path = _export(tmp_path / "events", ['{"_id": "a", "id;valor": "1;2", "v1.0": 7}', '{"_id": "b", "fecha": "x"}'])
     bronze.ingest_or_stop(lake, connector_manifest(spark, "json", {"sensor_eventos": {"path": path}}))
     assert_rows(lake.read(BRONZE, "sensor_eventos"), [("1", None, "2", None), (None, None, None, "x")])
+
+
+def test_undeclared_columns_and_fields_are_read_too(spark, lake, tmp_path):
+    url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+    origin = small_frame(spark, [(1, 2, 3, 4.5)], "ID int, TIENDA_ID int, FACTURA_ID int, PRECIO double")
+    origin.write.jdbc(url, "ORIGIN")
+    sales = bronze.extract_table(lake, Database(spark, url), "ventas", "ORIGIN")
+    assert sales.dtypes == [("id", "bigint"), ("tienda_id", "bigint"), ("factura_id", "bigint"), ("PRECIO", "double")]
+
+    name = "ubicacion_sensores"
+    _export(tmp_path / name, [*SENSOR_LINES, '{"id": 4, "altura (m)": 12}'])
+    bronze.ingest_or_stop(lake, {name: bronze.export_manifest(lake, str(tmp_path))[name]})
+    assert_rows(lake.read(BRONZE, name).select("id", "altura _m_").dropna(), [(4, 12)])

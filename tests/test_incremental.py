@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from chubasco.files import Folder
 from chubasco.incremental import fact, readings, sensor_map
-from chubasco.incremental.merge import MergeTable
+from chubasco.incremental.merge import MergeTable, id_range
 from chubasco.runtime import small_frame
-from chubasco.sources.lake import GOLD, SILVER, Table
+from chubasco.sources.lake import GOLD, SILVER
 from tests.compare import assert_rows, data_files
 
 COUNTS = "key int, count bigint"
@@ -39,12 +39,12 @@ def _add(table: MergeTable, batch: str, rows: list[tuple], combine=_summed) -> N
 
 
 def test_each_batch_counts_once_and_other_partitions_keep_their_files(counts):
-    untouched = data_files(f"{counts.table.path}/part=2")
+    untouched = data_files(f"{counts.table.location()}/part=2")
     for batch in ("second", "first", "third", "second"):
         _add(counts, batch, [(1, 10), (31, 10)])
     _add(counts, "nothing", [])
     assert_rows(counts.read(), [(1, 21), (11, 1), (21, 1), (31, 20)])
-    assert untouched and data_files(f"{counts.table.path}/part=2") == untouched
+    assert untouched and data_files(f"{counts.table.location()}/part=2") == untouched
 
 
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, counts):
@@ -53,27 +53,55 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, counts):
 
     with pytest.raises(Exception, match="disk full"):
         _add(counts, "second", [(1, 10), (11, 10)], failing)
-    assert_rows(spark.read.parquet(counts.table.path).drop("part"), [(1, 1), (11, 1), (21, 1)])
+    assert_rows(counts.read(), [(1, 1), (11, 1), (21, 1)])
     _add(counts, "second", [(1, 10), (11, 10)])
     assert_rows(counts.read(), [(1, 11), (11, 11), (21, 1)])
 
 
-@pytest.mark.parametrize("moment", ["before", "during", "after"])
-def test_a_stop_around_the_swap_is_repaired_by_the_next_use(counts, monkeypatch, moment):
-    swap = Table.replace_partitions
-
-    def interrupted(table, rows, partition_by):
-        if moment == "during":
-            shutil.rmtree(f"{table.path}/part=0")
-        if moment == "after":
-            swap(table, rows, partition_by)
+def _stop_at_the_receipt(patch: pytest.MonkeyPatch, moment: str) -> None:
+    """Stop when all new files are in place: before, during or after the writing of the table's receipt."""
+    write_marker = Folder.write_marker
+
+    def interrupted(folder, name, content):
+        if not content:
+            return write_marker(folder, name, content)
+        if moment != "before":
+            write_marker(folder, name, content if moment == "after" else {})
         raise Stop
 
+    patch.setattr(Folder, "write_marker", interrupted)
+
+
+@pytest.mark.parametrize("moment", ["before", "during", "after"])
+def test_a_stop_around_the_swap_leaves_all_old_or_all_new_rows(counts, monkeypatch, moment):
+    old, new = [(1, 1), (11, 1), (21, 1)], [(1, 11), (11, 11), (21, 1)]
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "replace_partitions", interrupted)
+        _stop_at_the_receipt(patch, moment)
         _add(counts, "second", [(1, 10), (11, 10)])
+    assert_rows(counts.read(), new if moment == "after" else old)
     _add(counts, "second", [(1, 10), (11, 10)])
-    assert_rows(counts.read(), [(1, 11), (11, 11), (21, 1)])
+    assert_rows(counts.read(), new)
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_distant_ids(spark, lake):
+    table = readings.current_readings_table(lake)
+
+    def merge(batch: str, ids: list[int]) -> None:
+        rows = [(batch, 1, reading, 7, 0.0, SUNDAY_NOON) for reading in ids]
+        readings.merge_versions(table, batch, small_frame(spark, rows, TRACED))
+
+    merge("first", [5, *(n * 25_600_000 for n in range(1, 400, 20)), -(2**63), 2**63 - 1])
+    near = f"{table.table.location()}/part=0"
+    distant = data_files(table.table.path) - data_files(near)
+    for file in distant:
+        file.write_text("damaged on purpose, so that reading it would fail")
+    merge("second", [5, 6])
+    assert len(distant) == 22 and data_files(table.table.path) - data_files(near) == distant
+    assert_rows(table.read("0".__eq__).select("id", "doc_id"), [(5, "second"), (6, "second")])
+
+
+def test_scattered_ids_share_a_bounded_number_of_ranges(spark):
+    assert spark.range(500_000).selectExpr("xxhash64(id) AS id").select(id_range("id")).distinct().count() < 50_000
 
 
 def test_an_upsert_can_empty_a_partition(spark, counts):
@@ -119,18 +147,37 @@ def test_a_load_replaces_whole_days_and_keeps_true_repeats(spark, lake):
         return [(store, 1, day, 0.0, 0.0, 0.0) for day in days]
 
     fact.load_days(table, small_frame(spark, rows(1, [None, FIRST, SECOND]), FACT))
-    history = data_files(table.path) - data_files(f"{table.path}/fecha_dia={SECOND}")
+    history = data_files(table.path) - data_files(f"{table.location()}/fecha_dia={SECOND}")
     for _ in range(2):
         fact.load_days(table, small_frame(spark, rows(2, [SECOND, THIRD, THIRD]), FACT))
         assert_rows(table.read(), rows(1, [None, FIRST]) + rows(2, [SECOND, THIRD, THIRD]))
     assert history < data_files(table.path)
 
 
+@pytest.mark.parametrize("moment", ["before", "during", "after"])
+def test_a_stopped_load_changes_all_of_its_days_or_none(spark, lake, monkeypatch, moment):
+    table = lake.table(GOLD, "fact")
+    old, new = ([(store, 1, day, 0.0, 0.0, 0.0) for day in (FIRST, SECOND)] for store in (1, 2))
+    fact.load_days(table, small_frame(spark, old, FACT))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        _stop_at_the_receipt(patch, moment)
+        fact.load_days(table, small_frame(spark, new, FACT))
+    assert_rows(table.read(), new if moment == "after" else old)
+
+
+def test_a_backfill_writes_one_file_per_small_day_however_many_tasks_join(spark, lake, large_cluster):
+    table = lake.table(GOLD, "fact")
+    rows = [(n, n, day, 0.0, 0.0, 0.0) for n in range(100) for day in (FIRST, SECOND, THIRD)]
+    fact.load_days(table, small_frame(spark, rows, FACT))
+    fact.backfill_rainfall(table, small_frame(spark, rows, FACT).drop("tienda_id"))
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_backfill_corrects_only_its_sensor_days(spark, lake):
     table = lake.table(GOLD, "fact")
     unaffected = [(1, 1, FIRST, 1.0, 1.0, 1.0), (2, 2, SECOND, 2.0, 2.0, 2.0), (3, None, SECOND, None, None, None)]
     fact.load_days(table, small_frame(spark, unaffected + [(1, 1, SECOND, None, None, None)] * 2, FACT))
-    first_day = data_files(f"{table.path}/fecha_dia={FIRST}")
+    first_day = data_files(f"{table.location()}/fecha_dia={FIRST}")
     corrected = [(0, 1, SECOND, 5.0, 6.0, 4.0), (0, 9, FIRST, 0.0, 0.0, 0.0)]
     corrections = small_frame(spark, corrected, FACT).drop("tienda_id")
     for old_rainfall in (None, 5.0):

@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from chubasco.files import Folder
 from chubasco.layers import bronze, gold, silver
 from chubasco.layers.refresh import audit, refresh_fact, refresh_silver
 from chubasco.plans import star
 from chubasco.plans.sql import FACT_SALES
-from chubasco.sources.catalog import publish
+from chubasco.sources.catalog import publish, publish_rows
 from chubasco.sources.lake import BRONZE, GOLD, SILVER, IncompleteTable, Lake, SchemaMismatch
-from chubasco.sources.tables import parquet_manifest
+from chubasco.sources.tables import parquet_manifest, read_source
 from tests.compare import assert_matches_sql, assert_rows, data_files
 
 
@@ -76,7 +77,8 @@ def test_a_stopped_refresh_resumes_without_rebuilding_what_is_complete(spark, la
     assert data_files(lake.root) == resumed
 
     assert_matches_sql(refresh_fact(Lake(spark, lake.root), sources, by_day=True), odd_dir, FACT_SALES)
-    assert not data_files(lake.root) & resumed
+    assert not data_files(lake.table(GOLD, gold.FACT).location()) & resumed
+    assert not data_files(lake.table(BRONZE, "ticket").location()) & resumed
 
 
 def test_the_audit_goes_on_after_a_damaged_table(spark, lake, odd_dir):
@@ -93,3 +95,56 @@ def test_publishing_replaces_an_older_table_with_other_columns(spark, lake):
     for _ in range(2):
         assert publish(lake, GOLD, ["example"]) == ["gold_example"]
         assert_rows(spark.sql("SELECT id FROM gold_example"), [(0,), (1,)])
+
+
+def _failing_midway(spark):
+    return spark.range(10, 50, numPartitions=4).selectExpr("if(id = 49, raise_error('disk full'), id) AS id")
+
+
+@pytest.mark.parametrize("column", ["id", "renamed"])
+def test_a_failed_publish_keeps_the_published_table(spark, lake, column):
+    spark.sql("CREATE DATABASE IF NOT EXISTS reports")
+    publish_rows(lake, "reports.numbers", spark.range(2))
+    with pytest.raises(Exception, match="disk full"):
+        publish_rows(lake, "reports.numbers", _failing_midway(spark).toDF(column))
+    spark.catalog.refreshTable("reports.numbers")
+    assert_rows(spark.sql("SELECT id FROM reports.numbers"), [(0,), (1,)])
+    publish_rows(lake, "reports.numbers", spark.range(7, 8).toDF(column))
+    assert_rows(spark.sql(f"SELECT {column} FROM reports.numbers"), [(7,)])
+
+
+def test_a_source_that_fails_midway_keeps_its_last_good_table(spark, lake):
+    for good in ([(0,), (1,)], [(0,)]):
+        bronze.ingest_or_stop(Lake(spark, lake.root), {"numbers": lambda: spark.range(len(good))})
+        [landing] = bronze.ingest(Lake(spark, lake.root), {"numbers": lambda: _failing_midway(spark)})
+        assert landing.status == bronze.ERROR
+        assert_rows(lake.read(BRONZE, "numbers"), good)
+
+
+def test_a_receipt_that_is_cut_off_leaves_the_write_before_it_in_force(spark, lake, monkeypatch):
+    table, write_marker = lake.table(GOLD, "numbers"), Folder.write_marker
+    for size in (3, 1):
+        table.overwrite(spark.range(size))
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "write_marker", lambda folder, name, content: write_marker(folder, name, {}))
+        table.overwrite(spark.range(5))
+    reader = table.read()
+    table.overwrite(reader.selectExpr("id + 9 AS id"))
+    assert_rows(reader, [(0,)])
+    assert_rows(table.read(), [(9,)])
+
+
+def test_sources_land_with_the_columns_they_have_and_changes_are_refused(spark, lake, odd_dir, tmp_path):
+    sales = read_source(spark, odd_dir, "ventas").withColumn("precio", F.lit(5))
+
+    def land(folder: str, rows, replace_schema: bool = False) -> bronze.Landing:
+        rows.write.parquet(f"{tmp_path}/{folder}/ventas.parquet")
+        sources = parquet_manifest(spark, f"{tmp_path}/{folder}", "ventas")
+        return bronze.ingest(Lake(spark, lake.root), sources, replace_schema)[0]
+
+    assert "tienda_id" in land("renamed", sales.withColumnRenamed("tienda_id", "local_id")).error
+    assert land("priced", sales).column_count == 4
+    assert land("wider", sales.withColumn("caja", F.lit(1))).status == bronze.ERROR
+    assert "precio" in land("narrower", sales.drop("precio"), replace_schema=True).error
+    assert_rows(lake.read(BRONZE, "ventas"), sales.collect())
+    assert land("allowed", sales.withColumn("caja", F.lit(1)), replace_schema=True).column_count == 5
