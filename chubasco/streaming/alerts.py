@@ -1,9 +1,12 @@
 """Live alerts for stores whose sensor has fallen silent.
 
-The clock is the latest reading of any sensor, so a replay gives the alerts that a live run would have given.
-An alert is `raised` once a watched sensor is more than a day behind that clock, and `cleared` by a newer
-reading. Alerts that were sent stay sent: readings older than a sensor's latest change nothing. A sensor that has
-never reported counts as silent since the first reading that the job saw.
+Everything runs on the time at which documents were stored. A sensor is heard when a fresh reading of it is stored, and
+the clock is the last time any sensor was heard. An alert is `raised` once a watched sensor is more than a day behind
+that clock, and `cleared` when it is heard again. A sensor that has never reported counts as silent since the first
+reading that the job saw.
+
+A reading that comes late does not show that its sensor is alive now, and a document without a credible storing time
+shows nothing; neither counts. If documents arrive in the order of storing, batch borders do not change the alerts.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chubasco.functions.dates import DAY_SECONDS, seconds
+from chubasco.functions.dates import DAY_SECONDS, HOUR_SECONDS, seconds
 from chubasco.plans.readings import stored_at, traced_readings
 from chubasco.quality.sensors import pauses, reporting_days
 from chubasco.runtime import concurrently, materialize, small_frame
@@ -23,6 +26,9 @@ from chubasco.streaming.batches import append_batch, for_each_batch
 
 ALERTS_TABLE = "alertas_silencio"
 
+# A reading is fresh if it is stored within this time, the interval of the slowest sensors.
+FRESH_SECONDS = 6 * HOUR_SECONDS
+
 _WATCH_SCHEMA = "sensor_id bigint, known timestamp_ntz, alerted boolean"
 
 
@@ -31,14 +37,23 @@ def _watch_table(lake: Lake, batch: int) -> Table:
     return lake.table(SILVER, f"sensores_vigilados_{batch % 2}")
 
 
+def _signs_of_life(documents: DataFrame) -> DataFrame:
+    """The `sensor_id` of every fresh reading, with its storing time as `fecha`."""
+    stored = F.col("stored")
+    is_fresh = stored - seconds(FRESH_SECONDS) <= F.col("fecha")
+    # The documents' clock has no zone, so it may be up to a day ahead of this one.
+    is_credible = stored <= F.localtimestamp() + seconds(DAY_SECONDS)
+    readings = traced_readings(documents).withColumn("stored", stored_at())
+    return readings.where(is_fresh & is_credible).select("sensor_id", stored.alias("fecha"))
+
+
 def _judge_pauses(watch: DataFrame, days: DataFrame, watched: DataFrame) -> DataFrame:
     """Every pause since each sensor's last known reading, with whether it `is_silence` and was already `alerted`."""
 
     def overall(rows: DataFrame, aggregate: str) -> Column:
         return rows.selectExpr(aggregate).scalar()
 
-    # Storing times start the watch, because a device that lost its clock reports from decades ago.
-    newcomers = watched.join(watch, "sensor_id", "left_anti").withColumn("known", overall(days, "min(arrived)"))
+    newcomers = watched.join(watch, "sensor_id", "left_anti").withColumn("known", overall(days, "min(first)"))
     watch = watch.unionByName(newcomers.where("known IS NOT NULL"), allowMissingColumns=True)
     newer = (
         days.join(watch, "sensor_id", "left")
@@ -66,10 +81,7 @@ def silence_alerts(documents: DataFrame, lake: Lake, store_sensors: DataFrame) -
     watched = materialize(store_sensors.select("sensor_id").dropna().distinct())
 
     def handle(batch: DataFrame, number: int) -> None:
-        heard = traced_readings(batch).withColumn("arrived", F.coalesce(stored_at(), "fecha"))
-        # No reading counts as later than its storing, or one from the future would set off every alert.
-        heard = heard.withColumn("fecha", F.least("fecha", "arrived"))
-        days = materialize(reporting_days(heard, F.min("arrived").alias("arrived")))
+        days = materialize(reporting_days(_signs_of_life(batch)))
         watch = _watch_table(lake, number - 1).read() if number else small_frame(lake.spark, [], _WATCH_SCHEMA)
         judged = _judge_pauses(watch, days, watched)
         ongoing = judged.where("heard_again IS NULL").selectExpr(

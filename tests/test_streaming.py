@@ -20,7 +20,7 @@ from chubasco.sources.lake import GOLD, SILVER, Lake
 from chubasco.streaming import alerts, readings, sales
 from chubasco.streaming.batches import appended_rows, catch_up, read_inbox
 from chubasco.streaming.sql import ENRICHED_LINES, STORE_HOURLY_SALES
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, data_files
 from tests.sample_sources import odd_tables, reading_document, write_rows
 
 
@@ -137,3 +137,40 @@ def test_alerts_are_raised_once_and_cleared_by_the_next_reading(spark, lake, inb
     inbox.deliver(job, sensor_eventos=reports(1, 54, 80) + reports(2, 70))
     cleared = [(store, 2, at(2), "cleared", at(70)) for store in (20, 21)]
     assert_rows(events_of(2), [*cleared, (10, 1, at(54), "raised", at(78)), (10, 1, at(54), "cleared", at(80))])
+
+
+def _at(hours: float) -> datetime:
+    return datetime(2024, 1, 1) + timedelta(hours=hours)
+
+
+@pytest.mark.parametrize("hours_per_batch", [24, 1000])
+def test_one_outage_gives_one_alert_despite_late_and_undatable_documents(spark, lake, inbox, hours_per_batch):
+    store_sensors = small_frame(spark, [(10, 1), (20, 2)], "tienda_id bigint, sensor_id bigint")
+    arrivals = [(hour, reading_document(hour, 1, 0.0, _at(hour))) for hour in range(96)]
+    arrivals += [(hour, reading_document(hour, 2, 0.0, _at(hour))) for hour in (0, 80)]
+    arrivals.append((50, reading_document(1, 2, 0.0, _at(1), stored=_at(50))))
+    # Made-up broken documents of a sensor that nobody watches, dated far ahead.
+    arrivals.append((5, ("not hexadecimal", reading_document(1, 9, 0.0, _at(9000))[1])))
+    arrivals.append((5, reading_document(1, 9, 0.0, datetime(2105, 1, 1))))
+
+    def job():
+        return alerts.silence_alerts(inbox.stream("sensor_eventos"), lake, store_sensors)
+
+    for start in range(0, 96, hours_per_batch):
+        batch = [document for hour, document in arrivals if start <= hour < start + hours_per_batch]
+        inbox.deliver(job, sensor_eventos=batch)
+    events = [(20, 2, _at(0), "raised", _at(24)), (20, 2, _at(0), "cleared", _at(80))]
+    assert_rows(appended_rows(lake.table(GOLD, alerts.ALERTS_TABLE)), events)
+
+
+def test_a_batch_of_sales_leaves_distant_invoices_unread(lake, inbox):
+    def job():
+        return sales.store_hourly_sales(inbox.stream("ventas"), inbox.stream("ticket"), lake)
+
+    invoices = [7, 1_000_000_000, 2_510_000_007]
+    inbox.deliver(job, ventas=[(invoice, 1, invoice) for invoice in invoices], ticket=[])
+    stored = data_files(sales.arrivals_table(lake).table.path)
+    [distant] = (file for file in stored if f"part={invoices[1] >> 20 << 20}" in file.parts)
+    distant.write_text("damaged on purpose, so that reading it would fail")
+    inbox.deliver(job, ticket=[(invoice, _at(0), 1, 1) for invoice in invoices[::2]])
+    assert_rows(sales.hourly_sales_table(lake).read(), [(1, _at(0), 2, 2)])
