@@ -17,8 +17,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from chubasco.dashboard import reports
 from chubasco.dashboard.measures import COMPARISONS, MEASURES, Filter, Request, evaluate
 from chubasco.dashboard.star import ATTRIBUTES, Star
-from chubasco.layers import bronze, silver
+from chubasco.layers import bronze, gold, silver
 from chubasco.layers.refresh import audit, refresh
+from chubasco.layers.retrain import COMPARISON, retrain
+from chubasco.model.forest import DEPTH
 from chubasco.plans import locations
 from chubasco.runtime import lookup
 from chubasco.session import get_session
@@ -100,10 +102,17 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     lake = _lake(spark, args)
     log.info("Refreshing %s. If this run stops, go on with --resume %s", lake.root, lake.run_id)
-    refresh(lake, _sources(lake, args), args.database, args.by_day)
+    refresh(lake, _sources(lake, args), args.database, args.by_day, args.depth, args.replace_schema)
     return _audit(spark, args)
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> int:
+    lake = _lake(spark, args)
+    retrain(lake, args.depth, args.database)
+    lake.read(gold.MODEL_REPORTS, COMPARISON).show()
+    return 0
+
+
 def _value(text: str) -> Any:
     try:
         return json.loads(text)
@@ -151,7 +160,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="root folder of the lake")
-    on_lake.add_argument("--format", default="parquet", help="Spark format of the lake's tables")
+    on_lake.add_argument("--format", default="parquet", choices=["parquet", "orc"], help="format of its tables")
     with_rows = argparse.ArgumentParser(add_help=False)
     with_rows.add_argument("--output", help="write all rows as Parquet to this new folder")
     with_rows.add_argument("--show", type=int, default=50, help="rows to print when there is no --output")
@@ -170,8 +179,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--documents", help="folder of JSON Lines exports: read the two sensor collections from there")
     option("--database", help="catalog database to publish in")
     option("--by-day", action="store_true", help="partition the fact table by day")
+    option("--depth", type=int, default=DEPTH, help="greatest depth of the forest's trees")
+    option("--replace-schema", action="store_true", help="let relational sources bring new columns or types")
     option("--resume", metavar="RUN_ID", help="go on with a run that stopped")
 
+    option = command("retrain", _retrain, "try another tree depth and publish its predictions if it wins", on_lake)
+    option("--depth", type=int, required=True, help="greatest depth of the new forest's trees")
+    option("--database", help="catalog database to publish in")
+
     command("audit", _audit, "count every table of a lake; fails if one is unreadable", on_lake)
 
     option = command("report", _report, "run a standing report on the Gold tables", on_lake, with_rows)

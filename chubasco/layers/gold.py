@@ -12,7 +12,7 @@ from chubasco.layers import silver
 from chubasco.model import evaluation, forest
 from chubasco.plans import star
 from chubasco.plans.daily_sales import training_table
-from chubasco.runtime import concurrently, lookup
+from chubasco.runtime import concurrently, lookup, materialize, small_frame
 from chubasco.sources.lake import BRONZE, GOLD, SILVER, Lake
 
 log = logging.getLogger(__name__)
@@ -64,17 +64,36 @@ def store_day_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def train_and_predict(lake: Lake, training: DataFrame) -> DataFrame:
+def stored_training_table(lake: Lake) -> DataFrame:
+    """The model's input, from the fact table as stored."""
+    return training_table(star.as_counts(lake.read(GOLD, FACT)))
+
+
+def model_depth(lake: Lake) -> int:
+    """The tree depth of the forest behind the lake's predictions."""
+    return lake.read(MODEL_REPORTS, "settings").first().max_depth
+
+
+def report_model(lake: Lake, model: forest.Forest, scored: DataFrame, depth: int) -> None:
+    """Store a forest's held-out errors, feature ranking and depth."""
+    reports = {
+        "holdout_metrics": evaluation.holdout_metrics(scored),
+        "feature_importance": model.importance(),
+        "settings": small_frame(lake.spark, [(depth,)], "max_depth int"),
+    }
+    tables = {name: lake.table(MODEL_REPORTS, name) for name in reports}
+    concurrently(lake.spark, (partial(tables[name].overwrite, reports[name], replace_schema=True) for name in reports))
+    log.info("Forest on held-out rows: %s", tables["holdout_metrics"].read().first().asDict())
+
+
+def train_and_predict(lake: Lake, training: DataFrame, depth: int = forest.DEPTH) -> DataFrame:
     """Fit the forest, store its held-out errors and feature ranking, and return its predictions for all rows."""
-    model, scored = forest.fit_and_score(training)
-    reports = {"holdout_metrics": lambda: evaluation.holdout_metrics(scored), "feature_importance": model.importance}
-    metrics, _ = concurrently(lake.spark, [partial(lake.build, MODEL_REPORTS, *report) for report in reports.items()])
-    log.info("Forest on held-out rows: %s", metrics.first().asDict())
+    model, scored = forest.fit_and_score(training, depth)
+    scored = materialize(scored)
+    report_model(lake, model, scored, depth)
     return forest.as_predictions(scored)
 
 
-def build_predictions(lake: Lake) -> DataFrame:
+def build_predictions(lake: Lake, depth: int = forest.DEPTH) -> DataFrame:
     """Write actual and predicted sales, from a forest trained on the stored fact table."""
-    return lake.build(
-        GOLD, PREDICTIONS, lambda: train_and_predict(lake, training_table(star.as_counts(lake.read(GOLD, FACT))))
-    )
+    return lake.build(GOLD, PREDICTIONS, lambda: train_and_predict(lake, stored_training_table(lake), depth))

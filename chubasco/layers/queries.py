@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from chubasco.layers import bronze, gold, silver
 from chubasco.layers.refresh import audit, refresh, refresh_fact, refresh_silver
+from chubasco.layers.retrain import retrain
 from chubasco.operators.columns import flatten_documents
 from chubasco.plans import star
-from chubasco.plans.daily_sales import training_table
 from chubasco.plans.readings import unpack_readings
 from chubasco.plans.views import Views
 from chubasco.runtime import small_frame
@@ -90,6 +90,13 @@ def silver_enriched_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_silver(scratch_lake(spark), parquet_manifest(spark, source_dir, *silver.SOURCES))
 
 
+def silver_clean_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one clean sale per invoice, set the doubled and broken sales aside, and return both with their status."""
+    lake = scratch_lake(spark)
+    bronze.ingest_or_stop(lake, parquet_manifest(spark, source_dir, "ventas", "ticket", "tiendas"))
+    return DataFrame.union(*silver.build_clean_sales(lake))
+
+
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the store dimension."""
     return scratch_lake(spark).build(GOLD, gold.STORES, Views.of(spark, source_dir).dim_store)
@@ -122,8 +129,9 @@ def gold_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stored_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the lake as far as the fact table, and derive the model's input from that table as stored."""
-    fact = refresh_fact(scratch_lake(spark), parquet_manifest(spark, source_dir, *gold.FACT_SOURCES))
-    return training_table(star.as_counts(fact))
+    lake = scratch_lake(spark)
+    refresh_fact(lake, parquet_manifest(spark, source_dir, *gold.FACT_SOURCES))
+    return gold.stored_training_table(lake)
 
 
 def gold_sales_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,6 +141,25 @@ def gold_sales_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.build(GOLD, gold.PREDICTIONS, lambda: gold.train_and_predict(lake, training))
 
 
+def model_retrain_promote(spark: SparkSession, source_dir: str, depth: int = 10) -> DataFrame:
+    """Publish the usual forest's predictions, and replace them by a deeper forest's if it does better on test rows."""
+    lake = scratch_lake(spark)
+    refresh_fact(lake, parquet_manifest(spark, source_dir, *gold.FACT_SOURCES))
+    gold.build_predictions(lake)
+    publish(lake, GOLD, [gold.PREDICTIONS])
+    return retrain(lake, depth).selectExpr(
+        "tienda_id",
+        "fecha_dia",
+        "tipo_compra_id",
+        "split",
+        "num_ventas AS ventas_reales",
+        "current_prediction",
+        "retrained_prediction AS deeper_prediction",
+        "published_depth",
+        "prediction AS ventas_predichas",
+    )
+
+
 def gold_catalog_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the six Gold tables, and describe each through its SQL name."""
     names = refresh(scratch_lake(spark), parquet_manifest(spark, source_dir, *gold.SOURCES))

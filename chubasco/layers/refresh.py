@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chubasco.layers import bronze, gold, silver
+from chubasco.model.forest import DEPTH
 from chubasco.runtime import concurrently, small_frame
 from chubasco.sources.catalog import publish
 from chubasco.sources.lake import BRONZE, GOLD, SILVER, Lake
@@ -18,9 +19,9 @@ log = logging.getLogger(__name__)
 LAYERS = {BRONZE: tuple(SCHEMAS), SILVER: silver.TABLES, GOLD: gold.TABLES}
 
 
-def refresh_silver(lake: Lake, sources: Manifest) -> DataFrame:
+def refresh_silver(lake: Lake, sources: Manifest, replace_schema: bool = False) -> DataFrame:
     """Land the sources and, if all of them arrived, build Silver. Returns the enriched sales as stored."""
-    bronze.ingest_or_stop(lake, sources)
+    bronze.ingest_or_stop(lake, sources, replace_schema)
     return silver.build_silver(lake)
 
 
@@ -30,15 +31,23 @@ def refresh_fact(lake: Lake, sources: Manifest, by_day: bool = False) -> DataFra
     return gold.build_fact(lake, by_day)
 
 
-def refresh(lake: Lake, sources: Manifest, database: str | None = None, by_day: bool = False) -> list[str]:
+def refresh(
+    lake: Lake,
+    sources: Manifest,
+    database: str | None = None,
+    by_day: bool = False,
+    depth: int = DEPTH,
+    replace_schema: bool = False,
+) -> list[str]:
     """Rebuild Bronze, Silver and Gold, publish Gold in `database`, and return the published names.
 
     Each layer reads the stored one before it. If the run stops, calling this again with the same `lake.run_id`
-    keeps the tables that were finished and rewrites the others.
+    keeps the tables that were finished and rewrites the others. `depth` limits the forest's trees, and
+    `replace_schema` lets relational sources bring new columns.
     """
-    refresh_silver(lake, sources)
+    refresh_silver(lake, sources, replace_schema)
     gold.build_star(lake, by_day)
-    gold.build_predictions(lake)
+    gold.build_predictions(lake, depth)
     return publish(lake, GOLD, gold.TABLES, database)
 
 

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chubasco.functions.statistics import mean_absolute_error, r_squared
-from chubasco.model.forest import LABEL, SEED, Forest
+from chubasco.model.forest import FEATURES, LABEL, SEED, Forest
 from chubasco.plans.daily_sales import MODEL_KEY
-from chubasco.runtime import materialize_all, materialize_counted, materialize_observed, small_frame
+from chubasco.runtime import materialize, materialize_all, materialize_counted, materialize_observed, small_frame
 
 RECENT_DAYS = 14
 CANDIDATE_DEPTHS = (4, 7, 10)
 FOLDS = 3
 FEWEST_ROWS_TO_VALIDATE = 100
 
+_ROWS_PER_SHUFFLE = 10_000
+
 
 def split_recent(rows: DataFrame, days: int = RECENT_DAYS) -> tuple[DataFrame, DataFrame]:
     """Store `rows` and cut them into the history and the `days` that end on their latest `fecha_dia`."""
@@ -37,7 +38,7 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
     """One row: the errors on the test rows, and `baseline_mae` of always predicting the training mean."""
     train = scored.where("split = 'train'")
     tested = scored.where("split = 'test'").withColumn("train_mean", train.agg(F.avg(LABEL)).scalar())
-    metrics = tested.withColumn("prediction", F.expr("if(train_mean IS NULL, NULL, prediction)")).agg(
+    metrics = tested.agg(
         F.count("*").alias("test_rows"),
         *errors(),
         mean_absolute_error(F.col(LABEL), F.col("train_mean")).alias("baseline_mae"),
@@ -47,6 +48,22 @@ def holdout_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+def permutation_importance(model: Forest, rows: DataFrame) -> DataFrame:
+    """For each feature, the `mae_increase` on the stored `rows` when its values are shuffled among them.
+
+    Unlike the forest's own ranking this does not favour features with many values. Rows trade values within random
+    groups of bounded size.
+    """
+    draw = F.xxhash64(F.lit(SEED), F.lit("shuffle"), *MODEL_KEY)
+    group = Window.partitionBy(F.pmod(draw, F.lit(1 + rows.count() // _ROWS_PER_SHUFFLE))).orderBy(draw)
+    other = F.coalesce(F.lead(F.struct(*FEATURES)).over(group), F.first(F.struct(*FEATURES)).over(group))
+    trials = model.score(rows).withColumnRenamed("prediction", "intact").withColumn("other", other)
+    trials = trials.withColumn("feature", F.explode(F.lit(list(FEATURES))))
+    shuffled = {name: F.expr(f"if(feature = '{name}', other.{name}, {name})") for name in FEATURES}
+    increase = F.expr(f"avg(abs({LABEL} - prediction) - abs({LABEL} - intact)) AS mae_increase")
+    return model.score(materialize(trials.withColumns(shuffled).drop("other"))).groupBy("feature").agg(increase)
+
+
 def predict_store_mean(known: DataFrame, unknown: DataFrame) -> DataFrame:
     """Add to `unknown` a `prediction`: the mean label of the store's `known` rows, or of all if it has none."""
     means = known.groupBy("tienda_id").agg(F.avg(LABEL).alias("prediction"))
@@ -65,8 +82,8 @@ def baseline_backtest(training: DataFrame) -> DataFrame:
     )
 
 
-def _fold_errors(rows: DataFrame, depth: int, fold: int, cores: int) -> DataFrame:
-    model = Forest.fit(rows.where(f"fold != {fold}"), depth, cores)
+def _fold_errors(rows: DataFrame, depth: int, fold: int) -> DataFrame:
+    model = Forest.fit(rows.where(f"fold != {fold}"), depth)
     return model.score(rows.where(f"fold = {fold}")).selectExpr(
         f"{depth} AS max_depth",
         "count(*) AS scored_rows",
@@ -87,8 +104,7 @@ def depth_search(training: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS,
     if count < FEWEST_ROWS_TO_VALIDATE:
         return small_frame(spark, [], "max_depth int, scored_rows bigint, mae double, rmse double, is_best boolean")
 
-    cores = math.ceil(spark.sparkContext.defaultParallelism / folds)
-    trials = (partial(_fold_errors, rows, depth, fold, cores) for depth in depths for fold in range(folds))
+    trials = (partial(_fold_errors, rows, depth, fold) for depth in depths for fold in range(folds))
     pooled = (
         reduce(DataFrame.unionByName, materialize_all(spark, *trials))
         .groupBy("max_depth")

@@ -26,14 +26,14 @@ SPIKE_FACTOR = 2
 _BUSY_DAY_QUANTILE = 0.9
 
 
-def _weekday_sums(history: DataFrame) -> DataFrame:
+def _weekday_sums(history: DataFrame, spike_factor: float | None) -> DataFrame:
     of_store = Window.partitionBy("tienda_id")
     age = F.datediff(F.max("fecha_dia").over(of_store), "fecha_dia")
     busy_day = F.percentile(F.nullifzero("sales"), _BUSY_DAY_QUANTILE).over(of_store)
     weighted = history.withColumns(
         {
             "weight": F.pow(0.5, age / HALF_LIFE_DAYS),
-            "usual": F.least("sales", SPIKE_FACTOR * busy_day),
+            "usual": F.least("sales", F.lit(spike_factor).cast("double") * busy_day),
             "history_days": F.count("*").over(of_store),
             "history_mean": F.avg("sales").over(of_store),
         }
@@ -47,9 +47,12 @@ def _weekday_sums(history: DataFrame) -> DataFrame:
     )
 
 
-def forecast_sales(history: DataFrame, horizon: DataFrame) -> DataFrame:
-    """Add `history_days`, `history_mean` and `forecast` to the store-days in `horizon` whose store has history."""
-    sums = materialize(_weekday_sums(history))
+def forecast_sales(history: DataFrame, horizon: DataFrame, spike_factor: float | None = SPIKE_FACTOR) -> DataFrame:
+    """Add `history_days`, `history_mean` and `forecast` to the store-days in `horizon` whose store has history.
+
+    In the fit a day counts for at most `spike_factor` times the store's 90th percentile; in full if that is None.
+    """
+    sums = materialize(_weekday_sums(history, spike_factor))
     expected = F.sum(F.col("days") * F.col("usual_mean"))
     # One row per weekday.
     chain = F.broadcast(sums.groupBy("weekday").agg(safe_ratio(F.sum("sold"), expected, 1.0).alias("chain_factor")))
@@ -74,8 +77,8 @@ def forecast_sales(history: DataFrame, horizon: DataFrame) -> DataFrame:
     )
 
 
-def forecast_last_week(panel: DataFrame) -> DataFrame:
+def forecast_last_week(panel: DataFrame, spike_factor: float | None = SPIKE_FACTOR) -> DataFrame:
     """Forecast the panel's last week from the days before it, beside what was actually sold."""
-    return forecast_sales(*split_recent(panel, HORIZON_DAYS)).selectExpr(
+    return forecast_sales(*split_recent(panel, HORIZON_DAYS), spike_factor).selectExpr(
         "tienda_id", "fecha_dia", "history_days", "sales AS actual", "history_mean", "forecast"
     )

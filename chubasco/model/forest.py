@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +11,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chubasco.files import Folder
+from chubasco.functions.statistics import clamp
 from chubasco.plans.daily_sales import MODEL_KEY
 from chubasco.runtime import materialize_observed, small_frame, spread
 
@@ -33,15 +36,16 @@ TEST_PERCENT = 20
 # Held-out error barely falls beyond this depth, while the cost of a fit doubles every two levels.
 DEPTH = 7
 
-# Fine bins let a tree tell a very large store from its neighbours in id. A small table cannot fill them.
-_FEWEST_BINS, _MOST_BINS = 64, 256
-_ROWS_PER_BIN = 100
+# Fine bins let a tree tell a very large store from its neighbours in id.
+BINS = 256
 
 # Every partition builds and ships its own split statistics, so partitions should be few and well filled.
-_FEWEST_ROWS_PER_PARTITION = 1_000
-_MOST_ROWS_PER_PARTITION = 1_000_000
+_FEWEST_PARTITIONS = 8
+_ROWS_PER_PARTITION = 1_000_000
 _STATISTICS_MB_PER_TASK = 64
 
+_LABELS = "_labels"
+
 
 def feature_array() -> Column:
     """The features of a training-table row, neither scaled nor encoded."""
@@ -49,63 +53,74 @@ def feature_array() -> Column:
 
 
 def with_split(training: DataFrame) -> DataFrame:
-    """Add `split`, which is `test` for a random fifth of the rows and `train` for the others.
+    """Store the rows and add `split`, which is `test` for a random fifth of them and `train` for the others.
 
-    The draw is a hash of the row's key, so it does not change with row order, file layout or a task retry.
+    The draw is a hash of the row's key, so it does not change with row order, file layout or a task retry. The row
+    with the greatest draw always trains, so that even the smallest table has something to learn from.
     """
-    is_test = F.pmod(F.xxhash64(F.lit(SEED), *MODEL_KEY), F.lit(100)) < TEST_PERCENT
-    return training.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    draw = F.xxhash64(F.lit(SEED), *MODEL_KEY)
+    stored, seen = materialize_observed(training, greatest=F.max(draw))
+    is_test = (F.pmod(draw, F.lit(100)) < TEST_PERCENT) & (draw != F.lit(seen["greatest"]))
+    return stored.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. One that was given no rows has no trees and predicts null."""
+    """A fitted forest. One that was given no rows has no trees and predicts null.
+
+    Predictions are held within the `label_range` of the training rows. Only a handful of rows can make that matter:
+    a tree's bootstrap may then draw none of them, and that tree predicts zero.
+    """
 
     spark: SparkSession
     trees: RandomForestRegressionModel | None
+    label_range: Sequence[int] = ()
 
     @classmethod
-    def fit(cls, training: DataFrame, depth: int = DEPTH, cores: int | None = None) -> Forest:
+    def fit(cls, training: DataFrame, depth: int = DEPTH, bins: int = BINS) -> Forest:
         """Fit on all rows of `training`, which is read twice and so should be stored.
 
-        `cores` is the share of the cluster to occupy when several forests are fitted at once.
+        The same rows give the same forest on any cluster.
         """
         spark = training.sparkSession
-        rows = training.count()
+        rows, *label_range = training.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
         if not rows:
             return cls(spark, None)
-        busy = min(cores or spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_PARTITION))
-        partitions = max(busy, math.ceil(rows / _MOST_ROWS_PER_PARTITION))
+        partitions = max(_FEWEST_PARTITIONS, math.ceil(rows / _ROWS_PER_PARTITION))
         # Bootstrap weights follow row order, so a partition that is lost must come back in the same order.
         ordered = training.repartition(partitions, *MODEL_KEY).sortWithinPartitions(*MODEL_KEY)
         regressor = RandomForestRegressor(
             labelCol=LABEL,
             numTrees=TREES,
             maxDepth=depth,
-            maxBins=min(max(rows // _ROWS_PER_BIN, _FEWEST_BINS), _MOST_BINS),
+            maxBins=bins,
             featureSubsetStrategy="all",
             maxMemoryInMB=_STATISTICS_MB_PER_TASK,
             seed=SEED,
         )
-        return cls(spark, regressor.fit(ordered.select(array_to_vector(feature_array()).alias("features"), LABEL)))
+        examples = ordered.select(array_to_vector(feature_array()).alias("features"), LABEL)
+        return cls(spark, regressor.fit(examples), label_range)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """A forest that was saved to `path`."""
-        return cls(spark, RandomForestRegressionModel.read().session(spark).load(path))
+        trees = RandomForestRegressionModel.read().session(spark).load(path)
+        return cls(spark, trees, **Folder(spark, path).read_marker(_LABELS))
 
     def save(self, path: str) -> None:
         """Save to a folder that does not exist yet."""
         if self.trees is None:
             raise ValueError("A forest without trees cannot be saved.")
         self.trees.write().session(self.spark).save(path)
+        Folder(self.spark, path).write_marker(_LABELS, {"label_range": self.label_range})
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to rows that have the features."""
         if self.trees is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
         featured = spread(rows, *FEATURES).withColumn("features", array_to_vector(feature_array()))
-        return self.trees.transform(featured).drop("features")
+        held = clamp(F.col("prediction"), *map(F.lit, self.label_range))
+        return self.trees.transform(featured).withColumn("prediction", held).drop("features")
 
     def importance(self) -> DataFrame:
         """Each feature's share of the error that the splits remove, with its `position`, greatest first."""
@@ -121,19 +136,15 @@ class Forest:
         return small_frame(self.spark, rows, "tree int, depth int, nodes int")
 
 
-def fit_on_split(training: DataFrame) -> tuple[Forest, DataFrame]:
-    """A forest that has not seen the test rows, and the stored training table with its `split`.
-
-    A table of a few rows may have no training side. It is then fitted whole, and has no held-out errors.
-    """
-    is_train = F.expr("split = 'train'")
-    rows, seen = materialize_observed(with_split(training), train_rows=F.count_if(is_train))
-    return Forest.fit(rows.where(is_train) if seen["train_rows"] else rows), rows
+def fit_on_split(training: DataFrame, depth: int = DEPTH) -> tuple[Forest, DataFrame]:
+    """A forest that has not seen the test rows, and the stored training table with its `split`."""
+    rows = with_split(training)
+    return Forest.fit(rows.where("split = 'train'"), depth), rows
 
 
-def fit_and_score(training: DataFrame) -> tuple[Forest, DataFrame]:
+def fit_and_score(training: DataFrame, depth: int = DEPTH) -> tuple[Forest, DataFrame]:
     """`fit_on_split`, with a `prediction` for every row, training and test alike."""
-    model, rows = fit_on_split(training)
+    model, rows = fit_on_split(training, depth)
     return model, model.score(rows)
 
 

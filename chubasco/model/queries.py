@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chubasco.model import evaluation, forecast, forest, serving
+from chubasco.analysis.intraday import reading_timeline
+from chubasco.model import anomalies, evaluation, forecast, forest, hourly, ridge, serving
 from chubasco.plans.views import Views
-from chubasco.runtime import materialize, scratch_path
+from chubasco.runtime import concurrently, materialize, scratch_path
 from chubasco.sources.lake import GOLD, scratch_lake
 
 
@@ -55,8 +56,15 @@ def model_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.importance()
 
 
+def held_out_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forest's features ranked by importance, beside how much each lowers the error on the test rows."""
+    model, rows = forest.fit_on_split(model_training_table(spark, source_dir))
+    held_out = evaluation.permutation_importance(model, rows.where("split = 'test'"))
+    return model.importance().join(held_out, "feature", "left")
+
+
 def _store_mean_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = materialize(split_training_table(spark, source_dir))
+    rows = split_training_table(spark, source_dir)
     return evaluation.predict_store_mean(rows.where("split = 'train'"), rows.where("split = 'test'"))
 
 
@@ -102,3 +110,25 @@ def model_score_new_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast each store's last week from the weeks before it."""
     return forecast.forecast_last_week(Views.of(spark, source_dir).open_days())
+
+
+def model_hourly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict each store's last week hour by hour, with the rain at that time and without it."""
+    views = Views.of(spark, source_dir)
+    parts = concurrently(spark, [views.panel, views.hourly_line_counts, lambda: reading_timeline(views.readings())])
+    return hourly.predict_last_week(hourly.store_hours(*parts))
+
+
+def model_standardized_ridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict the last two weeks by a ridge regression on encoded and standardised features."""
+    return ridge.predict_by_ridge(*evaluation.split_recent(model_training_table(spark, source_dir)))
+
+
+def store_sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge every store's days against the forest's predictions, and store the outages, spikes and drops."""
+    views = Views.of(spark, source_dir)
+    parts = [lambda: forest.fit_on_split(views.training_table()), lambda: materialize(views.panel())]
+    (model, rows), panel = concurrently(spark, parts)
+    judged = materialize(anomalies.judge_store_days(model, rows.drop("split"), panel, views["tipos_compra"]))
+    scratch_lake(spark).build(GOLD, "anomalias", lambda: judged.where(judged.verdict != anomalies.NORMAL))
+    return judged

@@ -1,6 +1,6 @@
 """The parts of the model jobs that have one right answer, stated in DuckDB SQL. Tests compare against it."""
 
-from chubasco.plans.sql import STORE_DAY_PANEL, TRAINING_TABLE
+from chubasco.plans.sql import CLEAN_READINGS, SOLD_LINES, STORE_DAY_PANEL, TRAINING_TABLE
 
 BASELINE_BACKTEST = f"""
 WITH training AS MATERIALIZED (SELECT *, fecha_dia > max(fecha_dia) OVER () - 14 AS recent FROM ({TRAINING_TABLE})),
@@ -24,3 +24,15 @@ FROM panel JOIN (
     SELECT tienda_id, count(*) AS history_days, avg(sales) AS history_mean FROM panel WHERE NOT recent GROUP BY ALL
 ) USING (tienda_id)
 WHERE recent"""
+
+NEW_STORE_HOURS = f"""
+WITH hours AS (
+    SELECT tienda_id, sensor_id, fecha_dia::TIMESTAMP + to_hours(unnest(range(24))) AS hour_start, is_new
+    FROM (SELECT *, fecha_dia > max(fecha_dia) OVER () - 7 AS is_new FROM ({STORE_DAY_PANEL}))),
+sold AS (SELECT tienda_id, date_trunc('hour', fecha_venta) AS hour_start, count(*) n FROM ({SOLD_LINES}) GROUP BY ALL),
+latest AS (SELECT sensor_id, fecha, max((id, valor))[2] AS valor FROM ({CLEAN_READINGS}) GROUP BY ALL)
+SELECT tienda_id, hour_start, coalesce(n, 0) AS sales, if(fecha >= hour_start - INTERVAL 6 HOUR, valor, NULL) AS rain,
+    avg(coalesce(n, 0)) FILTER (NOT is_new) OVER (PARTITION BY tienda_id) AS history_mean
+FROM (FROM hours LEFT JOIN sold USING (tienda_id, hour_start)) h
+    ASOF LEFT JOIN latest r ON h.sensor_id = r.sensor_id AND hour_start >= fecha
+QUALIFY is_new AND history_mean IS NOT NULL"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chubasco.dashboard import queries as dashboard
 from chubasco.layers import gold
+from chubasco.layers import queries as layers
 from chubasco.model import evaluation, forecast, forest, queries, serving
 from chubasco.model.sql import FORECAST_HORIZON
 from chubasco.plans.sql import TRAINING_TABLE
@@ -69,12 +70,28 @@ def test_neither_test_labels_nor_row_order_reach_the_fit(planted, fitted):
     assert_rows(scored.select(*columns), fitted[1].select(*columns).collect())
 
 
-def test_a_table_without_a_training_side_is_predicted_but_not_judged(planted):
-    only_test_rows = forest.with_split(planted.where("tienda_id = 0")).where("split = 'test'").drop("split")
-    _, scored = forest.fit_and_score(only_test_rows)
-    rows = only_test_rows.count()
-    assert scored.where("prediction BETWEEN 10 AND 11").count() == rows > 0
-    assert_rows(evaluation.holdout_metrics(scored), [(rows, 0, rows, None, None, None)])
+def test_the_smallest_table_has_a_training_row_and_its_test_rows_stay_out(planted):
+    unlucky = forest.with_split(planted.where("tienda_id = 1")).where("split = 'test'").drop("split")
+    rows = forest.fit_and_score(unlucky)[1].toPandas()
+    [label] = rows.num_ventas[rows.split == "train"]
+    assert rows.num_ventas.nunique() > 1 and list(rows.prediction) == pytest.approx([label] * len(rows))
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, planted, monkeypatch, configure):
+    rows = materialize(planted.withColumn("tienda_id", F.expr("explode(sequence(tienda_id, 35, 9))")))
+    predictions = []
+    for cores in (2, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", cores)
+        predictions.append(sorted(forest.fit_and_score(rows.repartition(cores), depth=4)[1].collect()))
+    assert sum(row.split == "train" for row in predictions[0]) > 2000 and predictions[0] == predictions[1]
+
+
+def test_only_the_planted_signal_matters_on_the_test_rows(fitted):
+    model, scored = fitted
+    test_rows = scored.where("split = 'test'").drop("prediction")
+    increases = dict(evaluation.permutation_importance(model, test_rows).collect())
+    assert increases.pop("precip_promedio") > 10 and len(increases) == 7 and max(map(abs, increases.values())) < 0.1
 
 
 def test_a_saved_forest_predicts_alike_under_unchanged_rain(planted, fitted, tmp_path):
@@ -112,6 +129,12 @@ def test_cross_validation_scores_every_row_once_and_picks_a_depth_that_fits(plan
     assert evaluation.depth_search(planted.where("fecha_dia < '2024-01-12'")).isEmpty()
 
 
+def test_no_fold_is_scored_by_a_forest_that_has_seen_it(planted):
+    """Labels of pure noise can only be predicted by remembering them, which deep trees do."""
+    noise = planted.withColumn(forest.LABEL, F.expr("100 * pmod(xxhash64(tienda_id, fecha_dia, 'noise'), 2)"))
+    assert evaluation.depth_search(noise, depths=[10], folds=2).first().mae > 45
+
+
 def test_the_split_is_a_fifth_of_the_table_of_each_store_and_of_each_day(spark, medium_dir):
     split = queries.model_holdout_split(spark, medium_dir)
     expected = f"""
@@ -148,8 +171,14 @@ def test_store_means_are_judged_on_the_test_rows_only(spark, odd_dir):
     predicted = test.tienda_id.map(train.groupby("tienda_id").num_ventas.mean()).fillna(train.num_ventas.mean())
     errors = (test.num_ventas - predicted).abs()
     assert queries.store_mean_errors(spark, odd_dir).first().mae == pytest.approx(errors.mean())
-    by_region = queries.store_mean_errors_by_region(spark, odd_dir).drop("r2")
-    assert_rows(by_region, errors.groupby(test.region_id).mean().items())
+
+    def summary(region: int, own) -> tuple:
+        spread = test.num_ventas[own.index].var(ddof=0)
+        return region, own.mean(), 1 - (own**2).mean() / spread if spread else None
+
+    expected = [summary(*group) for group in errors.groupby(test.region_id)]
+    assert any(r2 is not None for *_, r2 in expected)
+    assert_rows(queries.store_mean_errors_by_region(spark, odd_dir), expected)
 
 
 def test_the_dashboard_and_the_error_report_show_the_same_model(spark, odd_dir):
@@ -183,6 +212,7 @@ def test_forecasts_ignore_the_horizon_and_survive_any_history(spark):
     assert {row.tienda_id for row in rows} == {1, 2, 3, 5, 6}
     assert all(0 <= row.forecast < 50 for row in rows)
     assert max(rows, key=lambda row: row.forecast)[:2] == (1, days[40])
+    assert not forecast.forecast_last_week(panel, spike_factor=None).where("tienda_id = 6 AND forecast > 50").isEmpty()
 
 
 WITHOUT_SALES = {
@@ -195,6 +225,10 @@ WITHOUT_SALES = {
     queries.model_rain_scenarios: [],
     queries.model_score_new_days: [],
     queries.store_sales_forecast: [],
+    queries.model_hourly_sales: [],
+    queries.model_standardized_ridge: [],
+    queries.store_sales_anomalies: [],
+    layers.model_retrain_promote: [],
 }
 
 

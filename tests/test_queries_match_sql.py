@@ -25,11 +25,12 @@ from chubasco.quality import sql as quality_sql
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
+    layers.silver_clean_sales: plans_sql.JUDGED_SALES,
     plans.clean_readings: plans_sql.CLEAN_READINGS,
     plans.daily_rainfall: plans_sql.DAILY_RAINFALL,
     plans.lines_in_fact_columns: plans_sql.LINES_IN_FACT_COLUMNS,
     plans.sensor_registry: plans_sql.SENSOR_REGISTRY,
-    plans.packed_readings: plans_sql.PACKED_READINGS,
+    plans.safely_named_fields: plans_sql.SAFELY_NAMED_FIELDS,
     plans.unpacked_readings: plans_sql.UNPACKED_READINGS,
     plans.matching_fields: plans_sql.MATCHING_FIELDS,
     plans.store_coordinates: plans_sql.STORE_COORDINATES,
@@ -49,7 +50,7 @@ STATEMENTS = {
     plans.reading_times: plans_sql.READING_TIMES,
     plans.dated_lines: plans_sql.DATED_LINES,
     plans.invoiced_calendar: plans_sql.INVOICED_CALENDAR,
-    plans.store_positions: plans_sql.STORE_POSITIONS,
+    plans.sensor_bearings: plans_sql.SENSOR_BEARINGS,
     plans.record_values: plans_sql.RECORD_VALUES,
     plans.sales_per_employee: plans_sql.SALES_PER_EMPLOYEE,
     plans.enriched_sales: plans_sql.ENRICHED_SALES,
