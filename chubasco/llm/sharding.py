@@ -1,7 +1,7 @@
 """Shards of equal size by histogram sort (Kalé and Krishnan, ICPP 1993), in DataFrame functions alone.
 
-Each round counts the exact bytes between candidate key boundaries, and the next one probes more finely where a
-splitter is still too far from its target. Rounds read keys and sizes only. The rows themselves are exchanged once.
+Each pass counts the exact bytes between candidate key boundaries, and the next one probes more finely where a
+splitter is still too far from its target. Passes read keys and sizes only. The rows themselves are exchanged once.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chubasco.llm.frames import unused_name
 from chubasco.runtime import materialize, scratch_scope
 
-_PROBES_PER_ROUND = 4096
+_PROBES_PER_PASS = 4096
 _LEAST_PROBES_PER_CELL = 8
 _RANGES_PER_TASK = 4
 _MEMBER_BITS = 24
@@ -69,7 +69,7 @@ def find_splitters(sizes: DataFrame, ranges: int, tolerance: float) -> list[Spli
 
     Each misses its target by at most `tolerance` of all bytes, or lies as near to it as whole keys allow.
     """
-    probes = _probes_within(-(2**63), 2**63 - 1, _PROBES_PER_ROUND)
+    probes = _probes_within(-(2**63), 2**63 - 1, _PROBES_PER_PASS)
     while cells := _histogram(sizes, probes):
         edges = list(map(Splitter, [*(c.low for c in cells), None], accumulate((c.rows for c in cells), initial=0)))
         below = list(accumulate((cell.bytes for cell in cells), initial=0))
@@ -85,7 +85,7 @@ def find_splitters(sizes: DataFrame, ranges: int, tolerance: float) -> list[Spli
         if not coarse:
             return splitters
         for cell in coarse:
-            probes |= _probes_within(cell.low, cell.high, max(_LEAST_PROBES_PER_CELL, _PROBES_PER_ROUND // len(coarse)))
+            probes |= _probes_within(cell.low, cell.high, max(_LEAST_PROBES_PER_CELL, _PROBES_PER_PASS // len(coarse)))
     return [Splitter(None, 0)] * (ranges - 1)
 
 

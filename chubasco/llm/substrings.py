@@ -1,11 +1,11 @@
 """Substring deduplication by recompression (after Jeż, "Recompression", JACM 2016).
 
-Rounds replace runs and pairs of symbols by new symbols, starting from the words. A symbol is named by a hash of
+Passes replace runs and pairs of symbols by new symbols, starting from the words. A symbol is named by a hash of
 its parts, so every task of the job gives the same names without exchanging a dictionary. Whether words form a
 symbol depends only on them and on one word to either side, so equal windows hold the same interior symbols wherever
 they stand. The window's anchor is the first of those to reach seven words, or else the longest.
 
-Consecutive windows with one anchor form a stretch, and only stretches are shuffled, about one for five words. A
+Consecutive windows with one anchor form a stretch, and only stretches are shuffled, about one for six words. A
 stretch whose anchor occurs nowhere else is new. Where all stretches of an anchor are equal, the later ones are
 repeats. The few that remain, mostly at the ends of repeats, are verified window by window.
 """
@@ -39,9 +39,9 @@ _TELLING_WORDS = 7
 
 
 def recompress(words: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The name, first word and length of every symbol of at most `longest` words, by round and then by position.
+    """The name, first word and length of every symbol of at most `longest` words, by level and then by position.
 
-    A joint between symbols is ranked by a hash of the two words that meet there. Each round closes the joints that
+    A joint between symbols is ranked by a hash of the two words that meet there. Each pass closes the joints that
     rank below both their neighbours, which makes a pair. Repeated symbols have joints of one rank: those close
     together, which makes a run.
     """
@@ -75,7 +75,7 @@ def anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The names of all symbols, and for the window that starts at each word the number of its anchor among them."""
     interior = window - 2
     names, starts, lengths = recompress(words, interior)
-    # Length decides, then name, then round and position. None of them looks outside the window.
+    # Length decides, then name, then level and position. None of them looks outside the window.
     merits = np.where(lengths < _TELLING_WORDS, lengths, np.maximum(127 - lengths, _TELLING_WORDS)) << 56
     merits |= (names >> np.uint64(40)).astype(np.int64) << 32 | np.arange(len(names))
     best = merits[: len(words)]
