@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -22,49 +23,63 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chubasco.llm.frames import arrow_schema, broadcast_model, record_batch, slices
-from chubasco.llm.words import expand
 from chubasco.runtime import materialize, small_frame
 
 CAPACITY = 2048
 
+_IDS = pa.large_list(pa.uint32())
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = "length bigint, first bigint, after bigint, per_sequence bigint, first_sequence bigint, first_offset bigint"
 
 # The distinct words of so much text are tokenized together.
 _VOCABULARY_BYTES = 2**25
-_WORDS_PER_CALL = 4096
 
+# Nearly every word is a run of Latin-1 letters, with perhaps some ASCII punctuation and more after it.
+_LETTERS = "".join(letter for letter in map(chr, [*range(0x80), *range(0xC0, 0x100)]) if letter.isalpha())
+_LETTERS_AND_REST = rf"(?s)^(?P<letters>[{_LETTERS}]+)(?P<rest>(?:[\x00-\x40\x5B-\x60\x7B-\x7F].*)?)$"
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all `words` in a row, and how many each word has."""
-    ids, counts = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, "<u4"))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(counts)
+
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encode_distinct(texts: pa.Array, encode: Callable[[str], list[int]]) -> tuple[pa.Array, np.ndarray]:
+    """The ids of each distinct text, and each text's place among those."""
+    numbered = texts.dictionary_encode()
+    encoded = (pa.array(list(map(encode, some)), _IDS) for some in batched(numbered.dictionary.to_pylist(), 4096))
+    return pa.concat_arrays(list(encoded)), numbered.indices.to_numpy()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word.
+
+    Normalising and splitting cost far more than the model itself. A word's leading letters need no splitting and are
+    normalised letter by letter, so they go straight to the model. Only the rest takes the whole way.
+    """
+    normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling, tokenize = {ord(letter): split(normalise(letter))[0][0] for letter in _LETTERS}, tokenizer.model.tokenize
+    letters, rests = pc.extract_regex(words, _LETTERS_AND_REST).flatten()
+    heads, head = _encode_distinct(letters.fill_null(""), lambda run: [t.id for t in tokenize(run.translate(spelling))])
+    tails, tail = _encode_distinct(pc.coalesce(rests, words), partial(_encode, tokenizer))
+    parts = pa.concat_arrays([heads, tails]).take(np.column_stack([head, len(heads) + tail]).ravel())
+    return pa.LargeListArray.from_arrays(parts.offsets.to_numpy()[::2], parts.values)
 
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     """The ids of each text, put together from those of its words. Each distinct word is tokenized once."""
     split = [pc.ascii_split_whitespace(texts[part]) for part in slices(texts)]
     numbered = pa.chunked_array([part.values for part in split]).dictionary_encode()
-    text_ends = [part.offsets.to_numpy()[1:] for part in split]
+    text_starts = [part.offsets.to_numpy()[1:-1] for part in split]
     del split
-    ids, counts = _encode_words(tokenizer, numbered.chunk(0).dictionary)
-    starts = np.cumsum(counts) - counts
-    for part, ends in zip(numbered.chunks, text_ends, strict=True):
-        words = part.indices.to_numpy()
-        sizes = counts[words]
-        after = np.cumsum(sizes)
-        tokens = ids[np.repeat(starts[words] - after + sizes, sizes) + np.arange(after[-1])]
-        yield from np.split(tokens, after[ends[:-1] - 1])
+    vocabulary = _encode_words(tokenizer, numbered.chunk(0).dictionary)
+    for part, starts in zip(numbered.chunks, text_starts, strict=True):
+        words = vocabulary.take(part.indices)
+        yield from np.split(words.values.to_numpy(), words.offsets.to_numpy()[starts])
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     for text in texts:
-        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4")
+        yield np.array(_encode(tokenizer, text.as_py()), np.uint32)
 
 
 def tokenize_pieces(
@@ -75,7 +90,7 @@ def tokenize_pieces(
     A row has `doc_id`, `piece` from 0, its `start` in the document, its `length`, and the `ids` as little-endian
     unsigned 32-bit integers. Null and empty texts give the end id alone, and repeated rows each give their pieces.
     Only the submitting machine reads `tokenizer_file`. `by_word` is several times faster, and gives the same ids if
-    the tokenizer splits at white space and drops it.
+    the tokenizer drops white space and takes every run of letters apart from what follows it.
     """
     tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
@@ -86,7 +101,7 @@ def tokenize_pieces(
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
         for part in slices(batch["text"], _VOCABULARY_BYTES):
             for doc_id, tokens in zip(batch["doc_id"][part].to_pylist(), encode(shared.value, batch["text"][part])):
-                ids = tokens.tobytes() + end
+                ids = tokens.astype("<u4", copy=False).tobytes() + end
                 for piece, start in enumerate(range(0, len(tokens) + 1, capacity)):
                     own = ids[4 * start : 4 * (start + capacity)]
                     yield doc_id, piece, start, len(own) // 4, own
