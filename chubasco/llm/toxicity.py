@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.llm.frames import broadcast_model, map_texts, text_function, with_fields
@@ -159,20 +159,26 @@ def _folded_examples(docs: pa.RecordBatch) -> list:
     return [docs["toxic"], np.minimum.reduceat(runs, np.flatnonzero(start == 0)), texts]
 
 
-def _first_of_each_label(rows: DataFrame, key: str, most: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64(key)))
-    return rows.withColumn("place", place).where(F.col("place") <= most).drop("place")
+def _drawn(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Of each label, the `most` rows whose unique `key` has the least hash. Few others get as far as being sorted."""
+    draw, sizes = F.xxhash64(key), dict(rows.groupBy("toxic").count().collect())
+
+    def of_label(label: bool) -> DataFrame:
+        stands_a_chance = draw / 2.0**64 + 0.5 <= 2 * most / sizes.get(label, 1)
+        return rows.where((F.col("toxic") == label) & stands_a_chance).orderBy(draw).limit(most)
+
+    return of_label(True).union(of_label(False))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """At most `most` folded texts of each label. A family of copies gives one, or its every word would look toxic."""
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    labels = _first_of_each_label(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", most)
+    labels = _drawn(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id", most)
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     folded = map_texts(labelled, _folded_examples, "toxic boolean, family bigint, text string")
     families = materialize(folded.groupBy("toxic", "family").agg(F.min("text").alias("text")))
     # Ids need not be unique, so the bound on the labels alone does not bound the texts.
-    chosen = _first_of_each_label(families.select("toxic", "family"), "family", most)
+    chosen = _drawn(families.select("toxic", "family"), "family", most)
     return families.join(F.broadcast(chosen), ["toxic", "family"])
 
 
