@@ -83,5 +83,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     winners = distil(pages.sparkSession, lambda: _winning_rules(located.select(address.alias("address")), rules))
     key, winner = unused_name(pages, "address"), unused_name(pages, "winner")
     verdict = F.coalesce(F.col(winner).verdict, F.when(F.col("host") == "", BLOCK).otherwise(default))
-    judged = located.withColumn(key, address).join(winners.toDF(key, winner), key, "left")
+    # The winners grow with the pages, and compress so well that their files would pass for small.
+    judged = located.withColumn(key, address).join(winners.toDF(key, winner).hint("merge"), key, "left")
     return judged.withColumns({"rule": F.col(winner).rule, "verdict": verdict}).drop(key, winner)
