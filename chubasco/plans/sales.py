@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chubasco.operators.joins import salted_join
 from chubasco.plans.readings import RAINFALL_COLUMNS, SENSOR_DAY
-from chubasco.runtime import Plan, concurrently, lookup, materialize, materialize_observed
+from chubasco.runtime import Plan, concurrently, lookup, materialize_observed
 
 LINE_COLUMNS = ("venta_id", "tienda_id", "factura_id", "fecha_venta", "fecha_dia", "product_id", "tipo_compra_id")
 SENSOR_COLUMNS = ("sensor_id", "sensor_nombre", "distancia_km")
@@ -103,6 +103,5 @@ def enriched_lines(sales: DataFrame, tickets: DataFrame, stores: Plan, rainfall:
         return materialize_observed(rainfall(), days=F.collect_set(F.unix_date("fecha_dia")))
 
     parts = [partial(sale_lines, sales, tickets, "left"), partial(days_of, with_sale_day(tickets))]
-    parts += [lambda: materialize(stores()), stored_rainfall]
-    lines, sold_on, store_rows, (daily, seen) = concurrently(sales.sparkSession, parts)
+    lines, sold_on, store_rows, (daily, seen) = concurrently(sales.sparkSession, [*parts, stores, stored_rainfall])
     return with_store_days(lines, store_rows, daily, sold_on & set(seen["days"]))
