@@ -19,6 +19,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, every class that generated code names is first asked for over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # For a JVM that this process starts, and that then runs the tasks as well. `spark-submit` starts its own.
+    "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
     "spark.ui.enabled": "false",
 }
 

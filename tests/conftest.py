@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chubasco import runtime
-from chubasco.session import get_session
+from chubasco.session import DEFAULT_SETTINGS, get_session
 from chubasco.sources.lake import Lake
 from tests.sample_sources import odd_tables, write_sources
 
@@ -18,7 +18,8 @@ from tests.sample_sources import odd_tables, write_sources
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
     # The inputs are too small for the JVM's optimising compiler to earn back its own time.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    java_options += DEFAULT_SETTINGS["spark.driver.extraJavaOptions"]
     session = get_session(
         "chubasco tests",
         {
@@ -26,7 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={home / 'derby.log'}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # Any join that degenerates into all pairs fails the test that runs it.
