@@ -1,7 +1,8 @@
 """Finding and cutting benchmark passages with a generalised suffix automaton of the benchmark's items.
 
 Documents stream through the automaton word by word, which tracks the longest match that ends at each. The corpus
-is never shuffled unless the benchmark is too large for one automaton.
+is read once and never shuffled, unless the benchmark is too large for one automaton. Then it is read twice and
+joined once, however many automata there are.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from chubasco.llm.frames import (
     with_facts,
     with_fields,
 )
+from chubasco.llm.sieve import suspects
 from chubasco.llm.words import NORMALISED, Words, combine, merge_spans
-from chubasco.runtime import materialize
+from chubasco.runtime import distil, materialize
 
 WINDOW = 13
 COVERAGE = 0.05
@@ -159,6 +161,26 @@ def _scan(texts: pa.Array, earlier: pa.Array, benchmark: Broadcast) -> list:
     return [words.counts, hits, merged, [sorted(own - {None}) for own in items], longest, cut]
 
 
+def _scanned(benchmark: Broadcast, earlier: Column) -> Column:
+    return text_function(partial(_scan, benchmark=benchmark), _RESULT)("text", earlier.cast(_FINDINGS))
+
+
+def _shared_benchmark(items: DataFrame, part: int, window: int) -> Broadcast:
+    return broadcast_model(items.sparkSession, _Benchmark(items.where(F.col("part") == part).toArrow(), window))
+
+
+def _findings(docs: DataFrame, items: DataFrame, parts: range, window: int) -> DataFrame:
+    """What the automata of `parts` have `found` under each document key. They read only the texts that may be hit."""
+    texts, found = materialize(suspects(docs.select(*document_key(), "text"), items, window)), []
+    kept = F.struct("found.hit_spans", "found.items", "found.longest_match").alias("found")
+    for part in parts:
+        benchmark = _shared_benchmark(items, part, window)
+        scanned = texts.select(*DOCUMENT_KEY, _scanned(benchmark, F.lit(None)).alias("found"))
+        found.append(materialize(scanned.where("found.n_hit > 0").select(*DOCUMENT_KEY, kept)))
+        benchmark.destroy()
+    return reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY).agg(F.collect_set("found").alias("found"))
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -176,31 +198,22 @@ def find_contamination(
 
     Null and empty texts and items have no words and match nothing. An item without an id hits but is not listed.
     Repeated rows get equal results. An automaton takes about `automaton_bytes` of item text at most; a larger
-    benchmark is dealt to several, at the price of a pass over the corpus for each.
+    benchmark is dealt to several, with the same results.
     """
     items = benchmark.selectExpr("string(item_id) AS item", "text").where("text != ''").distinct()
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / automaton_bytes))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts)))
 
-    def scan(part: int, earlier: Column) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow()
-        automaton = broadcast_model(docs.sparkSession, _Benchmark(own, window))
-        return text_function(partial(_scan, benchmark=automaton), _RESULT)("text", earlier)
-
-    def findings(part: int) -> DataFrame:
-        found = docs.select(*document_key(), scan(part, F.lit(None).cast(_FINDINGS)).alias("found"))
-        kept = F.struct("found.hit_spans", "found.items", "found.longest_match")
-        return materialize(found.where("found.n_hit > 0").select(*DOCUMENT_KEY, kept.alias("found")))
-
-    name, earlier = unused_name(docs, "earlier"), F.lit(None).cast(_FINDINGS)
+    name, earlier = unused_name(docs, "earlier"), F.lit(None)
     if parts > 1:
-        found = reduce(DataFrame.union, map(findings, range(1, parts)))
-        docs = with_facts(docs, found.groupBy(*DOCUMENT_KEY).agg(F.collect_set("found").alias("found")), name)
-        earlier = F.col(name).found
+        found = distil(docs.sparkSession, partial(_findings, docs, items.where("part > 0"), range(1, parts), window))
+        # The findings grow with the corpus, and compress so well that their files would pass for small.
+        docs, earlier = with_facts(docs, found.hint("merge"), name), F.col(name).found
     verdict = {
         "clean_text": F.coalesce("clean_text", "text"),
         "contaminated": F.when(F.col("n_hit") > 0, F.col("n_hit") / F.col("n_words") >= coverage).otherwise(False),
     }
-    return with_fields(docs, scan(0, earlier)).withColumns(verdict).drop(name)
+    return with_fields(docs, _scanned(_shared_benchmark(items, 0, window), earlier)).withColumns(verdict).drop(name)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
