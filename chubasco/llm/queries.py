@@ -130,11 +130,19 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.tokenize_pieces(docs, tokenizer, by_word=True)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of `docs` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.tokenize_pieces(docs, tokenizer, by_word=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of `docs` in sequences of at most 2,048, each with the ids and offsets of its documents."""
+    return packing.assemble_sequences(packing.pack(_pieces(docs, tokenizer_dir)))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

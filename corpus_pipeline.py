@@ -2,20 +2,23 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
-Each stage takes what the one before it kept. All but the last return the columns of the documents.
+Each stage takes what the one before it kept. All but the last return the columns of the documents. The command
+writes the token ids of each sequence; with `--layout` it writes only where each piece goes, as `run` returns it.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chubasco.files import Folder
 from chubasco.llm import decontamination, near_duplicates, queries, substrings, toxicity
 from chubasco.llm.tables import read_table
-from chubasco.runtime import distil
+from chubasco.runtime import distil, scratch_scope
 from chubasco.session import get_session
 
 
@@ -67,17 +70,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+def _through(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable[..., DataFrame]]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = distil(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    Only the last result outlasts the call. The copies of the corpus that the other stages wrote are removed.
+    """
+    _, last = STAGES[-1]
+    return distil(spark, lambda: last(spark, _through(spark, sf_dir, STAGES[:-1]), sf_dir))
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Clean the folder's documents as `run` does, and write their packed token ids to the new folder `output`."""
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"{output} exists already.")
+    with scratch_scope():
+        queries.training_sequences(_through(spark, sf_dir, STAGES[:-1])).write.parquet(output)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("corpus", help="the folder with documents, labels and benchmark as Parquet")
-    parser.add_argument("output", help="a new folder for the packing layout")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--layout", action="store_true", help="write where each piece goes, without its token ids")
     arguments = parser.parse_args()
-    run(get_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+    session = get_session("corpus pipeline")
+    if arguments.layout:
+        run(session, arguments.corpus).write.parquet(arguments.output)
+    else:
+        write_sequences(session, arguments.corpus, arguments.output)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from chubasco.files import Folder
 from chubasco.llm import queries
 from chubasco.llm.tables import read_table
-from chubasco.runtime import materialize, small_frame
+from chubasco.runtime import materialize, scratch_path, small_frame
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 
 TOXIC = range(0, 200, 8)
@@ -52,8 +56,30 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, tmp_path):
     assert all(row.n_chars == len(row.text) and row.n_words == "n_words" for row in kept if row.text)
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_written_sequences_hold_the_tokens_of_the_cleaned_texts(spark, tmp_path):
+    chance = random.Random(12)
+    texts = {doc_id: " ".join(prose(chance, 60)) for doc_id in range(30)}
+    rows = [*texts.items(), (30, texts[0]), (31, f"{texts[1]} {texts[2]} and a few more words")]
+    folder, output = _write_corpus(spark, tmp_path, rows, [], []), str(tmp_path / "sequences")
+    corpus_pipeline.write_sequences(spark, folder, output)
+
+    written = {}
+    for row in spark.read.parquet(output).collect():
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) <= 2048
+        written |= {doc_id: own.tolist() for doc_id, own in zip(row.doc_ids, np.split(ids, row.offsets[1:]))}
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)).encode
+    texts[31] = "and a few more words"
+    assert written == {doc_id: [*encode(text, add_special_tokens=False).ids, 0] for doc_id, text in texts.items()}
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, folder, output)
+
+
+def test_an_empty_corpus_gives_no_sequences_and_only_the_result_stays(spark, tmp_path):
+    scratch = Folder(spark, os.path.dirname(scratch_path(spark, "rows")))
+    before = set(scratch.entries())
     packed = corpus_pipeline.run(spark, _write_corpus(spark, tmp_path, [], [], []))
+    assert len(set(scratch.entries()) - before) == 1
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert packed.isEmpty()
 
