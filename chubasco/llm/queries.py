@@ -76,7 +76,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         sharding.grouped_key(text, F.col("doc_id")).alias("key"),
     )
-    assigned = sharding.assign_shards(rows, F.col("key"), F.col("size"), SHARDS)
+    assigned = sharding.assign_shards(rows, F.col("key"), F.col("size"), SHARDS, divide_ties=True)
     return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(null) grown_shard")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chubasco.llm.frames import unused_name
@@ -22,13 +22,25 @@ _PROBES_PER_PASS = 4096
 _LEAST_PROBES_PER_CELL = 8
 _RANGES_PER_TASK = 4
 _MEMBER_BITS = 24
+_TAG_BITS = 30
 
 
 class Splitter(NamedTuple):
-    """The least key of a range, or None if no key lies that high, and the number of rows below it."""
+    """The least key of a range, or None if no key lies that high, and the number of rows below it.
+
+    It `is_tied` if it misses the tolerance because its target lies among several rows of one key.
+    """
 
     key: int | None
     rows_below: int
+    is_tied: bool = False
+
+
+class _Cell(NamedTuple):
+    low: int
+    high: int
+    rows: int
+    bytes: int
 
 
 def grouped_key(group: Column, member: Column) -> Column:
@@ -38,8 +50,9 @@ def grouped_key(group: Column, member: Column) -> Column:
 
 
 def _constants(values: Sequence[int]) -> Column:
+    kind = "bigint" if all(-(2**63) <= value < 2**63 for value in values) else "decimal(38, 0)"
     # One literal that the optimizer folds into an array is far cheaper to build than a literal for each value.
-    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<bigint>")
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast(f"array<{kind}>")
 
 
 def _passed(key: Column, boundaries: Sequence[int]) -> Column:
@@ -53,23 +66,23 @@ def _passed(key: Column, boundaries: Sequence[int]) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def _histogram(sizes: DataFrame, probes: set[int]) -> list[Row]:
+def _histogram(sizes: DataFrame, probes: set[int]) -> list[_Cell]:
     """The filled cells between the probes, in order: their lowest and highest key, rows and bytes."""
     cells = sizes.groupBy(_passed(F.col("key"), sorted(probes)).alias("cell"))
     totals = ("min(key) AS low", "max(key) AS high", "count(*) AS rows", "sum(size) AS bytes")
-    return sorted(cells.agg(*map(F.expr, totals)).collect())
+    return sorted(_Cell(*map(int, row)) for row in cells.agg(*map(F.expr, totals)).drop("cell").collect())
 
 
 def _probes_within(low: int, high: int, count: int) -> set[int]:
     return {high - (high - low) * step // count for step in range(count)}
 
 
-def find_splitters(sizes: DataFrame, ranges: int, tolerance: float) -> list[Splitter]:
-    """Splitters that cut rows of `key` and `size` into `ranges` ranges of equal bytes.
+def find_splitters(sizes: DataFrame, ranges: int, tolerance: float, key_bits: int = 64) -> list[Splitter]:
+    """Splitters that cut rows of `key`, a signed integer of `key_bits`, and `size` into `ranges` ranges of equal bytes.
 
     Each misses its target by at most `tolerance` of all bytes, or lies as near to it as whole keys allow.
     """
-    probes = _probes_within(-(2**63), 2**63 - 1, _PROBES_PER_PASS)
+    probes = _probes_within(-(2 ** (key_bits - 1)), 2 ** (key_bits - 1) - 1, _PROBES_PER_PASS)
     while cells := _histogram(sizes, probes):
         edges = list(map(Splitter, [*(c.low for c in cells), None], accumulate((c.rows for c in cells), initial=0)))
         below = list(accumulate((cell.bytes for cell in cells), initial=0))
@@ -78,9 +91,10 @@ def find_splitters(sizes: DataFrame, ranges: int, tolerance: float) -> list[Spli
             target = below[-1] * number / ranges
             cell = min(bisect_right(below, target), len(cells)) - 1
             miss, edge = min((abs(below[edge] - target), edge) for edge in (cell, cell + 1))
-            splitters.append(edges[edge])
+            is_far, has_one_key = miss > tolerance * below[-1], cells[cell].low == cells[cell].high
+            splitters.append(edges[edge]._replace(is_tied=is_far and has_one_key and cells[cell].rows > 1))
             probes |= {edges[cell].key, edges[cell + 1].key} - {None}
-            if miss > tolerance * below[-1] and cells[cell].low < cells[cell].high:
+            if is_far and not has_one_key:
                 coarse.add(cells[cell])
         if not coarse:
             return splitters
@@ -89,31 +103,48 @@ def find_splitters(sizes: DataFrame, ranges: int, tolerance: float) -> list[Spli
     return [Splitter(None, 0)] * (ranges - 1)
 
 
-def assign_shards(rows: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.002) -> DataFrame:
+def _tagged(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` with further low bits on their `key` that tell equal keys apart. Stored, so that retries see the same."""
+    tag = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(2**_TAG_BITS))
+    return materialize(rows.withColumn(key, F.col(key).cast("decimal(19, 0)") * 2**_TAG_BITS + tag))
+
+
+def assign_shards(
+    rows: DataFrame, key: Column, size: Column, shards: int, tolerance: float = 0.002, divide_ties: bool = False
+) -> DataFrame:
     """Every row with its `shard` and its `slot` there, both from 0 and in order of the bigint `key`.
 
-    A shard's total `size` is within `tolerance` of the mean, or as near as whole keys allow: rows with equal keys
-    stay together, and too few or too large rows leave shards empty. A null key comes first, and a null or negative
-    size counts as zero. The two columns replace any of the same names. A shard is cut into several ranges, so there
-    may be far more tasks than shards.
+    A shard's total `size` is within `tolerance` of the mean, or as near as whole keys allow, and too few or too large
+    rows leave shards empty. Rows with equal keys stay together unless `divide_ties` is set. Then those that stand in
+    the way of balance are divided too, in no defined order and at the price of storing the rows once.
+
+    A null key comes first, and a null or negative size counts as zero. The two columns replace any of the same names.
+    A shard is cut into several ranges, so there may be far more tasks than shards.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
+    key_name, size_name, range_name = (unused_name(rows, name) for name in ("key", "size", "range"))
     key, size = F.coalesce(key.cast("bigint"), F.lit(-(2**63))), F.greatest(size.cast("bigint"), F.lit(0))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_shard = math.ceil(_RANGES_PER_TASK * tasks / shards)
-    with scratch_scope():
-        sizes = materialize(rows.select(key.alias("key"), size.alias("size")))
-        splitters = find_splitters(sizes, shards * per_shard, tolerance / (2 * shards))
+
+    def splitters_of(keyed: DataFrame, key_bits: int) -> list[Splitter]:
+        with scratch_scope():
+            sizes = materialize(keyed.select(key_name, size_name).toDF("key", "size"))
+            return find_splitters(sizes, shards * per_shard, tolerance / (2 * shards), key_bits)
+
+    keyed = rows.withColumns({key_name: key, size_name: size})
+    splitters = splitters_of(keyed, 64)
+    if divide_ties and any(splitter.is_tied for splitter in splitters):
+        keyed = _tagged(keyed, key_name)
+        splitters = splitters_of(keyed, 64 + _TAG_BITS)
 
     below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = _constants([count - below[number - number % per_shard] for number, count in enumerate(below)])
-    key_name, range_name = unused_name(rows, "key"), unused_name(rows, "range")
     own_range = _passed(F.col(key_name), [splitter.key for splitter in splitters if splitter.key is not None])
     place = F.row_number().over(Window.partitionBy(range_name).orderBy(key_name)) - 1
     placed = {"shard": F.expr(f"int({range_name} div {per_shard})"), "slot": F.get(first_slots, range_name) + place}
-    ranged = rows.withColumn(key_name, key).withColumn(range_name, own_range)
-    return ranged.withColumns(placed).drop(key_name, range_name)
+    return keyed.withColumn(range_name, own_range).withColumns(placed).drop(key_name, size_name, range_name)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

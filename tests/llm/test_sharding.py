@@ -18,10 +18,10 @@ from tests.llm.corpora import with_clashing_columns
 SCHEMA = "key bigint, size bigint"
 
 
-def _assigned(spark, rows: list[tuple], shards: int) -> list:
+def _assigned(spark, rows: list[tuple], shards: int, divide_ties: bool = False) -> list:
     """The rows in order of shard and slot, after checking that this is the order of their keys and has no gaps."""
     frame = with_clashing_columns(small_frame(spark, rows, SCHEMA), "range", "shard")
-    found = assign_shards(frame, F.col("key"), F.col("size"), shards).collect()
+    found = assign_shards(frame, F.col("key"), F.col("size"), shards, divide_ties=divide_ties).collect()
     found.sort(key=lambda row: (row.shard, row.slot))
     assert Counter(row[:3] for row in found) == Counter((*row, "range") for row in rows)
     keys = [-(2**63) if row.key is None else row.key for row in found]
@@ -50,6 +50,20 @@ def test_odd_rows_all_get_a_place(spark, rows):
     assert all(0 <= row.shard < 4 for row in found)
 
 
+@pytest.mark.parametrize("hot_key", [None, 0, 2**63 - 1])
+def test_a_key_with_a_third_of_the_rows_is_divided_on_request(spark, hot_key):
+    chance = random.Random(6)
+    rows = [(hot_key, 9)] * 10_000 + [(chance.randrange(-(2**63), 2**63), 9) for _ in range(20_000)]
+    counts = Counter(row.shard for row in _assigned(spark, rows, 10, divide_ties=True))
+    assert list(counts.values()) == pytest.approx([3000] * 10, rel=0.002)
+
+
+def test_the_query_balances_rows_that_are_all_alike(spark, tmp_path):
+    spark.range(400).selectExpr("bigint(null) doc_id", "'same' text").write.parquet(f"{tmp_path}/documents.parquet")
+    places = queries.document_shards(spark, str(tmp_path)).select("shard", "slot")
+    assert_rows(places, [(shard, slot) for shard in range(40) for slot in range(10)])
+
+
 def test_only_a_group_too_large_for_balance_is_divided(spark, tmp_path):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id div 4) AS team")
     assigned = assign_shards(rows, grouped_key(F.col("team"), F.col("id")), F.lit(1), 10)
