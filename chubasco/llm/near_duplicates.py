@@ -4,10 +4,10 @@ Texts whose signatures agree on a whole band meet in a bucket, and every link is
 A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Equal texts become one node.
-2. Each node is compared with a single hub, the best-connected node of its buckets. That settles a family of near
-   copies of any size in linear time.
-3. Buckets that are still divided are cut into blocks. Tasks compare the signatures of two blocks, leaving out
-   blocks that the hub has already united, and only texts with a likely partner are fetched for the exact test.
+2. Each node is compared with a single hub, the best-connected node of its buckets, and each hub with another hub.
+   That settles a family of near copies of any size in linear time, even one with several centres.
+3. Buckets that are still divided are cut into blocks. Tasks compare the signatures of two blocks, but never two of
+   the bucket's largest family, and only texts with a likely partner are fetched for the exact test.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from chubasco.llm.frames import DOCUMENT_KEY, document_key, id_of, map_groups, map_texts, unused_name
 from chubasco.llm.words import VERBATIM, Words, combine, expand, fingerprints
 from chubasco.operators.components import connected_components
-from chubasco.runtime import distil, materialize
+from chubasco.runtime import distil, materialize, materialize_observed
 
 # Where a uniform 64-bit hash falls among these is a Poisson number with mean one.
 _POISSON = np.cumsum([2**64 / (math.e * math.factorial(n)) for n in range(14)]).astype(np.uint64)
@@ -148,35 +148,61 @@ def _verify(candidates: DataFrame, texts: DataFrame, likeness: Likeness) -> Data
 
 
 def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """One row for each `node` in a `bucket` of several, with the bucket's `band` and `hub`."""
+    """One row for each `node` in a `bucket` of several, with the bucket's `band`, `hub` and `hub_company`.
+
+    A node's company is the number of others in all its buckets together, and the hub is the node with the most.
+    """
     size = 2 * likeness.band_size
     members = nodes.selectExpr("node", "signature", f"explode(sequence(0, {likeness.bands - 1})) AS band")
     members = members.selectExpr("node", "band", f"xxhash64(band, substr(signature, band * {size} + 1, {size})) bucket")
     sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
     members = materialize(members.join(sizes, "bucket").select("bucket", "band", "node", company.alias("company")))
-    hubs = materialize(members.groupBy("bucket").agg(F.expr("max((company, node)).node AS hub")))
+    hub = F.expr("max((company, node)).node AS hub"), F.expr("max(company) AS hub_company")
+    hubs = materialize(members.groupBy("bucket").agg(*hub))
     return materialize(members.join(hubs, "bucket").drop("company"))
 
 
-def _hub_candidates(members: DataFrame) -> DataFrame:
-    """A tile of two for each node: itself and the hub that it meets most often."""
-    chosen = members.groupBy("node").agg(F.mode("hub", deterministic=True).alias("hub")).where("node != hub")
-    pairs = chosen.selectExpr("node AS tile", "hub", "explode(array(node, hub)) AS node")
-    return pairs.selectExpr("tile", "node", "node AS label", "array_remove(array(hub), node) AS partners")
+def _hub_candidates(members: DataFrame, block_rows: int) -> DataFrame:
+    """Tiles in which each node meets one hub other than itself, the one that it shares most buckets with.
+
+    A hub has no more followers than company. That bounds a tile, and the hub's text is fetched once for each.
+    """
+    meetings = members.where("node != hub").groupBy("node", "hub", "hub_company").count()
+    chosen = meetings.groupBy("node").agg(F.expr("max((count, hub_company, hub)) AS best")).select("node", "best.*")
+    tile = f"xxhash64(hub, pmod(hash(node), ceil(hub_company / {block_rows}))) AS tile"
+    seats = chosen.selectExpr(tile, "hub", "explode(array(node, hub)) AS node").distinct()
+    return seats.selectExpr("tile", "node", "node AS label", "array_remove(array(hub), node) AS partners")
+
+
+def _families(to_hubs: DataFrame) -> DataFrame:
+    """Give each `node` that is linked to a hub the last hub of that chain as its `label`.
+
+    Every link leads to a better-connected node, so no chain is a circle. Each pass halves them.
+    """
+    labels = to_hubs.selectExpr("a AS node", "b AS label")
+    while True:
+        above = labels.selectExpr("node AS label", "label AS above")
+        climbed, seen = materialize_observed(labels.join(above, "label", "left"), moved=F.count("above"))
+        labels = climbed.selectExpr("node", "coalesce(above, label) AS label")
+        if not seen["moved"]:
+            return labels
 
 
 def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Deal labelled members to tiles, so that any two of one bucket whose labels differ meet in exactly one."""
-    blocks = members.groupBy("bucket").agg(
-        F.expr("min(label) != max(label) AS divided"),
-        F.expr(f"ceil(count_if(label != hub) / {block_rows}) AS loose"),
-        F.expr(f"ceil(count_if(label = hub) / {block_rows}) AS settled"),
+    families = members.groupBy("bucket", "label").count()
+    buckets = families.groupBy("bucket").agg(F.expr("max((count, label)) AS largest"), F.expr("sum(count) AS size"))
+    blocks = buckets.where("largest.count < size").selectExpr(
+        "bucket",
+        "largest.label AS main",
+        f"ceil((size - largest.count) / {block_rows}) AS loose",
+        f"ceil(largest.count / {block_rows}) AS settled",
     )
     return (
-        members.join(materialize(blocks.where("divided")), "bucket")
-        .withColumn("block", F.expr("if(label = hub, loose + pmod(hash(node), settled), pmod(hash(node), loose))"))
-        .withColumn("other", F.expr("explode(sequence(0, if(label = hub, loose, loose + settled) - 1))"))
+        members.join(materialize(blocks), "bucket")
+        .withColumn("block", F.expr("if(label = main, loose + pmod(hash(node), settled), pmod(hash(node), loose))"))
+        .withColumn("other", F.expr("explode(sequence(0, if(label = main, loose, loose + settled) - 1))"))
         .selectExpr(
             "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
             "block <= other AS leads",
@@ -194,8 +220,8 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     wanted = materialize(nodes.join(members.select("node").distinct(), "node").select(*DOCUMENT_KEY, "node"))
     texts = materialize(docs.dropDuplicates(DOCUMENT_KEY).join(wanted, DOCUMENT_KEY).select("node", "text"))
 
-    to_hubs = _verify(_hub_candidates(members), texts, likeness)
-    labelled = members.join(to_hubs.selectExpr("a AS node", "b AS label"), "node", "left")
+    families = _families(_verify(_hub_candidates(members, likeness.block_rows), texts, likeness))
+    labelled = members.select("bucket", "band", "node").join(families, "node", "left")
     tiles = _tiles(materialize(labelled.withColumn("label", F.coalesce("label", "node"))), likeness.block_rows)
     candidates = map_groups(
         tiles.join(nodes.select("node", "signature"), "node"),
@@ -203,7 +229,7 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
         partial(_likely_partners, likeness=likeness),
         "tile bigint, node bigint, label bigint, partners array<bigint>",
     )
-    return to_hubs.union(_verify(candidates, texts, likeness))
+    return families.toDF("a", "b").union(_verify(candidates, texts, likeness))
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -8,10 +8,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from chubasco.llm import queries
+from chubasco.llm import near_duplicates, queries
+from chubasco.llm.frames import map_groups
 from chubasco.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes, signature, similarity
 from chubasco.llm.tables import read_table
 from chubasco.llm.words import mix
+from chubasco.runtime import small_frame
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_DOCUMENTS, classes_by_all_pairs, documents, prose, with_clashing_columns
 
@@ -57,6 +59,30 @@ def test_classes_are_those_of_all_pairs(spark, likeness):
         assert (row.class_size, row.is_kept) == (sizes[row.class_id], row.doc_id == row.class_id)
 
 
+def test_a_large_family_with_two_centres_costs_a_few_rows_per_member(spark, monkeypatch):
+    chance = random.Random(5)
+    original = prose(chance, 400)
+    revised = original[:365] + prose(chance, 35)
+    texts = [_edited(chance, centre, 1) for centre in (original, revised) for _ in range(1500)]
+    dealt = []
+
+    def counting(rows, *arguments):
+        dealt.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found.select("class_id", "class_size").distinct(), [(0, len(texts))])
+    assert sum(dealt) < 1.25 * len(texts)
+
+
+def test_a_stranger_in_a_large_bucket_meets_each_member_once(spark):
+    rows = [*((7, 0, node, 0) for node in range(999)), (7, 0, 999, 999)]
+    members = small_frame(spark, rows, "bucket bigint, band int, node bigint, label bigint")
+    meetings = near_duplicates._tiles(members, block_rows=10).groupBy("node").count()
+    assert_rows(meetings.where("node != 999").select("count").distinct(), [(1,)])
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     names = "order", "version", "node", "first"
     kept = [(900, None), (None, "no id"), (903, "twin"), (903, "other")]
