@@ -25,10 +25,10 @@ from chubasco.plans import locations
 from chubasco.runtime import lookup
 from chubasco.session import get_session
 from chubasco.sources.jdbc import Database
-from chubasco.sources.lake import BRONZE, SILVER, Lake
+from chubasco.sources.lake import BRONZE, GOLD, SILVER, Lake
 from chubasco.sources.tables import Manifest, parquet_manifest
 from chubasco.streaming import alerts, readings, sales
-from chubasco.streaming.batches import catch_up, read_inbox
+from chubasco.streaming.batches import BATCHES_PER_PARTITION, catch_up, compact, read_inbox
 
 log = logging.getLogger(__name__)
 
@@ -157,6 +157,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    table = _lake(spark, args).table(args.layer, args.table)
+    log.info("Merged %d partitions of %s.", compact(table, args.batches), table.path)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     on_lake = argparse.ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="root folder of the lake")
@@ -215,6 +221,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--inbox", required=True, help="folder in which Parquet files arrive, under <table>/")
     option("--every", type=int, metavar="SECONDS", help="keep running; without this, stop once caught up")
     option("--bytes-per-batch", type=int, help="cut a backlog into batches of this size")
+
+    option = command("compact", _compact, "merge the small partitions that a stopped stream has appended", on_lake)
+    option("layer", choices=[SILVER, GOLD])
+    option("table")
+    option("--batches", type=int, default=BATCHES_PER_PARTITION, help="consecutive batches to a partition")
     return parser
 
 

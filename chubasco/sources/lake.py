@@ -81,6 +81,12 @@ class Table:
         """The folder of the current side. Unless the table is partitioned, any Spark reader can load it."""
         return f"{self.path}/{self._receipt().side}"
 
+    def partitions(self, partition_by: str) -> list[str]:
+        """The values, as text, for which the table has a partition. No data file is listed."""
+        receipt = self._receipt()
+        self._require_partitioning(receipt, partition_by)
+        return list(receipt.turns)
+
     def read(self, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         """The stored rows, with the columns and types they were written with, even if there are none.
 
@@ -116,8 +122,7 @@ class Table:
         if not (last := self._last_receipt()):
             self.overwrite(rows, partition_by=partition_by)
             return
-        if last.partition_by != partition_by:
-            raise SchemaMismatch(f"{self.path} is not partitioned by {partition_by}.")
+        self._require_partitioning(last, partition_by)
         self._require_same_columns(last, rows)
         kept = {value: turn for value, turn in last.turns.items() if value not in clear}
         turns = kept | self._save(rows, last, "dynamic")
@@ -135,6 +140,10 @@ class Table:
     def _sign(self, receipt: _Receipt) -> None:
         self.folder.write_marker(_RECEIPTS[receipt.serial % 2], asdict(receipt))
 
+    def _require_partitioning(self, receipt: _Receipt, partition_by: str) -> None:
+        if receipt.partition_by != partition_by:
+            raise SchemaMismatch(f"{self.path} is not partitioned by {partition_by}.")
+
     def _require_same_columns(self, receipt: _Receipt, rows: DataFrame) -> None:
         stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(receipt.schema)}
         if stored != dict(rows.dtypes):
@@ -147,8 +156,11 @@ class Table:
             rows.write.save(side, self.format, **options)
             return {}
         value, seen = partition_text(F.col(receipt.partition_by)), Observation()
-        idle_turn = value.isin([name for name, turn in receipt.turns.items() if turn == 0]).cast("int")
-        rows = rows.withColumn(_TURN, idle_turn).observe(seen, F.collect_set(value).alias("values"))
+        # One expression for all partitions: `isin` would call the JVM several times for each of them.
+        on_first_turn = ", ".join(f"'{name}'" for name, turn in receipt.turns.items() if turn == 0)
+        idle_turn = F.expr(f"int({_TURN} IN ({on_first_turn}))" if on_first_turn else "0")
+        rows = rows.withColumn(_TURN, value).withColumn(_TURN, idle_turn)
+        rows = rows.observe(seen, F.collect_set(value).alias("values"))
         rows.write.save(side, self.format, partitionBy=[receipt.partition_by, _TURN], **options)
         written = seen.get["values"]
         if not all(re.fullmatch(r"[\w.+-]+", name) for name in written):

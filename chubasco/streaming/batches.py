@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chubasco.runtime import scratch_scope
-from chubasco.sources.lake import Lake, Table
+from chubasco.sources.lake import Lake, Table, clustered
 from chubasco.sources.tables import SCHEMAS
 
 BATCH = "batch"
+BATCHES_PER_PARTITION = 1000
 
 
 def read_inbox(spark: SparkSession, inbox: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
@@ -43,6 +45,23 @@ def appended_rows(table: Table) -> DataFrame:
     return table.read().drop(BATCH)
 
 
+def compact(table: Table, batches_per_partition: int = BATCHES_PER_PARTITION) -> int:
+    """Merge the partitions of consecutive batches into few files, all or none, and return how many were merged.
+
+    Ranges that are already one partition are neither read nor written. The latest batch stays apart, because it may
+    be delivered again. The stream must not be running.
+    """
+    if batches_per_partition < 1:
+        raise ValueError("A partition must hold at least one batch.")
+    finished = sorted(map(int, table.partitions(BATCH)))[:-1]
+    sizes = Counter(batch // batches_per_partition for batch in finished)
+    merged = {str(batch) for batch in finished if sizes[batch // batches_per_partition] > 1}
+    if merged:
+        rows = table.read(merged.__contains__).withColumn(BATCH, F.col(BATCH) - F.col(BATCH) % batches_per_partition)
+        table.replace_partitions(clustered(rows, BATCH), BATCH, clear=merged)
+    return len(merged)
+
+
 def catch_up(job: DataStreamWriter) -> None:
     """Process everything that has arrived, and stop."""
     job.trigger(availableNow=True).start().awaitTermination()

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from chubasco.cli import main
 from chubasco.incremental.readings import current_readings_table, daily_rainfall_table, episodes_table
 from chubasco.incremental.sql import CURRENT_READINGS, RAIN_EPISODES
 from chubasco.plans.readings import CLEAN_TABLE, QUARANTINE_TABLE, RAINFALL_COLUMNS, SENSOR_DAY
@@ -16,9 +17,9 @@ from chubasco.plans.sql import DAILY_TOTALS, TRACED_READINGS
 from chubasco.plans.views import Views
 from chubasco.quality.sql import QUARANTINED_FIELDS
 from chubasco.runtime import materialize_all, small_frame
-from chubasco.sources.lake import GOLD, SILVER, Lake
+from chubasco.sources.lake import GOLD, SILVER, Lake, SchemaMismatch
 from chubasco.streaming import alerts, readings, sales
-from chubasco.streaming.batches import appended_rows, catch_up, read_inbox
+from chubasco.streaming.batches import BATCH, append_batch, appended_rows, catch_up, compact, read_inbox
 from chubasco.streaming.sql import ENRICHED_LINES, STORE_HOURLY_SALES
 from tests.compare import assert_matches_sql, assert_rows, data_files
 from tests.sample_sources import odd_tables, reading_document, write_rows
@@ -174,3 +175,25 @@ def test_a_batch_of_sales_leaves_distant_invoices_unread(lake, inbox):
     distant.write_text("damaged on purpose, so that reading it would fail")
     inbox.deliver(job, ticket=[(invoice, _at(0), 1, 1) for invoice in invoices[::2]])
     assert_rows(sales.hourly_sales_table(lake).read(), [(1, _at(0), 2, 2)])
+
+
+def test_compaction_keeps_every_row_once_and_leaves_finished_ranges_alone(spark, lake):
+    table, rows = lake.table(SILVER, "numbers"), spark.range(7).selectExpr("id", f"id AS {BATCH}")
+    table.replace_partitions(rows.where("id > 0"), BATCH)
+    assert main(["compact", SILVER, "numbers", "--lake", lake.root, "--batches", "4"]) == 0
+    assert sorted(table.partitions(BATCH)) == ["0", "4", "6"]
+    finished = table.read("0".__eq__).inputFiles()
+
+    for batch in (6, 7):
+        append_batch(table, spark.range(batch, batch + 1), batch)
+    assert (compact(table, 4), compact(table, 4)) == (2, 0)
+    assert sorted(table.partitions(BATCH)) == ["0", "4", "7"]
+    assert table.read("0".__eq__).inputFiles() == finished and len(finished) == 1
+    assert_rows(appended_rows(table), [(number,) for number in range(1, 8)])
+
+
+def test_only_appended_tables_are_compacted(spark, lake):
+    table = lake.table(SILVER, "numbers")
+    table.overwrite(spark.range(3))
+    with pytest.raises(SchemaMismatch):
+        compact(table)
