@@ -82,21 +82,26 @@ def baseline_backtest(training: DataFrame) -> DataFrame:
     )
 
 
-def _fold_errors(rows: DataFrame, depth: int, fold: int) -> DataFrame:
-    model = Forest.fit(rows.where(f"fold != {fold}"), depth)
-    return model.score(rows.where(f"fold = {fold}")).selectExpr(
-        f"{depth} AS max_depth",
-        "count(*) AS scored_rows",
-        f"sum(abs({LABEL} - prediction)) AS absolute",
-        f"sum(pow({LABEL} - prediction, 2)) AS squared",
-    )
+def _fold_errors(rows: DataFrame, depths: Sequence[int], fold: int) -> DataFrame:
+    models, held_out = Forest.fit_depths(rows.where(f"fold != {fold}"), depths), rows.where(f"fold = {fold}")
+
+    def summed(depth: int) -> DataFrame:
+        scored = models[depth].score(held_out)
+        return scored.selectExpr(
+            f"{depth} AS max_depth",
+            "count(*) AS scored_rows",
+            f"sum(abs({LABEL} - prediction)) AS absolute",
+            f"sum(pow({LABEL} - prediction, 2)) AS squared",
+        )
+
+    return reduce(DataFrame.unionByName, map(summed, depths))
 
 
 def depth_search(training: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS, folds: int = FOLDS) -> DataFrame:
     """Cross-validated errors per tree depth, pooled over the folds, and which depth `is_best`.
 
-    Every depth gets the same folds. MLlib's `CrossValidator` averages one metric per fold, so it cannot give
-    pooled absolute and squared errors from the same fits.
+    Every depth gets the same folds, and each fold's trees are grown once. MLlib's `CrossValidator` averages one metric
+    per fold, so it cannot give pooled absolute and squared errors from the same fits.
     """
     spark = training.sparkSession
     fold = F.pmod(F.xxhash64(F.lit(SEED), F.lit("fold"), *MODEL_KEY), F.lit(folds))
@@ -104,7 +109,7 @@ def depth_search(training: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS,
     if count < FEWEST_ROWS_TO_VALIDATE:
         return small_frame(spark, [], "max_depth int, scored_rows bigint, mae double, rmse double, is_best boolean")
 
-    trials = (partial(_fold_errors, rows, depth, fold) for depth in depths for fold in range(folds))
+    trials = (partial(_fold_errors, rows, depths, fold) for fold in range(folds))
     pooled = (
         reduce(DataFrame.unionByName, materialize_all(spark, *trials))
         .groupBy("max_depth")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chubasco.files import Folder
 from chubasco.functions.statistics import clamp
 from chubasco.plans.daily_sales import MODEL_KEY
-from chubasco.runtime import materialize_observed, small_frame, spread
+from chubasco.runtime import materialize_observed, scratch_path, small_frame, spread
 
 # The model's inputs in vector order, all plain numbers, and its label.
 FEATURES = (
@@ -64,6 +64,23 @@ def with_split(training: DataFrame) -> DataFrame:
     return stored.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def _top_levels(nodes: DataFrame, depth: int) -> DataFrame:
+    """The node table of a saved forest, cut off below `depth`. Each tree's nodes are numbered from zero again."""
+    children = "flatten(transform(ids, id -> array(nodes[id].leftChild, nodes[id].rightChild)))"
+    kept = f"aggregate(array_repeat(0, {depth}), array(0), (ids, _) -> array_union(ids, array_remove({children}, -1)))"
+    trees = nodes.groupBy("treeID").agg(F.sort_array(F.collect_list("nodeData")).alias("nodes"))
+
+    def renumbered(number: Column) -> Column:
+        node = old = F.get("nodes", number)
+        for link in ("id", "leftChild", "rightChild"):
+            # A child that is cut off becomes -1, which makes its parent a leaf.
+            node = node.withField(link, F.array_position("kept", old[link]).cast("int") - 1)
+        return node
+
+    trees = trees.withColumn("kept", F.sort_array(F.expr(kept)))
+    return trees.select("treeID", F.explode(F.transform("kept", renumbered)).alias("nodeData"))
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. One that was given no rows has no trees and predicts null.
@@ -101,6 +118,30 @@ class Forest:
         examples = ordered.select(array_to_vector(feature_array()).alias("features"), LABEL)
         return cls(spark, regressor.fit(examples), label_range)
 
+    @classmethod
+    def fit_depths(cls, training: DataFrame, depths: Sequence[int]) -> dict[int, Forest]:
+        """For each depth, a forest that predicts what `fit` at that depth would, at the cost of the deepest fit alone.
+
+        No split depends on the levels below it, so a shallower forest is the top of a deeper one.
+        """
+        spark, deepest = training.sparkSession, cls.fit(training, max(depths))
+        forests = dict.fromkeys(depths, deepest)
+        if deepest.trees is None or len(forests) == 1:
+            return forests
+        scratch = Folder(spark, scratch_path(spark, "forests"))
+        whole = f"{scratch.path}/whole"
+        try:
+            deepest.save(whole)
+            for depth in forests.keys() - {max(depths)}:
+                top = f"{scratch.path}/{depth}"
+                spark.read.text(f"{whole}/metadata").write.text(f"{top}/metadata")
+                spark.read.parquet(f"{whole}/treesMetadata").write.parquet(f"{top}/treesMetadata")
+                _top_levels(spark.read.parquet(f"{whole}/data"), depth).write.parquet(f"{top}/data")
+                forests[depth] = replace(deepest, trees=RandomForestRegressionModel.read().session(spark).load(top))
+        finally:
+            scratch.remove()
+        return forests
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """A forest that was saved to `path`."""

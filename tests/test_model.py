@@ -129,6 +129,30 @@ def test_cross_validation_scores_every_row_once_and_picks_a_depth_that_fits(plan
     assert evaluation.depth_search(planted.where("fecha_dia < '2024-01-12'")).isEmpty()
 
 
+@pytest.fixture
+def grown_depths(monkeypatch) -> list[int]:
+    """The depth of every forest that is grown from here on."""
+    depths, fit = [], forest.Forest.fit
+
+    def recorded(training, depth):
+        depths.append(depth)
+        return fit(training, depth)
+
+    monkeypatch.setattr(forest.Forest, "fit", recorded)
+    return depths
+
+
+def test_cross_validation_grows_one_forest_per_fold(planted, grown_depths):
+    assert evaluation.depth_search(planted, depths=(2, 1), folds=2).count() == 2
+    assert grown_depths == [2, 2]
+
+
+def test_the_top_of_a_deep_forest_predicts_exactly_like_a_shallow_one(planted):
+    top, shallow = forest.Forest.fit_depths(planted, [3, 5])[3], forest.Forest.fit(planted, 3)
+    assert sorted(top.score(planted).collect()) == sorted(shallow.score(planted).collect())
+    assert_rows(top.importance(), shallow.importance().collect())
+
+
 def test_no_fold_is_scored_by_a_forest_that_has_seen_it(planted):
     """Labels of pure noise can only be predicted by remembering them, which deep trees do."""
     noise = planted.withColumn(forest.LABEL, F.expr("100 * pmod(xxhash64(tienda_id, fecha_dia, 'noise'), 2)"))
