@@ -73,12 +73,13 @@ def salted_join(
     hot = F.broadcast(small_frame(spark, pieces, f"{key} {dict(left.dtypes)[key]}, _lefts int, _rights int"))
 
     def in_pieces(rows: DataFrame, own: str, other: str, is_skewed: bool) -> DataFrame:
-        rows = _dealt(rows, own) if is_skewed else rows.withColumn(own, F.lit(0))
-        return (
-            null_safe_join(rows, hot, [key], "left")
-            .withColumn(own, F.expr(f"pmod({own}, coalesce({own}s, 1))"))
-            .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))"))
-        )
+        rows, is_cut = null_safe_join(rows, hot, [key], "left"), F.expr(f"coalesce({own}s, 1) > 1")
+        placed = rows.withColumn(own, F.lit(0))
+        if is_skewed:
+            # Only hot rows are sorted. The others keep their order, in which they also compress better.
+            cut = _dealt(rows.where(is_cut), own).withColumn(own, F.expr(f"pmod({own}, {own}s)"))
+            placed = placed.where(~is_cut).unionByName(cut)
+        return placed.withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}s, 1) - 1))"))
 
     left, right = in_pieces(left, "_left", "_right", bool(on_left)), in_pieces(right, "_right", "_left", bool(on_right))
     partners = right.drop("_lefts", "_rights").withColumn("_matched", F.lit(True))

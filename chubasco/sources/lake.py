@@ -28,6 +28,9 @@ _SIDES = ("a", "b")
 _TURN = "_turn"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The sale lines are kept in three layers and a published copy, each with two sides, so small files pay off.
+_COMPRESSION = "zstd"
+
 
 class SchemaMismatch(ValueError):
     """A write was refused because its columns or partitioning differ from the stored ones."""
@@ -151,7 +154,8 @@ class Table:
 
     def _save(self, rows: DataFrame, receipt: _Receipt, scope: str) -> dict[str, int]:
         """Write to the receipt's side, each partition at its idle turn. Returns the turns of those written."""
-        side, options = f"{self.path}/{receipt.side}", {"mode": "overwrite", "partitionOverwriteMode": scope}
+        side = f"{self.path}/{receipt.side}"
+        options = {"mode": "overwrite", "partitionOverwriteMode": scope, "compression": _COMPRESSION}
         if receipt.partition_by is None:
             rows.write.save(side, self.format, **options)
             return {}

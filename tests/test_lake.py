@@ -32,6 +32,14 @@ def test_another_schema_is_refused_unless_asked_for(spark, lake, file_format):
     assert_rows(table.read(), [("0",)])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_tables_are_stored_with_a_dense_codec(spark, lake, file_format):
+    table = replace(lake, format=file_format).table(BRONZE, "numbers")
+    table.overwrite(spark.range(3))
+    files = table.read().inputFiles()
+    assert files and all(file.endswith(f".zstd.{file_format}") for file in files)
+
+
 def test_partitions_are_replaced_only_in_a_table_that_has_them(spark, lake):
     table = lake.table(GOLD, "numbers")
     rows = spark.range(4).selectExpr("id", "id % 2 AS part")

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from chubasco.operators import joins
 from chubasco.operators.asof import Timeline
 from chubasco.operators.joins import hot_keys, near_keys_of, null_safe_join, salted_join
 from chubasco.operators.ranking import top_per_group, values_at, with_rank_descending
@@ -65,6 +66,14 @@ def test_identical_rows_of_one_partition_are_spread(spark, uncoalesced):
     assert sum(loads) == 100_000 and max(loads) < 30_000
 
 
+def test_only_the_rows_of_hot_keys_are_sorted_into_pieces(spark, monkeypatch):
+    sorted_rows, dealt = [], joins._dealt
+    monkeypatch.setattr(joins, "_dealt", lambda rows, name: sorted_rows.append(rows.count()) or dealt(rows, name))
+    lines = spark.range(100_000).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    assert salted_join(spark.range(4).toDF("key"), lines, "key", "inner", rows_per_piece=5000).count() == 50_002
+    assert sorted_rows == [50_000]
+
+
 def test_every_hot_key_is_found_however_many_there_are(spark, configure):
     configure("spark.sql.shuffle.partitions", 1000)
     assert len(hot_keys(spark.range(24_000_000).selectExpr("id % 1200 AS key"), "key", rows_per_piece=100)) == 1200
