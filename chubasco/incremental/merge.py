@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chubasco.runtime import materialize_observed, small_frame
 from chubasco.sources.lake import Table, clustered, partition_text
@@ -58,13 +59,31 @@ class MergeTable:
         if self.has_merged(batch):
             return
         touched: set[str] = set()
-        if previous := self.table.written_by():
-            # The table's receipt names the latest batch only, and is about to be replaced.
-            self.table.folder.write_marker(f"{_MERGED}/{previous}", {})
+        if self.table.is_complete():
+            self._remember_latest()
             changes, touched = self.locate(changes)
         stored = self.read(touched.__contains__)
-        rows = combine(stored, changes).select(*stored.columns, partition_text(self.partition).alias(PARTITION))
-        replace(self.table, run_id=batch).replace_partitions(clustered(rows, PARTITION), PARTITION, clear=touched)
+        self._replace(batch, clustered(self._partitioned(combine(stored, changes)), PARTITION), touched)
+
+    def rewrite(self, batch: str, rows: DataFrame, touched: Collection[str]) -> None:
+        """Like `merge`, given the new content of the `touched` partitions. `rows` are written without a shuffle.
+
+        Each task should therefore hold rows of only a few partitions.
+        """
+        if not self.has_merged(batch):
+            self._remember_latest()
+            self._replace(batch, self._partitioned(rows), touched)
+
+    def _remember_latest(self) -> None:
+        """The table's receipt names the latest batch only, and is about to be replaced."""
+        if previous := self.table.written_by():
+            self.table.folder.write_marker(f"{_MERGED}/{previous}", {})
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*StructType.fromDDL(self.schema).names, partition_text(self.partition).alias(PARTITION))
+
+    def _replace(self, batch: str, rows: DataFrame, touched: Collection[str]) -> None:
+        replace(self.table, run_id=batch).replace_partitions(rows, PARTITION, clear=touched)
 
     def upsert(self, batch: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by `key`. A change whose `deleted` column is true only removes its key."""

@@ -52,29 +52,41 @@ def arrivals_table(lake: Lake) -> MergeTable:
     return MergeTable(lake.table(SILVER, ARRIVALS_TABLE), schema, id_range("factura_id"))
 
 
-def _all_arrivals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return stored.unionByName(batch).groupBy(*_ARRIVAL_KEY).agg(F.sum("arrived").alias("arrived"))
+def _invoices(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per invoice with its `counts`: for each of its stores and hours, the arrivals `now` and `before`.
+
+    Invoices are dealt out by range, so this one shuffle also arranges them for the partitions of the arrivals table.
+    """
+    rows = stored.selectExpr("*", "arrived AS earlier").unionByName(batch.selectExpr("*", "0L AS earlier"))
+    return (
+        rows.repartitionByRange("factura_id")
+        .groupBy(*_ARRIVAL_KEY)
+        .agg(F.expr("sum(arrived) AS now"), F.expr("sum(earlier) AS before"))
+        .groupBy("factura_id")
+        .agg(F.collect_list(F.struct("tienda_id", "hour_start", "now", "before")).alias("counts"))
+    )
 
 
-def _hourly_increase(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _all_arrivals(invoices: DataFrame) -> DataFrame:
+    return invoices.select("factura_id", F.inline("counts")).withColumnRenamed("now", "arrived")
+
+
+def _hourly_increase(invoices: DataFrame) -> DataFrame:
     """What a batch of arrivals adds to the hourly counts.
 
     For an invoice, store and hour the lines number (sales of the invoice at the store) times (lines of the invoice
     in the hour). The increase is that product now less the product before, and the invoice is new if that was zero.
     """
-    history = stored.join(batch.select("factura_id"), "factura_id", "left_semi").selectExpr("*", "arrived AS earlier")
-    counts = materialize(
-        history.unionByName(batch.selectExpr("*", "0L AS earlier"))
-        .groupBy(*_ARRIVAL_KEY)
-        .agg(F.expr("sum(arrived) AS now"), F.expr("sum(earlier) AS before"))
+    sides = invoices.selectExpr(
+        "filter(counts, each -> each.tienda_id IS NOT NULL) AS stores",
+        "filter(counts, each -> each.hour_start IS NOT NULL) AS hours",
     )
-    stores = counts.where("tienda_id IS NOT NULL").drop("hour_start").alias("stores")
-    hours = counts.where("hour_start IS NOT NULL").drop("tienda_id").alias("hours")
-    increases = stores.join(hours, "factura_id").selectExpr(
-        "tienda_id",
-        "hour_start",
-        "stores.now * hours.now - stores.before * hours.before AS sales",
-        "bigint(stores.before * hours.before = 0) AS invoices",
+    pairs = sides.select("hours", F.explode("stores").alias("store")).select("store", F.explode("hours").alias("hour"))
+    increases = pairs.selectExpr(
+        "store.tienda_id",
+        "hour.hour_start",
+        "store.now * hour.now - store.before * hour.before AS sales",
+        "bigint(store.before * hour.before = 0) AS invoices",
     )
     return _per_store_hour(increases.where("sales > 0"))
 
@@ -95,8 +107,9 @@ def store_hourly_sales(sales: DataFrame, tickets: DataFrame, lake: Lake) -> Data
         if arrivals.has_merged(name):
             return
         counted, touched = arrivals.locate(batch.groupBy(*_ARRIVAL_KEY).agg(F.count("*").alias("arrived")))
-        increase = _hourly_increase(arrivals.read(touched.__contains__), counted)
+        invoices = materialize(_invoices(arrivals.read(touched.__contains__), counted))
+        increase = _hourly_increase(invoices)
         hourly.merge(name, increase, lambda stored, more: _per_store_hour(stored.unionByName(more)))
-        arrivals.merge(name, counted, _all_arrivals)
+        arrivals.rewrite(name, _all_arrivals(invoices), touched)
 
     return for_each_batch(at_stores.unionByName(in_hours, allowMissingColumns=True), lake, "store_hourly_sales", handle)

@@ -110,6 +110,26 @@ def test_lines_wait_for_their_sale_and_an_invoice_counts_once(lake, inbox):
     assert_rows(sales.hourly_sales_table(lake).read(), [(7, noon, 6, 1)])
 
 
+def test_a_batch_shuffles_the_stored_arrivals_once(lake, inbox, monkeypatch):
+    def job():
+        return sales.store_hourly_sales(inbox.stream("ventas"), inbox.stream("ticket"), lake)
+
+    noon = datetime(2024, 1, 1, 12)
+    inbox.deliver(job, ventas=[(1, 7, 5), (2, 8, 6)], ticket=[(6, noon, 1, 1)])
+    frame, shuffles = type(lake.spark.range(0)), []
+    write = frame.write.fget
+
+    def recorded(rows):
+        if any(sales.ARRIVALS_TABLE in file for file in rows.inputFiles()):
+            shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(recorded))
+    inbox.deliver(job, ticket=[(5, noon, 1, 1)])
+    assert shuffles == [1]
+    assert_rows(sales.hourly_sales_table(lake).read(), [(7, noon, 1, 1), (8, noon, 1, 1)])
+
+
 def test_alerts_are_raised_once_and_cleared_by_the_next_reading(spark, lake, inbox):
     links = [(10, 1), (20, 2), (21, 2), (30, 3), (40, None)]
     store_sensors = small_frame(spark, links, "tienda_id bigint, sensor_id bigint")
