@@ -22,14 +22,16 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
-def repeatable_sum(value: str) -> Column:
+def repeatable_sum(value: str, times: str = "1") -> Column:
     """A sum of non-negative doubles that is the same to the last digit in whatever order tasks finish.
 
     The values are added as three whole numbers that hold 48 binary places. The sum must stay below 1e14.
+    Each value counts a whole number of `times`.
     """
     base = 2**16
     digits = (f"{value} * {base}", f"{value} * {base} % 1 * {base}", f"{value} * {base**2} % 1 * {base}")
-    return F.expr(" + ".join(f"sum(floor({digit})) / {base**place}d" for place, digit in enumerate(digits, start=1)))
+    sums = (f"sum(floor({digit}) * {times}) / {base**place}d" for place, digit in enumerate(digits, start=1))
+    return F.expr(" + ".join(sums))
 
 
 def weighted_mean(value: str, weight: str) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.functions.statistics import gap_percent, repeatable_sum, total
-from chubasco.model.forest import LABEL, Forest
+from chubasco.model.forest import FEATURES, LABEL, Forest
 from chubasco.operators.totals import with_grand_total
+from chubasco.runtime import materialize
 
 RAIN_PERCENTAGES = (0, 50, 100, 200)
 
@@ -37,16 +38,26 @@ def score_new_days(model: Forest, new_rows: DataFrame) -> DataFrame:
 
 
 def rain_scenarios(model: Forest, training: DataFrame, percentages: Sequence[int] = RAIN_PERCENTAGES) -> DataFrame:
-    """Predicted sales per region and channel, had every day's rainfall been each percentage of what it was."""
+    """Predicted sales per region and channel, had every day's rainfall been each percentage of what it was.
+
+    A dry day is the same in every scenario and as the store's other dry days of that weekday and month, so rows with
+    equal features are counted and scored once.
+    """
     scaled = {name: F.expr(f"{name} * (rain_pct / 100)") for name in ("precip_promedio", "precip_max")}
     scenarios = training.withColumn("rain_pct", F.explode(F.lit(list(percentages)))).withColumns(scaled)
+    tallies = ", ".join(
+        f"({pct} AS rain_pct, count_if(rain_pct = {pct}) AS copies, sum(if(rain_pct = {pct}, {LABEL}, NULL)) AS actual)"
+        for pct in sorted(set(percentages)) or ["int(NULL)"]
+    )
+    distinct = materialize(scenarios.groupBy(*FEATURES).agg(F.expr(f"array({tallies}) AS tallies")))
     return (
-        model.score(scenarios)
+        model.score(distinct)
+        .selectExpr("region_id", "tipo_compra_id", "prediction", "inline(tallies)")
         .groupBy("rain_pct", "region_id", "tipo_compra_id")
         .agg(
-            F.count("*").alias("scored_rows"),
-            F.sum(LABEL).alias("actual_total"),
-            repeatable_sum("prediction").alias("predicted_total"),
+            total("copies").alias("scored_rows"),
+            F.sum("actual").alias("actual_total"),
+            repeatable_sum("prediction", "copies").alias("predicted_total"),
         )
     )
 

@@ -104,6 +104,17 @@ def test_a_saved_forest_predicts_alike_under_unchanged_rain(planted, fitted, tmp
     assert totals.loc[1, 0] < totals.loc[1, 100] < totals.loc[1, 200]
 
 
+def test_rain_scenarios_score_equal_features_once(planted, fitted, monkeypatch):
+    model, _ = fitted
+    dry = model.score(planted.withColumns({"precip_promedio": F.lit(0.0), "precip_max": F.lit(0.0)}))
+    expected = dry.groupBy("region_id", "tipo_compra_id").agg(F.count("*"), F.sum(forest.LABEL), F.sum("prediction"))
+    given, score = [], forest.Forest.score
+    monkeypatch.setattr(forest.Forest, "score", lambda self, rows: given.append(rows) or score(self, rows))
+    assert_rows(serving.rain_scenarios(model, planted).where("rain_pct = 0").drop("rain_pct"), expected.collect())
+    [features] = (rows.select(*forest.FEATURES).collect() for rows in given)
+    assert len(features) == len(set(features))
+
+
 def test_totals_add_up_from_stores_to_regions_to_all(spark):
     predictions = small_frame(
         spark,
