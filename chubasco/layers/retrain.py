@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chubasco.layers import gold
 from chubasco.model import evaluation, forest
-from chubasco.runtime import concurrently, materialize
+from chubasco.runtime import materialize
 from chubasco.sources.catalog import publish
 from chubasco.sources.lake import GOLD, Lake
 
@@ -22,17 +21,16 @@ COMPARISON = "depth_comparison"
 def retrain(lake: Lake, depth: int, database: str | None = None) -> DataFrame:
     """Fit a forest of `depth` on the stored fact table, and promote it if its held-out absolute error is lower.
 
-    The lake's current depth is fitted beside it on the same rows. That gives the published forest again, or a fair
+    The same fit also yields a forest of the lake's current depth. That gives the published forest again, or a fair
     rival if days have been loaded since. Both forests' errors go to `model/depth_comparison`. Returns every row of the
     training table with its `current_prediction`, its `retrained_prediction`, and the `published_depth` with that
     forest's `prediction`.
     """
     rows = forest.with_split(gold.stored_training_table(lake))
     depths = {"current_prediction": gold.model_depth(lake), "retrained_prediction": depth}
-    fits = (partial(forest.Forest.fit, rows.where("split = 'train'"), each) for each in depths.values())
-    models = dict(zip(depths, concurrently(lake.spark, fits)))
-    for name, model in models.items():
-        rows = materialize(model.score(rows).withColumnRenamed("prediction", name))
+    models = forest.Forest.fit_depths(rows.where("split = 'train'"), list(depths.values()))
+    for name, each in depths.items():
+        rows = materialize(models[each].score(rows).withColumnRenamed("prediction", name))
 
     scored = {name: rows.withColumn("prediction", F.col(name)) for name in depths}
     reports = [evaluation.holdout_metrics(scored[name]).withColumn("max_depth", F.lit(depths[name])) for name in depths]
@@ -46,5 +44,5 @@ def retrain(lake: Lake, depth: int, database: str | None = None) -> DataFrame:
     if winner == "retrained_prediction":
         lake.table(GOLD, gold.PREDICTIONS).overwrite(forest.as_predictions(scored[winner]), replace_schema=True)
         publish(lake, GOLD, [gold.PREDICTIONS], database)
-        gold.report_model(lake, models[winner], scored[winner], depth)
+        gold.report_model(lake, models[depth], scored[winner], depth)
     return scored[winner].withColumn("published_depth", F.lit(depths[winner]))

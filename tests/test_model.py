@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chubasco.dashboard import queries as dashboard
 from chubasco.layers import gold
 from chubasco.layers import queries as layers
+from chubasco.layers.retrain import retrain
 from chubasco.model import evaluation, forecast, forest, queries, serving
 from chubasco.model.sql import FORECAST_HORIZON
 from chubasco.plans.sql import TRAINING_TABLE
@@ -158,6 +159,14 @@ def test_cross_validation_grows_one_forest_per_fold(planted, grown_depths):
     assert grown_depths == [2, 2]
 
 
+def test_retraining_grows_one_forest_for_both_depths(planted, lake, grown_depths, monkeypatch):
+    monkeypatch.setattr(gold, "stored_training_table", lambda _: planted)
+    monkeypatch.setattr(gold, "model_depth", lambda _: 2)
+    rows = retrain(lake, 0).toPandas()
+    assert grown_depths == [2] and set(rows.published_depth) == {2}
+    assert rows.retrained_prediction.nunique() == 1 < rows.current_prediction.nunique()
+
+
 def test_the_top_of_a_deep_forest_predicts_exactly_like_a_shallow_one(planted):
     top, shallow = forest.Forest.fit_depths(planted, [3, 5])[3], forest.Forest.fit(planted, 3)
     assert sorted(top.score(planted).collect()) == sorted(shallow.score(planted).collect())
