@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import chain, pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,10 @@ _PIECES_PER_PARTITION = 8
 _KEYS_PER_RANGE = 1_000_000
 _MOST_RANGES = 250
 
+# With dozens of ranges a filter runs many times slower than the scan that it is meant to shorten.
+_MOST_GAPS = 11
+_LEAST_GAP = 10_000
+
 
 def _dealt(rows: DataFrame, name: str) -> DataFrame:
     """Add a number `name` that differs between rows, even identical ones.
@@ -88,6 +94,16 @@ def salted_join(
     return joined.where("_matched OR coalesce(_rights, 1) = 1").drop("_left", "_right", "_lefts", "_rights", "_matched")
 
 
+def _joined_up(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few ranges that cover the given disjoint ones. Only the widest gaps between them stay open."""
+    if not (ranges := sorted(ranges)):
+        return []
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(ranges) if start - end >= _LEAST_GAP]
+    widest = heapq.nlargest(_MOST_GAPS, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = [ranges[0][0], *chain.from_iterable(sorted(widest)), ranges[-1][1]]
+    return list(zip(bounds[::2], bounds[1::2], strict=True))
+
+
 def near_keys_of(batch: DataFrame, key: str) -> Column:
     """A filter that passes every integer `key` of `batch`, and few others if keys are handed out roughly in order.
 
@@ -98,7 +114,8 @@ def near_keys_of(batch: DataFrame, key: str) -> Column:
     while True:
         ranges = keys.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).take(_MOST_RANGES + 1)
         if len(ranges) <= _MOST_RANGES:
-            return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for _, low, high in ranges) or "false")
+            ranges = _joined_up((low, high) for _, low, high in ranges)
+            return F.expr(" OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in ranges) or "false")
         width *= 16
 
 

@@ -89,6 +89,14 @@ def test_the_range_filter_keeps_a_batchs_keys_and_drops_distant_ones(spark, keys
     assert_rows(history.where(near), [(key,) for key in keys if key is not None])
 
 
+@pytest.mark.parametrize("step", [5000, 700_000])
+def test_the_range_filter_stays_short_for_keys_from_all_over_the_history(spark, step):
+    batch = spark.range(0, 200_000_000, step).union(spark.range(10**12, 10**12 + 1)).toDF("key")
+    near = near_keys_of(batch, "key")
+    assert 2 <= str(near).count(">=") <= 12
+    assert batch.union(spark.range(10**9, 10**9 + 1)).where(near).count() == batch.count()
+
+
 def test_null_keys_meet_in_a_null_safe_join(spark):
     left = small_frame(spark, [(None, 1), (1, 2)], "key int, a int")
     right = small_frame(spark, [(None, 3), (2, 4)], "key int, b int")
