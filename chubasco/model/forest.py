@@ -44,6 +44,10 @@ _FEWEST_PARTITIONS = 8
 _ROWS_PER_PARTITION = 1_000_000
 _STATISTICS_MB_PER_TASK = 64
 
+# A row is added faster to few statistics than to many. With this many rows, that pays for the further passes.
+_SMALL_STATISTICS_MB = 16
+_ROWS_FOR_SMALL_STATISTICS = 1_000_000
+
 _LABELS = "_labels"
 
 
@@ -64,6 +68,14 @@ def with_split(training: DataFrame) -> DataFrame:
     return stored.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
+def _statistics_mb(rows: int, depth: int) -> int:
+    """The memory for split statistics in one pass over the rows. It sets the number of passes and never a split.
+
+    Deep trees have so many nodes that they take dozens of passes as it is.
+    """
+    return _SMALL_STATISTICS_MB if rows >= _ROWS_FOR_SMALL_STATISTICS and depth <= DEPTH else _STATISTICS_MB_PER_TASK
+
+
 def _top_levels(nodes: DataFrame, depth: int) -> DataFrame:
     """The node table of a saved forest, cut off below `depth`. Each tree's nodes are numbered from zero again."""
     children = "flatten(transform(ids, id -> array(nodes[id].leftChild, nodes[id].rightChild)))"
@@ -112,7 +124,7 @@ class Forest:
             maxDepth=depth,
             maxBins=bins,
             featureSubsetStrategy="all",
-            maxMemoryInMB=_STATISTICS_MB_PER_TASK,
+            maxMemoryInMB=_statistics_mb(rows, depth),
             seed=SEED,
         )
         examples = ordered.select(array_to_vector(feature_array()).alias("features"), LABEL)

@@ -88,6 +88,19 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, planted, monkeypat
     assert sum(row.split == "train" for row in predictions[0]) > 2000 and predictions[0] == predictions[1]
 
 
+def test_many_rows_are_fitted_in_smaller_passes_that_grow_the_same_trees(planted, monkeypatch):
+    """Features with many values make the statistics of the lower levels too large for one small pass."""
+    varied = ("tienda_id", "precip_promedio", "precip_max")
+    noise = {name: F.expr(f"pmod(xxhash64(tienda_id, fecha_dia, '{name}'), 1000)") for name in varied}
+    rows = materialize(planted.withColumns(noise).withColumn(forest.LABEL, F.expr(" + ".join(varied))))
+    few = forest.Forest.fit(rows)
+    monkeypatch.setattr(forest, "_ROWS_FOR_SMALL_STATISTICS", rows.count())
+    many = forest.Forest.fit(rows)
+    assert many.trees.getMaxMemoryInMB() < few.trees.getMaxMemoryInMB()
+    assert many.shapes().collect() == few.shapes().collect()
+    assert sorted(many.score(rows).collect()) == sorted(few.score(rows).collect())
+
+
 def test_only_the_planted_signal_matters_on_the_test_rows(fitted):
     model, scored = fitted
     test_rows = scored.where("split = 'test'").drop("prediction")
