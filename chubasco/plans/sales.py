@@ -29,7 +29,7 @@ def with_sale_day(lines: DataFrame) -> DataFrame:
 
 def days_of(rows: DataFrame) -> set[int]:
     """The days that occur as `fecha_dia`, counted from the start of 1970."""
-    return set(rows.agg(F.collect_set(F.unix_date("fecha_dia"))).first()[0])
+    return {day for (day,) in rows.select(F.unix_date("fecha_dia")).distinct().collect()} - {None}
 
 
 def on_days(days: Collection[int]) -> Column:

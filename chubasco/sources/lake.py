@@ -31,6 +31,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The sale lines are kept in three layers and a published copy, each with two sides, so small files pay off.
 _COMPRESSION = "zstd"
 
+# A dictionary of invoice numbers outgrows the processor's caches and packs worse than the plain numbers do, so only
+# columns with few values keep one. Spark never reads the size statistics.
+_ENCODING = {
+    "parquet.dictionary.page.size": 64 * 2**10,
+    "parquet.size.statistics.enabled": False,
+    "parquet.compression.codec.zstd.level": 1,
+}
+
 
 class SchemaMismatch(ValueError):
     """A write was refused because its columns or partitioning differ from the stored ones."""
@@ -155,7 +163,7 @@ class Table:
     def _save(self, rows: DataFrame, receipt: _Receipt, scope: str) -> dict[str, int]:
         """Write to the receipt's side, each partition at its idle turn. Returns the turns of those written."""
         side = f"{self.path}/{receipt.side}"
-        options = {"mode": "overwrite", "partitionOverwriteMode": scope, "compression": _COMPRESSION}
+        options = {"mode": "overwrite", "partitionOverwriteMode": scope, "compression": _COMPRESSION, **_ENCODING}
         if receipt.partition_by is None:
             rows.write.save(side, self.format, **options)
             return {}

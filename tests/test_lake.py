@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from chubasco.files import Folder
 from chubasco.layers import bronze, gold, silver
 from chubasco.layers.refresh import audit, refresh_fact, refresh_silver
 from chubasco.plans import star
+from chubasco.plans.sales import days_of
 from chubasco.plans.sql import FACT_SALES
 from chubasco.sources.catalog import publish, publish_rows
 from chubasco.sources.lake import BRONZE, GOLD, SILVER, IncompleteTable, Lake, SchemaMismatch
@@ -40,6 +42,22 @@ def test_tables_are_stored_with_a_dense_codec(spark, lake, file_format):
     assert files and all(file.endswith(f".zstd.{file_format}") for file in files)
 
 
+def test_only_columns_with_few_values_keep_a_dictionary(spark, lake):
+    table = lake.table(BRONZE, "lines")
+    lines = spark.range(60_000, numPartitions=1).selectExpr("id div 3 AS invoice", "id % 24 AS product")
+    table.overwrite(lines)
+    [file] = data_files(table.path)
+    invoice, product = map(pq.read_metadata(file).row_group(0).column, range(2))
+    assert "PLAIN" in invoice.encodings and "PLAIN" not in product.encodings
+    assert_rows(table.read(), lines.collect())
+
+
+def test_the_days_of_stored_lines_leave_out_the_undated(spark, lake):
+    lines = spark.range(40).selectExpr("date_from_unix_date(nullif(int(id % 4) - 1, 1)) AS fecha_dia")
+    stored = lake.build(SILVER, "lines", lambda: lines)
+    assert days_of(stored) == {-1, 0, 2} and days_of(stored.where("fecha_dia IS NULL")) == set()
+
+
 def test_partitions_are_replaced_only_in_a_table_that_has_them(spark, lake):
     table = lake.table(GOLD, "numbers")
     rows = spark.range(4).selectExpr("id", "id % 2 AS part")
