@@ -172,9 +172,14 @@ class Table:
         on_first_turn = ", ".join(f"'{name}'" for name, turn in receipt.turns.items() if turn == 0)
         idle_turn = F.expr(f"int({_TURN} IN ({on_first_turn}))" if on_first_turn else "0")
         rows = rows.withColumn(_TURN, value).withColumn(_TURN, idle_turn)
-        rows = rows.observe(seen, F.collect_set(value).alias("values"))
-        rows.write.save(side, self.format, partitionBy=[receipt.partition_by, _TURN], **options)
-        written = seen.get["values"]
+        options["partitionBy"] = [receipt.partition_by, _TURN]
+        if scope == "static" and (receipt.partition_by, "date") in rows.dtypes:
+            # The side was emptied first and a date is its folder's name, so there is no need to watch every row.
+            rows.write.save(side, self.format, **options)
+            written = [name.partition("=")[2] for name in Folder(self.spark, side).entries() if "=" in name]
+        else:
+            rows.observe(seen, F.collect_set(value).alias("values")).write.save(side, self.format, **options)
+            written = seen.get["values"]
         if not all(re.fullmatch(r"[\w.+-]+", name) for name in written):
             raise ValueError(f"The values of {receipt.partition_by} must be dates, numbers or plain words.")
         return {name: int(receipt.turns.get(name) == 0) for name in written}

@@ -58,6 +58,16 @@ def test_the_days_of_stored_lines_leave_out_the_undated(spark, lake):
     assert days_of(stored) == {-1, 0, 2} and days_of(stored.where("fecha_dia IS NULL")) == set()
 
 
+def test_a_table_rewritten_by_day_finds_its_days_without_watching_the_rows(spark, lake, monkeypatch):
+    table = lake.table(GOLD, "days")
+    monkeypatch.setattr(type(spark.range(0)), "observe", lambda *_: pytest.fail("Every row was watched."))
+    for days in (["2024-01-01", "2024-01-02", None], ["+10000-01-01"], ["2024-01-02"], []):
+        rows = spark.range(2).select("id", F.explode(F.lit(days).cast("array<date>")).alias("day"))
+        table.overwrite(rows, partition_by="day")
+        assert sorted(table.partitions("day")) == [day or "__HIVE_DEFAULT_PARTITION__" for day in days]
+        assert_rows(table.read().selectExpr("string(day)"), zip(2 * days))
+
+
 def test_partitions_are_replaced_only_in_a_table_that_has_them(spark, lake):
     table = lake.table(GOLD, "numbers")
     rows = spark.range(4).selectExpr("id", "id % 2 AS part")
